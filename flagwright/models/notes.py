@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size: int = 1 << 15) -> DataFrame:
+def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size: int = 1 << 16) -> DataFrame:
     """A `suggested_rule_no` for each noted row that lacks a rule number, by naive Bayes on its words.
 
     The model learns from the batches before `first_scored_batch`. Later rows that do have a rule are
@@ -21,13 +22,13 @@ def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size:
     scored = noted.where(rule.isNull() | ((rule > 0) & (batch >= first_scored_batch)))
     scored = scored.select("record_id", "qc_rule_no", "reviewer_note").distinct()
 
+    words = F.regexp_extract_all(F.lower("reviewer_note"), F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0).alias("words")
     rules = training.select(F.sort_array(F.collect_set(rule))).first()[0]
-    if not rules:
-        return scored.withColumn("suggested_rule_no", F.lit(None).cast("int"))
+    if len(rules) < 2:
+        return scored.withColumn("suggested_rule_no", F.lit(min(rules, default=None)).cast("int"))
 
-    hasher = HashingTF(inputCol="words", outputCol="features", numFeatures=vocabulary_size, binary=True)
-    words = F.regexp_extract_all(F.lower("reviewer_note"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0).alias("words")
-    label = (F.array_position(F.lit(rules), rule) - 1).alias("label")
-    model = NaiveBayes(smoothing=0.01).fit(hasher.transform(training.select(words, label)))
-    predicted = model.transform(hasher.transform(scored.select("*", words)))
+    examples = training.select(words, (F.array_position(F.lit(rules), rule) - 1).alias("label"))
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
+    model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.3)]).fit(examples)
+    predicted = model.transform(scored.select("*", words))
     return predicted.select(*scored.columns, F.lit(rules)[F.col("prediction").cast("int")].alias("suggested_rule_no"))

@@ -25,15 +25,15 @@ def record_failure_risk(results: DataFrame, first_scored_batch: str) -> DataFram
         "copay": _magnitude(F.col("copay_amount"), steps_per_doubling=4),
         "referral_age": _magnitude(F.date_diff(F.col("checked_at").cast("date"), "referral_date"), 2),
     }
+    # A record's rows repeat its fields. As hashes they are the same categories, and aggregate without a sort.
     records = materialize(
         results.where(F.col("qc_rule_no").isNotNull() & F.col("batch_id").isNotNull())
         .groupBy("record_id")
         .agg(
-            F.max(F.struct(*(value.alias(name) for name, value in features.items()))).alias("features"),
+            *(F.max(F.hash(value)).alias(name) for name, value in features.items()),
             F.bool_or(has_failed()).alias("failed"),
             F.bool_or(F.col("batch_id") >= first_scored_batch).alias("is_scored"),
         )
-        .select("record_id", "features.*", "failed", "is_scored")
     )
     is_scored = F.col("is_scored")
     scored = with_probability(records.where(is_scored), records.where(~is_scored), list(features), "failed")

@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagwright.skew import HotKeys, salted_join
 from flagwright.workspace import materialize
 
 # How many Arrow batches of edges a task contracts at once, which bounds its memory.
@@ -40,14 +41,16 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Move each link from its smaller end to that end's smallest neighbour."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min(links["root"]).alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root"))
+    joined = salted_join(links, lowest, HotKeys.find(links, ["root"]), "left")
+    return materialize(joined.select("node", F.coalesce("lowest", "root").alias("root")))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its smaller neighbours, to the smallest of them."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    joined = salted_join(links, lowest, HotKeys.find(links, ["node"]))
+    return joined.select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _are_stars(links: DataFrame) -> bool:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.operators.ordered import first_per_group, number_in_order
+from flagwright.sources.tables import stack
+from flagwright.workspace import materialize
 
 EXCEPTION_COLUMNS = ("patient_id", "case_id", "qc_rule_no", "qc_rule")
 
@@ -40,40 +42,57 @@ def rollup(results: DataFrame) -> DataFrame:
 
     `failed_rows` is what a report's counts add up to, and `detail_rows` what its detail section lists.
     """
-    detail = failed_rows(results).groupBy("vendor_id", *EXCEPTION_COLUMNS).count()
-    level = F.lit(["vendor_rule", "vendor", "rule", "all"])[F.grouping_id("vendor_id", "qc_rule_no")]
+    vendor, rule = F.col("vendor_id"), F.col("qc_rule_no")
+    detail = materialize(failed_rows(results).groupBy(vendor, *EXCEPTION_COLUMNS).count())
+    rows = detail.groupBy(vendor, rule).agg(F.sum("count").alias("failed_rows"), F.count("*").alias("detail_rows"))
+    cases = _with_totals(detail.select(vendor, rule, "case_id"), "qc_rule_no").groupBy(vendor, rule)
+    patients = _with_totals(detail.select(vendor, rule, "patient_id"), "vendor_id", "qc_rule_no").groupBy(vendor, rule)
+    # Rows add up over vendors and rules, cases only over vendors, and patients over neither.
+    parts = (
+        _with_totals(rows, "vendor_id", "qc_rule_no"),
+        _with_totals(cases.agg(F.count_distinct("case_id").alias("cases")), "vendor_id"),
+        patients.agg(F.count_distinct("patient_id").alias("patients")),
+        results.sparkSession.range(1).select(F.lit(0).alias("failed_rows")),
+    )
+    level = F.concat_ws("_", F.when(vendor.isNotNull(), "vendor"), F.when(rule.isNotNull(), "rule"))
     return (
-        detail.withColumn("case_vendor", F.col("vendor_id"))
-        .cube("vendor_id", "qc_rule_no")
-        .agg(
-            level.alias("level"),
-            F.sum("count").alias("failed_rows"),
-            F.count("*").alias("detail_rows"),
-            F.count_distinct("case_vendor", "case_id").alias("cases"),
-            F.count_distinct("patient_id").alias("patients"),
-        )
-        .select("level", "vendor_id", "qc_rule_no", "failed_rows", "detail_rows", "cases", "patients")
+        stack(parts)
+        .groupBy(F.when(level == "", "all").otherwise(level).alias("level"), vendor, rule)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("failed_rows", "detail_rows", "cases", "patients")))
     )
 
 
 def case_worklist(results: DataFrame) -> DataFrame:
-    """One line per failing case: its rules, its latest note, and whether it has passed a check since."""
-    failed = has_failed()
-    dated_note = F.when(failed & (F.col("reviewer_note") != ""), F.struct("checked_at", "reviewer_note"))
-    return (
-        results.dropna(subset=["case_id", "qc_rule_no"])
-        .groupBy("vendor_id", "case_id")
+    """One line per failing case: its rules, its latest note, and whether it has passed a check since.
+
+    Rules, records and notes are reduced separately, each from its own columns. In one aggregation the
+    notes and rule sets would be carried through the much larger count of distinct records.
+    """
+    case, failed = ["vendor_id", "case_id"], has_failed()
+    checks = results.where(F.col("case_id").isNotNull())
+    rules = (
+        checks.groupBy(*case, "qc_rule_no")
+        .agg(F.min("checked_at").alias("first"), F.max("checked_at").alias("last"))
+        .groupBy(*case)
         .agg(
-            F.sort_array(F.collect_set(F.when(failed, F.col("qc_rule_no")))).alias("rules"),
-            F.count_distinct(F.when(failed, F.col("record_id"))).alias("failed_records"),
-            F.min(F.when(failed, F.col("checked_at"))).alias("first_failed"),
-            F.max(F.when(failed, F.col("checked_at"))).alias("last_failed"),
-            F.max(dated_note)["reviewer_note"].alias("latest_note"),
-            F.max(F.when(~failed, F.col("checked_at"))).alias("last_passed"),
+            F.sort_array(F.collect_list(F.when(failed, F.col("qc_rule_no")))).alias("rules"),
+            F.min(F.when(failed, F.col("first"))).alias("first_failed"),
+            F.max(F.when(failed, F.col("last"))).alias("last_failed"),
+            F.max(F.when(~failed, F.col("last"))).alias("last_passed"),
         )
-        .where(F.col("failed_records") > 0)
-        .withColumn("still_failing", F.coalesce(F.col("last_passed") <= F.col("last_failed"), F.lit(True)))
-        .drop("last_passed")
+    )
+    records = failed_rows(checks).groupBy(*case).agg(F.count_distinct("record_id").alias("failed_records"))
+    notes = (
+        failed_rows(checks)
+        .where(F.col("reviewer_note") != "")
+        .groupBy(*case)
+        .agg(F.max(F.struct("checked_at", "reviewer_note"))["reviewer_note"].alias("latest_note"))
+    )
+    still_failing = F.coalesce(F.col("last_passed") <= F.col("last_failed"), F.lit(True)).alias("still_failing")
+    return (
+        rules.join(records, case)
+        .join(notes, case, "left")
+        .select(*case, "rules", "failed_records", "first_failed", "last_failed", "latest_note", still_failing)
     )
 
 
@@ -107,3 +126,10 @@ def audit_sample(results: DataFrame, size: int = 5, seed: int = 1) -> DataFrame:
     return drawn.join(sizes, stratum).select(
         *stratum, "draw_no", "record_id", "stratum_size", weight.alias("weight")
     )
+
+
+def _with_totals(rows: DataFrame, *columns: str) -> DataFrame:
+    """Repeat the rows with every combination of these columns set to null, which stands for all values."""
+    for column in columns:
+        rows = rows.withColumn(column, F.explode(F.array(column, F.lit(None))))
+    return rows

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagwright.scaling import broadcast_if_small, shuffle_width
+from flagwright.scaling import broadcast_if_small, evaluate_once, slice_count
+from flagwright.skew import HotKeys
 from flagwright.workspace import materialize
 
 # Durations of up to 8,000 years, in seconds, fall into at most 2**19 bands of 2**19 values each.
@@ -15,33 +16,22 @@ _BAND_BITS = 19
 
 
 def with_preceding(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: Column,
-    *,
-    descending: bool = False,
-    sample_share: float = 0.01,
+    rows: DataFrame, keys: HotKeys, order: Sequence[str], value: Column, descending: bool = False
 ) -> DataFrame:
-    """Add `preceding`: the nearest non-null `value` among the earlier rows with the same keys.
+    """Add `preceding`: the nearest non-null `value` among the earlier rows with the same key.
 
     This is `lag` where every row has a value, and an as-of join where only one side's rows have.
     Exact copies of a row count once; `order` must tell all other rows of a key apart.
 
-    Ordinary keys take one shuffle and a window. Keys that a sample shows to hold more than a task's
-    share of the rows are cut into ranges of the order, which are stitched together afterwards. The
-    sample only chooses between the two routes, which give the same answer.
+    Ordinary keys take one shuffle and a window. Hot keys are cut into ranges of the order, which are
+    worked on side by side and stitched together afterwards.
     """
-    direction = F.desc if descending else F.asc
-    sort = [direction(name) for name in order]
-    hot_hashes = _hot_key_hashes(rows, keys, sample_share)
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
-
-    ordinary = rows.where(~is_hot).repartition(*keys).distinct()
-    result = ordinary.withColumn("preceding", _last_before(value, keys, sort))
-    if hot_hashes:
-        hot = rows.where(is_hot).distinct()
-        result = result.unionByName(_preceding_by_range(hot, keys, order, sort, value, descending))
+    sort = [F.desc(name) if descending else F.asc(name) for name in order]
+    ordinary = rows.where(~keys.holds_row()).repartition(*keys.columns).distinct()
+    result = ordinary.withColumn("preceding", _last_before(value, keys.columns, sort))
+    if keys.hashes:
+        hot = rows.where(keys.holds_row()).distinct()
+        result = result.unionByName(_preceding_by_range(hot, keys.columns, order, sort, value, descending))
     return result
 
 
@@ -74,13 +64,14 @@ def exact_median(histogram: DataFrame, keys: Sequence[str], value: str, weight:
 
 
 def number_in_order(rows: DataFrame, key: str, rank: str) -> DataFrame:
-    """Number each key's rows from 1 in ascending `rank`, a column with few distinct values.
+    """Number each key's rows from 1 in ascending `rank`, which has few distinct values and no nulls.
 
     Adds `line_no`, and the `first_line` and `last_line` of the row's rank. Ties are dealt into slices
     by a hash of the row; each slice is numbered in its own task and shifted by the size of all slices
     before it. The same rows always get the same numbers.
     """
-    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("*"), F.lit(shuffle_width(rows.sparkSession))))
+    slice_no = F.pmod(F.xxhash64("*"), F.lit(slice_count(rows.sparkSession)))
+    sliced = evaluate_once(rows.where(F.col(key).isNotNull() & F.col(rank).isNotNull()), "slice", slice_no)
     same_rank = Window.partitionBy(key, rank)
     offsets = (
         sliced.groupBy(key, rank, "slice")
@@ -115,14 +106,6 @@ def _last_before(value: Column, partition: Sequence[str], sort: Sequence[Column
     return F.last(value, ignorenulls=True).over(earlier_rows)
 
 
-def _hot_key_hashes(rows: DataFrame, keys: Sequence[str], sample_share: float) -> list[int]:
-    """Hashes of the keys that hold more than one task's share, of which there are fewer than tasks."""
-    width = shuffle_width(rows.sparkSession)
-    sizes = rows.select(F.xxhash64(*keys).alias("key")).sample(sample_share, seed=0).rollup("key").count()
-    largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(width + 1)
-    return [key for key, count in largest[1:] if count * width > largest[0]["count"]]
-
-
 def _preceding_by_range(
     rows: DataFrame,
     keys: Sequence[str],
@@ -131,7 +114,7 @@ def _preceding_by_range(
     value: Column,
     descending: bool,
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *keys, *sort)
+    ranges = rows.repartitionByRange(slice_count(rows.sparkSession), *keys, *sort)
     # Stored, because range bounds are sampled and both uses below must see the same ones.
     sliced = materialize(ranges.withColumn("slice", F.struct(*keys, F.spark_partition_id().alias("no"))))
     last_by = F.min_by if descending else F.max_by

@@ -6,11 +6,13 @@ closing tag. Attributes and text that follows a child are left out.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.functions.paths import sibling_path
 from flagwright.functions.text import split_lines
+from flagwright.operators.ordered import with_preceding
+from flagwright.skew import HotKeys, salted_join
 from flagwright.sources.xml_elements import LINES_PER_PAGE, MISSING, read_elements
 from flagwright.workspace import materialize
 
@@ -108,7 +110,7 @@ def duplicate_outlines(documents: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", "bytes")).alias("keeper"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return digests.join(groups, "outline").select(
+    return salted_join(digests, groups, HotKeys.find(digests, ["outline"])).select(
         "doc_id",
         F.col("keeper.doc_id").alias("keeper_id"),
         "group_size",
@@ -125,21 +127,22 @@ def revision_diff(documents: DataFrame) -> DataFrame:
     )
     line = ["depth", "kind", "line"]
     counts = materialize(outline(revisions.where(F.col("own").isNotNull())).groupBy("job", "own", *line).count())
-    in_order = Window.partitionBy("job").orderBy("own")
-    neighbours = (
-        counts.where(F.col("depth") == 0)
-        .select("job", "own")
-        .distinct()
-        .withColumns({"before": F.lag("own").over(in_order), "after": F.lead("own").over(in_order)})
+    # Every readable revision has exactly one closing line at depth 0.
+    present = counts.where((F.col("depth") == 0) & (F.col("kind") == "close")).select("job", "own")
+    comparisons = (
+        with_preceding(present, HotKeys.find(present, ["job"]), ["own"], F.col("own"))
+        .where(F.col("preceding").isNotNull())
+        .toDF("job", "revision", "previous_revision")
+        .withColumn("own", F.explode(F.array("revision", "previous_revision")))
     )
-    # A revision's lines enter two comparisons: as the new side of its own and the old side of the next.
-    sides = F.stack(F.lit(2), "own", "before", F.lit(0).cast("bigint"), "count", "after", "own", "count", F.lit(None))
+    is_after = F.col("own") == F.col("revision")
     return (
-        counts.join(neighbours, ["job", "own"])
-        .select("job", *line, sides.alias("revision", "previous_revision", "old", "new"))
-        .dropna(subset=["revision", "previous_revision"])
+        counts.join(comparisons, ["job", "own"])
         .groupBy("job", "revision", *line, "previous_revision")
-        .agg(F.sum("old").alias("count_before"), F.zeroifnull(F.sum("new")).alias("count_after"))
+        .agg(
+            F.sum(F.when(is_after, 0).otherwise(F.col("count"))).alias("count_before"),
+            F.sum(F.when(is_after, F.col("count")).otherwise(0)).alias("count_after"),
+        )
         .where(F.col("count_before") != F.col("count_after"))
     )
 

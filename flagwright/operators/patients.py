@@ -9,6 +9,7 @@ from flagwright.functions.labels import week_start
 from flagwright.functions.text import fold_id
 from flagwright.operators.components import smallest_connected
 from flagwright.operators.runs import CASE
+from flagwright.skew import HotKeys, salted_join
 from flagwright.workspace import materialize
 
 IDENTIFIERS = ("vendor_id", "patient_id", "case_id")
@@ -42,15 +43,13 @@ def identity_groups(mentions: DataFrame) -> DataFrame:
         .agg(F.min("patient_id").alias("smallest"), F.count("*").alias("patients"))
         .where(F.col("patients") > 1)
     )
-    roots = smallest_connected(known.dropna().join(shared_cases, CASE).select("patient_id", "smallest"))
-    roots = roots.toDF("patient_id", "group_id")
-    sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        known.select("patient_id")
-        .dropna()
-        .distinct()
-        .join(roots, "patient_id", "left")
-        .withColumn("group_id", F.coalesce("group_id", "patient_id"))
-        .join(sizes, "group_id", "left")
-        .select("patient_id", "group_id", F.coalesce("group_size", F.lit(1)).alias("group_size"))
+    links = salted_join(known.dropna(), shared_cases, HotKeys.find(known, CASE)).select("patient_id", "smallest")
+    members = smallest_connected(links).toDF("patient_id", "group_id")
+    sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+    grouped = salted_join(members, sizes, HotKeys.find(members, ["group_id"])).unionByName(
+        sizes.withColumn("patient_id", F.col("group_id"))
+    )
+    everyone = known.select("patient_id").dropna().distinct()
+    return everyone.join(grouped, "patient_id", "left").withColumns(
+        {"group_id": F.coalesce("group_id", "patient_id"), "group_size": F.coalesce("group_size", F.lit(1))}
     )

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from flagwright.functions.text import fold_id
 from flagwright.operators.exceptions import failed_rows, has_failed
+from flagwright.operators.ordered import first_per_group
+from flagwright.workspace import materialize
 
 PROFILED_FIELDS = ("patient_id", "case_id", "product", "case_status", "payer_type", "intake_channel")
 
@@ -60,7 +62,7 @@ def field_profile(results: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -
 
 def rule_wordings(results: DataFrame) -> DataFrame:
     """The wordings that split each rule's counts, with the most used one marked `is_main`."""
-    wordings = (
+    wordings = materialize(
         failed_rows(results)
         .groupBy("qc_rule_no", "qc_rule")
         .agg(F.count("*").alias("rows"), F.min("checked_at").alias("first"), F.max("checked_at").alias("last"))
@@ -73,5 +75,6 @@ def rule_wordings(results: DataFrame) -> DataFrame:
         )
         .where(F.col("wording") != "")
     )
-    most_used_first = Window.partitionBy("qc_rule_no").orderBy(F.desc("row_count"), "wording")
-    return wordings.withColumn("is_main", F.row_number().over(most_used_first) == 1)
+    main = first_per_group(wordings, ["qc_rule_no"], [F.desc("row_count"), "wording"], 1, "place")
+    marks = main.select("qc_rule_no", "wording", F.lit(True).alias("is_main"))
+    return wordings.join(marks, ["qc_rule_no", "wording"], "left").fillna(False, ["is_main"])

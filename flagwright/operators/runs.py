@@ -16,6 +16,7 @@ from flagwright.functions.labels import week_start
 from flagwright.functions.times import time_literal
 from flagwright.operators.ordered import first_per_group
 from flagwright.scaling import collect_if_small
+from flagwright.skew import HotKeys, salted_join
 
 RUN = ["vendor_id", "process_datetime"]
 CASE = ["vendor_id", "case_id"]
@@ -96,27 +97,21 @@ def newly_flagged(history: DataFrame, vendor_ids: str | Sequence[str] | None = N
     if vendor_ids is not None:
         wanted = [vendor_ids] if isinstance(vendor_ids, str) else list(vendor_ids)
         history = history.where(F.col("vendor_id").isin(wanted))
-    new = rows_absent_from(compared_runs(history), "latest_run", "previous_run")
-    return new.select("vendor_id", "patient_id", "case_id", "qc_rule_no")
+    compared, run = compared_runs(history), F.col("process_datetime")
+    latest = compared.where(run == F.col("latest_run")).select("vendor_id", "patient_id", "case_id", "qc_rule_no")
+    previous_cases = compared.where(run == F.col("previous_run")).select(*CASE).distinct()
+    return salted_join(latest, previous_cases, HotKeys.find(latest, CASE), "left_anti").select(*latest.columns)
 
 
-def resolved_cases(history: DataFrame) -> DataFrame:
-    """The cases that the previous run flagged and the latest does not, with the rules that they failed."""
-    compared = compared_runs(history).where(F.col("case_id").isNotNull())
-    return (
-        rows_absent_from(compared, "previous_run", "latest_run")
-        .groupBy(*CASE, F.col("previous_run").alias("last_flagged"), F.col("latest_run").alias("resolved_at"))
-        .agg(F.sort_array(F.collect_set("qc_rule_no")).alias("rules"))
-    )
+def arrived_cases(history: DataFrame) -> DataFrame:
+    """One row per newly flagged case, with the `rules` that it fails."""
+    return _cases_in_one_run(history, "latest_run").select(*CASE, "rules")
 
 
-def rows_absent_from(compared: DataFrame, run: str, other_run: str) -> DataFrame:
-    """The rows of one of the `compared_runs` whose case the other run lacks."""
-    at = F.col("process_datetime")
-    # Keeping the run time in the distinct key gives the join a shuffle of its own, which adaptive
-    # execution may split where one case is hot. The other side has one row per case by then.
-    other_cases = compared.where(at == F.col(other_run)).select(*CASE, at).distinct()
-    return compared.where(at == F.col(run)).join(other_cases, CASE, "left_anti")
+def resolved_cases(history: DataFrame) -> DataFrame:
+    """The cases that the previous run flagged and the latest does not, with the `rules` that they failed."""
+    cases = _cases_in_one_run(history, "previous_run")
+    return cases.withColumnsRenamed({"previous_run": "last_flagged", "latest_run": "resolved_at"})
 
 
 def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") -> DataFrame:
@@ -143,3 +138,18 @@ def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") ->
         .where(F.col("run").isNull() & week.between(week_start(span[0]), week_start(span[1])))
         .drop("run")
     )
+
+
+def _cases_in_one_run(history: DataFrame, run: str) -> DataFrame:
+    """The cases that are in this one of two different compared runs and not in the other."""
+    return (
+        compared_runs(history)
+        .where(F.col("case_id").isNotNull() & (F.col("previous_run") < F.col("latest_run")))
+        .groupBy(*CASE, "previous_run", "latest_run")
+        .agg(
+            F.sort_array(F.collect_set("qc_rule_no")).alias("rules"),
+            F.bool_and(F.col("process_datetime") == F.col(run)).alias("only_there"),
+        )
+        .where("only_there")
+        .drop("only_there")
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from flagwright.functions.ages import age_bucket
 from flagwright.functions.text import fold
 from flagwright.functions.times import INDIA, seconds_between, time_literal, to_wall_time
+from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.ordered import exact_median, with_preceding
-from flagwright.operators.runs import CASE, newly_flagged
+from flagwright.operators.runs import CASE, arrived_cases
 from flagwright.operators.typed_times import validly_timed, with_calendar_age
+from flagwright.skew import HotKeys
 from flagwright.workspace import materialize
 
 DAY_SECONDS = 86400
@@ -53,7 +55,7 @@ def dwell_times(updates: DataFrame) -> DataFrame:
     )
     move = ["vendor_id", "from_status", "to_status"]
     histogram = materialize(
-        with_preceding(steps, CASE, ["instant", "update_id"], F.struct("instant", "status"))
+        with_preceding(steps, HotKeys.find(updates, CASE), ["instant", "update_id"], F.struct("instant", "status"))
         .where(F.col("preceding").isNotNull())
         .groupBy(
             "vendor_id",
@@ -106,8 +108,9 @@ def status_when_flagged(history: DataFrame, updates: DataFrame) -> DataFrame:
     )
     update = F.when(~F.col("is_flag"), F.struct("update_id", "case_status", F.col("at").alias("status_utc")))
     timeline = changes.unionByName(flags, allowMissingColumns=True)
+    cases = HotKeys.find(history.select(*CASE).union(updates.select(*CASE)), CASE)
     return (
-        with_preceding(timeline, CASE, ["at", "is_flag", "update_id"], update)
+        with_preceding(timeline, cases, ["at", "is_flag", "update_id"], update)
         .where("is_flag")
         .select(*CASE, F.col("at").alias("process_datetime"), "preceding.*")
     )
@@ -115,32 +118,30 @@ def status_when_flagged(history: DataFrame, updates: DataFrame) -> DataFrame:
 
 def newly_flagged_ages(history: DataFrame, updates: DataFrame, now: datetime | None = None) -> DataFrame:
     """Each newly flagged case with its rules, its last received status and that status's age in words."""
-    cases = (
-        newly_flagged(history)
-        .where(F.col("case_id").isNotNull())
-        .groupBy(*CASE)
-        .agg(F.sort_array(F.collect_set("qc_rule_no")).alias("rules"))
-    )
     last = F.max(F.struct("received_at", "update_id", "case_status", "status_time_text")).alias("last")
     received = timed_case_updates(updates).groupBy(*CASE).agg(last).select(*CASE, "last.*")
     aged = with_calendar_age(received, "status_time_text", now).select(*CASE, "case_status", "age_text")
-    return cases.join(aged, CASE, "left")
+    return arrived_cases(history).join(aged, CASE, "left")
+
+
+def case_events(results: DataFrame, updates: DataFrame) -> DataFrame:
+    """Failures by check time and updates by time of receipt, as one table of events. Works on streams too."""
+    failures = failed_rows(results).select(*CASE, "checked_at", F.lit(True), "record_id")
+    arrivals = updates.select(*CASE, "received_at", F.lit(False), "update_id")
+    return failures.union(arrivals).toDF(*CASE, "at", "is_failure", "id").dropna()
 
 
-def first_follow_ups(failures: DataFrame, updates: DataFrame, within: timedelta) -> DataFrame:
-    """For each distinct failure, the first update of its case received after the check and `within` reach.
+def first_follow_ups(events: DataFrame, within: timedelta, cases: HotKeys) -> DataFrame:
+    """For each distinct failure among `case_events`, the first later update of its case `within` reach.
 
-    Both sides are merged into one timeline per case, so a busy case costs the sum and not the product
-    of its failures and updates.
+    Each case's events are walked backwards once, so a busy case costs the sum and not the product of
+    its failures and updates.
     """
-    checks = failures.select(*CASE, F.col("checked_at").alias("at"), F.lit(True).alias("is_check"), "record_id")
-    arrivals = updates.select(*CASE, F.col("received_at").alias("at"), F.lit(False).alias("is_check"), "update_id")
-    timeline = checks.unionByName(arrivals, allowMissingColumns=True)
-    update = F.when(~F.col("is_check"), F.struct("update_id", F.col("at").alias("received_at")))
+    update = F.when(~F.col("is_failure"), F.struct(F.col("id").alias("update_id"), F.col("at").alias("received_at")))
     in_reach = F.col("preceding.received_at") <= F.col("at") + F.lit(within)
     return (
-        with_preceding(timeline, CASE, ["at", "is_check", "update_id", "record_id"], update, descending=True)
-        .where("is_check")
+        with_preceding(events, cases, ["at", "is_failure", "id"], update, descending=True)
+        .where("is_failure")
         .withColumn("follow_up", F.when(in_reach, F.col("preceding")))
-        .select("record_id", *CASE, F.col("at").alias("checked_at"), "follow_up.*")
+        .select(F.col("id").alias("record_id"), *CASE, F.col("at").alias("checked_at"), "follow_up.*")
     )

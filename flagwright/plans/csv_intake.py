@@ -15,7 +15,7 @@ from flagwright.operators.statuses import current_statuses, timed_case_updates
 from flagwright.operators.typed_times import with_times
 from flagwright.plans.outputs import store
 from flagwright.sources import hadoop
-from flagwright.sources.csv_folder import read_csv_records, write_csv
+from flagwright.sources.csv_folder import CsvFolder, write_csv
 from flagwright.sources.stored import KeyedTable, StoredTable
 from flagwright.workspace import cached
 
@@ -34,7 +34,7 @@ class CsvDataset:
 
     def read(self) -> DataFrame:
         """The records, every cell as exact text."""
-        return by_position(read_csv_records(self.spark, self.folder), self.columns)
+        return by_position(CsvFolder(self.spark, self.folder).read(), self.columns)
 
 
 def consolidate_csv(
@@ -48,7 +48,7 @@ def consolidate_csv(
     """
     if hadoop.qualify(spark, output) == hadoop.qualify(spark, folder):
         raise ValueError("The output must not be the input folder, or the next run would read it as a delivery.")
-    with cached(read_csv_records(spark, folder).drop("names")) as records:
+    with cached(CsvFolder(spark, folder).read().drop("names")) as records:
         fits = F.col("header").isNotNull() if columns is None else F.array_size("header") == len(columns)
         first = records.where(fits).orderBy("file_path").select("header").first()
         header = first.header if first else columns
@@ -93,7 +93,7 @@ class StatusTable:
             .when(F.array_contains(F.array(*CASE, "case_status"), ""), "missing_field")
             .when(F.col("instant").isNull(), "bad_time")
         )
-        records = read_csv_records(self.spark, folder).where(F.col("cells").isNotNull()).withColumns(named)
+        records = CsvFolder(self.spark, folder).read().where(F.col("cells").isNotNull()).withColumns(named)
         judged = with_times(records, "status_time").withColumn("reason", reason)
         rejected_cells = F.when(F.col("reason").isNotNull(), F.col("cells")).alias("cells")
         with cached(judged.select("file_path", *CASE, "case_status", "instant", "reason", rejected_cells)) as rows:

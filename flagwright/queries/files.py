@@ -72,7 +72,7 @@ def xml_duplicate_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "csv_files")
+    return spread(read_table(spark, data_dir, "csv_files"))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,23 +8,22 @@ import posixpath
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from flagwright.functions.csv_text import header_names, join_cells, split_cells, split_records
-from flagwright.scaling import broadcast_if_small, evaluate_once
+from flagwright.scaling import evaluate_once
 from flagwright.sources import hadoop
-from flagwright.sources.files import Folder, copy_files, read_files, staging_folder
-from flagwright.sources.tables import local_table
-from flagwright.workspace import materialize
+from flagwright.sources.csv_chunks import read_in_chunks
+from flagwright.sources.files import Folder, copy_files, staging_folder
+from flagwright.sources.tables import ANY_FILE_AGE, local_table, stack
 
-WHOLE_FILE_BYTES = 32 << 20
 STATUS_FILE = "_STATUS"
 RECORD_END = "\r\n"
 
-_LIST_OPTIONS = {"pathGlobFilter": "*.csv", "recursiveFileLookup": True}
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_PART_NAME = re.compile(r"part-\d{6}\.csv")
+_PART_NAME = re.compile(r"part-\d{6,}\.csv")
 
 
 def file_records(files: DataFrame) -> DataFrame:
@@ -43,121 +42,74 @@ def file_records(files: DataFrame) -> DataFrame:
     return evaluate_once(raw, "cells", split_cells(F.col("record"))).drop("content", "records", "record")
 
 
-def read_csv_records(spark: SparkSession, folder: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """The records of all `*.csv` files directly in a folder, in the form of `file_records`.
+class CsvFolder:
+    """The `*.csv` files that lie directly in a folder.
 
-    `file_path` reads `<folder name>/<file name>`. Files of up to `whole_file_bytes` are cut up in the task
-    that reads them, without a shuffle. Larger ones, of any size, are read in splits by many tasks.
+    A file of up to `chunk_bytes` is read whole by one task. A larger one, of any size, is read in chunks
+    by many. Neither way shuffles the records. Their `file_path` reads `<folder name>/<file name>`.
     """
-    folder = hadoop.qualify(spark, folder)
-    files = spark.read.format("binaryFile").options(**_LIST_OPTIONS).load(hadoop.escape_glob(folder))
-    is_large = F.col("length") > whole_file_bytes
-    texts = _as_text(files.where(~is_large), folder)
-    # Spark's readers take a name that starts with "_" or "." for one of their own working files.
-    if hidden := [(path.rpartition("/")[2],) for path in hadoop.matching_paths(spark, folder, "[_.]*.csv")]:
-        fetched = read_files(local_table(spark, hidden, "file_path string"), Folder(spark, folder))
-        texts = texts.union(fetched.select(_path_in(folder, F.col("file_path")), F.col("content").cast("string")))
-    records = file_records(texts)
-    if files.where(is_large).select("length").isEmpty():
-        return records
-    return records.unionByName(_records_from_splits(spark, folder, whole_file_bytes))
-
-
-def stream_csv_files(spark: SparkSession, folder: str, **options: str | int) -> DataFrame:
-    """The `file_path` and `content` of each `*.csv` file that lands directly in a folder, however old.
-
-    `options` go to Spark's file source, for instance `maxBytesPerTrigger`. A file may hold up to 2 GB.
-    """
-    folder = hadoop.qualify(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    reader = reader.options(**_LIST_OPTIONS, maxFileAge="36500000d").options(**options)
-    return _as_text(reader.load(folder), folder)
-
 
-def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, chunk_bytes: int = 16 << 20) -> None:
+        self.spark = spark
+        self.path = hadoop.qualify(spark, path)
+        self.chunk_bytes = chunk_bytes
+
+    def read(self) -> DataFrame:
+        """The records of all files, in the form of `file_records`."""
+        small, large = self._scan(self.spark.read)
+        # Spark's readers take a name that starts with "_" or "." for one of their own working files.
+        matches = hadoop.matching_paths(self.spark, self.path, "[_.]*.csv")
+        hidden = ((posixpath.basename(path), size) for path, size in matches.items() if size)
+        return self._records(small, large.union(local_table(self.spark, hidden, "name string, length bigint")))
+
+    def watch(self, **options: str | int) -> DataFrame:
+        """A stream of the files as they land, however old, except for those named like working files.
+
+        `options` go to Spark's file source, for instance `maxBytesPerTrigger`.
+        """
+        return stack(self._scan(self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)))
+
+    def read_arrived(self, arrived: DataFrame) -> DataFrame:
+        """The records of one micro-batch of `watch`."""
+        is_read = F.col("content").isNotNull()
+        return self._records(arrived.where(is_read), arrived.where(~is_read))
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> tuple[DataFrame, DataFrame]:
+        """The `name` and `content` of the small files, and the `name` and `length` of the large ones."""
+        reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+        files = reader.load(hadoop.escape_glob(self.path), pathGlobFilter="*.csv", recursiveFileLookup=True)
+        # Filters on metadata and length are applied before a file is opened.
+        depth = re.sub(r"^[^:]*:(//[^/]*)?", "", self.path).rstrip("/").count("/") + 1
+        files = files.where(F.col("_metadata.file_path").rlike(rf"\A[^:]*:(//[^/]*)?+(/[^/]+){{{depth}}}\z"))
+        name, is_large = F.substring_index("path", "/", -1).alias("name"), F.col("length") > self.chunk_bytes
+        return files.where(~is_large).select(name, "content"), files.where(is_large).select(name, "length")
+
+    def _records(self, read: DataFrame, unread: DataFrame) -> DataFrame:
+        if not unread.isEmpty():
+            read = stack([read, read_in_chunks(unread, Folder(self.spark, self.path), self.chunk_bytes)])
+        file_path = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path")
+        return file_records(read.select(file_path, F.col("content").cast("string")))
+
+
+def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None, rows_per_file: int = 1_000_000) -> None:
     """Write rows, with minimal quoting and CRLF, as `part-000000.csv` and so on, each with the header.
 
     The files are built aside and then written over those of an earlier run; earlier parts beyond their
     number keep only the header. Other files in the folder are never touched. `_STATUS` reads `complete`
-    when the parts belong to one run. `header` defaults to the column names.
+    when the parts belong to one run. `header` defaults to the column names, and `rows_per_file` to what
+    a spreadsheet can open.
     """
-    spark, target, heading = rows.sparkSession, Folder(rows.sparkSession, folder), io.StringIO()
-    csv.writer(heading, lineterminator=RECORD_END).writerow(header or rows.columns)
-    record = join_cells([rows[index].cast("string") for index in range(len(rows.columns))])
-    # Each task writes one file, and the low 33 bits of this id count the rows of a task.
-    opens_file = F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) == 0
-    text = rows.select(F.concat(F.when(opens_file, heading.getvalue()).otherwise(""), record))
+    spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
+    csv.writer(heading := io.StringIO(), lineterminator=RECORD_END).writerow(header or rows.columns)
+    first_line = heading.getvalue().encode()
+    records = rows.select(join_cells([rows[index].cast("string") for index in range(len(rows.columns))]))
 
     with staging_folder(spark) as built:
-        text.write.option("maxRecordsPerFile", 0).text(built.uri, "none", RECORD_END)
+        records.write.option("maxRecordsPerFile", rows_per_file).text(built.uri, "none", RECORD_END)
         sources = {f"part-{number:06d}.csv": part for number, part in enumerate(built.part_files())}
         earlier = {name for name, _ in target.entries() if _PART_NAME.fullmatch(name)}
         target.write(STATUS_FILE, b"incomplete\n")
-        copy_files(spark, built, target, [(source, name) for name, source in sources.items()])
+        copy_files(spark, built, target, [(source, name) for name, source in sources.items()], first_line)
         for name in (earlier | {"part-000000.csv"}) - sources.keys():
-            target.write(name, heading.getvalue().encode())
+            target.write(name, first_line)
         target.write(STATUS_FILE, b"complete\n")
-
-
-def _as_text(files: DataFrame, folder: str) -> DataFrame:
-    return _named(files, folder).select("file_path", F.col("content").cast("string"))
-
-
-def _named(scan: DataFrame, folder: str) -> DataFrame:
-    """Add `file_path`, and prune the files of subfolders from the listing before any is opened."""
-    depth = re.sub(r"^[^:]*:(//[^/]*)?", "", folder).rstrip("/").count("/") + 1
-    is_direct = F.col("_metadata.file_path").rlike(rf"\A[^:]*:(//[^/]*)?+(/[^/]+){{{depth}}}\z")
-    name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return scan.where(is_direct).withColumn("file_path", _path_in(folder, name))
-
-
-def _path_in(folder: str, name: Column) -> Column:
-    return F.concat(F.lit(f"{posixpath.basename(folder)}/"), name)
-
-
-def _records_from_splits(spark: SparkSession, folder: str, min_bytes: int) -> DataFrame:
-    """Read large files line by line in parallel, and rejoin the records that have quoted line breaks.
-
-    Such a record runs from one line with an odd number of quotes to the next. So a line finds its
-    record from the count of odd lines before it: those of earlier splits plus those of its own.
-    """
-    scan = spark.read.options(**_LIST_OPTIONS).text(hadoop.escape_glob(folder), lineSep="\n")
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"'), F.lit("")))
-    lines = _named(scan.where(F.col("_metadata.file_size") > min_bytes), folder).select(
-        "file_path",
-        "value",
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-        (quotes % 2).alias("odd"),
-    )
-    splits = (
-        lines.groupBy("file_path", "split")
-        .agg(F.sum("odd").alias("own"))
-        .withColumn("odd_before", F.sum("own").over(Window.partitionBy("file_path").orderBy("split")) - F.col("own"))
-    )
-    in_split = Window.partitionBy("file_path", "split").orderBy("line")
-    odd_so_far = F.col("odd_before") + F.sum("odd").over(in_split)
-    placed = materialize(
-        lines.join(broadcast_if_small(splits), ["file_path", "split"]).select(
-            "file_path",
-            "value",
-            F.struct("split", "line").alias("place"),
-            F.when((F.col("odd") == 1) | (odd_so_far % 2 == 1), F.ceil(odd_so_far / 2)).alias("long_record"),
-        )
-    )
-    pieces = F.sort_array(F.collect_list(F.struct("place", "value")))
-    rejoined = (
-        placed.where(F.col("long_record").isNotNull())
-        .groupBy("file_path", "long_record")
-        .agg(F.array_join(pieces["value"], "\n").alias("value"), F.min("place").alias("place"))
-    )
-    raw = placed.where(F.col("long_record").isNull() & ~F.col("value").isin("", "\r")).unionByName(rejoined)
-    cells = split_cells(F.regexp_replace("value", r"\r\z", ""))
-    headers = (
-        raw.groupBy("file_path")
-        .agg(F.min("place").alias("header_place"), F.min_by("value", "place").alias("value"))
-        .select("file_path", "header_place", cells.alias("header"), header_names(cells).alias("names"))
-    )
-    headed = raw.join(broadcast_if_small(headers), "file_path")
-    records = evaluate_once(headed, "cells", F.when(F.col("place") != F.col("header_place"), cells))
-    return records.select("file_path", "header", "names", "cells")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import re
+import shutil
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, suppress
@@ -54,22 +55,27 @@ class Folder:
         with self._storage.open_input_stream(self._full(path), compression=None) as stream:
             return stream.read()
 
+    def open(self, path: str) -> pa.NativeFile:
+        """Open a file for reading at any offset."""
+        return self._storage.open_input_file(self._full(path))
+
     def write(self, path: str, content: bytes) -> None:
         """Write a file, which appears whole or not at all."""
         with self._draft(path) as draft, self._storage.open_output_stream(draft, compression=None) as stream:
             stream.write(content)
 
-    def copy_from(self, source: Folder, source_path: str, path: str) -> None:
-        """Copy a file here, inside the storage service where both folders share one."""
+    def copy_from(self, source: Folder, source_path: str, path: str, prefix: bytes = b"") -> None:
+        """Copy a file here, after `prefix`. A plain copy within one storage service is left to that service."""
         with self._draft(path) as draft:
-            if self._storage.equals(source._storage):
+            if not prefix and self._storage.equals(source._storage):
                 self._storage.copy_file(source._full(source_path), draft)
                 return
             with (
                 source._storage.open_input_stream(source._full(source_path), compression=None) as reader,
                 self._storage.open_output_stream(draft, compression=None) as writer,
             ):
-                writer.upload(reader)
+                writer.write(prefix)
+                shutil.copyfileobj(reader, writer, 8 << 20)
 
     def _list(self, path: str, recursive: bool) -> list[tuple[str, FileInfo]]:
         selector = FileSelector(self._full(path), allow_not_found=True, recursive=recursive)
@@ -147,11 +153,13 @@ def write_files(files: DataFrame, folder: Folder) -> None:
     _run_per_row(files.select("file_path", "content"), folder.write)
 
 
-def copy_files(spark: SparkSession, source: Folder, target: Folder, moves: Sequence[tuple[str, str]]) -> None:
-    """Copy each `(source path, target path)` pair, byte for byte."""
-    if moves:
-        pairs = local_table(spark, moves, "source string, target string")
-        _run_per_row(pairs, lambda source_path, path: target.copy_from(source, source_path, path))
+def copy_files(
+    spark: SparkSession, source: Folder, target: Folder, paths: Sequence[tuple[str, str]], prefix: bytes = b""
+) -> None:
+    """Copy each `(source path, target path)` pair byte for byte, starting each copy with `prefix`."""
+    if paths:
+        pairs = local_table(spark, paths, "source string, target string")
+        _run_per_row(pairs, lambda source_path, path: target.copy_from(source, source_path, path, prefix))
 
 
 def _run_per_row(rows: DataFrame, action) -> None:

@@ -18,10 +18,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted, qualified paths under `folder` that match a glob pattern."""
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The qualified paths under `folder` that match a glob pattern, in order, with the size of each file."""
     file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    found = file_system.globStatus(location) or ()
+    return dict(sorted((entry.getPath().toString(), entry.getLen() if entry.isFile() else 0) for entry in found))
 
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
-from functools import cache
+from functools import cache, reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,9 @@ from pyspark.sql.types import StructType
 TableOpener = Callable[[str], DataFrame]
 """Finds a table by the name that the report settings give it, as `spark.table` does."""
 
+# By default Spark's file streams skip files that are a week older than the newest one they have seen.
+ANY_FILE_AGE = "36500000d"
+
 SCHEMAS = {
     "qc_results": """
         record_id bigint, vendor_id string, batch_id string, patient_id string, case_id string,
@@ -50,6 +53,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_stream(spark: SparkSession, folder: str, name: str, **options: str | int) -> DataFrame:
+    """Stream the Parquet files that land in a folder, with the declared schema of the table `name`.
+
+    `options` go to Spark's file source, for instance `maxBytesPerTrigger`.
+    """
+    return spark.readStream.schema(SCHEMAS[name]).options(maxFileAge=ANY_FILE_AGE, **options).parquet(folder)
+
+
 def parquet_tables(spark: SparkSession, data_dir: str) -> TableOpener:
     """Open any `<data_dir>/<name>.parquet` with whatever columns it has."""
     return cache(lambda name: spark.read.parquet(f"{data_dir}/{name}.parquet"))
@@ -68,6 +79,11 @@ def local_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
+def stack(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of all tables, lined up by column name. A column that a table lacks is null."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def require_schema(rows: DataFrame, schema: str) -> None:
     """Raise `SchemaError` unless `rows` has every column of `schema` in exactly its type."""
     found = dict(rows.dtypes)

@@ -8,25 +8,27 @@ from pyspark.sql import DataFrame
 
 from flagwright.operators.deliveries import DELIVERY_COLUMNS, by_position, ragged
 from flagwright.operators.outlines import LINE_SCHEMA, OUTLINE_FIELDS, outline_lines, unreadable
-from flagwright.sources.csv_folder import file_records
+from flagwright.sources.csv_folder import CsvFolder
 from flagwright.sources.stored import StoredTable
 from flagwright.sources.xml_elements import read_elements
 from flagwright.streaming.job import StreamJob, each_batch
 from flagwright.workspace import cached
 
 
-def csv_consolidation(files: DataFrame, output: str, columns: Sequence[str] = DELIVERY_COLUMNS) -> StreamJob:
-    """Append the records of a `stream_csv_files` to one table by position, and quarantine the ragged ones."""
-    spark = files.sparkSession
+def csv_consolidation(
+    inbox: CsvFolder, output: str, columns: Sequence[str] = DELIVERY_COLUMNS, **options: str | int
+) -> StreamJob:
+    """Append the records of each new delivery to one table by position, and quarantine the ragged ones."""
+    spark = inbox.spark
     table = StoredTable(spark, f"{output}/table", ", ".join(f"`{name}` string" for name in ("file_path", *columns)))
     quarantine = StoredTable(spark, f"{output}/quarantine", "file_path string, cell_count int, cells array<string>")
 
     def add(arrived: DataFrame, label: str) -> None:
-        with cached(file_records(arrived).select("file_path", "cells")) as records:
+        with cached(arrived), cached(inbox.read_arrived(arrived).select("file_path", "cells")) as records:
             quarantine.append(ragged(records, len(columns)), label)
             table.append(by_position(records, columns, keep=["file_path"]), label)
 
-    return StreamJob(output, {"deliveries": each_batch(files, table, add)}, table.read, quarantine)
+    return StreamJob(output, {"deliveries": each_batch(inbox.watch(**options), table, add)}, table.read, quarantine)
 
 
 def xml_outlines(documents: DataFrame, output: str) -> StreamJob:

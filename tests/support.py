@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import duckdb
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -66,6 +69,32 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for a while."""
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def records(size: str, name: str) -> list[SimpleNamespace]:
+    """The rows of a sample table as plain objects, for working out an expected result in Python."""
+    return [SimpleNamespace(**row) for row in pq.read_table(f"{data_dir(size)}/{name}.parquet").to_pylist()]
+
+
+def write_tree(root: Path, files: Mapping[str, str | bytes]) -> str:
+    """Write files, given by relative path, under a folder."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)
+
+
 def _comparable(value):
     if isinstance(value, (list, tuple)):
         return tuple(map(_comparable, value))
