@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from flagwright.functions.times import INDIA, PACIFIC
 from flagwright.operators.vendors import route_results
 from flagwright.plans import backfill, count_history, csv_intake, flag_history, time_intake, xml_intake
-from flagwright.plans.outputs import Loaded
+from flagwright.plans.outputs import Loaded, store
 from flagwright.plans.reports import ReportRun, configured_paths, conventional_paths, publish_reports
 from flagwright.plans.weekly_cycle import WeeklyCycle
 from flagwright.queries import files, flags, logs, predictions, reports, results, updates
@@ -23,6 +23,7 @@ from flagwright.sources.csv_folder import CsvFolder, write_csv
 from flagwright.sources.database import database_tables
 from flagwright.sources.reports import ReportStore
 from flagwright.sources.settings import Settings, SettingsError
+from flagwright.sources.stored import StoredTable
 from flagwright.sources.tables import SchemaError, TableOpener, parquet_tables, read_stream
 from flagwright.streaming import files as file_streams
 from flagwright.streaming import flags as flag_streams
@@ -116,9 +117,9 @@ def weekly_cycle(spark: SparkSession, args: argparse.Namespace) -> int:
 
 def backfill_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a report for every batch of a result table, and publish each vendor's newest."""
-    store = ReportStore(spark, args.bucket)
-    batches = backfill.store_batch_reports(spark.read.parquet(args.input), store)
-    backfill.publish_batches(store, {vendor_id: max(own) for vendor_id, own in batches.items()})
+    bucket = ReportStore(spark, args.bucket)
+    batches = backfill.store_batch_reports(spark.read.parquet(args.input), bucket)
+    backfill.publish_batches(bucket, {vendor_id: max(own) for vendor_id, own in batches.items()})
 
 
 def export_section(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -165,8 +166,9 @@ def load_statuses(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def age_times(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store how long ago each typed time of a Parquet table was."""
-    rows = spark.read.parquet(args.input)
-    _print_load(time_intake.age_times(rows, args.column, args.output, args.now, args.zone, args.now_zone))
+    rows, quarantine = spark.read.parquet(args.input), StoredTable(spark, f"{args.output}/quarantine")
+    aged = time_intake.age_times(rows, args.column, quarantine.path, args.now, args.zone, args.now_zone)
+    _print_load(Loaded(store(aged, f"{args.output}/table"), quarantine))
 
 
 def outline_xml(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _CELL_IN_FILE = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
+_LINE_WITHOUT_QUOTES = r'[^"\r\n]++(?=\r?\n)'
+_RECORD = rf"\G(?:\A\x{{FEFF}})?+(?:\r?\n)*+(?!\z)({_LINE_WITHOUT_QUOTES}|{_CELL_IN_FILE}(?:,{_CELL_IN_FILE})*+)"
 _CELL_AND_COMMA = rf"((?:{_QUOTED})?+[^,]*+),"
 _QUOTED_CELL = r'\A"((?:[^"]++|"")*+)"'
 

@@ -18,14 +18,14 @@ PACIFIC = "America/Los_Angeles"
 INDIA = "Asia/Kolkata"
 
 
-def _typed_time_pattern(year: str, hour: str, sixtieth: str) -> str:
-    date = f"([0-9]{{1,2}})/([0-9]{{1,2}})/({year})"
-    clock = f"({hour}):({sixtieth}):({sixtieth})"
+def _typed_time_pattern(date: str, clock: str) -> str:
     return rf"\A{WHITE_SPACE}*+{date}{WHITE_SPACE}++{clock}{WHITE_SPACE}++[AaPp][Mm]{WHITE_SPACE}*+\z"
 
 
-_RIGHT_SHAPE = _typed_time_pattern("[0-9]{4}", "[0-9]{1,2}", "[0-9]{1,2}")
-_RIGHT_CLOCK = _typed_time_pattern("(?!0000)[0-9]{4}", "1[0-2]|0?[1-9]", "[0-5]?[0-9]")
+_CLOCK = r"(1[0-2]|0?[1-9]):([0-5]?\d):([0-5]?\d)"
+_RIGHT_SHAPE = _typed_time_pattern(r"\d\d?/\d\d?/\d{4}", r"\d\d?:\d\d?:\d\d?")
+_RIGHT_CLOCK = _typed_time_pattern(r"(\d\d?)/(\d\d?)/(?!0000)(\d{4})", _CLOCK)
+_DAY_OF_ANY_MONTH = _typed_time_pattern(r"(1[0-2]|0?[1-9])/(1\d|2[0-8]|0?[1-9])/(?!0000)\d{4}", _CLOCK)
 
 
 def parse_typed_time(text: Column) -> Column:
@@ -42,8 +42,9 @@ def parse_typed_time(text: Column) -> Column:
 
 def typed_time_fault(text: Column) -> Column:
     """Why text is not a typed time (`missing`, `bad_format`, `out_of_range`), or null if it is one."""
-    reason = F.when(is_blank(text), "missing").when(~text.rlike(_RIGHT_SHAPE), "bad_format")
-    return F.when(parse_typed_time(text).isNull(), reason.otherwise("out_of_range"))
+    reason = F.when(is_blank(text), "missing").when(~text.rlike(_RIGHT_SHAPE), "bad_format").otherwise("out_of_range")
+    # Most text is settled by the first test, without being parsed.
+    return F.when(text.rlike(_DAY_OF_ANY_MONTH), None).when(parse_typed_time(text).isNull(), reason)
 
 
 def to_instant(wall_time: Column, zone: str) -> Column:

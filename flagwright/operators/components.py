@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flagwright.skew import HotKeys, salted_join
 from flagwright.workspace import materialize
 
-# How many Arrow batches of edges a task contracts at once, which bounds its memory.
+# How many Arrow batches of edges a task merges at once, which bounds its memory.
 _BATCHES_AT_ONCE = 100
 
 

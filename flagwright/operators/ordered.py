@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagwright.scaling import broadcast_if_small, evaluate_once, slice_count
+from flagwright.scaling import broadcast_if_small, evaluate_once, shuffle_width
 from flagwright.skew import HotKeys
 from flagwright.workspace import materialize
 
@@ -70,7 +70,8 @@ def number_in_order(rows: DataFrame, key: str, rank: str) -> DataFrame:
     by a hash of the row; each slice is numbered in its own task and shifted by the size of all slices
     before it. The same rows always get the same numbers.
     """
-    slice_no = F.pmod(F.xxhash64("*"), F.lit(slice_count(rows.sparkSession)))
+    width = shuffle_width(rows.sparkSession)
+    slice_no = F.pmod(F.xxhash64("*"), F.lit(width)).cast("int")
     sliced = evaluate_once(rows.where(F.col(key).isNotNull() & F.col(rank).isNotNull()), "slice", slice_no)
     same_rank = Window.partitionBy(key, rank)
     offsets = (
@@ -82,8 +83,12 @@ def number_in_order(rows: DataFrame, key: str, rank: str) -> DataFrame:
         .withColumn("last_line", F.max("end").over(same_rank))
     )
     in_slice = Window.partitionBy(key, rank, "slice").orderBy(*rows.columns)
-    line_no = (F.col("offset") + F.row_number().over(in_slice)).alias("line_no")
-    return sliced.join(offsets, [key, rank, "slice"]).select(*rows.columns, line_no, "first_line", "last_line")
+    return (
+        sliced.repartitionById(width, "slice")
+        .withColumn("place", F.row_number().over(in_slice))
+        .join(offsets, [key, rank, "slice"])
+        .select(*rows.columns, (F.col("offset") + F.col("place")).alias("line_no"), "first_line", "last_line")
+    )
 
 
 def first_per_group(
@@ -114,14 +119,19 @@ def _preceding_by_range(
     value: Column,
     descending: bool,
 ) -> DataFrame:
-    ranges = rows.repartitionByRange(slice_count(rows.sparkSession), *keys, *sort)
+    width = shuffle_width(rows.sparkSession)
+    ranges = rows.repartitionByRange(width, *keys, *sort)
     # Stored, because range bounds are sampled and both uses below must see the same ones.
-    sliced = materialize(ranges.withColumn("slice", F.struct(*keys, F.spark_partition_id().alias("no"))))
+    sliced = materialize(ranges.withColumns({"group": F.struct(*keys), "slice": F.spark_partition_id()}))
     last_by = F.min_by if descending else F.max_by
     carried = (
-        sliced.groupBy("slice")
+        sliced.groupBy("group", "slice")
         .agg(last_by(value, F.when(value.isNotNull(), F.struct(*order))).alias("last"))
-        .select("slice", _last_before(F.col("last"), [f"slice.{k}" for k in keys], ["slice.no"]).alias("carried"))
+        .select("group", "slice", _last_before(F.col("last"), ["group"], ["slice"]).alias("carried"))
+    )
+    return (
+        sliced.repartitionById(width, "slice")
+        .withColumn("in_slice", _last_before(value, ["slice", *keys], sort))
+        .join(broadcast_if_small(carried), ["group", "slice"])
+        .select(*rows.columns, F.coalesce("in_slice", "carried").alias("preceding"))
     )
-    preceding = F.coalesce(_last_before(value, ["slice"], sort), F.col("carried"))
-    return sliced.join(broadcast_if_small(carried), "slice").select(*rows.columns, preceding.alias("preceding"))

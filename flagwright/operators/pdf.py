@@ -67,4 +67,5 @@ def _pdf_file(drawings: Sequence[str]) -> bytes:
     parts += [b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(bodies, start=1)]
     *offsets, end = accumulate(map(len, parts))
     index = b"xref\n0 %d\n0000000000 65535 f \n" % len(parts) + b"".join(b"%010d 00000 n \n" % at for at in offsets)
-    return b"".join(parts) + index + b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(parts), end)
+    trailer = b"trailer\n<< /Size %d /Root 1 0 R >>\nstartxref\n%d\n%%%%EOF\n" % (len(parts), end)
+    return b"".join([*parts, index, trailer])

@@ -8,12 +8,13 @@ calendar and not with the data, so windows over runs stay small however many row
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagwright.functions.labels import week_start
-from flagwright.functions.times import time_literal
 from flagwright.operators.ordered import first_per_group
 from flagwright.scaling import collect_if_small
 from flagwright.skew import HotKeys, salted_join
@@ -21,6 +22,9 @@ from flagwright.skew import HotKeys, salted_join
 RUN = ["vendor_id", "process_datetime"]
 CASE = ["vendor_id", "case_id"]
 
+# Some databases accept no longer list in a filter.
+_MAX_RUNS_IN_FILTER = 1000
+
 
 def rows_in_runs(history: DataFrame) -> DataFrame:
     """The rows that belong to a run."""
@@ -68,24 +72,18 @@ def run_bounds(history: DataFrame) -> DataFrame:
 def compared_runs(history: DataFrame) -> DataFrame:
     """The rows of each vendor's two newest runs, with those runs as `latest_run` and `previous_run`.
 
-    The runs are looked up first, from two columns. Their dates then become a filter that reaches the
-    scan, so of a history that is stored by time or by `run_date` only the last weeks are read.
+    The runs are looked up first, from two columns. Their times then become a filter that reaches the
+    scan, so that files, row groups and `run_date` folders of other runs are not read.
     """
-    run = F.col("process_datetime")
-    rows = rows_in_runs(history)
-    bounds = (
-        first_per_group(rows.select(*RUN).distinct(), ["vendor_id"], [run.desc()], 2, "age")
-        .groupBy("vendor_id")
-        .agg(F.max(run).alias("latest_run"), F.min(run).alias("previous_run"))
+    run, rows, vendor = F.col("process_datetime"), rows_in_runs(history), Window.partitionBy("vendor_id")
+    newest = first_per_group(rows.select(*RUN).distinct(), ["vendor_id"], [run.desc()], 2, "age").select(
+        *RUN, F.max(run).over(vendor).alias("latest_run"), F.min(run).over(vendor).alias("previous_run")
     )
-    known = collect_if_small(bounds)
-    if known:
-        since = time_literal(min(known["previous_run"].to_pylist()))
-        rows = rows.where(run >= since)
-        if "run_date" in rows.columns:
-            rows = rows.where(F.col("run_date") >= since.cast("date"))
-        bounds = F.broadcast(history.sparkSession.createDataFrame(known, bounds.schema))
-    return rows.join(bounds, "vendor_id").where(run >= F.col("previous_run"))
+    if known := collect_if_small(newest):
+        newest = F.broadcast(history.sparkSession.createDataFrame(known, newest.schema))
+        if len(known) <= _MAX_RUNS_IN_FILTER and pa.types.is_temporal(known["process_datetime"].type):
+            rows = _pruned_to(rows, list(zip(*known.select(RUN).to_pydict().values())))
+    return rows.join(newest, RUN)
 
 
 def newly_flagged(history: DataFrame, vendor_ids: str | Sequence[str] | None = None) -> DataFrame:
@@ -98,9 +96,12 @@ def newly_flagged(history: DataFrame, vendor_ids: str | Sequence[str] | None = N
         wanted = [vendor_ids] if isinstance(vendor_ids, str) else list(vendor_ids)
         history = history.where(F.col("vendor_id").isin(wanted))
     compared, run = compared_runs(history), F.col("process_datetime")
-    latest = compared.where(run == F.col("latest_run")).select("vendor_id", "patient_id", "case_id", "qc_rule_no")
-    previous_cases = compared.where(run == F.col("previous_run")).select(*CASE).distinct()
-    return salted_join(latest, previous_cases, HotKeys.find(latest, CASE), "left_anti").select(*latest.columns)
+    columns = ["vendor_id", "patient_id", "case_id", "qc_rule_no"]
+    latest = compared.where(run == F.col("latest_run")).select(*columns, "previous_run")
+    previous_cases = compared.where(run == F.col("previous_run")).select(*CASE, "previous_run").distinct()
+    # Without the run among its keys, the optimizer would move this join ahead of the choice of runs.
+    new = salted_join(latest, previous_cases, HotKeys.find(latest, CASE), "left_anti", also_on=["previous_run"])
+    return new.select(*columns)
 
 
 def arrived_cases(history: DataFrame) -> DataFrame:
@@ -140,6 +141,17 @@ def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") ->
     )
 
 
+def _pruned_to(rows: DataFrame, runs: Sequence[tuple[str, datetime]]) -> DataFrame:
+    """Narrow the history down to these runs, or a little more, by conditions that a scan can evaluate."""
+    kind = rows.schema["process_datetime"].dataType.simpleString()
+    times = ", ".join(sorted({f"CAST('{time}' AS {kind})" for _, time in runs}))
+    rows = rows.where(f"process_datetime IN ({times})")
+    if "run_date" in rows.columns:
+        folders = (f"{time:%Y-%m-%d}/{vendor_id}" for vendor_id, time in runs)
+        rows = rows.where(F.concat_ws("/", "run_date", "vendor_id").isin(*folders))
+    return rows
+
+
 def _cases_in_one_run(history: DataFrame, run: str) -> DataFrame:
     """The cases that are in this one of two different compared runs and not in the other."""
     return (

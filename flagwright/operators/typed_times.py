@@ -3,22 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.functions.ages import AGE_UNITS, age_sentence, time_direction
-from flagwright.functions.times import (
-    INDIA,
-    PACIFIC,
-    parse_typed_time,
-    seconds_between,
-    time_literal,
-    to_instant,
-    typed_time_fault,
-)
+from flagwright.functions.times import INDIA, PACIFIC, parse_typed_time, time_literal, to_instant, typed_time_fault
 from flagwright.scaling import evaluate_once
 
+_MICROS = 1_000_000
+
 
 def with_times(rows: DataFrame, text_column: str, zone: str = PACIFIC) -> DataFrame:
     """Add the `wall_time` that a typed time states and its `instant`; both are null for invalid text."""
@@ -46,38 +41,52 @@ def with_calendar_age(
     the day clipped to the month's end. The rest is elapsed time, so a day across a clock change counts
     23 or 25 hours. `now` is fixed once for all rows; `badly_timed` gives the rows that are left out.
     """
-    now = now or datetime.now(timezone.utc)
-    now_instant, now_wall_time = time_literal(now), time_literal(now, now_zone)
-    instant, wall_time = F.col("instant"), F.col("wall_time")
-    is_past, later = instant <= now_instant, F.greatest(instant, now_instant)
+    now_wall_time, wall_time = time_literal(now or datetime.now(timezone.utc), now_zone), F.col("wall_time")
+    typed = _Clock(F.col("typed_day"), F.col("typed_time_of_day"), zone)
+    present = _Clock(now_wall_time.cast("date"), _time_of_day(now_wall_time), now_zone)
+    typed_at, present_at = F.col("typed_at"), present.after_months(0)
+    is_past, later = typed_at <= present_at, F.greatest(typed_at, present_at)
 
-    def earlier_plus(months: Column) -> Column:
-        step = F.make_ym_interval(months=months)
-        from_past, from_now = to_instant(wall_time + step, zone), to_instant(now_wall_time + step, now_zone)
-        return F.when(is_past, from_past).otherwise(from_now)
+    def left_after(months: Column) -> Column:
+        return later - F.when(is_past, typed.after_months(months)).otherwise(present.after_months(months))
 
     # The calendars of two zones can differ by a day, so their month difference is at most 2 too high.
-    apart = _month_number(now_wall_time) - _month_number(wall_time)
-    most = F.col("most_months")
-    whole_months = (
-        F.when(earlier_plus(most) <= later, most).when(earlier_plus(most - 1) <= later, most - 1).otherwise(most - 2)
-    )
-    months, seconds = F.col("whole_months"), F.col("seconds_left")
-    amounts = (months / 12, months % 12, seconds / 86400, seconds % 86400 / 3600, seconds % 3600 / 60)
+    apart, most = _month_number(present.day) - _month_number(typed.day), F.col("most_months")
+    whole_months = F.when(left_after(most) >= 0, most).when(left_after(most - 1) >= 0, most - 1).otherwise(most - 2)
+    months, minutes = F.col("whole_months"), F.col("minutes_left")
+    amounts = (months / 12, months % 12, minutes / 1440, minutes % 1440 / 60, minutes % 60)
     return (
         validly_timed(rows, text_column, zone)
+        .withColumns({"typed_day": wall_time.cast("date"), "typed_time_of_day": _time_of_day(wall_time)})
+        .withColumn("typed_at", typed.after_months(0))
         .withColumn("most_months", F.greatest(F.when(is_past, apart).otherwise(-apart), F.lit(0)))
         .withColumn("whole_months", F.greatest(whole_months, F.lit(0)))
-        .withColumn("last_month_mark", earlier_plus(months))
-        .withColumn("seconds_left", seconds_between(F.col("last_month_mark"), later))
+        .withColumn("minutes_left", F.floor(left_after(months) / (60 * _MICROS)))
         .select(
             *rows.columns,
             *(amount.cast("int").alias(unit) for amount, unit in zip(amounts, AGE_UNITS)),
-            time_direction(instant, now_instant).alias("direction"),
+            time_direction(typed_at, present_at).alias("direction"),
         )
         .withColumn("age_text", age_sentence([F.col(unit) for unit in AGE_UNITS], F.col("direction")))
     )
 
 
-def _month_number(wall_time: Column) -> Column:
-    return F.year(wall_time) * 12 + F.month(wall_time)
+class _Clock(NamedTuple):
+    """A wall time in a zone, split so that moving it by months is cheap arithmetic on whole numbers."""
+
+    day: Column
+    time_of_day: Column
+    zone: str
+
+    def after_months(self, months: Column | int) -> Column:
+        """The instant, in microseconds since 1970, at which the clock shows the same some months later."""
+        midnight = F.unix_date(F.add_months(self.day, months)) * (86400 * _MICROS)
+        return F.unix_micros(F.to_utc_timestamp(F.timestamp_micros(midnight + self.time_of_day), self.zone))
+
+
+def _time_of_day(wall_time: Column) -> Column:
+    return ((wall_time - wall_time.cast("date")) * _MICROS).cast("bigint")
+
+
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)

@@ -33,10 +33,11 @@ def store_batch_reports(results: DataFrame, store: ReportStore) -> dict[str, lis
         raise ValueError(f"More than {MAX_SMALL_ROWS} reports; fill them in by ranges of batches.")
 
     detail = failed_rows(batched).select("vendor_id", "batch_id", *EXCEPTION_COLUMNS).distinct()
+    line = json_line(F.struct(*EXCEPTION_COLUMNS))
     columns = detail.select(*EXCEPTION_COLUMNS).schema.toDDL()
     batches, reports = defaultdict(list), {}
     with staging_folder(results.sparkSession) as staging:
-        files = stage_sections(detail.select(section, *EXCEPTION_COLUMNS), json_line(F.struct(*EXCEPTION_COLUMNS)), staging)
+        files = stage_sections(detail.select(section, *EXCEPTION_COLUMNS), line, staging)
         for vendor_id, batch_id, key in sorted(zip(*catalog.to_pydict().values())):
             batches[vendor_id].append(batch_id)
             location = batch_destination(vendor_id, batch_id).report_path

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from flagwright.functions.times import INDIA, PACIFIC
 from flagwright.operators.typed_times import badly_timed, validly_timed, with_calendar_age
-from flagwright.plans.outputs import Loaded, store_load
+from flagwright.plans.outputs import Loaded, store, store_load
 
 
 def split_by_time_validity(rows: DataFrame, text_column: str, output: str, zone: str = PACIFIC) -> Loaded:
@@ -19,11 +19,11 @@ def split_by_time_validity(rows: DataFrame, text_column: str, output: str, zone:
 def age_times(
     rows: DataFrame,
     text_column: str,
-    output: str,
+    quarantine_path: str,
     now: datetime | None = None,
     zone: str = PACIFIC,
     now_zone: str = INDIA,
-) -> Loaded:
-    """Store the calendar age of every valid time at one value of `now`, and quarantine the other rows."""
-    aged = with_calendar_age(rows, text_column, now, zone, now_zone)
-    return store_load(aged, badly_timed(rows, text_column), output)
+) -> DataFrame:
+    """Quarantine the rows with an invalid time, and give the others their calendar age at one value of `now`."""
+    store(badly_timed(rows, text_column), quarantine_path)
+    return with_calendar_age(rows, text_column, now, zone, now_zone)

@@ -40,7 +40,7 @@ def render_folder(spark: SparkSession, folder: str, output: str, listing: DataFr
     """
     listing = (find_documents(spark, folder) if listing is None else listing).select("doc_id", "file_path")
     named = listing.withColumn("pdf_path", sibling_path(F.col("file_path"), ".pdf"))
-    own_path = F.when(F.col("file_path").contains("/"), F.col("file_path")).otherwise(F.concat(F.lit("./"), "file_path"))
+    own_path = F.concat(F.when(F.col("file_path").contains("/"), "").otherwise("./"), "file_path")
     contested = (
         named.select(F.explode(F.array("pdf_path", own_path)).alias("pdf_path"))
         .groupBy("pdf_path")

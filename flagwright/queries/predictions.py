@@ -20,6 +20,11 @@ def flag_persistence_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.flag_persistence(read_table(spark, data_dir, "flagged_history"))
 
 
+def flag_persistence_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each case of a vendor's newest run is to be flagged again in the run to come."""
+    return risk.flag_persistence(read_table(spark, data_dir, "flagged_history"), hidden_runs=0).drop("still_flagged")
+
+
 def record_failure_model(spark: SparkSession, data_dir: str, first_batch: str = FIRST_SCORED_BATCH) -> DataFrame:
     """How likely each record of the later batches is to fail, judged by its own fields."""
     return risk.record_failure_risk(read_table(spark, data_dir, "qc_results"), first_batch)

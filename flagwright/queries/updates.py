@@ -33,8 +33,8 @@ def pacific_to_india_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def timestamp_age(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """How long ago each valid typed time was, in calendar units, as seen from India."""
     times = _updates(spark, data_dir).select("update_id", "status_time_text")
-    aged = time_intake.age_times(times, "status_time_text", new_folder(spark, "ages"), now)
-    return aged.table.read().select("update_id", *AGE_UNITS, "direction", "age_text")
+    aged = time_intake.age_times(times, "status_time_text", new_folder(spark, "bad-times"), now)
+    return aged.select("update_id", *AGE_UNITS, "direction", "age_text")
 
 
 def timestamp_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,6 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def slice_count(spark: SparkSession) -> int:
-    """Into how many slices a hot group is cut. Slices are hashed to tasks, so each task should get several."""
-    return 4 * shuffle_width(spark)
-
-
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All rows if they fit the limits for a broadcast, otherwise None."""
     head = rows.limit(MAX_SMALL_ROWS + 1).toArrow()

@@ -8,10 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagwright.scaling import shuffle_width, slice_count
+from flagwright.scaling import shuffle_width
 
 # A key that was sampled no more often than this may owe that to chance.
 _MIN_SAMPLED = 5
+# Salts are hashed to tasks, so it takes many for each task to get a like share.
+_SALTS_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,7 @@ def salted_join(
     on = [*keys.columns, *also_on]
     if not keys.hashes:
         return rows.join(lookup, on, how)
-    salts = F.when(keys.holds_row(), slice_count(rows.sparkSession)).otherwise(1)
+    salts = F.when(keys.holds_row(), _SALTS_PER_TASK * shuffle_width(rows.sparkSession)).otherwise(1)
     # Not random, so that a retried task deals alike; the partition number separates exact copies.
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -91,7 +91,9 @@ class CsvFolder:
         return file_records(read.select(file_path, F.col("content").cast("string")))
 
 
-def write_csv(rows: DataFrame, folder: str, header: Sequence[str] | None = None, rows_per_file: int = 1_000_000) -> None:
+def write_csv(
+    rows: DataFrame, folder: str, header: Sequence[str] | None = None, rows_per_file: int = 1_000_000
+) -> None:
     """Write rows, with minimal quoting and CRLF, as `part-000000.csv` and so on, each with the header.
 
     The files are built aside and then written over those of an earlier run; earlier parts beyond their

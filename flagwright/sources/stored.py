@@ -19,7 +19,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flagwright.sources import hadoop
 from flagwright.sources.tables import empty_table
@@ -98,7 +98,8 @@ class StoredTable:
         folders = [hadoop.escape_glob(commit.folder) for commit in commits]
         if not self.schema:
             return reader.parquet(*folders)
-        return reader.schema(self.schema).parquet(*folders).select(*self.schema.names, "commit")
+        schema = StructType([*self.schema, StructField("commit", StringType())])
+        return reader.schema(schema).parquet(*folders).select(*schema.names)
 
 
 class KeyedTable(StoredTable):

@@ -28,7 +28,7 @@ def csv_consolidation(
             quarantine.append(ragged(records, len(columns)), label)
             table.append(by_position(records, columns, keep=["file_path"]), label)
 
-    return StreamJob(output, {"deliveries": each_batch(inbox.watch(**options), table, add)}, table.read, quarantine)
+    return StreamJob(output, {"deliveries": each_batch(inbox.watch(**options), table, add)}, table, quarantine)
 
 
 def xml_outlines(documents: DataFrame, output: str) -> StreamJob:
@@ -45,4 +45,4 @@ def xml_outlines(documents: DataFrame, output: str) -> StreamJob:
             table.append(outline_lines(elements), label)
 
     writer = each_batch(documents.select("doc_id", "file_path", "content"), table, add)
-    return StreamJob(output, {"documents": writer}, table.read, quarantine)
+    return StreamJob(output, {"documents": writer}, table, quarantine)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from flagwright.operators.runs import CASE, compared_runs
@@ -10,27 +10,36 @@ from flagwright.sources.stored import StoredTable
 from flagwright.streaming.job import StreamJob, each_batch
 
 
-def newly_flagged(history: DataFrame, output: str) -> StreamJob:
-    """Keep the cases of each vendor's latest run that its previous run lacks, with their `flag_rows`.
+class NewCaseList(StoredTable):
+    """The cases of each vendor's latest run that its previous run lacks, with their `flag_rows`.
 
-    A run that has dropped out of a vendor's newest two can never return to them, so only those two are
-    stored, one row per case. Each micro-batch replaces that table, which withdraws the entries that a
-    late row or a newer run overturns. Its cost does not grow with the length of the history.
+    Behind the list, the table keeps one row for every case of both runs. A run that has dropped out of
+    the newest two can never return to them, so the cost of a change does not grow with the history.
     """
-    schema = "vendor_id string, case_id string, process_datetime timestamp_ntz, flag_rows bigint, is_new boolean"
-    recent = StoredTable(history.sparkSession, f"{output}/table", schema)
-    run = F.col("process_datetime")
 
-    def merge(rows: DataFrame, label: str) -> None:
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = "vendor_id string, case_id string, process_datetime timestamp_ntz, flag_rows bigint, is_new boolean"
+        super().__init__(spark, path, schema)
+
+    def read(self) -> DataFrame:
+        """The current list."""
+        return super().read().where("is_new").drop("is_new")
+
+    def merge(self, flags: DataFrame, label: str) -> None:
+        """Take in snapshot rows, and withdraw the entries that a late row or a newer run overturns."""
+        run = F.col("process_datetime")
         in_previous = F.bool_or(run == F.col("previous_run")).over(Window.partitionBy(*CASE))
         merged = (
-            compared_runs(recent.read().drop("is_new").unionByName(rows))
+            compared_runs(super().read().drop("is_new").unionByName(flags.withColumn("flag_rows", F.lit(1))))
             .groupBy(*CASE, run, "latest_run", "previous_run")
             .agg(F.sum("flag_rows").alias("flag_rows"))
             .withColumn("is_new", (run == F.col("latest_run")) & (F.col("case_id").isNull() | ~in_previous))
         )
-        recent.replace(merged, label)
+        self.replace(merged, label)
 
-    flags = history.select(*CASE, run, F.lit(1).alias("flag_rows"))
-    writers = {"flags": each_batch(flags, recent, merge)}
-    return StreamJob(output, writers, lambda: recent.read().where("is_new").drop("is_new"))
+
+def newly_flagged(history: DataFrame, output: str) -> StreamJob:
+    """Keep the list of newly flagged cases current after every micro-batch of snapshot rows."""
+    cases = NewCaseList(history.sparkSession, f"{output}/table")
+    writer = each_batch(history.select(*CASE, "process_datetime"), cases, cases.merge)
+    return StreamJob(output, {"flags": writer}, cases)

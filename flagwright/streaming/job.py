@@ -13,31 +13,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from flagwright.session import defaults
 from flagwright.sources.stored import StoredTable
 
 BatchWrite = Callable[[DataFrame, str], None]
 
+# State is never dropped, so it has to be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job that is ready to start. Its tables and checkpoints all lie under `output`, and belong together.
-
-    `read` gives the job's result as it stands.
-    """
+    """A job that is ready to start. Its tables and checkpoints all lie under `output`, and belong together."""
 
     output: str
     writers: Mapping[str, DataStreamWriter]
-    read: Callable[[], DataFrame]
+    table: StoredTable
     quarantine: StoredTable | None = None
 
     def start(self, **trigger: str | bool) -> list[StreamingQuery]:
         """Start, or resume from the last stop. `trigger` is as for Spark, and one minute by default."""
-        return [
-            writer.trigger(**(trigger or {"processingTime": "1 minute"}))
-            .option("checkpointLocation", f"{self.output}/checkpoints/{name}")
-            .start()
-            for name, writer in self.writers.items()
-        ]
+        with defaults(self.table.spark, _STATE_SETTINGS):
+            return [
+                writer.trigger(**(trigger or {"processingTime": "1 minute"}))
+                .option("checkpointLocation", f"{self.output}/checkpoints/{name}")
+                .start()
+                for name, writer in self.writers.items()
+            ]
+
+    def read(self) -> DataFrame:
+        """The job's result as it stands."""
+        return self.table.read()
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""

@@ -21,7 +21,7 @@ def rule_counts(results: DataFrame, output: str) -> StreamJob:
         .groupBy(*keys)
         .agg(F.count("*").alias("record_count"), F.max("checked_at").alias("last_checked"))
     )
-    return StreamJob(output, {"counts": each_batch(counts, table, table.upsert)}, table.read)
+    return StreamJob(output, {"counts": each_batch(counts, table, table.upsert)}, table)
 
 
 def weekly_counts(results: DataFrame, output: str) -> StreamJob:
@@ -37,7 +37,7 @@ def weekly_counts(results: DataFrame, output: str) -> StreamJob:
         .agg(F.count("*").alias("record_count"))
         .withColumn("week_label", day_label(F.col("week_start")))
     )
-    return StreamJob(output, {"weeks": each_batch(counts, table, table.upsert)}, table.read)
+    return StreamJob(output, {"weeks": each_batch(counts, table, table.upsert)}, table)
 
 
 def exception_feed(results: DataFrame, output: str) -> StreamJob:
@@ -45,4 +45,4 @@ def exception_feed(results: DataFrame, output: str) -> StreamJob:
     schema = "vendor_id string, batch_id string, patient_id string, case_id string, qc_rule_no int, qc_rule string"
     table = StoredTable(results.sparkSession, f"{output}/table", schema)
     fresh = first_sightings(failed_rows(results).select("vendor_id", "batch_id", *EXCEPTION_COLUMNS))
-    return StreamJob(output, {"exceptions": each_batch(fresh, table, table.append)}, table.read)
+    return StreamJob(output, {"exceptions": each_batch(fresh, table, table.append)}, table)

@@ -47,7 +47,7 @@ def case_statuses(updates: DataFrame, output: str) -> StreamJob:
         "statuses": each_batch(latest, table, table.upsert),
         "quarantine": each_batch(unusable, quarantine, quarantine.append),
     }
-    return StreamJob(output, writers, table.read, quarantine)
+    return StreamJob(output, writers, table, quarantine)
 
 
 def time_reject_monitor(updates: DataFrame, output: str, window_days: int = 7) -> StreamJob:
@@ -74,7 +74,7 @@ def time_reject_monitor(updates: DataFrame, output: str, window_days: int = 7) -
         to_wall_time(F.col("received_at"), INDIA).cast("date").alias("day"),
         parse_typed_time(F.col("status_time_text")).isNull().alias("is_rejected"),
     )
-    return StreamJob(output, {"windows": each_batch(first_sightings(judged), table, add)}, table.read)
+    return StreamJob(output, {"windows": each_batch(first_sightings(judged), table, add)}, table)
 
 
 def failure_follow_ups(
@@ -115,4 +115,4 @@ def failure_follow_ups(
         needed = nearby.where(F.col("rework") | ~F.col("is_failure")).select(*recent.columns)
         table.upsert(first_follow_ups(needed, within, cases), label)
 
-    return StreamJob(output, {"events": each_batch(case_events(results, updates), table, match)}, table.read)
+    return StreamJob(output, {"events": each_batch(case_events(results, updates), table, match)}, table)

@@ -1,9 +1,10 @@
-"""The shared Spark session."""
+"""The shared Spark session and input tables."""
 
 import pytest
 from hypothesis import HealthCheck, settings
 
 from flagwright.session import build_session
+from tests.odd_tables import write_odd_tables
 
 settings.register_profile(
     "spark", max_examples=5, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
@@ -23,10 +24,15 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.sql.maxMetadataStringLength": "1000",
-            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "OFF",
         },
     )
     yield session
     session.stop()
+
+
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    """The folder of a small set of input tables that are full of odd rows."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"), seed=1, rows=3000)

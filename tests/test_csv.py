@@ -17,7 +17,7 @@ from flagwright.sources.tables import local_table
 from tests.support import assert_rows, table_of, write_tree
 
 # Made up for the test: characters that CSV tools tend to damage.
-AWKWARD = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "#", "0", "NULL", "é", "🙂", " ", "\t"]
+AWKWARD = ['"', ",", "\n", "\r\n", "\r", " ", "\\", "#", "0", "NULL", "é", "🙂", "\u2028", "\t"]
 CELLS = st.lists(st.sampled_from(AWKWARD), max_size=5).map("".join)
 HEADER = ",".join(deliveries.DELIVERY_COLUMNS)
 
@@ -32,7 +32,9 @@ def as_csv(rows, record_end="\r\n", **dialect):
 
 def awkward_rows(seed, count, widths):
     rng = random.Random(seed)
-    return [["".join(rng.choices(AWKWARD, k=rng.randrange(5))) for _ in range(rng.choice(widths))] for _ in range(count)]
+    return [
+        ["".join(rng.choices(AWKWARD, k=rng.randrange(5))) for _ in range(rng.choice(widths))] for _ in range(count)
+    ]
 
 
 def data_records(records):
@@ -45,7 +47,7 @@ def test_cells_survive_any_quoting_and_record_end(spark, rows):
         "minimal": as_csv(rows),
         "all quoted": as_csv(rows, "\n", quoting=csv.QUOTE_ALL),
         "mixed ends, last missing": (as_csv(rows[:10], "\n") + as_csv(rows[10:])).removesuffix("\r\n"),
-        "marked, with empty lines": "﻿\r\n" + as_csv(rows, "\n\r\n"),
+        "marked, with empty lines": "\ufeff\r\n" + as_csv(rows, "\n\r\n"),
     }
     records = file_records(local_table(spark, files.items(), "file_path string, content string"))
     assert_rows(data_records(records), [(name, rows[0], row) for name in files for row in rows[1:]])
@@ -61,7 +63,7 @@ def test_long_cells_and_inner_quotes(spark):
 @pytest.mark.parametrize("chunk_bytes", [5, 1000])
 def test_a_large_file_is_read_in_chunks(spark, tmp_path, chunk_bytes):
     rows = [["two\nlines", "h"], *awkward_rows(1, 3000, [1, 2, 3])]
-    files = {"big+ 100%.csv": "﻿\n" + as_csv(rows[:900], "\n") + as_csv(rows[900:]), "small.csv": "h\nx\n"}
+    files = {"big+ 100%.csv": "\ufeff\n" + as_csv(rows[:900], "\n") + as_csv(rows[900:]), "small.csv": "h\nx\n"}
     folder = write_tree(tmp_path / "in", files)
     found = data_records(CsvFolder(spark, folder, chunk_bytes).read())
     assert_rows(found, [("in/big+ 100%.csv", rows[0], row) for row in rows[1:]] + [("in/small.csv", ["h"], ["x"])])
@@ -81,7 +83,9 @@ def test_writing_again_replaces_the_rows_and_spares_other_files(spark, tmp_path)
     write_tree(tmp_path, {"notes.txt": "mine"})
     for count, tasks in ((100, 4), (3, 1), (0, 1)):
         write_csv(spark.range(0, count, numPartitions=tasks), str(tmp_path))
-        assert_rows(data_records(CsvFolder(spark, str(tmp_path)).read()).select("cells"), [([str(n)],) for n in range(count)])
+        assert_rows(
+            data_records(CsvFolder(spark, str(tmp_path)).read()).select("cells"), [([str(n)],) for n in range(count)]
+        )
     assert (tmp_path / "notes.txt").read_text() == "mine"
     assert (tmp_path / "_STATUS").read_text() == "complete\n"
 
@@ -121,7 +125,7 @@ def test_the_output_takes_the_first_header_of_the_expected_width(spark, tmp_path
 
 def test_headers_are_judged_and_matched_by_name(spark):
     contents = {
-        "inbox/ok.csv": "﻿ A , B\n1,2\n3\n",
+        "inbox/ok.csv": "\ufeff A , B\n1,2\n3\n",
         "inbox/reordered.csv": "b,a\n,1\n",
         "inbox/renamed.csv": "a,a\n1,2\n",
         "inbox/other_width.csv": "b\n",
@@ -144,12 +148,19 @@ def test_deliveries_replace_a_status_only_when_strictly_later(spark, tmp_path):
         f"v,new ,1,A,{nine},", f"v,,1,A,{ten},", "v,tie,1,A,soon,", "v,tie",
     ]
     statuses = StatusTable(spark, str(tmp_path / "statuses"))
-    statuses.load_updates(table_of(spark, "case_updates", "update_id vendor_id case_id case_status status_time_text", feed))
+    statuses.load_updates(
+        table_of(spark, "case_updates", "update_id vendor_id case_id case_status status_time_text", feed)
+    )
     first, second = datetime(2025, 1, 6, 17), datetime(2025, 1, 6, 18)
     for _ in range(2):
         statuses.load_deliveries(write_tree(tmp_path / "inbox", {"a.csv": "\n".join(lines)}))
         assert_rows(
             statuses.read().drop("vendor_id"),
-            [("tie", "FEED", first, "feed"), ("later", "B", second, "file"), ("earlier", None, second, "feed"), ("new ", "A", first, "file")],
+            [
+                ("tie", "FEED", first, "feed"),
+                ("later", "B", second, "file"),
+                ("earlier", None, second, "feed"),
+                ("new ", "A", first, "file"),
+            ],
         )
         assert_rows(statuses.quarantine.read().select("reason"), [("missing_field",), ("bad_time",), ("ragged",)])

@@ -2,7 +2,6 @@
 
 import math
 from collections import Counter, defaultdict
-from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -44,11 +43,15 @@ def test_patients_and_cases_per_rule(spark, failures):
     for estimate in found:
         rows = groups[estimate[:2]]
         assert estimate.patients == close_to(len({row.patient_id for row in rows} - {None}))
-        assert estimate.cases == close_to(len({(row.vendor_id, row.case_id) for row in rows if row.case_id is not None}))
+        assert estimate.cases == close_to(
+            len({(row.vendor_id, row.case_id) for row in rows if row.case_id is not None})
+        )
 
 
 def test_an_empty_id_counts_and_a_null_does_not(spark):
-    rows = table_of(spark, "qc_results", "vendor_id qc_rule_no patient_id case_id", [("v", 1, "", None), ("w", 1, "", "")])
+    rows = table_of(
+        spark, "qc_results", "vendor_id qc_rule_no patient_id case_id", [("v", 1, "", None), ("w", 1, "", "")]
+    )
     assert_rows(sketches.rule_reach(rows), [(1, "v", 1, 1, 0), (1, "w", 1, 1, 1), (1, None, 2, 1, 1)])
 
 

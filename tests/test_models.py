@@ -38,6 +38,16 @@ def test_flag_persistence_is_accurate_and_blind_to_the_hidden_run(spark):
     assert again.probability.to_dict() == pytest.approx(scored.probability.to_dict(), abs=1e-9)
 
 
+def test_the_outlook_equals_the_backtest_of_a_history_with_one_more_run(spark):
+    history = read_table(spark, data_dir(SIZE), "flagged_history")
+    latest = F.max("process_datetime").over(Window.partitionBy("vendor_id"))
+    shorter = history.withColumn("latest", latest).where("process_datetime < latest")
+    outlook = risk.flag_persistence(shorter, hidden_runs=0).collect()
+    backtest = risk.flag_persistence(history).collect()
+    assert {row.still_flagged for row in outlook} == {None}
+    assert {row[:2]: row[2] for row in outlook} == pytest.approx({row[:2]: row[2] for row in backtest}, abs=1e-9)
+
+
 def test_record_failure_is_accurate_and_blind_to_the_checks(spark):
     scored = predictions.record_failure_model(spark, data_dir(SIZE)).toPandas().set_index("record_id")
     assert scored.index.is_unique
@@ -46,7 +56,9 @@ def test_record_failure_is_accurate_and_blind_to_the_checks(spark):
 
     results = read_table(spark, data_dir(SIZE), "qc_results")
     later = results.where(F.col("batch_id") >= predictions.FIRST_SCORED_BATCH)
-    passed = later.withColumns({"qc_rule_no": F.col("qc_rule_no") * 0, "qc_rule": F.lit(""), "reviewer_note": F.lit("")})
+    passed = later.withColumns(
+        {"qc_rule_no": F.col("qc_rule_no") * 0, "qc_rule": F.lit(""), "reviewer_note": F.lit("")}
+    )
     altered = results.exceptAll(later).union(passed).union(passed)
     again = risk.record_failure_risk(altered, predictions.FIRST_SCORED_BATCH).toPandas().set_index("record_id")
     assert again.probability.to_dict() == pytest.approx(scored.probability.to_dict(), abs=1e-9)
@@ -54,8 +66,12 @@ def test_record_failure_is_accurate_and_blind_to_the_checks(spark):
 
 @pytest.mark.parametrize("earlier_rules", [[], [0, 0], [0, 1, 1]])
 def test_records_are_scored_with_little_to_learn_from(spark, earlier_rules):
-    rows = [(n, "v", "1", rule) for n, rule in enumerate(earlier_rules)] + [(9, "unseen", "2", 0), (9, "unseen", "1", 5)]
-    (row,) = risk.record_failure_risk(table_of(spark, "qc_results", "record_id vendor_id batch_id qc_rule_no", rows), "2").collect()
+    rows = [
+        (n, "v", "1", rule) for n, rule in enumerate(earlier_rules)
+    ] + [(9, "unseen", "2", 0), (9, "unseen", "1", 5)]
+    (row,) = risk.record_failure_risk(
+        table_of(spark, "qc_results", "record_id vendor_id batch_id qc_rule_no", rows), "2"
+    ).collect()
     assert (row.record_id, row.failed) == (9, True) and 0 < row.probability < 1
 
 
@@ -67,7 +83,12 @@ def test_notes_point_to_their_rules(spark):
 
 
 def test_suggestions_ignore_letter_case_and_read_the_whole_note(spark):
-    learned = [("1", 7, "consent expired"), ("1", 7, "consent unsigned"), ("1", 40, "prescriber unknown"), ("1", 40, "prescriber moved")]
+    learned = [
+        ("1", 7, "consent expired"),
+        ("1", 7, "consent unsigned"),
+        ("1", 40, "prescriber unknown"),
+        ("1", 40, "prescriber moved"),
+    ]
     expected = {"CONSENT": 7, "Prescriber?": 40, "filler " * 20_000 + "prescriber": 40}
     rows = learned + [("1", None, note) for note in [*expected, "  "]]
     found = notes.suggest_rules(table_of(spark, "qc_results", "batch_id qc_rule_no reviewer_note", rows), "2")
@@ -125,12 +146,16 @@ def test_a_chain_that_can_get_stuck_never_clears_on_average(spark):
     paths = {"a": [1, 2, 2], "b": [1, None, None], "c": [None, 3, 4], "d": [None, 3, 0]}
     rows = [("v", case, rule, datetime(2025, 1, day)) for case, own in paths.items() for day, rule in enumerate(own, 1)]
     history = table_of(spark, "flagged_history", "vendor_id case_id qc_rule_no process_datetime", rows)
-    assert_rows(clearing.runs_to_clear(history), [("v", 1, 2, 0.5, None), ("v", 2, 1, 0.0, None), ("v", 3, 2, 0.5, 1.5)])
+    assert_rows(
+        clearing.runs_to_clear(history), [("v", 1, 2, 0.5, None), ("v", 2, 1, 0.0, None), ("v", 3, 2, 0.5, 1.5)]
+    )
 
 
 def test_clusters_are_tight_and_settled(spark):
     key = ["vendor_id", "case_id"]
-    failed = pd.DataFrame(vars(row) for row in records(SIZE, "qc_results") if row.qc_rule_no and row.case_id is not None)
+    failed = pd.DataFrame(
+        vars(row) for row in records(SIZE, "qc_results") if row.qc_rule_no and row.case_id is not None
+    )
     counts = failed.groupby([*key, "qc_rule_no"]).record_id.nunique().unstack(fill_value=0)
     found = predictions.case_failure_clusters(spark, data_dir(SIZE)).toPandas().set_index(key).loc[counts.index]
     assert found.failures.equals(counts.sum(axis=1).rename("failures"))
@@ -147,6 +172,8 @@ def test_clusters_are_tight_and_settled(spark):
 @pytest.mark.parametrize("profiles", [1, 3, 6, 7])
 def test_few_profiles_still_fill_the_queues(spark, profiles):
     rows = [("v", f"{rule}-{copy}", copy, rule) for rule in range(1, profiles + 1) for copy in range(rule**3)]
-    found = queues.failure_clusters(table_of(spark, "qc_results", "vendor_id case_id record_id qc_rule_no", rows)).collect()
+    found = queues.failure_clusters(
+        table_of(spark, "qc_results", "vendor_id case_id record_id qc_rule_no", rows)
+    ).collect()
     assert {row.cluster_no for row in found} == set(range(min(profiles, 6)))
     assert len({(row.case_id[0], row.cluster_no) for row in found}) == profiles

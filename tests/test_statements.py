@@ -19,3 +19,8 @@ def test_query_matches_its_statement(spark, name):
     assert_matches_sql(result, duckdb_sql(name), folder)
     plan = final_plan(result)
     assert not [step for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if step in plan]
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement_on_odd_rows(spark, odd_tables, name):
+    assert_matches_sql(QUERIES[name](spark, odd_tables), duckdb_sql(name), odd_tables)

@@ -145,10 +145,13 @@ def test_loaded_history_is_unchanged_and_divided_by_vendor_and_date(spark, tmp_p
     assert_rows(history.drop("run_date"), flags(spark, good))
     rejected = quarantine.read().select("vendor_id", "case_id", "process_datetime", "reason")
     assert_rows(rejected, [(*row, reason) for row, reason in bad.items()])
-    assert {Path(path).parent.name for path in history.inputFiles()} == {f"run_date=2025-01-{d:02}" for d in (6, 13, 20)}
+    assert {
+        Path(path).parent.name for path in history.inputFiles()
+    } == {f"run_date=2025-01-{d:02}" for d in (6, 13, 20)}
     new = newly_flagged(history, "v")
     assert_rows(new, [("v", None, "b", None)] * 2)
-    assert ">= 2025-01-13)" in final_plan(new).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    chosen = final_plan(new).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert "2025-01-13/v" in chosen and "2025-01-06" not in chosen
 
 
 def test_history_of_the_wrong_shape_is_refused(spark, tmp_path):

@@ -53,7 +53,10 @@ def test_a_late_row_corrects_its_week(feed):
     feed(results.weekly_counts, qc_results=(columns, [("v", 1, sunday), ("v", 1, NOON), ("v", 1, None)]))
     job = feed(results.weekly_counts, qc_results=(columns, [("v", 1, sunday)]))
     assert_rows(
-        job.read(), [(date(2019, 12, 30), "v", 1, "December 30, 2019", 2), (date(2025, 1, 6), "v", 1, "January 06, 2025", 1)]
+        job.read(), [
+            (date(2019, 12, 30), "v", 1, "December 30, 2019", 2),
+            (date(2025, 1, 6), "v", 1, "January 06, 2025", 1),
+        ]
     )
 
 
@@ -102,7 +105,9 @@ def test_follow_ups_are_found_whichever_side_comes_late(feed):
     def step(checks, arrivals):
         job = feed(
             updates.failure_follow_ups,
-            qc_results=("vendor_id case_id qc_rule_no record_id checked_at", [("v", "a", 1, n, at(h)) for n, h in checks]),
+            qc_results=(
+                "vendor_id case_id qc_rule_no record_id checked_at", [("v", "a", 1, n, at(h)) for n, h in checks]
+            ),
             case_updates=("vendor_id case_id update_id received_at", [("v", "a", n, at(h)) for n, h in arrivals]),
         )
         return job.read().select("record_id", "update_id")
@@ -124,7 +129,11 @@ def test_each_document_is_outlined_once(feed):
 @pytest.mark.parametrize("chunk_bytes", [8, 1000])
 def test_each_delivery_is_taken_once_however_old(spark, tmp_path, chunk_bytes):
     inbox, output = tmp_path / "inbox", tmp_path / "out"
-    for wave in ({"a.csv": "h,h\n1,\nragged\n"}, {"a (2).csv": "h,h\n1,\n", "old/b.csv": "h\n2,2", "c.tmp": "h\n3,3"}, {}):
+    for wave in (
+        {"a.csv": "h,h\n1,\nragged\n"},
+        {"a (2).csv": "h,h\n1,\n", "old/b.csv": "h\n2,2", "c.tmp": "h\n3,3"},
+        {},
+    ):
         write_tree(inbox, wave)
         if "a (2).csv" in wave:
             os.utime(inbox / "a (2).csv", (0, 0))

@@ -24,7 +24,7 @@ TYPED = "%m/%d/%Y %I:%M:%S %p"
 VALID = {
     "04/15/2020 08:30:00 PM": datetime(2020, 4, 16, 3, 30),
     "4/5/2020 8:3:0 pm": datetime(2020, 4, 6, 3, 3),
-    "  12/12/2012\t12:12:12 aM\n": datetime(2012, 12, 12, 8, 12, 12),
+    "\u00a0 12/12/2012\t12:12:12\u202faM\n": datetime(2012, 12, 12, 8, 12, 12),
     "12/12/2012  12:00:00   Pm": datetime(2012, 12, 12, 20),
     "02/29/2024 01:12:00 AM": datetime(2024, 2, 29, 9, 12),
     "03/10/2024 02:30:00 AM": datetime(2024, 3, 10, 10, 30),
@@ -34,7 +34,7 @@ VALID = {
 }
 # Made up for the test: text that is not a time, by the reason that it is given.
 INVALID = {
-    "missing": [None, "", " \t "],
+    "missing": [None, "", " \t\u2003"],
     "bad_format": [
         "n/a", "2024-01-01 10:00:00", "1/1/24 1:00:00 AM", "1/1/2024 1:00:00AM", "1/1/2024 1:00:00 AM PST",
         "1/1/2024 1:00 AM", "001/1/2024 1:00:00 AM", "١/1/2024 1:00:00 AM",
@@ -111,7 +111,14 @@ def test_labels_agree_with_strftime(spark):
 
 
 def test_only_exact_day_labels_are_dates(spark):
-    near_misses = ["March 7, 2024", "Mar 07, 2024", "march 07, 2024", "March 07, 2024 ", "February 30, 2024", "2024-03-07"]
+    near_misses = [
+        "March 7, 2024",
+        "Mar 07, 2024",
+        "march 07, 2024",
+        "March 07, 2024 ",
+        "February 30, 2024",
+        "2024-03-07",
+    ]
     assert texts(spark, near_misses).where(labels.parse_day_label(F.col("text")).isNotNull()).isEmpty()
 
 
@@ -128,7 +135,11 @@ def updates(spark, rows):
 
 
 def test_dwell_times_are_elapsed_time_across_a_clock_change(spark):
-    rows = [(1, " open", "3/10/2024 1:00:00 AM"), (3, "open", "3/10/2024 4:00:00 AM"), (2, "HOLD", "3/10/2024 4:00:00 AM")]
+    rows = [
+        (1, " open", "3/10/2024 1:00:00 AM"),
+        (3, "open", "3/10/2024 4:00:00 AM"),
+        (2, "HOLD", "3/10/2024 4:00:00 AM"),
+    ]
     assert_rows(
         statuses.dwell_times(updates(spark, [*rows, rows[0], (4, None, "3/11/2024 1:00:00 AM"), (5, "X", "soon")])),
         [("v", "OPEN", "HOLD", 1, 7200, 7200, 7200.0), ("v", "HOLD", "OPEN", 1, 0, 0, 0.0)],
@@ -139,7 +150,9 @@ def test_status_in_force_includes_an_update_at_the_run_time(spark):
     noon, second = datetime(2025, 1, 6, 20), timedelta(seconds=1)
     flags = [("v", "c", noon - second), ("v", "c", noon), ("v", "c", noon), ("v", "other", noon), ("v", None, noon)]
     history = table_of(spark, "flagged_history", "vendor_id case_id process_datetime", flags)
-    sent = updates(spark, [(1, "A", "1/6/2025 12:00:00 PM"), (2, None, "1/6/2025 12:00:00 PM"), (3, "C", "1/6/2025 12:00:01 PM")])
+    sent = updates(
+        spark, [(1, "A", "1/6/2025 12:00:00 PM"), (2, None, "1/6/2025 12:00:00 PM"), (3, "C", "1/6/2025 12:00:01 PM")]
+    )
     assert_rows(
         statuses.status_when_flagged(history, sent),
         [(*flags[0], None, None, None), (*flags[1], 2, None, noon), (*flags[3], None, None, None)],

@@ -32,7 +32,7 @@ def samples():
 
 
 def test_outline_drops_attributes_and_later_text(spark):
-    lines = outlines.outline(documents(spark, '<r id="1"> h<!-- c -->i <a/>tail<b>x\n\n y&#13;&#10;z w</b></r>'))
+    lines = outlines.outline(documents(spark, '<r id="1"> h<!-- c -->i <a/>tail<b>x\n\n y&#13;&#10;z\u2028w</b></r>'))
     assert lines.orderBy("seq").select("kind", "line", "x", "y").collect() == [
         ("open", "<r>", 50, 742), ("text", "hi", 70, 728), ("open", "<a>", 70, 714), ("close", "</a>", 70, 700),
         ("open", "<b>", 70, 686), ("text", "x", 90, 672), ("text", "", 90, 658), ("text", " y", 90, 644),
@@ -94,7 +94,9 @@ def test_element_index_of_the_samples(spark, samples):
             path.append((seq, parent, children[doc_id, parent], page, opened))
         elif kind == "close":
             start, parent, sibling_no, first_page, opened_then = path.pop()
-            expected.append((doc_id, start, seq, parent, sibling_no, line[2:-1], opened - opened_then, first_page, page))
+            expected.append(
+                (doc_id, start, seq, parent, sibling_no, line[2:-1], opened - opened_then, first_page, page)
+            )
     assert_rows(file_queries.xml_element_index(spark, data_dir(SIZE)), expected)
 
 
@@ -124,7 +126,11 @@ def test_duplicates_among_the_samples(spark, samples):
 
 
 def test_order_matters_for_duplicates_but_form_does_not(spark):
-    contents = ['<r xmlns="u"><a/><b/></r>', '<n:r xmlns:n="u" id="1">\n <n:a/> <n:b/></n:r>', '<r xmlns="u"><b/><a/></r>']
+    contents = [
+        '<r xmlns="u"><a/><b/></r>',
+        '<n:r xmlns:n="u" id="1">\n <n:a/> <n:b/></n:r>',
+        '<r xmlns="u"><b/><a/></r>',
+    ]
     found = outlines.duplicate_outlines(documents(spark, *contents, contents[0], "", ""))
     assert_rows(found, [(0, 0, 3, True), (1, 0, 3, False), (3, 0, 3, True)])
 
@@ -187,7 +193,9 @@ def test_a_folder_job_accounts_for_every_file(spark, tmp_path):
     files = {"a.xml": "<a/>", "sub/deep/_b c.XML": "<b/>", "empty.xml": "", "notes.txt": "<no/>"}
     folder = write_tree(tmp_path / "in", files)
     lines, quarantine = xml_intake.outline_folder(spark, folder, str(tmp_path / "out"))
-    assert_rows(lines.read().where("seq = 0").select("file_path", "line"), [("a.xml", "<a>"), ("sub/deep/_b c.XML", "<b>")])
+    assert_rows(
+        lines.read().where("seq = 0").select("file_path", "line"), [("a.xml", "<a>"), ("sub/deep/_b c.XML", "<b>")]
+    )
     assert_rows(quarantine.read().select("file_path", "outcome"), [("empty.xml", "malformed")])
 
     listing = documents(spark, None).select("doc_id", "file_path")
@@ -196,7 +204,7 @@ def test_a_folder_job_accounts_for_every_file(spark, tmp_path):
 
 
 def drawn_lines(pdf):
-    """Follow a PDF's cross-reference table to its pages, and give the `(line, x, page, y)` that they draw."""
+    """Follow a PDF's index of objects to its pages, and give the `(line, x, page, y)` that they draw."""
     table = pdf[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", pdf)[1]) :]
     assert pdf.startswith(b"%PDF-") and table.startswith(b"xref\n")
     objects = {n: pdf[int(at) :] for n, at in enumerate(re.findall(rb"(\d{10}) 00000 n", table), start=1)}
