@@ -8,11 +8,20 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flagwright.functions.times import INDIA, PACIFIC
 from flagwright.operators.vendors import route_results
-from flagwright.plans import backfill, count_history, csv_intake, flag_history, time_intake, xml_intake
+from flagwright.plans import (
+    backfill,
+    count_history,
+    csv_intake,
+    database_extract,
+    flag_history,
+    time_intake,
+    xml_intake,
+)
 from flagwright.plans.outputs import Loaded, store
 from flagwright.plans.reports import ReportRun, configured_paths, conventional_paths, publish_reports
 from flagwright.plans.weekly_cycle import WeeklyCycle
@@ -22,13 +31,14 @@ from flagwright.session import build_session
 from flagwright.sources.csv_folder import CsvFolder, write_csv
 from flagwright.sources.database import database_tables
 from flagwright.sources.reports import ReportStore
-from flagwright.sources.settings import Settings, SettingsError
+from flagwright.sources.settings import Settings
 from flagwright.sources.stored import StoredTable
-from flagwright.sources.tables import SchemaError, TableOpener, parquet_tables, read_stream
+from flagwright.sources.tables import TableOpener, parquet_tables, read_stream
 from flagwright.streaming import files as file_streams
 from flagwright.streaming import flags as flag_streams
 from flagwright.streaming import results as result_streams
 from flagwright.streaming import updates as update_streams
+from flagwright.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +86,8 @@ _OPTIONS = {
     "--once": {"action": "store_true", "help": "stop when everything that has arrived is processed"},
     "input": {"help": "where the input lies"},
     "output": {"help": "where the output goes"},
+    "url": {"help": "the JDBC URL of the database"},
+    "table": {"help": "the name of the result table"},
     "bucket": {"help": "the storage root of the reports"},
     "location": {"help": "a report path or outbound path, relative to the bucket"},
     "position": {"type": int, "help": "the section, counted from 1"},
@@ -141,6 +153,11 @@ def recount_batches(spark: SparkSession, args: argparse.Namespace) -> None:
     count_history.recount_batches(spark.read.parquet(args.input), rule_log)
 
 
+def extract_failures(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy the failed rows of a database table."""
+    database_extract.extract_failures(spark, args.url, args.table, args.output)
+
+
 def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Validate raw flag snapshots and make them the stored history."""
     _print_load(flag_history.load_history(spark.read.parquet(args.input), f"{args.state}/history"))
@@ -193,9 +210,11 @@ def query(spark: SparkSession, args: argparse.Namespace) -> None:
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Start or resume a streaming job."""
     build, kinds = STREAMS[args.stream]
+    if len(args.folders) != len(kinds):
+        raise ValueError(f"{args.stream} needs one folder for each of: {', '.join(kinds)}")
     inputs = [
         CsvFolder(spark, folder) if kind == "csv" else read_stream(spark, folder, kind)
-        for folder, kind in zip(args.folders, kinds, strict=True)
+        for folder, kind in zip(args.folders, kinds)
     ]
     job = build(*inputs, args.output)
     if args.once:
@@ -212,6 +231,7 @@ _COMMANDS: dict[Callable, str] = {
     export_section: "bucket location position output",
     record_history: "--settings --tables --state --batch --run-day --vendor",
     recount_batches: "input --state",
+    extract_failures: "url table output",
     load_history: "input --state",
     merge_register: "input --state",
     consolidate_csv: "input output --columns",
@@ -228,9 +248,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one job. The exit status is 0 on success, 1 for bad input, and 3 if some vendor was refused."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
+    spark = spark or build_session(args.master)
     try:
-        return args.command(spark or build_session(args.master), args) or 0
-    except (SettingsError, SchemaError, FileNotFoundError) as error:
+        with scratch_scope(spark):
+            return args.command(spark, args) or 0
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         log.error("%s", error)
         return FAILED
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from flagwright.operators.exceptions import has_failed
 from flagwright.operators.runs import CASE, RUN, rows_in_runs, run_calendar
 from flagwright.scaling import broadcast_if_small
+from flagwright.skew import HotKeys, salted_join
+from flagwright.sources.tables import stack
 
 
 def case_timeline() -> WindowSpec:
@@ -75,8 +77,8 @@ def newly_flagged_in_every_run(history: DataFrame) -> DataFrame:
         .where(~F.col("carried") & F.col("previous_run").isNotNull())
         .select(*RUN, "case_id", F.col("seen_before").alias("last_flagged_before"))
     )
-    caseless = rows.where(F.col("case_id").isNull())
-    return caseless.unionByName(rows.join(arrivals, [*RUN, "case_id"]), allowMissingColumns=True)
+    caseless, of_cases = rows.where(F.col("case_id").isNull()), rows.where(F.col("case_id").isNotNull())
+    return stack([caseless, salted_join(of_cases, arrivals, HotKeys.find(of_cases, [*RUN, "case_id"]))])
 
 
 def run_churn(history: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def with_preceding(
     sort = [F.desc(name) if descending else F.asc(name) for name in order]
     ordinary = rows.where(~keys.holds_row()).repartition(*keys.columns).distinct()
     result = ordinary.withColumn("preceding", _last_before(value, keys.columns, sort))
-    if keys.hashes:
+    if keys.shares:
         hot = rows.where(keys.holds_row()).distinct()
         result = result.unionByName(_preceding_by_range(hot, keys.columns, order, sort, value, descending))
     return result

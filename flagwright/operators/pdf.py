@@ -17,16 +17,18 @@ from pyspark.sql import functions as F
 
 from flagwright.operators.outlines import PAGE_HEIGHT, PAGE_WIDTH
 
-# The font's encoding is Latin-1 plus these characters, which take the place of control codes.
-_EXTRAS = bytes(range(0x80, 0xA0)).decode("cp1252", errors="ignore")
-_UNPRINTABLE = rf"[^\t\x20-\x7E\xA0-\xFF{_EXTRAS}]"
+# The font's encoding, which is Latin-1 with a few more characters in the place of control codes.
+_ENCODING = "cp1252"
+_UNPRINTABLE = rf"[^\x00-\x7F\xA0-\xFF{bytes(range(0x80, 0xA0)).decode(_ENCODING, 'ignore')}]"
 
 
 def render_pdfs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per document, told apart by `keys`: its `pages`, `unprintable` characters and PDF `content`."""
-    printable = F.regexp_replace("line", _UNPRINTABLE, "?")
-    codes = F.translate(printable, f"\t{_EXTRAS}", " " + _EXTRAS.encode("cp1252").decode("latin-1"))
-    instruction = F.format_string("1 0 0 1 %d %d Tm <%s> Tj", "x", "y", F.hex(F.encode(codes, "ISO-8859-1")))
+    text = F.col("line")
+    for character, escaped in (("\\", r"\\"), ("(", r"\("), (")", r"\)"), ("\t", " ")):
+        text = F.replace(text, F.lit(character), F.lit(escaped))
+    place = F.concat_ws(" ", F.lit("1 0 0 1"), F.col("x").cast("string"), F.col("y").cast("string"))
+    instruction = F.concat(place, F.lit(" Tm ("), text, F.lit(") Tj"))
     instructions = F.sort_array(F.collect_list(F.struct("seq", instruction.alias("text"))))["text"]
     drawings = F.sort_array(F.collect_list(F.struct("page", "drawing")))["drawing"]
 
@@ -36,14 +38,11 @@ def render_pdfs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     return (
         lines.groupBy(*keys, "page")
-        .agg(
-            F.array_join(instructions, "\n").alias("drawing"),
-            F.sum(F.regexp_count("line", F.lit(_UNPRINTABLE))).alias("unprintable"),
-        )
+        .agg(F.array_join(instructions, "\n").alias("drawing"))
         .groupBy(*keys)
         .agg(
             F.max("page").alias("pages"),
-            F.sum("unprintable").alias("unprintable"),
+            F.sum(F.regexp_count("drawing", F.lit(_UNPRINTABLE))).alias("unprintable"),
             as_files(drawings).alias("content"),
         )
     )
@@ -59,7 +58,7 @@ def _pdf_file(drawings: Sequence[str]) -> bytes:
         b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
     ]
     for drawing in drawings:
-        packed = zlib.compress(f"BT /F1 12 Tf\n{drawing}\nET".encode())
+        packed = zlib.compress(f"BT /F1 12 Tf\n{drawing}\nET".encode(_ENCODING, "replace"))
         bodies.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(bodies) + 2))
         bodies.append(b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(packed), packed))
 

@@ -8,7 +8,6 @@ calendar and not with the data, so windows over runs stay small however many row
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,7 +21,7 @@ from flagwright.skew import HotKeys, salted_join
 RUN = ["vendor_id", "process_datetime"]
 CASE = ["vendor_id", "case_id"]
 
-# Some databases accept no longer list in a filter.
+# The longest list that every database accepts in a filter.
 _MAX_RUNS_IN_FILTER = 1000
 
 
@@ -73,7 +72,7 @@ def compared_runs(history: DataFrame) -> DataFrame:
     """The rows of each vendor's two newest runs, with those runs as `latest_run` and `previous_run`.
 
     The runs are looked up first, from two columns. Their times then become a filter that reaches the
-    scan, so that files, row groups and `run_date` folders of other runs are not read.
+    scan, so that the files and row groups of other runs are skipped, and a database does not send them.
     """
     run, rows, vendor = F.col("process_datetime"), rows_in_runs(history), Window.partitionBy("vendor_id")
     newest = first_per_group(rows.select(*RUN).distinct(), ["vendor_id"], [run.desc()], 2, "age").select(
@@ -81,8 +80,11 @@ def compared_runs(history: DataFrame) -> DataFrame:
     )
     if known := collect_if_small(newest):
         newest = F.broadcast(history.sparkSession.createDataFrame(known, newest.schema))
-        if len(known) <= _MAX_RUNS_IN_FILTER and pa.types.is_temporal(known["process_datetime"].type):
-            rows = _pruned_to(rows, list(zip(*known.select(RUN).to_pydict().values())))
+        times = known["process_datetime"].unique()
+        if len(times) <= _MAX_RUNS_IN_FILTER and pa.types.is_temporal(times.type):
+            kind = rows.schema["process_datetime"].dataType.simpleString()
+            literals = ", ".join(f"CAST('{time}' AS {kind})" for time in sorted(times.to_pylist()))
+            rows = rows.where(f"process_datetime IN ({literals})")
     return rows.join(newest, RUN)
 
 
@@ -141,17 +143,6 @@ def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") ->
     )
 
 
-def _pruned_to(rows: DataFrame, runs: Sequence[tuple[str, datetime]]) -> DataFrame:
-    """Narrow the history down to these runs, or a little more, by conditions that a scan can evaluate."""
-    kind = rows.schema["process_datetime"].dataType.simpleString()
-    times = ", ".join(sorted({f"CAST('{time}' AS {kind})" for _, time in runs}))
-    rows = rows.where(f"process_datetime IN ({times})")
-    if "run_date" in rows.columns:
-        folders = (f"{time:%Y-%m-%d}/{vendor_id}" for vendor_id, time in runs)
-        rows = rows.where(F.concat_ws("/", "run_date", "vendor_id").isin(*folders))
-    return rows
-
-
 def _cases_in_one_run(history: DataFrame, run: str) -> DataFrame:
     """The cases that are in this one of two different compared runs and not in the other."""
     return (

@@ -14,6 +14,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs a later shuffle: one case can hold a third of a table.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job or a micro-batch has more generated classes than the 100 that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,13 +19,14 @@ _SALTS_PER_TASK = 16
 
 @dataclass(frozen=True)
 class HotKeys:
-    """The values of some key columns that hold more than one task's share of a table, by their hashes.
+    """The values of some key columns that hold more than one task's share of a table.
 
-    Which keys count as hot decides only how work is divided, never what the result is.
+    `shares` maps the hash of each to its share of the rows. Which keys count as hot decides only how
+    work is divided, never what the result is.
     """
 
     columns: Sequence[str]
-    hashes: Sequence[int] = ()
+    shares: Mapping[int, float]
 
     @classmethod
     def find(cls, rows: DataFrame, columns: Sequence[str], sample_share: float = 0.01) -> HotKeys:
@@ -32,12 +34,20 @@ class HotKeys:
         width = shuffle_width(rows.sparkSession)
         sizes = rows.sample(sample_share, seed=0).select(F.xxhash64(*columns).alias("key")).rollup("key").count()
         largest = sizes.orderBy(F.desc("count"), F.asc_nulls_first("key")).take(width + 1)
-        limit = max(largest[0]["count"] / width, _MIN_SAMPLED) if largest else 0
-        return cls(columns, [key for key, count in largest[1:] if count > limit])
+        total = largest[0]["count"] if largest else 0
+        limit = max(total / width, _MIN_SAMPLED)
+        return cls(columns, {key: count / total for key, count in largest[1:] if count > limit})
 
     def holds_row(self) -> Column:
         """Whether a row's key is hot."""
-        return F.xxhash64(*self.columns).isin(*self.hashes)
+        return F.xxhash64(*self.columns).isin(*self.shares)
+
+    def salt_count(self, salts_for_all: int) -> Column:
+        """The number of salts for a row's key: 1, or a hot key's share of all salts as a power of two."""
+        tiers = defaultdict(list)
+        for key, share in self.shares.items():
+            tiers[1 << int(share * salts_for_all).bit_length()].append(key)
+        return F.coalesce(*(F.when(F.xxhash64(*self.columns).isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
 
 def salted_join(
@@ -50,9 +60,9 @@ def salted_join(
     been aggregated by the same key, as it usually has.
     """
     on = [*keys.columns, *also_on]
-    if not keys.hashes:
+    if not keys.shares:
         return rows.join(lookup, on, how)
-    salts = F.when(keys.holds_row(), _SALTS_PER_TASK * shuffle_width(rows.sparkSession)).otherwise(1)
+    salts = keys.salt_count(_SALTS_PER_TASK * shuffle_width(rows.sparkSession))
     # Not random, so that a retried task deals alike; the partition number separates exact copies.
     salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -28,9 +28,11 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
     """
 
     def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start in _rows(batches):
-            with folder.open(name) as file:
-                quotes = file.read_at(chunk_bytes, start).count(b'"')
+        for name, start, is_last in _rows(batches):
+            quotes = 0
+            if not is_last:
+                with folder.open(name) as file:
+                    quotes = file.read_at(chunk_bytes, start).count(b'"')
             yield pa.record_batch({"name": [name], "start": [start], "quotes": [quotes]})
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -45,7 +47,8 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
     tasks = shuffle_width(files.sparkSession)
     starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes))
     return (
-        files.select("name", F.explode(starts).alias("start"))
+        files.withColumn("start", F.explode(starts))
+        .select("name", "start", F.col("start") + chunk_bytes >= F.col("length"))
         .repartition(tasks)
         .mapInArrow(count_quotes, "name string, start bigint, quotes bigint")
         .withColumn("quotes_to_end", F.sum("quotes").over(Window.partitionBy("name").orderBy("start")))

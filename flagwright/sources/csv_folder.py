@@ -17,12 +17,13 @@ from flagwright.scaling import evaluate_once
 from flagwright.sources import hadoop
 from flagwright.sources.csv_chunks import read_in_chunks
 from flagwright.sources.files import Folder, copy_files, staging_folder
-from flagwright.sources.tables import ANY_FILE_AGE, local_table, stack
+from flagwright.sources.tables import ANY_FILE_AGE, local_table
 
 STATUS_FILE = "_STATUS"
 RECORD_END = "\r\n"
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTING_SCHEMA = "name string, length bigint"
 _PART_NAME = re.compile(r"part-\d{6,}\.csv")
 
 
@@ -56,39 +57,36 @@ class CsvFolder:
 
     def read(self) -> DataFrame:
         """The records of all files, in the form of `file_records`."""
-        small, large = self._scan(self.spark.read)
+        files, is_large = self._scan(self.spark.read), F.col("length") > self.chunk_bytes
         # Spark's readers take a name that starts with "_" or "." for one of their own working files.
         matches = hadoop.matching_paths(self.spark, self.path, "[_.]*.csv")
-        hidden = ((posixpath.basename(path), size) for path, size in matches.items() if size)
-        return self._records(small, large.union(local_table(self.spark, hidden, "name string, length bigint")))
+        hidden = [(posixpath.basename(path), size) for path, size in matches.items() if size]
+        others = files.where(is_large).drop("content").union(local_table(self.spark, hidden, _LISTING_SCHEMA))
+        records = self._records(files.where(~is_large))
+        return records if others.isEmpty() else records.union(self.read_listed(others))
+
+    def read_listed(self, listing: DataFrame) -> DataFrame:
+        """The records of the files with these `name`s and `length`s."""
+        return self._records(read_in_chunks(listing, Folder(self.spark, self.path), self.chunk_bytes))
 
     def watch(self, **options: str | int) -> DataFrame:
-        """A stream of the files as they land, however old, except for those named like working files.
+        """A stream that lists the files as they land, however old, except for those named like working files.
 
         `options` go to Spark's file source, for instance `maxBytesPerTrigger`.
         """
-        return stack(self._scan(self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)))
-
-    def read_arrived(self, arrived: DataFrame) -> DataFrame:
-        """The records of one micro-batch of `watch`."""
-        is_read = F.col("content").isNotNull()
-        return self._records(arrived.where(is_read), arrived.where(~is_read))
+        return self._scan(self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)).drop("content")
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> tuple[DataFrame, DataFrame]:
-        """The `name` and `content` of the small files, and the `name` and `length` of the large ones."""
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
         files = reader.load(hadoop.escape_glob(self.path), pathGlobFilter="*.csv", recursiveFileLookup=True)
-        # Filters on metadata and length are applied before a file is opened.
+        # Subfolders are left out by their depth; a filter on metadata applies before a file is opened.
         depth = re.sub(r"^[^:]*:(//[^/]*)?", "", self.path).rstrip("/").count("/") + 1
-        files = files.where(F.col("_metadata.file_path").rlike(rf"\A[^:]*:(//[^/]*)?+(/[^/]+){{{depth}}}\z"))
-        name, is_large = F.substring_index("path", "/", -1).alias("name"), F.col("length") > self.chunk_bytes
-        return files.where(~is_large).select(name, "content"), files.where(is_large).select(name, "length")
+        direct = files.where(F.col("_metadata.file_path").rlike(rf"\A[^:]*:(//[^/]*)?+(/[^/]+){{{depth}}}\z"))
+        return direct.select(F.substring_index("path", "/", -1).alias("name"), "length", "content")
 
-    def _records(self, read: DataFrame, unread: DataFrame) -> DataFrame:
-        if not unread.isEmpty():
-            read = stack([read, read_in_chunks(unread, Folder(self.spark, self.path), self.chunk_bytes)])
+    def _records(self, files: DataFrame) -> DataFrame:
         file_path = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path")
-        return file_records(read.select(file_path, F.col("content").cast("string")))
+        return file_records(files.select(file_path, F.col("content").cast("string")))
 
 
 def write_csv(

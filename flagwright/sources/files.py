@@ -12,16 +12,16 @@ import re
 import shutil
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from flagwright.sources import hadoop
 from flagwright.sources.tables import local_table
-from flagwright.workspace import new_folder
+from flagwright.workspace import new_folder, scratch_scope
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _PART_FILE = re.compile(r"(?:^|/)part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$")
@@ -39,6 +39,10 @@ class Folder:
             self._storage, top = FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{authority or ''}/")
         self._root = top.rstrip("/") + inner
 
+    def exists(self) -> bool:
+        """Whether the folder itself is there."""
+        return self._storage.get_file_info(self._root).type == FileType.Directory
+
     def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, bool]]:
         """Sorted `(path, is_file)` pairs of what lies in a subfolder; none if it does not exist."""
         return sorted((name, info.is_file) for name, info in self._list(path, recursive))
@@ -50,10 +54,13 @@ class Folder:
 
     def read(self, path: str) -> bytes | None:
         """The content of a file, or None if there is no such file."""
-        if not self._storage.get_file_info(self._full(path)).is_file:
+        try:
+            with self.open(path) as file:
+                return file.read()
+        except OSError:
+            if self._storage.get_file_info(self._full(path)).is_file:
+                raise
             return None
-        with self._storage.open_input_stream(self._full(path), compression=None) as stream:
-            return stream.read()
 
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reading at any offset."""
@@ -107,13 +114,9 @@ def stays_inside(path: str) -> bool:
 
 @contextmanager
 def staging_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A new scratch folder for files on their way elsewhere, which is removed again afterwards."""
-    folder = Folder(spark, new_folder(spark, "staging"))
-    try:
-        yield folder
-    finally:
-        with suppress(OSError):
-            folder._storage.delete_dir(folder._root)
+    """A new scratch folder for files on their way elsewhere, in a `scratch_scope` of its own."""
+    with scratch_scope(spark):
+        yield Folder(spark, new_folder(spark, "staging"))
 
 
 def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
@@ -127,6 +130,8 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
                 paths += [name for name, is_leaf in below if is_leaf]
             yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
 
+    if not folder.exists():
+        raise FileNotFoundError(f"No such folder: {folder.uri}")
     top = local_table(spark, folder.entries(), "path string, is_file boolean")
     return top.mapInArrow(descend, "file_path string")
 

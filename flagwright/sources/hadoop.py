@@ -1,15 +1,16 @@
-"""Looking at storage through Spark's own file system settings. Nothing here changes a file."""
+"""Looking at storage through Spark's own file system settings."""
 
 from __future__ import annotations
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme, as Spark resolves it."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toString()
 
 
@@ -20,14 +21,14 @@ def escape_glob(path: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
     """The qualified paths under `folder` that match a glob pattern, in order, with the size of each file."""
-    file_system, location = _resolve(spark, f"{escape_glob(folder)}/{pattern}")
+    file_system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
     found = file_system.globStatus(location) or ()
     return dict(sorted((entry.getPath().toString(), entry.getLen() if entry.isFile() else 0) for entry in found))
 
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of one file, which must exist and hold at most `max_bytes`."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     if not file_system.isFile(location):
         raise FileNotFoundError(f"No such file: {path}")
     if file_system.getFileStatus(location).getLen() > max_bytes:
@@ -39,6 +40,7 @@ def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
         stream.close()
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's `FileSystem` and `Path` for a path."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -24,7 +24,7 @@ def csv_consolidation(
     quarantine = StoredTable(spark, f"{output}/quarantine", "file_path string, cell_count int, cells array<string>")
 
     def add(arrived: DataFrame, label: str) -> None:
-        with cached(arrived), cached(inbox.read_arrived(arrived).select("file_path", "cells")) as records:
+        with cached(inbox.read_listed(arrived).select("file_path", "cells")) as records:
             quarantine.append(ragged(records, len(columns)), label)
             table.append(by_position(records, columns, keep=["file_path"]), label)
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from flagwright.session import defaults
 from flagwright.sources.stored import StoredTable
+from flagwright.workspace import scratch_scope
 
 BatchWrite = Callable[[DataFrame, str], None]
 
@@ -74,7 +75,8 @@ def each_batch(stream: DataFrame, table: StoredTable, write: BatchWrite) -> Data
             # A replayed batch must still be computed, for that is what saves Spark's own state.
             rows.write.format("noop").mode("append").save()
         else:
-            write(rows, label)
+            with scratch_scope(table.spark):
+                write(rows, label)
 
     return stream.writeStream.outputMode("update").foreachBatch(write_once)
 

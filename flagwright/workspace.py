@@ -6,13 +6,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagwright.sources import hadoop
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_MADE_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder under `spark.checkpoint.dir`.
@@ -23,8 +27,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     if not root:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        root = Path(_process_folder().name).as_uri()
-    return f"{root.rstrip('/')}/flagwright/{purpose}-{uuid.uuid4().hex}"
+        root = f"file://{_process_folder().name}"
+    folder = f"{root.rstrip('/')}/flagwright/{purpose}-{uuid.uuid4().hex}"
+    _MADE_IN_SCOPE.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving, remove the folders that `new_folder` made within this block, and nothing else.
+
+    DataFrames that were built inside may depend on those folders, so they must be used inside too.
+    """
+    made: list[str] = []
+    token = _MADE_IN_SCOPE.set(made)
+    try:
+        yield
+    finally:
+        _MADE_IN_SCOPE.reset(token)
+        for folder in made:
+            file_system, location = hadoop.resolve(spark, folder)
+            file_system.delete(location, True)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

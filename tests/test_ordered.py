@@ -29,7 +29,7 @@ def test_preceding_value_with_and_without_splitting_hot_keys(spark, descending,
 
     with_copies = local_table(spark, rows + rows[::7], "key string, at int, id int, value int")
     keys = HotKeys.find(with_copies, ["key"], sample_share)
-    assert len(keys.hashes) == sample_share
+    assert len(keys.shares) == sample_share
     found = with_preceding(with_copies, keys, ["at", "id"], F.col("value"), descending)
     assert_rows(found, expected)
 
@@ -49,7 +49,7 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     rows = local_table(spark, [(key, n % 3) for n, key in enumerate(keys)], "key string, n int")
     lookup = local_table(spark, [("found", 1), ("found", 2), ("a", 3), (None, 4)], "key string, value int")
     hot = HotKeys.find(rows, ["key"], sample_share=1.0)
-    assert len(hot.hashes) == 3
+    assert len(hot.shares) == 3
     assert_rows(salted_join(rows, lookup, hot, how), rows.join(lookup, "key", how))
 
 

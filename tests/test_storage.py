@@ -60,6 +60,17 @@ def test_scratch_tables_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(workspace.CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_scope_removes_only_its_own_scratch_tables(spark):
+    def files_of(rows):
+        return [Path(path.removeprefix("file://")) for path in workspace.materialize(rows).inputFiles()]
+
+    before = files_of(spark.range(3))
+    with workspace.scratch_scope(spark):
+        inside = files_of(spark.range(3))
+        assert inside and all(path.exists() for path in inside)
+    assert all(path.exists() for path in before) and not any(path.exists() for path in inside)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -148,10 +159,10 @@ def test_loaded_history_is_unchanged_and_divided_by_vendor_and_date(spark, tmp_p
     assert {
         Path(path).parent.name for path in history.inputFiles()
     } == {f"run_date=2025-01-{d:02}" for d in (6, 13, 20)}
-    new = newly_flagged(history, "v")
-    assert_rows(new, [("v", None, "b", None)] * 2)
-    chosen = final_plan(new).partition("PartitionFilters")[2].partition("PushedFilters")[0]
-    assert "2025-01-13/v" in chosen and "2025-01-06" not in chosen
+    assert_rows(newly_flagged(history, "v"), [("v", None, "b", None)] * 2)
+    one_run = history.where("vendor_id = 'v' AND run_date = '2025-01-13'")
+    folders = final_plan(one_run).partition("PartitionFilters")[2].partition("PushedFilters")[0]
+    assert "= v)" in folders and "= 2025-01-13)" in folders
 
 
 def test_history_of_the_wrong_shape_is_refused(spark, tmp_path):

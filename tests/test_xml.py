@@ -217,9 +217,9 @@ def drawn_lines(pdf):
     assert b"/MediaBox [0 0 612 792]" in tree
     for page_no, kid in enumerate(re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", tree)[1]), start=1):
         head, _, rest = follow(objects[int(kid)], b"Contents").partition(b"stream\n")
-        drawing = zlib.decompress(rest[: int(re.search(rb"/Length (\d+)", head)[1])]).decode()
-        for x, y, text in re.findall(r"(\d+) (-?\d+) Tm <(\w*)> Tj", drawing):
-            yield bytes.fromhex(text).decode("cp1252"), int(x), page_no, int(y)
+        drawing = zlib.decompress(rest[: int(re.search(rb"/Length (\d+)", head)[1])]).decode("cp1252")
+        for x, y, text in re.findall(r"(\d+) (-?\d+) Tm \(((?:[^\\()]|\\[\\()])*)\) Tj", drawing):
+            yield re.sub(r"\\(.)", r"\1", text), int(x), page_no, int(y)
 
 
 def test_pdfs_lie_beside_their_documents_and_draw_the_outline(spark, tmp_path):
