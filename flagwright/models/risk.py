@@ -49,24 +49,25 @@ def flag_persistence(history: DataFrame, hidden_runs: int = 1) -> DataFrame:
     runs_after = F.max("run_no").over(Window.partitionBy("vendor_id")) - F.col("run_no")
     calendar = broadcast_if_small(run_calendar(history).withColumn("runs_after", runs_after))
     rule = F.when(has_failed(), F.col("qc_rule_no"))
-    earlier_episodes = F.count_if(~F.col("carried")).over(case_timeline()) - 1
+    features = {
+        "vendor": F.col("vendor_id"),
+        "low_rule": F.col("low_rule"),
+        "high_rule": F.col("high_rule"),
+        "streak": _magnitude(streak(), steps_per_doubling=3),
+        "episodes": F.least(F.count_if(~F.col("carried")).over(case_timeline()), F.lit(4)),
+        "recent_runs": F.count("*").over(case_timeline().rangeBetween(-5, 0)),
+    }
     examples = materialize(
         sightings(history, F.min(rule).alias("low_rule"), F.max(rule).alias("high_rule"), calendar=calendar).select(
             *CASE,
             "runs_after",
-            "low_rule",
-            "high_rule",
-            _magnitude(streak(), steps_per_doubling=3).alias("streak"),
-            F.least(earlier_episodes, F.lit(3)).alias("earlier_episodes"),
+            *(value.alias(name) for name, value in features.items()),
             F.when(F.col("runs_after") > 0, F.col("continues")).alias("still_flagged"),
         )
     )
-    scored = with_probability(
-        examples.where(F.col("runs_after") == hidden_runs),
-        examples.where(F.col("runs_after") > hidden_runs),
-        ["vendor_id", "low_rule", "high_rule", "streak", "earlier_episodes"],
-        "still_flagged",
-    )
+    newest = examples.where(F.col("runs_after") == hidden_runs)
+    earlier = examples.where(F.col("runs_after") > hidden_runs)
+    scored = with_probability(newest, earlier, list(features), "still_flagged")
     return scored.select(*CASE, "probability", "still_flagged")
 
 

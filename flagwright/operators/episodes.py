@@ -21,7 +21,7 @@ from flagwright.sources.tables import stack
 
 def case_timeline() -> WindowSpec:
     """A case's sightings in order of time."""
-    return Window.partitionBy(*CASE).orderBy("process_datetime")
+    return Window.partitionBy(*CASE).orderBy("run_no")
 
 
 def sightings(history: DataFrame, *measures: Column, calendar: DataFrame | None = None) -> DataFrame:

@@ -19,7 +19,7 @@ from flagwright.operators.outlines import PAGE_HEIGHT, PAGE_WIDTH
 
 # The font's encoding, which is Latin-1 with a few more characters in the place of control codes.
 _ENCODING = "cp1252"
-_UNPRINTABLE = rf"[^\x00-\x7F\xA0-\xFF{bytes(range(0x80, 0xA0)).decode(_ENCODING, 'ignore')}]"
+_UNPRINTABLE = rf"[^\x00-\x7F](?<![\xA0-\xFF{bytes(range(0x80, 0xA0)).decode(_ENCODING, 'ignore')}])"
 
 
 def render_pdfs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -14,6 +14,8 @@ from flagwright.scaling import MAX_SMALL_ROWS, collect_if_small
 from flagwright.sources.files import staging_folder
 from flagwright.sources.reports import Destination, Report, ReportStore, Section, json_line, stage_sections
 
+_REPORT = ("vendor_id", "batch_id")
+
 
 def batch_destination(vendor_id: str, batch_id: str) -> Destination:
     """Where one batch's report is kept, and the one outbound location of its vendor."""
@@ -27,21 +29,20 @@ def store_batch_reports(results: DataFrame, store: ReportStore) -> dict[str, lis
     A batch in which nothing failed gets an empty report.
     """
     batched = results.where(F.col("batch_id").isNotNull())
-    section = F.md5(F.to_json(F.struct("vendor_id", "batch_id"))).alias("section")
-    catalog = collect_if_small(batched.select("vendor_id", "batch_id").distinct().select("*", section))
+    catalog = collect_if_small(batched.select(*_REPORT).distinct())
     if catalog is None:
         raise ValueError(f"More than {MAX_SMALL_ROWS} reports; fill them in by ranges of batches.")
 
-    detail = failed_rows(batched).select("vendor_id", "batch_id", *EXCEPTION_COLUMNS).distinct()
+    detail = failed_rows(batched).select(*_REPORT, *EXCEPTION_COLUMNS).distinct()
     line = json_line(F.struct(*EXCEPTION_COLUMNS))
     columns = detail.select(*EXCEPTION_COLUMNS).schema.toDDL()
     batches, reports = defaultdict(list), {}
     with staging_folder(results.sparkSession) as staging:
-        files = stage_sections(detail.select(section, *EXCEPTION_COLUMNS), line, staging)
-        for vendor_id, batch_id, key in sorted(zip(*catalog.to_pydict().values())):
+        files = stage_sections(detail, _REPORT, line, staging)
+        for vendor_id, batch_id in sorted(zip(*catalog.to_pydict().values())):
             batches[vendor_id].append(batch_id)
-            location = batch_destination(vendor_id, batch_id).report_path
-            reports[location] = Report(vendor_id, batch_id, [Section("Exceptions", columns, files[key])])
+            section = Section("Exceptions", columns, files[vendor_id, batch_id])
+            reports[batch_destination(vendor_id, batch_id).report_path] = Report(vendor_id, batch_id, [section])
         store.put(reports, staging)
     return dict(batches)
 
@@ -57,7 +58,7 @@ def batch_inventory(store: ReportStore, batches: Mapping[str, list[str]]) -> Dat
     is_outbound = F.col("location").startswith("outbound/")
     return (
         store.measure(sorted(locations))
-        .groupBy("vendor_id", "batch_id")
+        .groupBy(*_REPORT)
         .agg(
             F.sum(F.when(is_outbound, 0).otherwise(F.col("row_count"))).alias("stored_rows"),
             F.sum(F.when(is_outbound, F.col("row_count")).otherwise(0)).alias("outbound_rows"),

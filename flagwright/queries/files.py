@@ -8,6 +8,7 @@ from flagwright.operators import deliveries, outlines, xml_structure
 from flagwright.plans import csv_intake, xml_intake
 from flagwright.plans.outputs import store, store_load
 from flagwright.scaling import spread
+from flagwright.sources.csv_folder import in_pieces
 from flagwright.sources.tables import read_table
 from flagwright.workspace import new_folder
 
@@ -72,7 +73,7 @@ def xml_duplicate_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(read_table(spark, data_dir, "csv_files"))
+    return spread(in_pieces(read_table(spark, data_dir, "csv_files")))
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

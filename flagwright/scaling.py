@@ -42,15 +42,15 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Sort by columns with few distinct values, letting ties spread over many partitions."""
-    return rows.withColumn("tie", F.xxhash64(*rows.columns)).orderBy(*columns, "tie").drop("tie")
+    """Sort by columns with few distinct values, letting ties, even exact copies, spread over many partitions."""
+    tie = F.xxhash64(*rows.columns, F.spark_partition_id())
+    return rows.withColumn("tie", tie).orderBy(*columns, "tie").drop("tie")
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table that is stored in only a few files, before costly per-row work.
+    """Give every core an equal share of a scan with few splits, before costly work on each row.
 
-    Larger inputs are split well enough by the scan itself and are not shuffled.
+    A scan with many splits evens itself out, and is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    few_splits = 0 < len(scan.inputFiles()) < cores and scan.rdd.getNumPartitions() <= cores
-    return scan.repartition(cores) if few_splits else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= 2 * cores else scan

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -41,3 +41,9 @@ def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """For a while, list many paths with one task per core, where Spark would start a task for each path."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})

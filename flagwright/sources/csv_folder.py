@@ -43,6 +43,25 @@ def file_records(files: DataFrame) -> DataFrame:
     return evaluate_once(raw, "cells", split_cells(F.col("record"))).drop("content", "records", "record")
 
 
+def in_pieces(files: DataFrame, max_bytes: int = 1 << 20, piece_records: int = 5000) -> DataFrame:
+    """Turn each row with a large `content` into several, each with the header and a stretch of the records.
+
+    `file_records` gives the same rows either way, but the pieces can go to different tasks.
+    """
+    records = F.col("records")
+
+    def piece(start: Column) -> Column:
+        return F.concat_ws(RECORD_END, records[0], F.slice(records, start, piece_records))
+
+    starts = F.sequence(F.lit(2), F.size(records), F.lit(piece_records))
+    pieces = F.when(F.size(records) > 1, F.transform(starts, piece)).otherwise(F.array("content"))
+    return (
+        files.withColumn("records", F.when(F.octet_length("content") > max_bytes, split_records(F.col("content"))))
+        .withColumn("content", F.explode(pieces))
+        .drop("records")
+    )
+
+
 class CsvFolder:
     """The `*.csv` files that lie directly in a folder.
 

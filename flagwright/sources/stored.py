@@ -116,10 +116,13 @@ class KeyedTable(StoredTable):
         self.keys = tuple(keys)
         self.max_commits = max_commits
 
-    def read(self) -> DataFrame:
-        """The current row of every key."""
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current row of every key, or of the keys that occur in `only`. Null keys match each other."""
         commits = self._live()
         rows = self._read_commits(commits)
+        if only is not None:
+            key = F.struct(*self.keys)
+            rows = rows.join(only.select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
         if len(commits) > 1:
             newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
             rows = rows.withColumn("commit", F.row_number().over(newest_first)).where(F.col("commit") == 1)

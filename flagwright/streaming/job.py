@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from flagwright.session import defaults
+from flagwright.session import batched_listing, defaults
 from flagwright.sources.stored import StoredTable
 from flagwright.workspace import scratch_scope
 
@@ -53,13 +53,14 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        queries = self.start(availableNow=True)
-        try:
-            for query in queries:
-                query.awaitTermination()
-        finally:
-            for query in queries:
-                query.stop()
+        with batched_listing(self.table.spark):
+            queries = self.start(availableNow=True)
+            try:
+                for query in queries:
+                    query.awaitTermination()
+            finally:
+                for query in queries:
+                    query.stop()
         return self.read()
 
 

@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import math
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwright.functions.times import (
-    INDIA,
-    parse_typed_time,
-    seconds_between,
-    time_literal,
-    to_wall_time,
-    typed_time_fault,
-)
+from flagwright.functions.times import INDIA, parse_typed_time, time_literal, to_wall_time, typed_time_fault
 from flagwright.operators.runs import CASE
 from flagwright.operators.statuses import case_events, current_statuses, first_follow_ups, timed_case_updates
 from flagwright.scaling import evaluate_once
@@ -25,8 +17,6 @@ from flagwright.sources.tables import SCHEMAS
 from flagwright.streaming.job import StreamJob, each_batch, first_sightings
 from flagwright.workspace import materialize
 
-_EPOCH = datetime(1970, 1, 1)
-
 
 def case_statuses(updates: DataFrame, output: str) -> StreamJob:
     """Keep each case's latest update by typed time. Those without a case or a valid time are quarantined."""
@@ -84,7 +74,7 @@ def failure_follow_ups(
 
     A join of the two streams would pair all failures of a busy case with all of its updates. Instead,
     both go into one stored log of events, and each micro-batch works out again only the failures that it
-    can affect: those of the same case and the same or the preceding period, a period being `within` long.
+    can affect: those of its own cases, from `within` before their earliest new event up to their latest.
     """
     spark = results.sparkSession
     events = StoredTable(
@@ -94,25 +84,18 @@ def failure_follow_ups(
         record_id bigint, vendor_id string, case_id string, checked_at timestamp_ntz,
         update_id bigint, received_at timestamp_ntz"""
     table = KeyedTable(spark, f"{output}/table", schema, ["record_id", *CASE, "checked_at"])
-    length = timedelta(seconds=math.ceil(within.total_seconds()))
-    period = F.floor(seconds_between(time_literal(_EPOCH), F.col("at")) / length.total_seconds())
+    at, reach = F.col("at"), F.lit(within)
 
     def match(arrived: DataFrame, label: str) -> None:
         events.append(arrived, label)
-        # An event can change the failures of its period and the one before; these look one period ahead.
-        touched = materialize(
-            arrived.select(*CASE, period.alias("own"), F.explode(F.lit([-1, 0, 1])).alias("offset"))
-            .groupBy(*CASE, (F.col("own") + F.col("offset")).alias("period"))
-            .agg(F.bool_or(F.col("offset") <= 0).alias("rework"))
-        )
-        first, last = touched.select(F.min("period"), F.max("period")).first()
-        if first is None:
+        spans = materialize(arrived.groupBy(*CASE).agg(F.min(at).alias("earliest"), F.max(at).alias("latest")))
+        earliest, latest = spans.select(F.min("earliest"), F.max("latest")).first()
+        if earliest is None:
             return
-        span = time_literal(_EPOCH + first * length), time_literal(_EPOCH + (last + 1) * length)
-        recent = events.read().where(F.col("at").between(*span))
+        recent = events.read().where(at.between(time_literal(earliest) - reach, time_literal(latest) + reach))
         cases = HotKeys.find(recent, CASE)
-        nearby = salted_join(recent.withColumn("period", period), touched, cases, also_on=["period"])
-        needed = nearby.where(F.col("rework") | ~F.col("is_failure")).select(*recent.columns)
-        table.upsert(first_follow_ups(needed, within, cases), label)
+        until = F.when(F.col("is_failure"), F.col("latest")).otherwise(F.col("latest") + reach)
+        nearby = salted_join(recent, spans, cases).where(at.between(F.col("earliest") - reach, until))
+        table.upsert(first_follow_ups(materialize(nearby.select(*recent.columns)), within, cases), label)
 
     return StreamJob(output, {"events": each_batch(case_events(results, updates), table, match)}, table)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagwright.operators import deliveries
 from flagwright.plans.csv_intake import StatusTable, consolidate_csv
-from flagwright.sources.csv_folder import CsvFolder, file_records, write_csv
+from flagwright.sources.csv_folder import CsvFolder, file_records, in_pieces, write_csv
 from flagwright.sources.tables import local_table
 from tests.support import assert_rows, table_of, write_tree
 
@@ -49,8 +49,9 @@ def test_cells_survive_any_quoting_and_record_end(spark, rows):
         "mixed ends, last missing": (as_csv(rows[:10], "\n") + as_csv(rows[10:])).removesuffix("\r\n"),
         "marked, with empty lines": "\ufeff\r\n" + as_csv(rows, "\n\r\n"),
     }
-    records = file_records(local_table(spark, files.items(), "file_path string, content string"))
-    assert_rows(data_records(records), [(name, rows[0], row) for name in files for row in rows[1:]])
+    whole = local_table(spark, files.items(), "file_path string, content string")
+    for table in (whole, in_pieces(whole, max_bytes=0, piece_records=7)):
+        assert_rows(data_records(file_records(table)), [(name, rows[0], row) for name in files for row in rows[1:]])
 
 
 def test_long_cells_and_inner_quotes(spark):

@@ -66,9 +66,8 @@ def test_record_failure_is_accurate_and_blind_to_the_checks(spark):
 
 @pytest.mark.parametrize("earlier_rules", [[], [0, 0], [0, 1, 1]])
 def test_records_are_scored_with_little_to_learn_from(spark, earlier_rules):
-    rows = [
-        (n, "v", "1", rule) for n, rule in enumerate(earlier_rules)
-    ] + [(9, "unseen", "2", 0), (9, "unseen", "1", 5)]
+    rows = [(n, "v", "1", rule) for n, rule in enumerate(earlier_rules)]
+    rows += [(9, "unseen", "2", 0), (9, "unseen", "1", 5)]
     (row,) = risk.record_failure_risk(
         table_of(spark, "qc_results", "record_id vendor_id batch_id qc_rule_no", rows), "2"
     ).collect()

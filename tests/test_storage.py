@@ -185,3 +185,4 @@ def test_register_takes_loads_in_any_order_and_repeated(spark, tmp_path):
             ("w", "a", MONDAY, MONDAY, 1, True),
         ],
     )
+    assert spark.read.parquet(str(max(tmp_path.iterdir()))).isEmpty(), "a repeated load must write no row"
