@@ -35,6 +35,31 @@ def batch_scorecard(results: DataFrame) -> DataFrame:
     )
 
 
+def fix_rates(results: DataFrame) -> DataFrame:
+    """Per vendor, batch and rule, what became of the failing cases in the next batch that checked them.
+
+    A case that drops off a report may have been `fixed`, or merely `not_rechecked`; only the results can
+    tell which. `fix_rate` is the fixed share of those that were checked again.
+    """
+    later = Window.partitionBy("vendor_id", "case_id").orderBy("batch_id")
+    fails_again = F.array_contains("next_rules", F.col("qc_rule_no"))
+    return (
+        results.dropna(subset=["case_id", "batch_id", "qc_rule_no"])
+        .groupBy("vendor_id", "case_id", "batch_id")
+        .agg(F.collect_set(F.when(has_failed(), F.col("qc_rule_no"))).alias("rules"))
+        .withColumn("next_rules", F.lead("rules").over(later))
+        .withColumn("qc_rule_no", F.explode("rules"))
+        .groupBy("vendor_id", "batch_id", "qc_rule_no")
+        .agg(
+            F.count("*").alias("cases"),
+            F.count_if(~fails_again).alias("fixed"),
+            F.count_if(fails_again).alias("still_failing"),
+            F.count_if(F.col("next_rules").isNull()).alias("not_rechecked"),
+        )
+        .withColumn("fix_rate", F.try_divide("fixed", F.col("fixed") + F.col("still_failing")))
+    )
+
+
 def field_profile(results: DataFrame, fields: Sequence[str] = PROFILED_FIELDS) -> DataFrame:
     """Nulls, blanks, distinct values and the commonest value of each text field, per vendor.
 

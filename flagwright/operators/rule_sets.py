@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.runs import CASE
 from flagwright.sources.tables import empty_table, local_table
-from flagwright.workspace import cached, materialize
+from flagwright.workspace import materialize
 
 
 def rule_sets(results: DataFrame, per: Sequence[str]) -> DataFrame:
@@ -74,16 +74,16 @@ def review_priority(results: DataFrame, shortlist_size: int = 10) -> DataFrame:
     rules they also hold, and that small table gives exact gains for as long as a leading rule wins.
     """
     picks: dict[int, int] = {}
-    with cached(rule_sets(results, CASE).groupBy("rules").count()) as sets:
-        gains = all_cases = _gains(_overlaps(sets, []))
-        while gains:
-            shortlist = _best_first(gains)[:shortlist_size]
-            unreached = sets.where(~F.arrays_overlap("rules", F.lit(list(picks)).cast("array<int>")))
-            overlaps = _overlaps(unreached, shortlist)
-            while gains and (best := _best_first(gains)[0]) in shortlist:
-                picks[best] = gains[best]
-                overlaps = [(held, rule, cases) for held, rule, cases in overlaps if best not in held]
-                gains = _gains(overlaps)
+    sets = materialize(rule_sets(results, CASE).groupBy("rules").count())
+    gains = all_cases = _gains(_overlaps(sets, []))
+    while gains:
+        shortlist = _best_first(gains)[:shortlist_size]
+        unreached = sets.where(~F.arrays_overlap("rules", F.lit(list(picks)).cast("array<int>")))
+        overlaps = _overlaps(unreached, shortlist)
+        while gains and (best := _best_first(gains)[0]) in shortlist:
+            picks[best] = gains[best]
+            overlaps = [(held, rule, cases) for held, rule, cases in overlaps if best not in held]
+            gains = _gains(overlaps)
 
     total = sum(picks.values())
     rows = (

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagwright.functions.labels import week_start
+from flagwright.functions.text import fold_id
 from flagwright.operators.ordered import first_per_group
 from flagwright.scaling import collect_if_small
 from flagwright.skew import HotKeys, salted_join
@@ -117,6 +118,26 @@ def resolved_cases(history: DataFrame) -> DataFrame:
     return cases.withColumnsRenamed({"previous_run": "last_flagged", "latest_run": "resolved_at"})
 
 
+def misspelled_arrivals(history: DataFrame) -> DataFrame:
+    """The cases that are listed as new only because their id differs in letter case or padding from last time.
+
+    `previous_spelling` is the smallest such id in the previous run.
+    """
+    run = F.col("process_datetime")
+    spellings = (
+        compared_runs(history)
+        .groupBy(*CASE)
+        .agg(F.bool_or(run == F.col("previous_run")).alias("in_previous"), F.count("*").alias("flag_rows"))
+        .withColumn("folded", fold_id(F.col("case_id")))
+    )
+    earlier = spellings.where("in_previous").groupBy("vendor_id", "folded")
+    return (
+        spellings.where("NOT in_previous")
+        .join(earlier.agg(F.min("case_id").alias("previous_spelling")), ["vendor_id", "folded"])
+        .select(*CASE, "previous_spelling", "flag_rows")
+    )
+
+
 def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") -> DataFrame:
     """The weeks in which a vendor's report was requested although no run of that week was stored.
 

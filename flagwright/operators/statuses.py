@@ -6,19 +6,21 @@ instant, the one with the greater `update_id` is the later.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.functions.ages import age_bucket
-from flagwright.functions.text import fold
+from flagwright.functions.text import fold, fold_id
 from flagwright.functions.times import INDIA, seconds_between, time_literal, to_wall_time
 from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.ordered import exact_median, with_preceding
 from flagwright.operators.runs import CASE, arrived_cases
 from flagwright.operators.typed_times import validly_timed, with_calendar_age
 from flagwright.skew import HotKeys
+from flagwright.sources.tables import stack
 from flagwright.workspace import materialize
 
 DAY_SECONDS = 86400
@@ -36,6 +38,30 @@ def current_statuses(timed_updates: DataFrame) -> DataFrame:
     return timed_updates.groupBy(*CASE).agg(latest).select(*CASE, "latest.*")
 
 
+def conflicting_statuses(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """The cases whose latest status differs between named sources, and which source is the most recent.
+
+    Each source has a case, a `case_status` and an `instant`. Statuses are compared without regard to
+    letter case or padding; of two at one instant, the greater counts.
+    """
+    reports = stack(
+        rows.select(*CASE, "instant", fold_id(F.col("case_status")).alias("status"), F.lit(name).alias("source"))
+        for name, rows in sources.items()
+    )
+    report = F.struct("instant", "status", "source")
+    latest = {f"{name}_status": F.max(F.when(F.col("source") == name, report))["status"] for name in sources}
+    return (
+        reports.dropna()
+        .groupBy(*CASE)
+        .agg(
+            *(status.alias(column) for column, status in latest.items()),
+            F.max(report)["source"].alias("newest_source"),
+            F.max("instant").alias("newest_utc"),
+        )
+        .where(F.array_min(F.array(*latest)) != F.array_max(F.array(*latest)))
+    )
+
+
 def backlog_ages(updates: DataFrame, now: datetime) -> DataFrame:
     """How many cases have stood how long in each status at `now`, per vendor."""
     now_instant = time_literal(now)

@@ -10,16 +10,18 @@ from flagwright.operators.outlines import OUTLINE_FIELDS, export_manifest, outli
 from flagwright.operators.pdf import render_pdfs
 from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, message_cases
 from flagwright.plans.outputs import Loaded, store_load
-from flagwright.scaling import shuffle_width
+from flagwright.scaling import task_count
 from flagwright.sources.files import Folder, list_files, read_files, write_files
 from flagwright.sources.xml_elements import read_elements
-from flagwright.workspace import cached
+from flagwright.workspace import cached, materialize
+
+_FILES_PER_TASK = 2000
 
 
 def find_documents(spark: SparkSession, folder: str) -> DataFrame:
     """List the `*.xml` files of a tree, in any letter case, each with a `doc_id` made from its path."""
     files = list_files(spark, Folder(spark, folder)).where(F.col("file_path").ilike("%.xml"))
-    return files.select(F.xxhash64("file_path").alias("doc_id"), "file_path")
+    return materialize(files.select(F.xxhash64("file_path").alias("doc_id"), "file_path"))
 
 
 def outline_folder(spark: SparkSession, folder: str, output: str, listing: DataFrame | None = None) -> Loaded:
@@ -39,31 +41,16 @@ def render_folder(spark: SparkSession, folder: str, output: str, listing: DataFr
     documents, or is itself a listed file, `.<doc_id>.pdf` is added to the whole name instead.
     """
     listing = (find_documents(spark, folder) if listing is None else listing).select("doc_id", "file_path")
-    named = listing.withColumn("pdf_path", sibling_path(F.col("file_path"), ".pdf"))
-    own_path = F.concat(F.when(F.col("file_path").contains("/"), "").otherwise("./"), "file_path")
-    contested = (
-        named.select(F.explode(F.array("pdf_path", own_path)).alias("pdf_path"))
-        .groupBy("pdf_path")
-        .count()
-        .where(F.col("count") > 1)
-    )
-    distinct_path = F.when(F.col("count").isNotNull(), F.format_string("%s.%d.pdf", own_path, "doc_id"))
-    targets = named.join(contested, "pdf_path", "left").select(
-        "doc_id", "file_path", F.coalesce(distinct_path, "pdf_path").alias("pdf_path")
-    )
-    with (
-        cached(read_elements(_read_documents(targets, folder), OUTLINE_FIELDS)) as elements,
-        cached(render_pdfs(outline_lines(elements), targets.columns)) as pdfs,
-    ):
-        write_files(pdfs.withColumn("file_path", F.col("pdf_path")), Folder(spark, folder))
-        written = pdfs.withColumn("pdf_bytes", F.length("content")).drop("content")
-        return store_load(written, unreadable(elements), output)
+    targets = _with_pdf_paths(listing)
+    with cached(read_elements(_read_documents(targets, folder), OUTLINE_FIELDS)) as elements:
+        pdfs = render_pdfs(outline_lines(elements), targets.columns).withColumn("pdf_bytes", F.length("content"))
+        return store_load(write_files(pdfs, Folder(spark, folder), "pdf_path"), unreadable(elements), output)
 
 
 def check_documents(documents: DataFrame, output: str) -> Loaded:
     """Store the export manifest of a table of documents, and quarantine the unreadable with their error."""
-    with cached(export_manifest(documents)) as manifest:
-        return store_load(manifest.drop("file_path", "error"), unreadable(manifest), output)
+    manifest = materialize(export_manifest(documents))
+    return store_load(manifest.drop("file_path", "error"), unreadable(manifest), output)
 
 
 def load_case_messages(documents: DataFrame, output: str) -> Loaded:
@@ -74,4 +61,19 @@ def load_case_messages(documents: DataFrame, output: str) -> Loaded:
 
 def _read_documents(listing: DataFrame, folder: str) -> DataFrame:
     spark = listing.sparkSession
-    return read_files(listing.repartition(shuffle_width(spark), "doc_id"), Folder(spark, folder))
+    tasks = task_count(spark, listing.count(), _FILES_PER_TASK)
+    return read_files(listing.repartition(tasks, "doc_id"), Folder(spark, folder))
+
+
+def _with_pdf_paths(listing: DataFrame) -> DataFrame:
+    named = listing.withColumn("pdf_path", sibling_path(F.col("file_path"), ".pdf"))
+    own_path = F.concat(F.when(F.col("file_path").contains("/"), "").otherwise("./"), "file_path")
+    contested = (
+        named.select(F.explode(F.array("pdf_path", own_path)).alias("pdf_path"))
+        .groupBy("pdf_path")
+        .count()
+        .where(F.col("count") > 1)
+    )
+    distinct_path = F.when(F.col("count").isNotNull(), F.format_string("%s.%d.pdf", own_path, "doc_id"))
+    pdf_path = F.coalesce(distinct_path, "pdf_path").alias("pdf_path")
+    return named.join(contested, "pdf_path", "left").select("doc_id", "file_path", pdf_path)

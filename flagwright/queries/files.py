@@ -5,11 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from flagwright.operators import deliveries, outlines, xml_structure
+from flagwright.operators.statuses import conflicting_statuses
+from flagwright.operators.typed_times import validly_timed
 from flagwright.plans import csv_intake, xml_intake
 from flagwright.plans.outputs import store, store_load
 from flagwright.scaling import spread
 from flagwright.sources.csv_folder import in_pieces
 from flagwright.sources.tables import read_table
+from flagwright.sources.xml_elements import read_elements
 from flagwright.workspace import new_folder
 
 
@@ -72,6 +75,19 @@ def xml_duplicate_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlines.duplicate_outlines(_documents(spark, data_dir))
 
 
+def status_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cases on whose latest status the update feed, the CSV deliveries and the XML messages disagree."""
+    delivered = deliveries.by_position(deliveries.delivery_records(_csv_files(spark, data_dir)))
+    elements = read_elements(_documents(spark, data_dir).select("doc_id", "content"), xml_structure.CASE_MESSAGE_FIELDS)
+    return conflicting_statuses(
+        {
+            "feed": validly_timed(read_table(spark, data_dir, "case_updates"), "status_time_text"),
+            "csv": validly_timed(delivered, "status_time"),
+            "xml": xml_structure.message_cases(elements).withColumnRenamed("status_utc", "instant"),
+        }
+    )
+
+
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(in_pieces(read_table(spark, data_dir, "csv_files")))
 

@@ -21,6 +21,11 @@ def resolved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return runs.resolved_cases(_history(spark, data_dir))
 
 
+def misspelled_new_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The false alarms among the newly flagged cases: the previous run had them under another spelling."""
+    return runs.misspelled_arrivals(_history(spark, data_dir))
+
+
 def run_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which two runs each vendor's comparison uses, and how large they are."""
     return runs.run_bounds(_history(spark, data_dir))

@@ -38,6 +38,11 @@ def vendor_batch_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.batch_scorecard(_results(spark, data_dir))
 
 
+def exception_fix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many failing cases each vendor had fixed by their next check, per batch and rule."""
+    return quality.fix_rates(_results(spark, data_dir))
+
+
 def qc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How completely and consistently each vendor fills its text fields."""
     return quality.field_profile(_results(spark, data_dir))

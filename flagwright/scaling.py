@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,6 +18,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
+def task_count(spark: SparkSession, work: int, per_task: int) -> int:
+    """How many tasks to give work that Spark cannot size by itself, such as the files behind a list of names."""
+    return max(math.ceil(work / per_task), spark.sparkContext.defaultParallelism)
+
+
 def collect_if_small(rows: DataFrame) -> pa.Table | None:
     """All rows if they fit the limits for a broadcast, otherwise None."""
     head = rows.limit(MAX_SMALL_ROWS + 1).toArrow()

@@ -15,10 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flagwright.scaling import shuffle_width
-from flagwright.sources.files import Folder
+from flagwright.scaling import task_count
+from flagwright.sources.files import Folder, rows_of
 
-_BLOCK_BYTES = 1 << 16
+_BLOCK_BYTES = 64 << 10
+_BYTES_PER_TASK = 128 << 20
 
 
 def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
@@ -28,7 +29,7 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
     """
 
     def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start, is_last in _rows(batches):
+        for name, start, is_last in rows_of(batches):
             quotes = 0
             if not is_last:
                 with folder.open(name) as file:
@@ -36,7 +37,7 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
             yield pa.record_batch({"name": [name], "start": [start], "quotes": [quotes]})
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start, quotes, quotes_to_end in _rows(batches):
+        for name, start, quotes, quotes_to_end in rows_of(batches):
             with folder.open(name) as file:
                 header_end = _header_end(file)
                 first = max(_next_record(file, start, quotes_to_end - quotes), header_end)
@@ -44,22 +45,19 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
                 content = file.read_at(header_end, 0) + file.read_at(end - first, first)
             yield pa.record_batch({"name": [name], "content": [content]})
 
-    tasks = shuffle_width(files.sparkSession)
-    starts = F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes))
-    return (
-        files.withColumn("start", F.explode(starts))
-        .select("name", "start", F.col("start") + chunk_bytes >= F.col("length"))
-        .repartition(tasks)
-        .mapInArrow(count_quotes, "name string, start bigint, quotes bigint")
-        .withColumn("quotes_to_end", F.sum("quotes").over(Window.partitionBy("name").orderBy("start")))
-        .repartition(tasks)
-        .mapInArrow(read_chunks, "name string, content binary")
-    )
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    for batch in batches:
-        yield from zip(*batch.to_pydict().values())
+    total, largest = files.select(F.sum("length"), F.max("length")).fillna(0).first()
+    tasks = task_count(files.sparkSession, total, _BYTES_PER_TASK)
+    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes))))
+    if largest > chunk_bytes:
+        counted = (
+            ranges.select("name", "start", F.col("start") + chunk_bytes >= F.col("length"))
+            .repartition(tasks)
+            .mapInArrow(count_quotes, "name string, start bigint, quotes bigint")
+            .withColumn("quotes_to_end", F.sum("quotes").over(Window.partitionBy("name").orderBy("start")))
+        )
+    else:
+        counted = ranges.select("name", "start", F.lit(0).alias("quotes"), F.lit(0).alias("quotes_to_end"))
+    return counted.repartition(tasks).mapInArrow(read_chunks, "name string, content binary")
 
 
 def _next_record(file: pa.NativeFile, offset: int, quotes_before: int) -> int:

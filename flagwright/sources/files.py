@@ -11,7 +11,7 @@ import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -21,7 +21,7 @@ from pyspark.sql.types import BinaryType, StructField, StructType
 
 from flagwright.sources import hadoop
 from flagwright.sources.tables import local_table
-from flagwright.workspace import new_folder, scratch_scope
+from flagwright.workspace import materialize, new_folder, scratch_scope
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _PART_FILE = re.compile(r"(?:^|/)part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$")
@@ -125,7 +125,7 @@ def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             paths = []
-            for path, is_file in zip(*batch.to_pydict().values()):
+            for path, is_file in rows_of([batch]):
                 below = [(path, True)] if is_file else folder.entries(path, recursive=True)
                 paths += [name for name, is_leaf in below if is_leaf]
             yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
@@ -153,25 +153,35 @@ def read_files(listing: DataFrame, folder: Folder, batch_bytes: int = 32 << 20)
     return listing.mapInArrow(fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
-def write_files(files: DataFrame, folder: Folder) -> None:
-    """Write each row's binary `content` to its `file_path`."""
-    _run_per_row(files.select("file_path", "content"), folder.write)
+def write_files(files: DataFrame, folder: Folder, path_column: str = "file_path") -> DataFrame:
+    """Write each row's binary `content` to its path, and return the rows without it."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content in rows_of([batch.select([path_column, "content"])]):
+                folder.write(path, content)
+            yield batch.drop_columns("content")
+
+    return materialize(files.mapInArrow(write, files.drop("content").schema))
 
 
 def copy_files(
     spark: SparkSession, source: Folder, target: Folder, paths: Sequence[tuple[str, str]], prefix: bytes = b""
 ) -> None:
     """Copy each `(source path, target path)` pair byte for byte, starting each copy with `prefix`."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for source_path, path in rows_of([batch]):
+                target.copy_from(source, source_path, path, prefix)
+            yield batch
+
     if paths:
         pairs = local_table(spark, paths, "source string, target string")
-        _run_per_row(pairs, lambda source_path, path: target.copy_from(source, source_path, path, prefix))
+        pairs.mapInArrow(copy, pairs.schema).write.format("noop").mode("append").save()
 
 
-def _run_per_row(rows: DataFrame, action) -> None:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in zip(*batch.to_pydict().values()):
-                action(*values)
-            yield pa.record_batch({"files": [batch.num_rows]})
-
-    rows.mapInArrow(run, "files bigint").write.format("noop").mode("append").save()
+def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of Arrow batches as Python tuples."""
+    for batch in batches:
+        yield from zip(*batch.to_pydict().values())

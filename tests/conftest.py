@@ -17,7 +17,7 @@ def spark(tmp_path_factory):
     """A local session whose zone has daylight saving, so that any dependence on the zone shows."""
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        "local[8]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
