@@ -8,6 +8,8 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagwright.scaling import collect_catalogue
+
 
 def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size: int = 1 << 16) -> DataFrame:
     """A `suggested_rule_no` for each noted row that lacks a rule number, by naive Bayes on its words.
@@ -23,7 +25,7 @@ def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size:
     scored = scored.select("record_id", "qc_rule_no", "reviewer_note").distinct()
 
     words = F.regexp_extract_all(F.lower("reviewer_note"), F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0).alias("words")
-    rules = training.select(F.sort_array(F.collect_set(rule))).first()[0]
+    rules = sorted(number for (number,) in collect_catalogue(training.select(rule).distinct(), of="rules"))
     if len(rules) < 2:
         return scored.withColumn("suggested_rule_no", F.lit(min(rules, default=None)).cast("int"))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.runs import CASE
+from flagwright.scaling import collect_catalogue
 from flagwright.workspace import materialize
 
 _MAX_STARTS = 10
@@ -30,7 +31,8 @@ def failure_clusters(results: DataFrame, queues: int = 6, seed: int = 1) -> Data
             F.map_from_entries(F.collect_list(F.struct("qc_rule_no", "records"))).alias("by_rule"),
         )
     )
-    rules = sorted(row[0] for row in cases.select(F.explode(F.map_keys("by_rule"))).distinct().collect())
+    failed_rules = cases.select(F.explode(F.map_keys("by_rule"))).distinct()
+    rules = sorted(rule for (rule,) in collect_catalogue(failed_rules, of="rules"))
     if len(rules) < 2 or queues < 2:
         return cases.select(*CASE, "failures", F.lit(0).alias("cluster_no"))
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.runs import CASE
+from flagwright.scaling import MAX_SMALL_ROWS, collect_catalogue
 from flagwright.sources.tables import empty_table, local_table
 from flagwright.workspace import materialize
 
@@ -77,7 +78,8 @@ def review_priority(results: DataFrame, shortlist_size: int = 10) -> DataFrame:
     sets = materialize(rule_sets(results, CASE).groupBy("rules").count())
     gains = all_cases = _gains(_overlaps(sets, []))
     while gains:
-        shortlist = _best_first(gains)[:shortlist_size]
+        affordable = int(math.log2(MAX_SMALL_ROWS / len(gains)))
+        shortlist = _best_first(gains)[: max(min(shortlist_size, affordable), 1)]
         unreached = sets.where(~F.arrays_overlap("rules", F.lit(list(picks)).cast("array<int>")))
         overlaps = _overlaps(unreached, shortlist)
         while gains and (best := _best_first(gains)[0]) in shortlist:
@@ -98,7 +100,7 @@ def _overlaps(sets: DataFrame, shortlist: list[int]) -> list[tuple[list[int], in
     """Cases per subset of the shortlist and rule: at most `2 ** len(shortlist)` rows for each rule."""
     held = F.array_intersect(F.lit(shortlist).cast("array<int>"), "rules")
     members = sets.select(held.alias("held"), F.explode("rules").alias("rule"), "count")
-    return list(zip(*members.groupBy("held", "rule").sum("count").toArrow().to_pydict().values()))
+    return collect_catalogue(members.groupBy("held", "rule").sum("count"), of="rules")
 
 
 def _gains(overlaps: list[tuple[list[int], int, int]]) -> Counter[int]:

@@ -41,14 +41,14 @@ def with_calendar_age(
     the day clipped to the month's end. The rest is elapsed time, so a day across a clock change counts
     23 or 25 hours. `now` is fixed once for all rows; `badly_timed` gives the rows that are left out.
     """
-    now_wall_time, wall_time = time_literal(now or datetime.now(timezone.utc), now_zone), F.col("wall_time")
-    typed = _Clock(F.col("typed_day"), F.col("typed_time_of_day"), zone)
-    present = _Clock(now_wall_time.cast("date"), _time_of_day(now_wall_time), now_zone)
-    typed_at, present_at = F.col("typed_at"), present.after_months(0)
-    is_past, later = typed_at <= present_at, F.greatest(typed_at, present_at)
+    now, wall_time = now or datetime.now(timezone.utc), F.col("wall_time")
+    typed, typed_at = _Clock(F.col("typed_day"), F.col("typed_time_of_day"), zone), F.col("typed_at")
+    present, present_at = _Clock.at(now, now_zone), _Clock.at(now, "UTC").after_months(0)
+    is_past = typed_at <= present_at
 
     def left_after(months: Column) -> Column:
-        return later - F.when(is_past, typed.after_months(months)).otherwise(present.after_months(months))
+        from_present = F.greatest(present.after_months(months), present_at)
+        return F.when(is_past, present_at - typed.after_months(months)).otherwise(typed_at - from_present)
 
     # The calendars of two zones can differ by a day, so their month difference is at most 2 too high.
     apart, most = _month_number(present.day) - _month_number(typed.day), F.col("most_months")
@@ -78,6 +78,12 @@ class _Clock(NamedTuple):
     time_of_day: Column
     zone: str
 
+    @classmethod
+    def at(cls, moment: datetime, zone: str) -> _Clock:
+        """What the clocks of a zone show at a moment."""
+        wall_time = time_literal(moment, zone)
+        return cls(wall_time.cast("date"), _time_of_day(wall_time), zone)
+
     def after_months(self, months: Column | int) -> Column:
         """The instant, in microseconds since 1970, at which the clock shows the same some months later."""
         midnight = F.unix_date(F.add_months(self.day, months)) * (86400 * _MICROS)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.operators.exceptions import EXCEPTION_COLUMNS, failed_rows
-from flagwright.scaling import MAX_SMALL_ROWS, collect_if_small
+from flagwright.scaling import collect_catalogue
 from flagwright.sources.files import staging_folder
 from flagwright.sources.reports import Destination, Report, ReportStore, Section, json_line, stage_sections
 
@@ -29,9 +29,7 @@ def store_batch_reports(results: DataFrame, store: ReportStore) -> dict[str, lis
     A batch in which nothing failed gets an empty report.
     """
     batched = results.where(F.col("batch_id").isNotNull())
-    catalog = collect_if_small(batched.select(*_REPORT).distinct())
-    if catalog is None:
-        raise ValueError(f"More than {MAX_SMALL_ROWS} reports; fill them in by ranges of batches.")
+    catalogue = collect_catalogue(batched.select(*_REPORT).distinct(), of="reports for one job")
 
     detail = failed_rows(batched).select(*_REPORT, *EXCEPTION_COLUMNS).distinct()
     line = json_line(F.struct(*EXCEPTION_COLUMNS))
@@ -39,7 +37,7 @@ def store_batch_reports(results: DataFrame, store: ReportStore) -> dict[str, lis
     batches, reports = defaultdict(list), {}
     with staging_folder(results.sparkSession) as staging:
         files = stage_sections(detail, _REPORT, line, staging)
-        for vendor_id, batch_id in sorted(zip(*catalog.to_pydict().values())):
+        for vendor_id, batch_id in sorted(catalogue):
             batches[vendor_id].append(batch_id)
             section = Section("Exceptions", columns, files[vendor_id, batch_id])
             reports[batch_destination(vendor_id, batch_id).report_path] = Report(vendor_id, batch_id, [section])

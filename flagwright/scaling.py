@@ -29,6 +29,14 @@ def collect_if_small(rows: DataFrame) -> pa.Table | None:
     return head if head.num_rows <= MAX_SMALL_ROWS and head.nbytes <= MAX_SMALL_BYTES else None
 
 
+def collect_catalogue(rows: DataFrame, of: str) -> list[tuple]:
+    """The rows of a list that a job is planned from, such as all rules. It is an error if they are not few."""
+    small = collect_if_small(rows)
+    if small is None:
+        raise ValueError(f"There are too many {of}: over {MAX_SMALL_ROWS} rows or {MAX_SMALL_BYTES} bytes")
+    return list(zip(*(column.to_pylist() for column in small.columns)))
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Measure a summary, and prepare it for a broadcast join only if it is small.
 

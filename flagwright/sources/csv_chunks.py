@@ -1,14 +1,16 @@
 """Reading a large CSV file in many tasks at once.
 
-A line break ends a record only outside quotes, that is, after an even number of them. So tasks first
-count the quotes in byte ranges of the file. With the running total, each task can then find the first
-record of its range and read whole records from there. Only the counts are shuffled. Quotes must be
-balanced: a lone one inside an unquoted cell misleads the search.
+A line starts either a record or the rest of a quoted cell, and only the text before it can tell which.
+So the file is cut into ranges of lines, and tasks first work out how each range would end in both cases.
+Chaining these answers tells how every range really starts, and tasks can then read whole records. Only
+the answers are shuffled. The idea is from Ge et al., "Speculative Distributed CSV Data Parsing for Big
+Data Analytics" (2019).
 """
 
 from __future__ import annotations
 
 import codecs
+import re
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,9 +20,15 @@ from pyspark.sql import functions as F
 from flagwright.scaling import task_count
 from flagwright.sources.files import Folder, rows_of
 
-_BLOCK_BYTES = 64 << 10
 _BYTES_PER_TASK = 128 << 20
 
+# A quote at the start of a cell opens quoted text; anywhere else it is an ordinary character.
+_QUOTES = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
+_ALL_CLOSED = re.compile(rb'(?:[^"]++|%s)*+' % _QUOTES)
+_RECORD = re.compile(rb'(?:[^"\n]++|%s)*+\n' % _QUOTES)
+_HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD.pattern)
+_LINE = re.compile(rb"[^\n]*+\n")
+
 
 def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
     """Cut each file, given by `name` and `length`, into pieces whose binary `content` is a CSV file of its own.
@@ -28,54 +36,76 @@ def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFr
     Every piece starts with the file's first record, and every other record is in exactly one piece.
     """
 
-    def count_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def try_both_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, start, is_last in rows_of(batches):
-            quotes = 0
+            text = b""
             if not is_last:
                 with folder.open(name) as file:
-                    quotes = file.read_at(chunk_bytes, start).count(b'"')
-            yield pa.record_batch({"name": [name], "start": [start], "quotes": [quotes]})
+                    text = _read(file, _line_start(file, start), _line_start(file, start + chunk_bytes))
+            if_outside, if_inside = (not _ALL_CLOSED.fullmatch(opening + text) for opening in (b"", b'"'))
+            yield pa.record_batch([[name], [start], [if_outside], [if_inside]], ["name", "start", "out", "in"])
 
     def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start, quotes, quotes_to_end in rows_of(batches):
+        for name, start, starts_inside, ends_inside in rows_of(batches):
             with folder.open(name) as file:
-                header_end = _header_end(file)
-                first = max(_next_record(file, start, quotes_to_end - quotes), header_end)
-                end = max(_next_record(file, start + chunk_bytes, quotes_to_end), header_end)
-                content = file.read_at(header_end, 0) + file.read_at(end - first, first)
+                header_end = _end_of(_HEADER, file, _line_start(file, 0))
+                first = max(_record_start(file, start, starts_inside), header_end)
+                end = _record_start(file, start + chunk_bytes, ends_inside)
+                content = _read(file, 0, header_end) + _read(file, first, end)
             yield pa.record_batch({"name": [name], "content": [content]})
 
     total, largest = files.select(F.sum("length"), F.max("length")).fillna(0).first()
     tasks = task_count(files.sparkSession, total, _BYTES_PER_TASK)
     ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes))))
     if largest > chunk_bytes:
-        counted = (
+        ranges = _chain(
             ranges.select("name", "start", F.col("start") + chunk_bytes >= F.col("length"))
             .repartition(tasks)
-            .mapInArrow(count_quotes, "name string, start bigint, quotes bigint")
-            .withColumn("quotes_to_end", F.sum("quotes").over(Window.partitionBy("name").orderBy("start")))
+            .mapInArrow(try_both_starts, "name string, start bigint, if_outside boolean, if_inside boolean")
         )
     else:
-        counted = ranges.select("name", "start", F.lit(0).alias("quotes"), F.lit(0).alias("quotes_to_end"))
-    return counted.repartition(tasks).mapInArrow(read_chunks, "name string, content binary")
-
-
-def _next_record(file: pa.NativeFile, offset: int, quotes_before: int) -> int:
-    """The offset after the first record end at or past `offset`, or the size of the file."""
-    while offset < file.size():
-        *lines, rest = file.read_at(_BLOCK_BYTES, offset).split(b"\n")
-        for line in lines:
-            offset += len(line) + 1
-            quotes_before += line.count(b'"')
-            if quotes_before % 2 == 0:
-                return offset
-        offset += len(rest)
-        quotes_before += rest.count(b'"')
+        ranges = ranges.select("name", "start", F.lit(False).alias("starts_inside"), F.lit(False).alias("ends_inside"))
+    return ranges.repartition(tasks).mapInArrow(read_chunks, "name string, content binary")
+
+
+def _chain(ranges: DataFrame) -> DataFrame:
+    """From whether each range ends inside quotes `if_outside` and `if_inside` at its start, whether it does.
+
+    A range with one answer for both cases settles the matter. From there on, every range that would end
+    inside from outside flips it.
+    """
+    in_order = Window.partitionBy("name").orderBy("start")
+    since_settled = Window.partitionBy("name", "settled").orderBy("start")
+    return (
+        ranges.withColumn("settled", F.count_if(F.col("if_outside") == F.col("if_inside")).over(in_order))
+        .withColumn("ends_inside", F.count_if("if_outside").over(since_settled) % 2 == 1)
+        .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
+        .select("name", "start", "starts_inside", "ends_inside")
+    )
+
+
+def _line_start(file: pa.NativeFile, offset: int) -> int:
+    """Where the range at `offset` begins: after the next line break or, in the first, any byte-order mark."""
+    if offset:
+        return _end_of(_LINE, file, offset)
+    mark = codecs.BOM_UTF8
+    return len(mark) if _read(file, 0, len(mark)) == mark else 0
+
+
+def _record_start(file: pa.NativeFile, offset: int, inside_quotes: bool) -> int:
+    start = _line_start(file, offset)
+    return _end_of(_RECORD, file, start, opening=b'"') if inside_quotes else start
+
+
+def _end_of(pattern: re.Pattern, file: pa.NativeFile, start: int, opening: bytes = b"") -> int:
+    """Where a match that begins at `start` ends, or the size of the file if there is none."""
+    end = start
+    while end < file.size():
+        end += max(end - start, 4096)
+        if match := pattern.match(opening + _read(file, start, end)):
+            return start + match.end() - len(opening)
     return file.size()
 
 
-def _header_end(file: pa.NativeFile) -> int:
-    start = len(codecs.BOM_UTF8) if file.read_at(len(codecs.BOM_UTF8), 0) == codecs.BOM_UTF8 else 0
-    while file.read_at((end := _next_record(file, start, 0)) - start, start) in (b"\n", b"\r\n"):
-        start = end
-    return end
+def _read(file: pa.NativeFile, start: int, end: int) -> bytes:
+    return file.read_at(end - start, start) if start < min(end, file.size()) else b""

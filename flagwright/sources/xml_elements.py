@@ -96,7 +96,11 @@ def _parse(content: bytes) -> Element:
 
 
 def _walk(index: int, root: Element, with_paths: bool) -> Iterator[tuple]:
-    """Visit one tag per step, without recursion, and give an element's row when it closes."""
+    """Visit one tag per step, without recursion, and give an element's row when it closes.
+
+    A row is `index` followed by the `ELEMENT_FIELDS` in their order. Its first part waits among the
+    `ancestors` while the element's children are visited.
+    """
     seq = page_top = opened = 0
     page, sibling_no, element = 1, 1, root
     ancestors, parent_seq, path = [], None, ""

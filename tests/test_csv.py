@@ -70,6 +70,16 @@ def test_a_large_file_is_read_in_chunks(spark, tmp_path, chunk_bytes):
     assert_rows(found, [("in/big+ 100%.csv", rows[0], row) for row in rows[1:]] + [("in/small.csv", ["h"], ["x"])])
 
 
+@pytest.mark.parametrize("chunk_bytes", [3, 17, 200])
+def test_lone_quotes_do_not_mislead_the_chunks(spark, tmp_path, chunk_bytes):
+    rng = random.Random(3)
+    cells = ['5" pipe', 'x""', '"a\nb"', '"\n"', '",\n,"', '"""\n"""', '"\n""\n"', '""', "", "plain"]
+    text = "".join(",".join(rng.choices(cells, k=rng.randint(2, 3))) + rng.choice(["\n", "\r\n"]) for _ in range(800))
+    header, *rows = csv.reader(io.StringIO(text, newline=""))
+    found = data_records(CsvFolder(spark, write_tree(tmp_path / "in", {"a.csv": text}), chunk_bytes).read())
+    assert_rows(found, [("in/a.csv", header, row) for row in rows])
+
+
 @pytest.mark.parametrize("width", [1, 3])
 def test_written_bytes_equal_those_of_the_csv_module(spark, tmp_path, width):
     rows, header = awkward_rows(2, 500, [width]), ["a", 'b, "c"', " d"][:width]

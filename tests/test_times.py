@@ -84,6 +84,13 @@ def test_age_sentences(spark, text, india_now, sentence):
     assert with_calendar_age(texts(spark, [text, "never"]), "text", now).select("age_text").collect() == [(sentence,)]
 
 
+def test_now_may_lie_in_the_second_pass_of_a_repeated_hour(spark):
+    now = datetime(2024, 11, 3, 1, 30, tzinfo=ZoneInfo(PACIFIC), fold=1)
+    times = texts(spark, ["11/3/2024 1:30:00 AM", "11/3/2024 2:00:00 AM"])
+    aged = with_calendar_age(times, "text", now, now_zone=PACIFIC)
+    assert_rows(aged.select("hours", "minutes", "direction"), [(1, 0, "ago"), (0, 30, "from now")])
+
+
 @pytest.mark.parametrize("india_now", ["2025-03-01 05:00:00", "2024-10-31 23:59:59.5", "2024-02-29 02:15:00"])
 def test_ages_agree_with_dateutil_around_month_ends(spark, india_now):
     now, rng = datetime.fromisoformat(india_now).replace(tzinfo=ZoneInfo(INDIA)), random.Random(4)
