@@ -72,7 +72,7 @@ class StatusTable:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.table = KeyedTable(spark, f"{path}/table", self.SCHEMA, CASE)
+        self.table = KeyedTable(spark, f"{path}/table", CASE, self.SCHEMA)
         self.quarantine = StoredTable(
             spark, f"{path}/quarantine", "file_path string, reason string, cells array<string>"
         )

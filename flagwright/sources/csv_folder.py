@@ -79,7 +79,7 @@ class CsvFolder:
         files, is_large = self._scan(self.spark.read), F.col("length") > self.chunk_bytes
         # Spark's readers take a name that starts with "_" or "." for one of their own working files.
         matches = hadoop.matching_paths(self.spark, self.path, "[_.]*.csv")
-        hidden = [(posixpath.basename(path), size) for path, size in matches.items() if size]
+        hidden = [(posixpath.basename(path), size) for path in matches if (size := hadoop.file_size(self.spark, path))]
         others = files.where(is_large).drop("content").union(local_table(self.spark, hidden, _LISTING_SCHEMA))
         records = self._records(files.where(~is_large))
         return records if others.isEmpty() else records.union(self.read_listed(others))

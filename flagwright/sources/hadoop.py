@@ -19,20 +19,32 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def matching_paths(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
-    """The qualified paths under `folder` that match a glob pattern, in order, with the size of each file."""
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = resolve(spark, path)
+    return file_system.exists(location)
+
+
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted, qualified paths under `folder` that match a glob pattern."""
     file_system, location = resolve(spark, f"{escape_glob(folder)}/{pattern}")
-    found = file_system.globStatus(location) or ()
-    return dict(sorted((entry.getPath().toString(), entry.getLen() if entry.isFile() else 0) for entry in found))
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
+
+
+def file_size(spark: SparkSession, path: str) -> int | None:
+    """The size of a file in bytes, or None if there is no such file."""
+    file_system, location = resolve(spark, path)
+    return file_system.getFileStatus(location).getLen() if file_system.isFile(location) else None
 
 
 def read_small_file(spark: SparkSession, path: str, max_bytes: int) -> bytes:
     """The content of one file, which must exist and hold at most `max_bytes`."""
-    file_system, location = resolve(spark, path)
-    if not file_system.isFile(location):
+    size = file_size(spark, path)
+    if size is None:
         raise FileNotFoundError(f"No such file: {path}")
-    if file_system.getFileStatus(location).getLen() > max_bytes:
+    if size > max_bytes:
         raise OSError(f"{path} is larger than {max_bytes} bytes")
+    file_system, location = resolve(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes())

@@ -38,6 +38,7 @@ class StoredTable:
     """A table that is appended to or replaced whole.
 
     With a `schema`, written rows are fitted to it and the table can be read before its first write.
+    After very many appends, `table.replace(table.read())` folds them into one.
     """
 
     def __init__(
@@ -62,7 +63,7 @@ class StoredTable:
 
     def holds(self, label: str) -> bool:
         """Whether a change with this label has been completed."""
-        return any(commit.label == label for commit in self._list("/_SUCCESS"))
+        return any(commit.label == label and self._is_complete(commit) for commit in self._list())
 
     def superseded(self) -> list[str]:
         """The folders that lie before the last replacement. Expiring them also forgets their labels."""
@@ -79,15 +80,21 @@ class StoredTable:
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:08d}-{kind}{suffix}")
 
-    def _list(self, marker: str = "") -> list[_Commit]:
-        paths = hadoop.matching_paths(self.spark, self.path, f"commit=*{marker}")
-        matches = filter(None, map(_COMMIT_FOLDER.match, paths))
-        return [_Commit(m[0], int(m[1]), m[2] == "all", m[3] and unquote(m[3])) for m in matches]
+    def _list(self) -> list[_Commit]:
+        matches = map(_COMMIT_FOLDER.fullmatch, hadoop.matching_paths(self.spark, self.path, "commit=*"))
+        return [_Commit(m[0], int(m[1]), m[2] == "all", m[3] and unquote(m[3])) for m in matches if m]
+
+    def _is_complete(self, commit: _Commit) -> bool:
+        return hadoop.exists(self.spark, f"{commit.folder}/_SUCCESS")
 
     def _live(self) -> list[_Commit]:
-        complete = self._list("/_SUCCESS")
-        start = max((commit.number for commit in complete if commit.replaces), default=0)
-        return [commit for commit in complete if commit.number >= start]
+        """The last complete replacement and the complete additions since, oldest first."""
+        live = []
+        for commit in filter(self._is_complete, reversed(self._list())):
+            live.append(commit)
+            if commit.replaces:
+                break
+        return live[::-1]
 
     def _read_commits(self, commits: Sequence[_Commit]) -> DataFrame:
         if not commits:
@@ -110,7 +117,7 @@ class KeyedTable(StoredTable):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], max_commits: int = 32
+        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, max_commits: int = 32
     ) -> None:
         super().__init__(spark, path, schema)
         self.keys = tuple(keys)

@@ -15,7 +15,7 @@ def rule_counts(results: DataFrame, output: str) -> StreamJob:
     """Keep the failure count and last check time of every vendor and rule up to date."""
     keys = ["vendor_id", "qc_rule_no", "qc_rule"]
     schema = "vendor_id string, qc_rule_no int, qc_rule string, record_count bigint, last_checked timestamp_ntz"
-    table = KeyedTable(results.sparkSession, f"{output}/table", schema, keys)
+    table = KeyedTable(results.sparkSession, f"{output}/table", keys, schema)
     counts = (
         failed_rows(results)
         .groupBy(*keys)
@@ -28,7 +28,7 @@ def weekly_counts(results: DataFrame, output: str) -> StreamJob:
     """Keep the exceptions per week of checking, vendor and rule. A late row corrects its own week."""
     keys = ["week_start", "vendor_id", "qc_rule_no"]
     schema = "week_start date, vendor_id string, qc_rule_no int, week_label string, record_count bigint"
-    table = KeyedTable(results.sparkSession, f"{output}/table", schema, keys)
+    table = KeyedTable(results.sparkSession, f"{output}/table", keys, schema)
     counts = (
         failed_rows(results)
         .where(F.col("checked_at").isNotNull())

@@ -24,7 +24,7 @@ def case_statuses(updates: DataFrame, output: str) -> StreamJob:
     schema = """
         vendor_id string, case_id string, update_id bigint, case_status string,
         status_utc timestamp_ntz, status_india timestamp_ntz"""
-    table = KeyedTable(spark, f"{output}/table", schema, CASE)
+    table = KeyedTable(spark, f"{output}/table", CASE, schema)
     quarantine = StoredTable(spark, f"{output}/quarantine", f"{SCHEMAS['case_updates']}, reason string")
 
     latest = current_statuses(timed_case_updates(updates)).withColumns(
@@ -83,7 +83,7 @@ def failure_follow_ups(
     schema = """
         record_id bigint, vendor_id string, case_id string, checked_at timestamp_ntz,
         update_id bigint, received_at timestamp_ntz"""
-    table = KeyedTable(spark, f"{output}/table", schema, ["record_id", *CASE, "checked_at"])
+    table = KeyedTable(spark, f"{output}/table", ["record_id", *CASE, "checked_at"], schema)
     at, reach = F.col("at"), F.lit(within)
 
     def match(arrived: DataFrame, label: str) -> None:

@@ -48,10 +48,11 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
 
 
 def test_upserts_keep_the_newest_row_and_are_compacted(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"], max_commits=2)
+    table = KeyedTable(spark, str(tmp_path), ["key"], "key string, value int", max_commits=2)
     for rows in ([("a", 9), (None, 1)], [("a", 2)], [("b", 3)], [(None, 4)]):
         table.upsert(local_table(spark, rows, "key string, value int"))
-    assert_rows(table.read(), [("a", 2), ("b", 3), (None, 4)])
+    for reader in (table, KeyedTable(spark, table.path, ["key"])):
+        assert_rows(reader.read(), [("a", 2), ("b", 3), (None, 4)])
     assert len(table.superseded()) == 3
 
 

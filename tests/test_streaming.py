@@ -48,6 +48,24 @@ def test_rule_counts_include_repeats(feed):
     assert_rows(job.read(), [("v", 1, None, 3, NOON), ("v", 2, "x", 1, None)])
 
 
+def test_a_running_job_picks_up_new_files(spark, tmp_path):
+    def deliver():
+        table_of(spark, "qc_results", "vendor_id qc_rule_no", [("v", 1)]).write.mode("append").parquet(inbox)
+
+    inbox = str(tmp_path / "in")
+    deliver()
+    job = results.rule_counts(read_stream(spark, inbox, "qc_results"), str(tmp_path / "out"))
+    (query,) = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        deliver()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_rows(job.read(), [("v", 1, None, 2, None)])
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_a_late_row_corrects_its_week(feed):
     columns, sunday = "vendor_id qc_rule_no checked_at", datetime(2020, 1, 5, 23, 59, 59)
     feed(results.weekly_counts, qc_results=(columns, [("v", 1, sunday), ("v", 1, NOON), ("v", 1, None)]))
