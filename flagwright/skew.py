@@ -1,4 +1,4 @@
-"""Hot keys: finding them, and joining on them without sending all their rows to one task."""
+"""Hot keys: finding them, and joining or writing by them without sending all their rows to one task."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagwright.scaling import shuffle_width
@@ -42,13 +42,20 @@ class HotKeys:
         """Whether a row's key is hot."""
         return F.xxhash64(*self.columns).isin(*self.shares)
 
-    def salt_count(self, salts_for_all: int) -> Column:
+    def salt_count(self, spark: SparkSession) -> Column:
         """The number of salts for a row's key: 1, or a hot key's share of all salts as a power of two."""
-        tiers = defaultdict(list)
+        salts_for_all, tiers = _SALTS_PER_TASK * shuffle_width(spark), defaultdict(list)
         for key, share in self.shares.items():
             tiers[1 << int(share * salts_for_all).bit_length()].append(key)
         return F.coalesce(*(F.when(F.xxhash64(*self.columns).isin(keys), n) for n, keys in tiers.items()), F.lit(1))
 
+    def salt(self, rows: DataFrame) -> Column:
+        """A number below `salt_count` for each row.
+
+        It is not random, so that a retried task deals alike. The partition number separates exact copies.
+        """
+        return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), self.salt_count(rows.sparkSession))
+
 
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: HotKeys, how: str = "inner", also_on: Sequence[str] = ()
@@ -62,8 +69,12 @@ def salted_join(
     on = [*keys.columns, *also_on]
     if not keys.shares:
         return rows.join(lookup, on, how)
-    salts = keys.salt_count(_SALTS_PER_TASK * shuffle_width(rows.sparkSession))
-    # Not random, so that a retried task deals alike; the partition number separates exact copies.
-    salted = rows.withColumn("salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    salted = rows.withColumn("salt", keys.salt(rows))
+    copied = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), keys.salt_count(rows.sparkSession) - 1)))
     return salted.join(copied, [*on, "salt"], how).drop("salt")
+
+
+def gather_for_writing(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Bring the rows of each output folder into one task, so that it gets one file, or into several if it is hot."""
+    salted = rows.withColumn("salt", HotKeys.find(rows, columns).salt(rows))
+    return salted.repartition(shuffle_width(rows.sparkSession), *columns, "salt").drop("salt")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagwright.operators import components
 from flagwright.operators.ordered import exact_median, with_preceding
-from flagwright.skew import HotKeys, salted_join
+from flagwright.skew import HotKeys, gather_for_writing, salted_join
 from flagwright.sources.tables import local_table
 from tests.support import assert_rows, configured
 
@@ -53,6 +53,13 @@ def test_a_salted_join_equals_a_plain_one(spark, how):
     assert_rows(salted_join(rows, lookup, hot, how), rows.join(lookup, "key", how))
 
 
+def test_only_a_hot_folder_is_written_by_several_tasks(spark):
+    folder = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 50).alias("folder")
+    gathered = gather_for_writing(spark.range(60_000).select(folder, "id"), ["folder"])
+    tasks = Counter(name for name, _ in set(gathered.select("folder", F.spark_partition_id()).collect()))
+    assert tasks.pop(-1) > 4 and set(tasks.values()) == {1}
+
+
 def test_exact_median_across_bands(spark):
     rng = random.Random(2)
     groups = {
