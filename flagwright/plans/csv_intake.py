@@ -15,7 +15,7 @@ from flagwright.operators.statuses import current_statuses, timed_case_updates
 from flagwright.operators.typed_times import with_times
 from flagwright.plans.outputs import store
 from flagwright.sources import hadoop
-from flagwright.sources.csv_folder import CsvFolder, write_csv
+from flagwright.sources.csv_folder import CsvFolder, read_written_csv, write_csv
 from flagwright.sources.stored import KeyedTable, StoredTable
 from flagwright.workspace import cached
 
@@ -34,7 +34,7 @@ class CsvDataset:
 
     def read(self) -> DataFrame:
         """The records, every cell as exact text."""
-        return by_position(CsvFolder(self.spark, self.folder).read(), self.columns)
+        return by_position(read_written_csv(self.spark, self.folder), self.columns)
 
 
 def consolidate_csv(

@@ -67,6 +67,7 @@ class CsvFolder:
 
     A file of up to `chunk_bytes` is read whole by one task. A larger one, of any size, is read in chunks
     by many. Neither way shuffles the records. Their `file_path` reads `<folder name>/<file name>`.
+    A file that is not UTF-8 is an error, since reading on would garble its text unnoticed.
     """
 
     def __init__(self, spark: SparkSession, path: str, chunk_bytes: int = 16 << 20) -> None:
@@ -105,7 +106,9 @@ class CsvFolder:
 
     def _records(self, files: DataFrame) -> DataFrame:
         file_path = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path")
-        return file_records(files.select(file_path, F.col("content").cast("string")))
+        text, complaint = F.col("content").cast("string"), F.concat(F.lit(f"Not UTF-8: {self.path}/"), "name")
+        content = F.when(F.is_valid_utf8(text), text).otherwise(F.raise_error(complaint))
+        return file_records(files.select(file_path, content.alias("content")))
 
 
 def write_csv(
@@ -132,3 +135,10 @@ def write_csv(
         for name in (earlier | {"part-000000.csv"}) - sources.keys():
             target.write(name, first_line)
         target.write(STATUS_FILE, b"complete\n")
+
+
+def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """The records that `write_csv` left in a folder, provided that it finished."""
+    if Folder(spark, folder).read(STATUS_FILE) != b"complete\n":
+        raise FileNotFoundError(f"No complete CSV output in {folder}")
+    return CsvFolder(spark, folder).read()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from flagwright.operators import deliveries
 from flagwright.plans.csv_intake import StatusTable, consolidate_csv
-from flagwright.sources.csv_folder import CsvFolder, file_records, in_pieces, write_csv
+from flagwright.sources.csv_folder import CsvFolder, file_records, in_pieces, read_written_csv, write_csv
 from flagwright.sources.tables import local_table
 from tests.support import assert_rows, table_of, write_tree
 
@@ -101,6 +101,21 @@ def test_writing_again_replaces_the_rows_and_spares_other_files(spark, tmp_path)
     assert (tmp_path / "_STATUS").read_text() == "complete\n"
 
 
+def test_output_that_was_being_replaced_is_not_read(spark, tmp_path):
+    write_csv(spark.range(3, numPartitions=1), str(tmp_path))
+    (tmp_path / "part-000001.csv" / "in the way").mkdir(parents=True)
+    with pytest.raises(Exception, match="part-000001.csv"):
+        write_csv(spark.range(4, numPartitions=2), str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="No complete"):
+        read_written_csv(spark, str(tmp_path))
+
+
+def test_a_file_in_another_encoding_is_named(spark, tmp_path):
+    folder = write_tree(tmp_path, {"latin.csv": "h\ngröße\n".encode("latin-1")})
+    with pytest.raises(Exception, match="Not UTF-8: .*latin.csv"):
+        CsvFolder(spark, folder).read().collect()
+
+
 def test_consolidation_goes_by_position(spark, tmp_path):
     folder = write_tree(
         tmp_path / "drop [1]",
