@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagwright.session import defaults
 from flagwright.sources import hadoop
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -53,11 +54,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
-    This cuts the lineage, and gives later joins the table's true size to plan with.
+    This cuts the lineage, and gives later joins the table's true size to plan with. Nothing reads the
+    shuffle files behind the table again, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = new_folder(spark, "table")
-    rows.write.parquet(path)
+    with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
