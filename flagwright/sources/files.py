@@ -7,24 +7,31 @@ a word. Where names matter or every file must be accounted for, tasks use Arrow'
 
 from __future__ import annotations
 
+import os
 import posixpath
 import re
 import shutil
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager, suppress
+from functools import partial
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem, FileType, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from flagwright.scaling import task_count
 from flagwright.sources import hadoop
-from flagwright.sources.tables import local_table
+from flagwright.sources.tables import local_table, stack
 from flagwright.workspace import materialize, new_folder, scratch_scope
 
 _URI = re.compile(r"([A-Za-z][\w+.-]*):(?://([^/]*))?(.*)", re.DOTALL)
 _PART_FILE = re.compile(r"(?:^|/)part-(\d+)-[0-9a-f-]{36}[.-]c(\d+)[^/]*$")
+_FOLDERS_PER_TASK = 200
+_BATCH_ROWS, _BATCH_BYTES = 10_000, 16 << 20
 
 
 class Folder:
@@ -43,13 +50,23 @@ class Folder:
         """Whether the folder itself is there."""
         return self._storage.get_file_info(self._root).type == FileType.Directory
 
-    def entries(self, path: str = "", recursive: bool = False) -> list[tuple[str, bool]]:
-        """Sorted `(path, is_file)` pairs of what lies in a subfolder; none if it does not exist."""
-        return sorted((name, info.is_file) for name, info in self._list(path, recursive))
+    def has_file(self, path: str) -> bool:
+        """Whether there is a file at a path."""
+        return self._storage.get_file_info(self._full(path)).is_file
 
-    def part_files(self) -> list[str]:
-        """The non-empty data files that a Spark write left under the folder, in the order of their rows."""
-        parts = (_PART_FILE.search(name) for name, info in self._list("", recursive=True) if info.size)
+    def entries(self, path: str = "") -> list[tuple[str, bool]]:
+        """Sorted `(path, is_file)` pairs of what lies directly in a subfolder; none if it does not exist."""
+        return sorted((name, size is not None) for name, size in self.sizes(path))
+
+    def sizes(self, path: str = "") -> Iterator[tuple[str, int | None]]:
+        """The path of everything directly in a subfolder, with its size if it is a file."""
+        for info in self._storage.get_file_info(FileSelector(self._full(path), allow_not_found=True)):
+            if info.type in (FileType.File, FileType.Directory):
+                yield info.path[len(self._root) + 1 :], info.size if info.is_file else None
+
+    def part_files(self, path: str = "") -> list[str]:
+        """The non-empty data files that a Spark write left in a subfolder, in the order of their rows."""
+        parts = (_PART_FILE.search(name) for name, size in self.sizes(path) if size)
         return [part.string for part in sorted(filter(None, parts), key=lambda part: (int(part[1]), int(part[2])))]
 
     def read(self, path: str) -> bytes | None:
@@ -58,7 +75,7 @@ class Folder:
             with self.open(path) as file:
                 return file.read()
         except OSError:
-            if self._storage.get_file_info(self._full(path)).is_file:
+            if self.has_file(path):
                 raise
             return None
 
@@ -66,27 +83,33 @@ class Folder:
         """Open a file for reading at any offset."""
         return self._storage.open_input_file(self._full(path))
 
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """Open a file for writing. It appears, or replaces an earlier one, only when the block has ended."""
+        with self._draft(path) as draft, self._storage.open_output_stream(draft, compression=None) as stream:
+            yield stream
+
     def write(self, path: str, content: bytes) -> None:
         """Write a file, which appears whole or not at all."""
-        with self._draft(path) as draft, self._storage.open_output_stream(draft, compression=None) as stream:
+        with self.create(path) as stream:
             stream.write(content)
 
-    def copy_from(self, source: Folder, source_path: str, path: str, prefix: bytes = b"") -> None:
-        """Copy a file here, after `prefix`. A plain copy within one storage service is left to that service."""
-        with self._draft(path) as draft:
-            if not prefix and self._storage.equals(source._storage):
+    def copy_from(self, source: Folder, source_path: str, path: str) -> None:
+        """Copy a file here. Within one storage service that is left to the service."""
+        if self._storage.equals(source._storage):
+            with self._draft(path) as draft:
                 self._storage.copy_file(source._full(source_path), draft)
-                return
-            with (
-                source._storage.open_input_stream(source._full(source_path), compression=None) as reader,
-                self._storage.open_output_stream(draft, compression=None) as writer,
-            ):
-                writer.write(prefix)
+        else:
+            with source.open(source_path) as reader, self.create(path) as writer:
                 shutil.copyfileobj(reader, writer, 8 << 20)
 
-    def _list(self, path: str, recursive: bool) -> list[tuple[str, FileInfo]]:
-        selector = FileSelector(self._full(path), allow_not_found=True, recursive=recursive)
-        return [(info.path[len(self._root) + 1 :], info) for info in self._storage.get_file_info(selector)]
+    def take_from(self, staging: Folder, source_path: str, path: str) -> None:
+        """Put a staged file here. Where both lie on one mounted volume, its bytes are not stored again."""
+        if self._storage.type_name == staging._storage.type_name == "local":
+            with suppress(OSError), self._draft(path) as draft:
+                os.link(staging._full(source_path), draft)
+                return
+        self.copy_from(staging, source_path, path)
 
     @contextmanager
     def _draft(self, path: str) -> Iterator[str]:
@@ -98,8 +121,12 @@ class Folder:
         parent = posixpath.dirname(target)
         self._storage.create_dir(parent)
         draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-        yield draft
-        self._storage.move(draft, target)
+        try:
+            yield draft
+            self._storage.move(draft, target)
+        finally:
+            with suppress(FileNotFoundError):
+                self._storage.delete_file(draft)
 
     def _full(self, path: str) -> str:
         if not stays_inside(path):
@@ -119,69 +146,81 @@ def staging_folder(spark: SparkSession) -> Iterator[Folder]:
         yield Folder(spark, new_folder(spark, "staging"))
 
 
-def list_files(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The `file_path` of every file in a tree. Tasks list its subfolders side by side."""
-
-    def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            paths = []
-            for path, is_file in rows_of([batch]):
-                below = [(path, True)] if is_file else folder.entries(path, recursive=True)
-                paths += [name for name, is_leaf in below if is_leaf]
-            yield pa.record_batch({"file_path": pa.array(paths, pa.string())})
+def list_files(spark: SparkSession, folder: Folder, recursive: bool = True) -> DataFrame:
+    """The `file_path` and `length` of every file in a tree, or only of those directly in the folder.
 
+    Tasks list the tree level by level, one folder at a time, so no task gets a whole subtree.
+    """
     if not folder.exists():
         raise FileNotFoundError(f"No such folder: {folder.uri}")
-    top = local_table(spark, folder.entries(), "path string, is_file boolean")
-    return top.mapInArrow(descend, "file_path string")
+    level, files, is_file = local_table(spark, [("",)], "file_path string"), [], F.col("length").isNotNull()
+    while True:
+        entries = materialize(for_each_row(level, folder.sizes, "file_path string, length bigint"))
+        files.append(entries.where(is_file))
+        subfolders = entries.where(~is_file).select("file_path")
+        if not (recursive and (count := subfolders.count())):
+            return stack(files)
+        level = subfolders.repartition(task_count(spark, count, _FOLDERS_PER_TASK))
 
 
-def read_files(listing: DataFrame, folder: Folder, batch_bytes: int = 32 << 20) -> DataFrame:
+def read_files(listing: DataFrame, folder: Folder) -> DataFrame:
     """Add each `file_path`'s `content`, which is null for a file that does not exist."""
+    at = listing.columns.index("file_path")
 
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            contents, size = [], 0
-            for end, path in enumerate(batch["file_path"].to_pylist(), start=1):
-                contents.append(folder.read(path) if stays_inside(path) else None)
-                size += len(contents[-1] or b"")
-                if size >= batch_bytes or end == batch.num_rows:
-                    rows = batch.slice(end - len(contents), len(contents))
-                    yield rows.append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
+    def fetch(*row: object) -> Iterator[tuple]:
+        yield *row, folder.read(row[at]) if stays_inside(row[at]) else None
 
-    return listing.mapInArrow(fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
+    return for_each_row(listing, fetch, StructType([*listing.schema, StructField("content", BinaryType())]))
 
 
 def write_files(files: DataFrame, folder: Folder, path_column: str = "file_path") -> DataFrame:
-    """Write each row's binary `content` to its path, and return the rows without it."""
+    """Write each row's binary `content`, unless it is null, to its path, and return the rows without it."""
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in rows_of([batch.select([path_column, "content"])]):
-                folder.write(path, content)
+                if content is not None:
+                    folder.write(path, content)
             yield batch.drop_columns("content")
 
     return materialize(files.mapInArrow(write, files.drop("content").schema))
 
 
-def copy_files(
-    spark: SparkSession, source: Folder, target: Folder, paths: Sequence[tuple[str, str]], prefix: bytes = b""
-) -> None:
-    """Copy each `(source path, target path)` pair byte for byte, starting each copy with `prefix`."""
+def copy_files(spark: SparkSession, source: Folder, target: Folder, paths: Sequence[tuple[str, str]]) -> None:
+    """Copy each `(source path, target path)` pair byte for byte."""
+    if paths:
+        do_for_each_row(local_table(spark, paths, "source string, target string"), partial(target.copy_from, source))
 
-    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for source_path, path in rows_of([batch]):
-                target.copy_from(source, source_path, path, prefix)
-            yield batch
 
-    if paths:
-        pairs = local_table(spark, paths, "source string, target string")
-        pairs.mapInArrow(copy, pairs.schema).write.format("noop").mode("append").save()
+def for_each_row(rows: DataFrame, work: Callable[..., Iterable[tuple]], schema: str | StructType) -> DataFrame:
+    """The rows that `work` gives for each row's values. It is meant for rows that each stand for a file."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of((result for row in rows_of(batches) for result in work(*row)), fields)
+
+    return rows.mapInArrow(in_task, fields)
+
+
+def do_for_each_row(rows: DataFrame, action: Callable[..., None]) -> None:
+    """Call `action` with each row's values, in tasks, and wait for all of them."""
+    for_each_row(rows, lambda *row: action(*row) or (), "done boolean").write.format("noop").mode("append").save()
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows of Arrow batches as Python tuples."""
     for batch in batches:
-        yield from zip(*batch.to_pydict().values())
+        yield from zip(*(column.to_pylist() for column in batch.columns))
+
+
+def batches_of(rows: Iterable[tuple], schema: StructType) -> Iterator[pa.RecordBatch]:
+    """Python tuples as Arrow batches that stay small, however long their texts and file contents are."""
+    fields, waiting, size = to_arrow_schema(schema), [], 0
+    for row in rows:
+        waiting.append(row)
+        size += sum(len(value) for value in row if isinstance(value, (bytes, str)))
+        if size >= _BATCH_BYTES or len(waiting) == _BATCH_ROWS:
+            yield pa.record_batch(list(zip(*waiting)), schema=fields)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.record_batch(list(zip(*waiting)), schema=fields)

@@ -1,4 +1,4 @@
-"""Looking at storage through Spark's own file system settings."""
+"""Working with storage through Spark's own file system settings."""
 
 from __future__ import annotations
 
@@ -31,6 +31,19 @@ def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or ())
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, at which there is nothing yet, on the same file system."""
+    (file_system, old), (_, new) = resolve(spark, path), resolve(spark, new_path)
+    if not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Cannot rename {path} to {new_path}")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    file_system, location = resolve(spark, path)
+    file_system.createNewFile(location)
+
+
 def file_size(spark: SparkSession, path: str) -> int | None:
     """The size of a file in bytes, or None if there is no such file."""
     file_system, location = resolve(spark, path)

@@ -2,18 +2,24 @@
 
 Each change is one ordinary Spark write into a new, numbered folder of the table:
 
-    commit=00000001-all/            everything the table held at that point
-    commit=00000002-add-20250301/   rows added under the label 20250301
-
-A change counts once Spark has marked its folder with `_SUCCESS`. A job that stops midway therefore
-leaves the table as it was, and a change whose label is already there is skipped on a retry. Nothing
-is ever deleted; `superseded` names the folders that may be expired. A table has one writer at a time.
+    commit=00000001-all/                 everything the table held at that point
+    commit=00000011-fold1from00000002/   the small changes from number 2 on, folded into one
+    commit=00000012-add-20250301/        rows added under the label 20250301
+    _superseded/                         what was replaced, folded or never finished
+
+A change counts once its folder is marked with `_SUCCESS`. A job that stops midway therefore leaves the
+table as it was, and a change whose label is already there is skipped on a retry. Folders that no longer
+count are kept under `_superseded`, which Parquet readers pass over, so any tool that reads the table's
+folder gets its current rows. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -21,90 +27,158 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flagwright.session import defaults
 from flagwright.sources import hadoop
 from flagwright.sources.tables import empty_table
 
-_COMMIT_FOLDER = re.compile(r".*/commit=(\d{8})-(all|add)(?:-([^/]+))?")
+# How many changes of one size a table lets pile up if it is changed very often.
+FEW_COMMITS = 7
+
+_COMMIT_FOLDER = re.compile(r".*/commit=(\d{8})-(all|add|fold(\d+)from(\d{8}))(?:-([^/]+))?")
 
 
-class _Commit(NamedTuple):
+class Commit(NamedTuple):
+    """A change that stands for all those numbered from `first` up to its own, folded `level` times."""
+
     folder: str
     number: int
-    replaces: bool
+    first: int
+    level: float
     label: str | None
 
 
 class StoredTable:
     """A table that is appended to or replaced whole.
 
-    With a `schema`, written rows are fitted to it and the table can be read before its first write.
-    After very many appends, `table.replace(table.read())` folds them into one.
+    With a `schema`, written rows are fitted to it and the table can be read before its first write. With
+    `max_commits`, more appends than that are folded into one, more such folds into a larger one, and so on.
+    The number of folders to read, and of times that a row is rewritten, then grow only logarithmically.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, partition_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+        max_commits: int | None = None,
     ) -> None:
         self.spark = spark
-        self.path = path
+        self.path = self._home = path
         self.schema = StructType.fromDDL(schema) if schema else None
         self.partition_by = tuple(partition_by)
+        self.max_commits = max_commits
 
     def read(self) -> DataFrame:
-        """The rows that the table holds now. Later changes do not affect the result."""
-        return self._read_commits(self._live()).drop("commit")
+        """The rows that the table holds now. The result can be used until they are replaced or folded."""
+        return self.read_commits(self.commits())
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows, unless a change with this label has been made before."""
-        self._commit(rows, "add", label)
+    def append(self, rows: DataFrame, label: str | None = None, quarantine: StoredTable | None = None) -> None:
+        """Add rows, unless a change with this label has been made before.
 
-    def replace(self, rows: DataFrame, label: str | None = None) -> None:
-        """Make `rows`, which may be computed from the table itself, its whole content."""
-        self._commit(rows, "all", label)
+        With a `quarantine`, rows have a struct `rejection`. Where that is not null, its fields go to the
+        quarantine instead. The rows are computed only once, and the quarantine is changed first.
+        """
+        self._commit(rows, "add", label, quarantine)
+        while self.max_commits and len(tier := self._newest_tier()) > self.max_commits:
+            folded = self.read_commits(tier).hint("rebalance", *self.partition_by)
+            self._commit(folded, f"fold{tier[0].level + 1}from{tier[0].first:08d}")
+
+    def replace(self, rows: DataFrame, label: str | None = None, quarantine: StoredTable | None = None) -> None:
+        """Make `rows`, which may be computed from the table itself, its whole content. Otherwise like `append`."""
+        self._commit(rows, "all", label, quarantine)
 
     def holds(self, label: str) -> bool:
-        """Whether a change with this label has been completed."""
-        return any(commit.label == label and self._is_complete(commit) for commit in self._list())
+        """Whether a change with this label has ever been completed."""
+        is_current = any(commit.label == label and self._is_complete(commit) for commit in self._list())
+        return is_current or hadoop.exists(self.spark, self._shelf(label))
+
+    def commits(self) -> list[Commit]:
+        """The changes that make up the table, oldest first."""
+        live: list[Commit] = []
+        for commit in reversed(self._list()):
+            if (not live or commit.number < live[-1].first) and self._is_complete(commit):
+                live.append(commit)
+        return live[::-1]
 
-    def superseded(self) -> list[str]:
-        """The folders that lie before the last replacement. Expiring them also forgets their labels."""
-        live = self._live()
-        return [commit.folder for commit in self._list() if live and commit.number < live[0].number]
-
-    def _commit(self, rows: DataFrame, kind: str, label: str | None) -> None:
-        if label and self.holds(label):
-            return
-        if self.schema:
-            rows = rows.select(*self.schema.names).to(self.schema)
-        number = 1 + max((commit.number for commit in self._list()), default=0)
-        suffix = f"-{quote(label, safe='')}" if label else ""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/commit={number:08d}-{kind}{suffix}")
+    def read_commits(self, commits: Sequence[Commit]) -> DataFrame:
+        """The rows of some of the table's `commits`."""
+        return self._with_commit(commits).drop("commit")
 
-    def _list(self) -> list[_Commit]:
-        matches = map(_COMMIT_FOLDER.fullmatch, hadoop.matching_paths(self.spark, self.path, "commit=*"))
-        return [_Commit(m[0], int(m[1]), m[2] == "all", m[3] and unquote(m[3])) for m in matches if m]
+    def superseded(self) -> list[str]:
+        """The folders that no longer count. Their data files may be expired; their parents record the labels."""
+        return hadoop.matching_paths(self.spark, self._home, "_superseded/*/commit=*")
 
-    def _is_complete(self, commit: _Commit) -> bool:
+    def _commit(
+        self, rows: DataFrame, kind: str, label: str | None = None, quarantine: StoredTable | None = None
+    ) -> None:
+        if not (label and self.holds(label)):
+            number = 1 + max((commit.number for commit in self._list()), default=0)
+            folder = f"{self._home}/commit={number:08d}-{kind}" + (f"-{quote(label, safe='')}" if label else "")
+            if quarantine:
+                set_aside = quarantine.replace if kind == "all" else quarantine.append
+                self._write_split(rows, folder, lambda rejections: set_aside(rejections, label))
+            else:
+                self._write(rows, folder)
+        self._shelve_superseded()
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        rows = rows.select(*self.schema.names).to(self.schema) if self.schema else rows
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.partitionBy(*self.partition_by).parquet(folder)
+
+    def _write_split(self, rows: DataFrame, folder: str, set_aside: Callable[[DataFrame], None]) -> None:
+        """Write accepted and rejected rows side by side in one job, and make the accepted part the commit."""
+        columns = [rows[field.name].cast(field.dataType) for field in self.schema or rows.drop("rejection").schema]
+        marked = rows.select(*columns, "rejection", F.col("rejection").isNotNull().alias("rejected"))
+        incoming = f"{self._home}/_incoming-{uuid.uuid4().hex}"
+        try:
+            with defaults(self.spark, {"spark.sql.maxConcurrentOutputFileWriters": "4"}):
+                marked.write.partitionBy("rejected", *self.partition_by).parquet(incoming)
+            written = self.spark.read.schema(marked.schema).parquet(hadoop.escape_glob(incoming))
+            set_aside(written.where("rejected").select("rejection.*"))
+            if hadoop.exists(self.spark, f"{incoming}/rejected=false"):
+                hadoop.rename(self.spark, f"{incoming}/rejected=false", folder)
+                hadoop.touch(self.spark, f"{folder}/_SUCCESS")
+            else:
+                self._write(rows.drop("rejection").limit(0), folder)
+        finally:
+            file_system, location = hadoop.resolve(self.spark, incoming)
+            file_system.delete(location, True)
+
+    def _shelve_superseded(self) -> None:
+        for commit in set(self._list()) - set(self.commits()):
+            shelf = self._shelf(commit.label if self._is_complete(commit) else None)
+            hadoop.rename(self.spark, commit.folder, f"{shelf}/{commit.folder.rpartition('/')[2]}")
+
+    def _shelf(self, label: str | None) -> str:
+        return f"{self._home}/_superseded/" + (f"label-{quote(label, safe='')}" if label else "other")
+
+    def _list(self) -> list[Commit]:
+        commits = []
+        for folder in hadoop.matching_paths(self.spark, self._home, "commit=*"):
+            if match := _COMMIT_FOLDER.fullmatch(folder):
+                number, kind, level, first, label = match.groups()
+                reach = (0, math.inf) if kind == "all" else (int(first or number), int(level or 0))
+                commits.append(Commit(folder, int(number), *reach, label and unquote(label)))
+        return commits
+
+    def _is_complete(self, commit: Commit) -> bool:
         return hadoop.exists(self.spark, f"{commit.folder}/_SUCCESS")
 
-    def _live(self) -> list[_Commit]:
-        """The last complete replacement and the complete additions since, oldest first."""
-        live = []
-        for commit in filter(self._is_complete, reversed(self._list())):
-            live.append(commit)
-            if commit.replaces:
-                break
-        return live[::-1]
+    def _newest_tier(self) -> list[Commit]:
+        commits = self.commits()
+        return list(takewhile(lambda commit: commit.level == commits[-1].level, reversed(commits)))[::-1]
 
-    def _read_commits(self, commits: Sequence[_Commit]) -> DataFrame:
+    def _with_commit(self, commits: Sequence[Commit]) -> DataFrame:
         if not commits:
             if not self.schema:
                 raise FileNotFoundError(f"Nothing is stored at {self.path}")
             return empty_table(self.spark, self.schema)
-        reader = self.spark.read.option("basePath", self.path)
+        reader = self.spark.read.option("basePath", self._home)
         folders = [hadoop.escape_glob(commit.folder) for commit in commits]
         if not self.schema:
-            return reader.parquet(*folders)
+            return reader.parquet(*folders).drop("rejection")
         schema = StructType([*self.schema, StructField("commit", StringType())])
         return reader.schema(schema).parquet(*folders).select(*schema.names)
 
@@ -112,21 +186,30 @@ class StoredTable:
 class KeyedTable(StoredTable):
     """A table with one row per key, in which an upsert writes only the rows that it changes.
 
-    Reading takes the newest row of each key. Once `max_commits` changes have piled up they are
-    folded into one, which bounds the work of a read.
+    Reading takes the newest row of each key. A plain Parquet reader would get the older ones too, so the
+    commits lie out of its sight, under `_versions`. Partition columns must be among the keys.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], schema: str | None = None, max_commits: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        schema: str | None = None,
+        partition_by: Sequence[str] = (),
+        max_commits: int = FEW_COMMITS,
     ) -> None:
-        super().__init__(spark, path, schema)
+        super().__init__(spark, path, schema, partition_by, max_commits)
+        self._home = f"{path}/_versions"
         self.keys = tuple(keys)
-        self.max_commits = max_commits
 
     def read(self, only: DataFrame | None = None) -> DataFrame:
         """The current row of every key, or of the keys that occur in `only`. Null keys match each other."""
-        commits = self._live()
-        rows = self._read_commits(commits)
+        return self.read_commits(self.commits(), only)
+
+    def read_commits(self, commits: Sequence[Commit], only: DataFrame | None = None) -> DataFrame:
+        """The newest row of each key among some of the table's `commits`."""
+        rows = self._with_commit(commits)
         if only is not None:
             key = F.struct(*self.keys)
             rows = rows.join(only.select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
@@ -138,5 +221,3 @@ class KeyedTable(StoredTable):
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite rows, of which there must be at most one per key."""
         self.append(rows, label)
-        if len(self._live()) > self.max_commits:
-            self.replace(self.read())
