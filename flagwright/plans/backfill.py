@@ -1,64 +1,65 @@
-"""Exception reports for all past batches at once."""
+"""Exception reports for all past batches at once. The list of reports stays a table throughout."""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping
-from urllib.parse import quote
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.operators.exceptions import EXCEPTION_COLUMNS, failed_rows
-from flagwright.scaling import collect_catalogue
+from flagwright.scaling import shuffle_width
 from flagwright.sources.files import staging_folder
-from flagwright.sources.reports import Destination, Report, ReportStore, Section, json_line, stage_sections
+from flagwright.sources.reports import ReportStore, json_line, stage_sections
+from flagwright.workspace import materialize
 
 _REPORT = ("vendor_id", "batch_id")
 
 
-def batch_destination(vendor_id: str, batch_id: str) -> Destination:
-    """Where one batch's report is kept, and the one outbound location of its vendor."""
-    vendor = f"vendor-{quote(vendor_id, safe='')}"
-    return Destination(f"reports/{vendor}/batch-{quote(batch_id, safe='')}", f"outbound/{vendor}")
-
-
-def store_batch_reports(results: DataFrame, store: ReportStore) -> dict[str, list[str]]:
-    """Store the distinct exceptions of every vendor and batch, and return each vendor's batches in order.
+def store_batch_reports(results: DataFrame, store: ReportStore) -> DataFrame:
+    """Store the distinct exceptions of every vendor and batch, and return the table of those pairs.
 
     A batch in which nothing failed gets an empty report.
     """
     batched = results.where(F.col("batch_id").isNotNull())
-    catalogue = collect_catalogue(batched.select(*_REPORT).distinct(), of="reports for one job")
+    batches = materialize(batched.select(*_REPORT).distinct())
 
     detail = failed_rows(batched).select(*_REPORT, *EXCEPTION_COLUMNS).distinct()
-    line = json_line(F.struct(*EXCEPTION_COLUMNS))
     columns = detail.select(*EXCEPTION_COLUMNS).schema.toDDL()
-    batches, reports = defaultdict(list), {}
+    section = F.struct(F.lit("Exceptions").alias("name"), F.lit(columns).alias("columns"))
+    manifest = F.to_json(F.struct(*_REPORT, F.array(section).alias("sections")))
     with staging_folder(results.sparkSession) as staging:
-        files = stage_sections(detail, _REPORT, line, staging)
-        for vendor_id, batch_id in sorted(catalogue):
-            batches[vendor_id].append(batch_id)
-            section = Section("Exceptions", columns, files[vendor_id, batch_id])
-            reports[batch_destination(vendor_id, batch_id).report_path] = Report(vendor_id, batch_id, [section])
-        store.put(reports, staging)
-    return dict(batches)
+        line = json_line(F.struct(*EXCEPTION_COLUMNS))
+        stage_sections(detail.withColumn("position", F.lit("1")), [*_REPORT, "position"], line, staging)
+        store.put(_with_paths(batches).withColumn("manifest", manifest), staging)
+    return batches
 
 
-def publish_batches(store: ReportStore, batch_of_vendor: Mapping[str, str]) -> None:
-    """Replace each vendor's outbound report with the stored report of one of its batches."""
-    store.publish(batch_destination(vendor_id, batch_id) for vendor_id, batch_id in batch_of_vendor.items())
+def publish_batches(store: ReportStore, batches: DataFrame, choose: Callable[[str], Column] = F.max) -> None:
+    """Replace each vendor's outbound report with the stored report of the batch that an aggregate chooses."""
+    store.publish(_with_paths(batches.groupBy("vendor_id").agg(choose("batch_id").alias("batch_id"))))
 
 
-def batch_inventory(store: ReportStore, batches: Mapping[str, list[str]]) -> DataFrame:
-    """Read back how many rows of each batch are stored, and how many are at the outbound location."""
-    locations = {path for v, own in batches.items() for batch_id in own for path in batch_destination(v, batch_id)}
+def batch_inventory(store: ReportStore, batches: DataFrame) -> DataFrame:
+    """Read back how many rows of each batch are stored, and how many lie at the outbound location."""
+    locations = _with_paths(batches).select(F.explode(F.array("report_path", "outbound_path")).alias("location"))
     is_outbound = F.col("location").startswith("outbound/")
     return (
-        store.measure(sorted(locations))
+        store.measure(locations.repartition(shuffle_width(store.spark), "location").distinct())
         .groupBy(*_REPORT)
         .agg(
             F.sum(F.when(is_outbound, 0).otherwise(F.col("row_count"))).alias("stored_rows"),
             F.sum(F.when(is_outbound, F.col("row_count")).otherwise(0)).alias("outbound_rows"),
         )
     )
+
+
+def _with_paths(batches: DataFrame) -> DataFrame:
+    """Add where each batch's report is kept, and the one outbound location of its vendor."""
+    vendor = F.concat(F.lit("vendor-"), F.url_encode("vendor_id"))
+    return batches.repartition(shuffle_width(batches.sparkSession), *_REPORT).withColumns(
+        {
+            "report_path": F.concat(F.lit("reports/"), vendor, F.lit("/batch-"), F.url_encode("batch_id")),
+            "outbound_path": F.concat(F.lit("outbound/"), vendor),
+        }
+    )

@@ -54,8 +54,8 @@ def report_batch_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a report for every past batch, publish each vendor's oldest and then its newest, and count both."""
     store = ReportStore(spark, new_folder(spark, "batch-reports"))
     batches = backfill.store_batch_reports(read_table(spark, data_dir, "qc_results"), store)
-    for choose in (min, max):
-        backfill.publish_batches(store, {vendor_id: choose(own) for vendor_id, own in batches.items()})
+    for choose in (F.min, F.max):
+        backfill.publish_batches(store, batches, choose)
     return backfill.batch_inventory(store, batches)
 
 
