@@ -11,6 +11,7 @@ from types import SimpleNamespace
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -18,7 +19,9 @@ from flagwright.sources.tables import SCHEMAS, local_table
 
 
 def data_dir(size: str) -> str:
-    """The folder of the sample tables of one size."""
+    """The folder of the sample tables of one size. A test that needs them is skipped if they are not named."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the sample tables")
     return str(Path(os.environ["TEST_DATA_DIR"]) / size)
 
 
