@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from flagwright.sources.csv_folder import file_records
 
 DELIVERY_COLUMNS = ("vendor_id", "case_id", "site_code", "case_status", "status_time", "note")
+REJECTION_SCHEMA = "file_path string, cell_count int, cells array<string>, reason string"
 
 
 def is_delivery(folder: str = "inbox") -> Column:
@@ -36,6 +37,20 @@ def by_position(
     return records.where(F.array_size("cells") == len(columns)).select(*keep, *cells)
 
 
+def screened(records: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Like `by_position`, for the records of a `CsvFolder`, but with a last column `rejection`.
+
+    It is filled for a record of another width, which is `ragged`, and for a file with a fault.
+    """
+    cell_count = F.array_size("cells")
+    reason = F.coalesce("fault", F.when(cell_count != len(columns), "ragged"))
+    rejection = F.struct("file_path", cell_count.alias("cell_count"), "cells", reason.alias("reason"))
+    cells = (F.get("cells", index).alias(name) for index, name in enumerate(columns))
+    return records.where(F.col("cells").isNotNull() | F.col("fault").isNotNull()).select(
+        *keep, *cells, F.when(reason.isNotNull(), rejection).alias("rejection")
+    )
+
+
 def by_name(records: DataFrame, columns: Sequence[str] = DELIVERY_COLUMNS) -> DataFrame:
     """The records that fit their own header, lined up by its names. A column that it lacks is null."""
     cells = (F.get("cells", F.array_position("names", name).cast("int") - 1).alias(name) for name in columns)

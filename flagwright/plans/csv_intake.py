@@ -8,16 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagwright.operators.deliveries import DELIVERY_COLUMNS, by_position, ragged
+from flagwright.operators.deliveries import DELIVERY_COLUMNS, REJECTION_SCHEMA, by_position, screened
 from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.runs import CASE
 from flagwright.operators.statuses import current_statuses, timed_case_updates
 from flagwright.operators.typed_times import with_times
-from flagwright.plans.outputs import store
 from flagwright.sources import hadoop
 from flagwright.sources.csv_folder import CsvFolder, read_written_csv, write_csv
 from flagwright.sources.stored import KeyedTable, StoredTable
-from flagwright.workspace import cached
+from flagwright.workspace import materialize
 
 EXPORT_COLUMNS = (
     "record_id", "vendor_id", "case_id", "referral_date", "copay_amount", "qc_rule_no", "qc_rule", "reviewer_note",
@@ -43,19 +42,21 @@ def consolidate_csv(
     """Combine the `*.csv` files directly in `folder`, by column position, into CSV files in `output`.
 
     Every file's first record is dropped, and the first such header by file name heads the output. With
-    `columns`, only a header of that width qualifies. Records of another width go to the table
-    `<output>/_rejects` with their file's path. Earlier output is overwritten, and is never input.
+    `columns`, only a header of that width qualifies. Records of another width, and files that cannot be
+    read, go to the table `<output>/_rejects` with the reason. Earlier output is overwritten, and is never input.
     """
     if hadoop.qualify(spark, output) == hadoop.qualify(spark, folder):
         raise ValueError("The output must not be the input folder, or the next run would read it as a delivery.")
-    with cached(CsvFolder(spark, folder).read().drop("names")) as records:
-        fits = F.col("header").isNotNull() if columns is None else F.array_size("header") == len(columns)
-        first = records.where(fits).orderBy("file_path").select("header").first()
-        header = first.header if first else columns
-        if not header:
-            raise FileNotFoundError(f"No CSV file with a header in {folder}")
-        rejects = store(ragged(records, len(header)), f"{output}/_rejects")
-        write_csv(by_position(records, [f"cell_{index}" for index in range(len(header))]), output, header)
+    inbox = CsvFolder(spark, folder)
+    listing = inbox.list()
+    fits = F.col("header").isNotNull() if columns is None else F.array_size("header") == len(columns)
+    first = inbox.headers(listing).where(fits).orderBy("file_path").first()
+    header = first.header if first else columns
+    if not header:
+        raise FileNotFoundError(f"No CSV file with a header in {folder}")
+    rejects = StoredTable(spark, f"{output}/_rejects", REJECTION_SCHEMA)
+    records = screened(inbox.read(listing), [f"cell_{index}" for index in range(len(header))])
+    write_csv(records, output, header, quarantine=rejects)
     return CsvDataset(spark, output, columns or header), rejects
 
 
@@ -84,23 +85,24 @@ class StatusTable:
     def load_deliveries(self, folder: str) -> None:
         """Take in each case's latest valid record; of two at one instant, the greater status.
 
-        The quarantine is replaced by this load's `ragged`, `missing_field` and `bad_time` records.
-        Loading the same files again changes nothing.
+        The quarantine is replaced by this load's `ragged`, `missing_field` and `bad_time` records, and its
+        unreadable files. Loading the same files again changes nothing.
         """
         named = {name: F.get("cells", index) for index, name in enumerate(DELIVERY_COLUMNS)}
         reason = (
-            F.when(F.array_size("cells") != len(DELIVERY_COLUMNS), "ragged")
+            F.when(F.col("fault").isNotNull(), F.col("fault"))
+            .when(F.array_size("cells") != len(DELIVERY_COLUMNS), "ragged")
             .when(F.array_contains(F.array(*CASE, "case_status"), ""), "missing_field")
             .when(F.col("instant").isNull(), "bad_time")
         )
-        records = CsvFolder(self.spark, folder).read().where(F.col("cells").isNotNull()).withColumns(named)
-        judged = with_times(records, "status_time").withColumn("reason", reason)
+        records = CsvFolder(self.spark, folder).read().where("cells IS NOT NULL OR fault IS NOT NULL")
+        judged = with_times(records.withColumns(named), "status_time").withColumn("reason", reason)
         rejected_cells = F.when(F.col("reason").isNotNull(), F.col("cells")).alias("cells")
-        with cached(judged.select("file_path", *CASE, "case_status", "instant", "reason", rejected_cells)) as rows:
-            self.quarantine.replace(rows.where(F.col("reason").isNotNull()))
-            latest = F.max(F.struct("instant", "case_status")).alias("latest")
-            valid = rows.where(F.col("reason").isNull())
-            self._upsert_if_later(valid.groupBy(*CASE).agg(latest).select(*CASE, "latest.*"), "file")
+        rows = materialize(judged.select("file_path", *CASE, "case_status", "instant", "reason", rejected_cells))
+        self.quarantine.replace(rows.where(F.col("reason").isNotNull()))
+        latest = F.max(F.struct("instant", "case_status")).alias("latest")
+        valid = rows.where(F.col("reason").isNull())
+        self._upsert_if_later(valid.groupBy(*CASE).agg(latest).select(*CASE, "latest.*"), "file")
 
     def read(self) -> DataFrame:
         """One row per case."""

@@ -1,10 +1,12 @@
-"""Reading a large CSV file in many tasks at once.
+"""Reading CSV files in tasks, a large one in many at once.
 
 A line starts either a record or the rest of a quoted cell, and only the text before it can tell which.
-So the file is cut into ranges of lines, and tasks first work out how each range would end in both cases.
+So a large file is cut into ranges of lines, and tasks first work out how each range would end in both cases.
 Chaining these answers tells how every range really starts, and tasks can then read whole records. Only
 the answers are shuffled. The idea is from Ge et al., "Speculative Distributed CSV Data Parsing for Big
 Data Analytics" (2019).
+
+The same answers show whether the file can be read at all, before any of its records is taken.
 """
 
 from __future__ import annotations
@@ -12,15 +14,22 @@ from __future__ import annotations
 import codecs
 import re
 from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagwright.scaling import task_count
-from flagwright.sources.files import Folder, rows_of
+from flagwright.sources.files import Folder, for_each_row
+
+# A record has to fit in a task. One beyond this size is taken for the result of a stray quote.
+MAX_RECORD_BYTES = 128 << 20
 
 _BYTES_PER_TASK = 128 << 20
+# Opening a file costs about as much as reading this many bytes.
+_OPENING_BYTES = 64 << 10
 
 # A quote at the start of a cell opens quoted text; anywhere else it is an ordinary character.
 _QUOTES = rb'(?<![^,\n])"(?:[^"]++|"")*+"|(?<=[^,\n])"'
@@ -30,60 +39,116 @@ _HEADER = re.compile(rb"(?:\r?\n)*+" + _RECORD.pattern)
 _LINE = re.compile(rb"[^\n]*+\n")
 
 
+class _RecordTooLong(Exception):
+    """No record ends within `MAX_RECORD_BYTES`."""
+
+
 def read_in_chunks(files: DataFrame, folder: Folder, chunk_bytes: int) -> DataFrame:
-    """Cut each file, given by `name` and `length`, into pieces whose binary `content` is a CSV file of its own.
+    """Cut each file, given by `name` and `length`, into pieces whose `content` is a CSV file of its own.
 
-    Every piece starts with the file's first record, and every other record is in exactly one piece.
+    Every piece starts with the file's first record, and every other record is in exactly one piece. A file
+    that cannot be read gives one row without content instead, with its `fault`: `unreadable`, `not_utf8`,
+    `unclosed_quote` or `record_too_long`.
     """
-
-    def try_both_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start, is_last in rows_of(batches):
-            text = b""
-            if not is_last:
-                with folder.open(name) as file:
-                    text = _read(file, _line_start(file, start), _line_start(file, start + chunk_bytes))
-            if_outside, if_inside = (not _ALL_CLOSED.fullmatch(opening + text) for opening in (b"", b'"'))
-            yield pa.record_batch([[name], [start], [if_outside], [if_inside]], ["name", "start", "out", "in"])
-
-    def read_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, start, starts_inside, ends_inside in rows_of(batches):
-            with folder.open(name) as file:
-                header_end = _end_of(_HEADER, file, _line_start(file, 0))
-                first = max(_record_start(file, start, starts_inside), header_end)
-                end = _record_start(file, start + chunk_bytes, ends_inside)
-                content = _read(file, 0, header_end) + _read(file, first, end)
-            yield pa.record_batch({"name": [name], "content": [content]})
-
-    total, largest = files.select(F.sum("length"), F.max("length")).fillna(0).first()
+    total, largest = files.select(F.sum(F.col("length") + _OPENING_BYTES), F.max("length")).fillna(0).first()
     tasks = task_count(files.sparkSession, total, _BYTES_PER_TASK)
-    ranges = files.withColumn("start", F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes))))
-    if largest > chunk_bytes:
-        ranges = _chain(
-            ranges.select("name", "start", F.col("start") + chunk_bytes >= F.col("length"))
-            .repartition(tasks)
-            .mapInArrow(try_both_starts, "name string, start bigint, if_outside boolean, if_inside boolean")
-        )
+    is_large, schema = F.col("length") > chunk_bytes, "name string, content string, fault string"
+    small = files.where(~is_large).select("name").repartition(tasks)
+    pieces = for_each_row(small, partial(_read_whole, folder), schema)
+    if largest <= chunk_bytes:
+        return pieces
+
+    starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(chunk_bytes)))
+    answers = for_each_row(
+        files.where(is_large).select("name", starts).repartition(tasks),
+        partial(_try_both_starts, folder, chunk_bytes),
+        "name string, start bigint, if_outside boolean, if_inside boolean, ends_record boolean, fault string",
+    )
+    ranges = _chain(answers, chunk_bytes).repartition(tasks)
+    return pieces.union(for_each_row(ranges, partial(_read_range, folder, chunk_bytes), schema))
+
+
+def read_headers(files: DataFrame, folder: Folder) -> DataFrame:
+    """Each file's `name`, and its first record as `content`, if that can be read."""
+
+    def read_header(name: str) -> Iterator[tuple]:
+        with suppress(OSError, _RecordTooLong, UnicodeError), folder.open(name) as file:
+            yield name, _read(file, 0, _header_end(file)).decode()
+
+    return for_each_row(files.select("name"), read_header, "name string, content string")
+
+
+def _read_whole(folder: Folder, name: str) -> Iterator[tuple]:
+    try:
+        with folder.open(name) as file:
+            content = file.read()
+        text = content.decode()
+    except (OSError, UnicodeError) as error:
+        yield name, None, _fault_of(error)
     else:
-        ranges = ranges.select("name", "start", F.lit(False).alias("starts_inside"), F.lit(False).alias("ends_inside"))
-    return ranges.repartition(tasks).mapInArrow(read_chunks, "name string, content binary")
+        is_closed = _ALL_CLOSED.fullmatch(content.removeprefix(codecs.BOM_UTF8))
+        yield (name, text, None) if is_closed else (name, None, "unclosed_quote")
+
 
+def _try_both_starts(folder: Folder, chunk_bytes: int, name: str, start: int) -> Iterator[tuple]:
+    try:
+        with folder.open(name) as file:
+            text = _read(file, _line_start(file, start), _line_start(file, start + chunk_bytes))
+        text.decode()
+    except (OSError, UnicodeError, _RecordTooLong) as error:
+        yield name, start, False, False, True, _fault_of(error)
+    else:
+        if_outside, if_inside = (not _ALL_CLOSED.fullmatch(opening + text) for opening in (b"", b'"'))
+        yield name, start, if_outside, if_inside, bool(_RECORD.match(b'"' + text)), None
 
-def _chain(ranges: DataFrame) -> DataFrame:
+
+def _chain(answers: DataFrame, chunk_bytes: int) -> DataFrame:
     """From whether each range ends inside quotes `if_outside` and `if_inside` at its start, whether it does.
 
     A range with one answer for both cases settles the matter. From there on, every range that would end
-    inside from outside flips it.
+    inside from outside flips it. Only the ranges in which a record begins are returned, and of a file with a
+    `fault` only the first.
     """
-    in_order = Window.partitionBy("name").orderBy("start")
-    since_settled = Window.partitionBy("name", "settled").orderBy("start")
+    whole_file = Window.partitionBy("name")
+    in_order, since_settled = whole_file.orderBy("start"), Window.partitionBy("name", "settled").orderBy("start")
+    start, begins_record = F.col("start"), ~F.col("starts_inside") | F.col("ends_record")
+    is_unclosed = F.col("ends_inside") & (start == F.max(start).over(whole_file))
+    is_too_long = start - F.max(F.when(begins_record, start)).over(in_order) > MAX_RECORD_BYTES - 2 * chunk_bytes
+    quoting_fault = F.when(is_unclosed, "unclosed_quote").when(~begins_record & is_too_long, "record_too_long")
     return (
-        ranges.withColumn("settled", F.count_if(F.col("if_outside") == F.col("if_inside")).over(in_order))
+        answers.withColumn("settled", F.count_if(F.col("if_outside") == F.col("if_inside")).over(in_order))
         .withColumn("ends_inside", F.count_if("if_outside").over(since_settled) % 2 == 1)
         .withColumn("starts_inside", F.lag("ends_inside", default=False).over(in_order))
-        .select("name", "start", "starts_inside", "ends_inside")
+        .withColumn("quoting_fault", quoting_fault)
+        .withColumn("fault", F.coalesce(*(F.max(name).over(whole_file) for name in ("fault", "quoting_fault"))))
+        .where(F.when(F.col("fault").isNull(), begins_record).otherwise(start == 0))
+        .select("name", "start", "starts_inside", "ends_inside", "fault")
     )
 
 
+def _read_range(
+    folder: Folder, chunk_bytes: int, name: str, start: int, starts_inside: bool, ends_inside: bool, fault: str | None
+) -> Iterator[tuple]:
+    if fault:
+        yield name, None, fault
+        return
+    with folder.open(name) as file:
+        header_end = _header_end(file)
+        first = max(_record_start(file, start, starts_inside), header_end)
+        end = _record_start(file, start + chunk_bytes, ends_inside)
+        yield name, _read(file, 0, header_end) + _read(file, first, end), None
+
+
+def _fault_of(error: Exception) -> str:
+    if isinstance(error, _RecordTooLong):
+        return "record_too_long"
+    return "not_utf8" if isinstance(error, UnicodeError) else "unreadable"
+
+
+def _header_end(file: pa.NativeFile) -> int:
+    return _end_of(_HEADER, file, _line_start(file, 0))
+
+
 def _line_start(file: pa.NativeFile, offset: int) -> int:
     """Where the range at `offset` begins: after the next line break or, in the first, any byte-order mark."""
     if offset:
@@ -101,6 +166,8 @@ def _end_of(pattern: re.Pattern, file: pa.NativeFile, start: int, opening: bytes
     """Where a match that begins at `start` ends, or the size of the file if there is none."""
     end = start
     while end < file.size():
+        if end - start > MAX_RECORD_BYTES:
+            raise _RecordTooLong
         end += max(end - start, 4096)
         if match := pattern.match(opening + _read(file, start, end)):
             return start + match.end() - len(opening)

@@ -7,23 +7,22 @@ import io
 import posixpath
 import re
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
 from flagwright.functions.csv_text import header_names, join_cells, split_cells, split_records
-from flagwright.scaling import evaluate_once
+from flagwright.scaling import evaluate_once, shuffle_width
 from flagwright.sources import hadoop
-from flagwright.sources.csv_chunks import read_in_chunks
-from flagwright.sources.files import Folder, copy_files, staging_folder
-from flagwright.sources.tables import ANY_FILE_AGE, local_table
+from flagwright.sources.csv_chunks import read_headers, read_in_chunks
+from flagwright.sources.files import Folder, do_for_each_row, list_files, staging_folder
+from flagwright.sources.stored import StoredTable
+from flagwright.sources.tables import local_table
 
 STATUS_FILE = "_STATUS"
 RECORD_END = "\r\n"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LISTING_SCHEMA = "name string, length bigint"
 _PART_NAME = re.compile(r"part-\d{6,}\.csv")
 
 
@@ -63,77 +62,84 @@ def in_pieces(files: DataFrame, max_bytes: int = 1 << 20, piece_records: int = 5
 
 
 class CsvFolder:
-    """The `*.csv` files that lie directly in a folder.
+    """The `*.csv` files that lie directly in a folder, whatever else their names hold.
 
     A file of up to `chunk_bytes` is read whole by one task. A larger one, of any size, is read in chunks
     by many. Neither way shuffles the records. Their `file_path` reads `<folder name>/<file name>`.
-    A file that is not UTF-8 is an error, since reading on would garble its text unnoticed.
     """
 
     def __init__(self, spark: SparkSession, path: str, chunk_bytes: int = 16 << 20) -> None:
         self.spark = spark
-        self.path = hadoop.qualify(spark, path)
+        self.folder = Folder(spark, path)
         self.chunk_bytes = chunk_bytes
 
-    def read(self) -> DataFrame:
-        """The records of all files, in the form of `file_records`."""
-        files, is_large = self._scan(self.spark.read), F.col("length") > self.chunk_bytes
-        # Spark's readers take a name that starts with "_" or "." for one of their own working files.
-        matches = hadoop.matching_paths(self.spark, self.path, "[_.]*.csv")
-        hidden = [(posixpath.basename(path), size) for path in matches if (size := hadoop.file_size(self.spark, path))]
-        others = files.where(is_large).drop("content").union(local_table(self.spark, hidden, _LISTING_SCHEMA))
-        records = self._records(files.where(~is_large))
-        return records if others.isEmpty() else records.union(self.read_listed(others))
+    def list(self) -> DataFrame:
+        """The `name` and `length` of the files that are there now. Empty ones are left out."""
+        files = list_files(self.spark, self.folder, recursive=False).withColumnRenamed("file_path", "name")
+        return files.where(F.col("name").endswith(".csv") & (F.col("length") > 0))
 
-    def read_listed(self, listing: DataFrame) -> DataFrame:
-        """The records of the files with these `name`s and `length`s."""
-        return self._records(read_in_chunks(listing, Folder(self.spark, self.path), self.chunk_bytes))
+    def read(self, listing: DataFrame | None = None) -> DataFrame:
+        """The records of all files, or of the listed ones, in the form of `file_records`.
 
-    def watch(self, **options: str | int) -> DataFrame:
-        """A stream that lists the files as they land, however old, except for those named like working files.
-
-        `options` go to Spark's file source, for instance `maxBytesPerTrigger`.
+        A file that is not UTF-8, or that cannot be read for another reason, gives no records, since they could be
+        garbled unnoticed. It has one row with its `fault` instead.
         """
-        return self._scan(self.spark.readStream.options(maxFileAge=ANY_FILE_AGE, **options)).drop("content")
+        return self._records(read_in_chunks(self.list() if listing is None else listing, self.folder, self.chunk_bytes))
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        reader = reader.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-        files = reader.load(hadoop.escape_glob(self.path), pathGlobFilter="*.csv", recursiveFileLookup=True)
-        # Subfolders are left out by their depth; a filter on metadata applies before a file is opened.
-        depth = re.sub(r"^[^:]*:(//[^/]*)?", "", self.path).rstrip("/").count("/") + 1
-        direct = files.where(F.col("_metadata.file_path").rlike(rf"\A[^:]*:(//[^/]*)?+(/[^/]+){{{depth}}}\z"))
-        return direct.select(F.substring_index("path", "/", -1).alias("name"), "length", "content")
+    def headers(self, listing: DataFrame) -> DataFrame:
+        """The `file_path` and `header` of the listed files, for which only their beginnings are read."""
+        beginnings = read_headers(listing.repartition(shuffle_width(self.spark)), self.folder)
+        return self._records(beginnings).select("file_path", "header")
 
     def _records(self, files: DataFrame) -> DataFrame:
-        file_path = F.concat(F.lit(f"{posixpath.basename(self.path)}/"), "name").alias("file_path")
-        text, complaint = F.col("content").cast("string"), F.concat(F.lit(f"Not UTF-8: {self.path}/"), "name")
-        content = F.when(F.is_valid_utf8(text), text).otherwise(F.raise_error(complaint))
-        return file_records(files.select(file_path, content.alias("content")))
+        file_path = F.concat(F.lit(f"{posixpath.basename(self.folder.uri)}/"), "name")
+        return file_records(files.withColumn("name", file_path).withColumnRenamed("name", "file_path"))
 
 
 def write_csv(
-    rows: DataFrame, folder: str, header: Sequence[str] | None = None, rows_per_file: int = 1_000_000
+    rows: DataFrame,
+    folder: str,
+    header: Sequence[str] | None = None,
+    rows_per_file: int = 1_000_000,
+    quarantine: StoredTable | None = None,
 ) -> None:
     """Write rows, with minimal quoting and CRLF, as `part-000000.csv` and so on, each with the header.
 
-    The files are built aside and then written over those of an earlier run; earlier parts beyond their
+    The files are built aside and then put over those of an earlier run; earlier parts beyond their
     number keep only the header. Other files in the folder are never touched. `_STATUS` reads `complete`
     when the parts belong to one run. `header` defaults to the column names, and `rows_per_file` to what
     a spreadsheet can open.
+
+    With a `quarantine`, the last column is a struct `rejection`. The rows that have one are not written as CSV;
+    its fields replace the quarantine instead, in the same pass.
     """
     spark, target = rows.sparkSession, Folder(rows.sparkSession, folder)
-    csv.writer(heading := io.StringIO(), lineterminator=RECORD_END).writerow(header or rows.columns)
-    first_line = heading.getvalue().encode()
-    records = rows.select(join_cells([rows[index].cast("string") for index in range(len(rows.columns))]))
+    names = rows.columns[:-1] if quarantine else rows.columns
+    csv.writer(heading := io.StringIO(), lineterminator=RECORD_END).writerow(header or names)
+    record = join_cells([rows[index].cast("string") for index in range(len(names))])
+    rejection = F.to_json("rejection") if quarantine else F.lit(None)
+    lines = rows.select(rejection.isNotNull().alias("rejected"), F.coalesce(rejection, record).alias("value"))
+    # Spark starts a new file after every `rows_per_file` of a task's rows, so those rows bring the header along.
+    starts_file = F.monotonically_increasing_id() % (1 << 33) % rows_per_file == 0
+    headed = F.concat_ws("", F.when(starts_file & ~F.col("rejected"), heading.getvalue()), "value")
+    # Either step also keeps the optimizer from numbering the rows of a local table before tasks get them.
+    lines = lines.sortWithinPartitions("rejected") if quarantine else evaluate_once(lines, "value", F.col("value"))
+    lines = lines.withColumn("value", headed)
 
     with staging_folder(spark) as built:
-        records.write.option("maxRecordsPerFile", rows_per_file).text(built.uri, "none", RECORD_END)
-        sources = {f"part-{number:06d}.csv": part for number, part in enumerate(built.part_files())}
+        writer = lines.write.partitionBy("rejected").option("maxRecordsPerFile", rows_per_file)
+        writer.text(built.uri, "none", RECORD_END)
+        if quarantine:
+            written = spark.read.schema("value string, rejected boolean").text(hadoop.escape_glob(built.uri))
+            rejections = F.from_json("value", rows.schema["rejection"].dataType)
+            quarantine.replace(written.where("rejected").select(F.inline(F.array(rejections))))
+        parts = {f"part-{number:06d}.csv": part for number, part in enumerate(built.part_files("rejected=false"))}
         earlier = {name for name, _ in target.entries() if _PART_NAME.fullmatch(name)}
         target.write(STATUS_FILE, b"incomplete\n")
-        copy_files(spark, built, target, [(source, name) for name, source in sources.items()], first_line)
-        for name in (earlier | {"part-000000.csv"}) - sources.keys():
-            target.write(name, first_line)
+        moves = local_table(spark, zip(parts.values(), parts), "source string, target string")
+        do_for_each_row(moves, partial(target.take_from, built))
+        for name in (earlier | {"part-000000.csv"}) - parts.keys():
+            target.write(name, heading.getvalue().encode())
         target.write(STATUS_FILE, b"complete\n")
 
 

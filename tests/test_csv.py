@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from flagwright.operators import deliveries
 from flagwright.plans.csv_intake import StatusTable, consolidate_csv
+from flagwright.sources import csv_chunks
 from flagwright.sources.csv_folder import CsvFolder, file_records, in_pieces, read_written_csv, write_csv
+from flagwright.sources.stored import StoredTable
 from flagwright.sources.tables import local_table
 from tests.support import assert_rows, table_of, write_tree
 
@@ -110,10 +112,31 @@ def test_output_that_was_being_replaced_is_not_read(spark, tmp_path):
         read_written_csv(spark, str(tmp_path))
 
 
-def test_a_file_in_another_encoding_is_named(spark, tmp_path):
-    folder = write_tree(tmp_path, {"latin.csv": "h\ngröße\n".encode("latin-1")})
-    with pytest.raises(Exception, match="Not UTF-8: .*latin.csv"):
-        CsvFolder(spark, folder).read().collect()
+@pytest.mark.parametrize("chunk_bytes", [16, 1 << 20])
+def test_an_unreadable_file_gives_its_fault_and_no_records(spark, tmp_path, chunk_bytes):
+    # Made up for the test: deliveries that are damaged far from their start.
+    files = {"latin.csv": ("h\n" + "1\n" * 99 + "größe\n").encode("latin-1"), "open.csv": 'h\n1\n"2\n' + "3\n" * 99}
+    found = CsvFolder(spark, write_tree(tmp_path / "in", files | {"good.csv": "h\n1\n"}), chunk_bytes).read()
+    assert_rows(
+        found.select("file_path", "cells", "fault"),
+        [("in/latin.csv", None, "not_utf8"), ("in/open.csv", None, "unclosed_quote"), ("in/good.csv", ["1"], None)],
+    )
+
+
+def test_a_stray_quote_does_not_bring_a_large_file_into_one_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_chunks, "MAX_RECORD_BYTES", 500)
+    folder = write_tree(tmp_path, {"a.csv": 'h\n"1\n' + "2\n" * 999 + '3"\n4\n'})
+    assert_rows(CsvFolder(spark, folder, 50).read().select("cells", "fault"), [(None, "record_too_long")])
+
+
+def test_every_part_has_one_header_however_the_rejects_fall(spark, tmp_path):
+    rejection = F.when(F.col("id") % 3 == 0, F.struct("id")).alias("rejection")
+    rejects = StoredTable(spark, f"{tmp_path}/_rejects")
+    write_csv(spark.range(0, 90, numPartitions=2).select("id", rejection), str(tmp_path), None, 7, rejects)
+    parts = [path.read_text().split() for path in sorted(tmp_path.glob("*.csv"))]
+    assert len(parts) == 10 and all(part[0] == "id" and len(part) <= 8 for part in parts)
+    assert [int(line) for part in parts for line in part[1:]] == [number for number in range(90) if number % 3]
+    assert_rows(rejects.read(), zip(range(0, 90, 3)))
 
 
 def test_consolidation_goes_by_position(spark, tmp_path):
@@ -123,7 +146,8 @@ def test_consolidation_goes_by_position(spark, tmp_path):
             "0 empty.csv": "",
             "A.csv": 'id,id\n001,"x\ny"\n3, pad \n',
             "_late.csv": "id,name\n9,\n",
-            "b.csv": "name,id\nbob,4\n",
+            "drop 10:30.csv": "name,id\nbob,4\n",
+            "latin.csv": "id,name\n8,größe\n".encode("latin-1"),
             "c.csv": "id,name\n",
             "d.csv": "id,name\n5,e\n5,e\nid,name\n",
             "f.csv": "id,name\n6\n7,a,extra\n",
@@ -136,7 +160,8 @@ def test_consolidation_goes_by_position(spark, tmp_path):
     for _ in range(2):
         combined, rejects = consolidate_csv(spark, folder, f"{folder}/combined")
         assert_rows(combined.read(), expected)
-        assert_rows(rejects.read(), [("drop [1]/f.csv", 1, ["6"]), ("drop [1]/f.csv", 3, ["7", "a", "extra"])])
+        ragged = [("drop [1]/f.csv", len(cells), cells, "ragged") for cells in (["6"], ["7", "a", "extra"])]
+        assert_rows(rejects.read(), [*ragged, ("drop [1]/latin.csv", None, None, "not_utf8")])
     assert (tmp_path / "drop [1]/combined/part-000000.csv").read_bytes().startswith(b"id,id\r\n")
     with pytest.raises(ValueError, match="input folder"):
         consolidate_csv(spark, folder, f"{folder}/")
