@@ -21,24 +21,27 @@ PAGE_WIDTH, PAGE_HEIGHT = 612, 792
 MARGIN, INDENT, LINE_HEIGHT = 50, 20, 14
 
 LINE_SCHEMA = "doc_id bigint, seq int, depth int, kind string, line string, x int, page int, y int"
+UNREADABLE_SCHEMA = "doc_id bigint, file_path string, outcome string, error string"
 OUTLINE_FIELDS = ("depth", "tag", "text", "open_seq", "first_page", "open_row", "close_seq", "last_page", "close_row")
 
 _REVISION_PATH = r"\Aexports/([^/]+)/rev_(0|[1-9][0-9]*)\.xml\z"
 
 
 def outline_lines(elements: DataFrame) -> DataFrame:
-    """Lay out elements, read with `OUTLINE_FIELDS`, as positioned lines. This needs no shuffle."""
+    """Lay out elements, read with `OUTLINE_FIELDS`, as positioned lines. This needs no shuffle.
+
+    The row of an unreadable document stays, with its `error` and no line.
+    """
     opening, closing = (F.concat(F.lit(bracket), "tag", F.lit(">")) for bracket in ("<", "</"))
-    own_lines = F.concat(F.array(closing, opening), split_lines(F.col("text")))
+    own_lines = F.when(F.col("error").isNull(), F.concat(F.array(closing, opening), split_lines(F.col("text"))))
     below_opening = F.col("index") - 1
     is_closing, is_text = below_opening < 0, below_opening > 0
     depth = F.col("depth") + is_text.cast("int")
     row = F.when(is_closing, F.col("close_row")).otherwise(F.col("open_row") + below_opening)
     return (
-        readable(elements)
-        .select("*", F.posexplode(own_lines).alias("index", "line"))
+        elements.select("*", F.posexplode_outer(own_lines).alias("index", "line"))
         .select(
-            *elements.drop("error", *OUTLINE_FIELDS).columns,
+            *elements.drop(*OUTLINE_FIELDS).columns,
             F.when(is_closing, F.col("close_seq")).otherwise(F.col("open_seq") + below_opening).alias("seq"),
             depth.alias("depth"),
             F.when(is_closing, "close").when(is_text, "text").otherwise("open").alias("kind"),
@@ -52,7 +55,25 @@ def outline_lines(elements: DataFrame) -> DataFrame:
 
 def outline(documents: DataFrame) -> DataFrame:
     """The lines of every well-formed document, beside its columns other than `content`."""
-    return outline_lines(read_elements(documents, OUTLINE_FIELDS))
+    return readable(outline_lines(read_elements(documents, OUTLINE_FIELDS)))
+
+
+def screened_outline(documents: DataFrame) -> DataFrame:
+    """The lines of every well-formed document, and one row with a `rejection` for each other one."""
+    return with_rejection(outline_lines(read_elements(documents, OUTLINE_FIELDS)))
+
+
+def with_rejection(rows: DataFrame) -> DataFrame:
+    """Replace the column `error` by a struct `rejection` of what `unreadable` gives, or null."""
+    rejection = F.when(F.col("error").isNotNull(), F.struct("doc_id", "file_path", _outcome(), "error"))
+    return rows.withColumn("rejection", rejection).drop("error")
+
+
+def with_revision(documents: DataFrame) -> DataFrame:
+    """The documents at `exports/<job>/rev_<n>.xml`, with their `job` and `revision`."""
+    job, revision = (F.regexp_extract("file_path", _REVISION_PATH, group) for group in (1, 2))
+    exports = documents.where(F.col("file_path").startswith("exports/"))
+    return exports.withColumns({"job": job, "revision": revision.try_cast("int")}).where(F.col("revision").isNotNull())
 
 
 def readable(elements: DataFrame) -> DataFrame:
@@ -120,13 +141,9 @@ def duplicate_outlines(documents: DataFrame) -> DataFrame:
 
 def revision_diff(documents: DataFrame) -> DataFrame:
     """The lines whose number changes from one well-formed `exports/<job>/rev_<n>.xml` to the job's next."""
-    revisions = documents.where(F.col("file_path").startswith("exports/")).select(
-        F.regexp_extract("file_path", _REVISION_PATH, 1).alias("job"),
-        F.regexp_extract("file_path", _REVISION_PATH, 2).try_cast("int").alias("own"),
-        "content",
-    )
+    revisions = with_revision(documents).select("job", F.col("revision").alias("own"), "content")
     line = ["depth", "kind", "line"]
-    counts = materialize(outline(revisions.where(F.col("own").isNotNull())).groupBy("job", "own", *line).count())
+    counts = materialize(outline(revisions).groupBy("job", "own", *line).count())
     # Every readable revision has exactly one closing line at depth 0.
     present = counts.where((F.col("depth") == 0) & (F.col("kind") == "close")).select("job", "own")
     comparisons = (

@@ -1,68 +1,96 @@
 """Outline lines as PDF files.
 
-Spark writes each page's drawing instructions; a small helper only wraps a document's pages in the file
-structure. Text is set in 12-point Helvetica, which every viewer has but which covers only Western
-European characters. Others print as `?` and are counted.
+Spark writes each line's drawing instructions; a small helper only wraps a document's pages in the file
+structure. Western European text is set in 12-point Helvetica, which every viewer has. Everything else is
+set in the standard CJK font, which also covers Cyrillic, Greek and kana and which viewers supply
+themselves. That font lacks some scripts and emoji, so such a line also carries its exact text, and
+searching, copying and extraction give the outline unchanged.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Sequence
-from itertools import accumulate
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, groupby
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flagwright.operators.outlines import PAGE_HEIGHT, PAGE_WIDTH
+from flagwright.sources.files import batches_of, rows_of
 
-# The font's encoding, which is Latin-1 with a few more characters in the place of control codes.
+# Helvetica's encoding, which is Latin-1 with a few more characters in the place of control codes.
 _ENCODING = "cp1252"
-_UNPRINTABLE = rf"[^\x00-\x7F](?<![\xA0-\xFF{bytes(range(0x80, 0xA0)).decode(_ENCODING, 'ignore')}])"
+_WESTERN = rf"\x20-\x7E\xA1-\xAC\xAE-\xFF{bytes(range(0x80, 0xA0)).decode(_ENCODING, 'ignore')}"
+
+_FONTS = (
+    b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
+    b"<< /Type /Font /Subtype /Type0 /BaseFont /STSong-Light /Encoding /UniGB-UTF16-H /DescendantFonts [5 0 R] >>",
+    b"<< /Type /Font /Subtype /CIDFontType0 /BaseFont /STSong-Light /FontDescriptor 6 0 R"
+    b" /CIDSystemInfo << /Registry (Adobe) /Ordering (GB1) /Supplement 4 >> >>",
+    b"<< /Type /FontDescriptor /FontName /STSong-Light /Flags 6 /FontBBox [-25 -254 1000 880] /ItalicAngle 0"
+    b" /Ascent 880 /Descent -120 /CapHeight 880 /StemV 80 >>",
+)
 
 
 def render_pdfs(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per document, told apart by `keys`: its `pages`, `unprintable` characters and PDF `content`."""
-    text = F.col("line")
-    for character, escaped in (("\\", r"\\"), ("(", r"\("), (")", r"\)"), ("\t", " ")):
-        text = F.replace(text, F.lit(character), F.lit(escaped))
-    place = F.concat_ws(" ", F.lit("1 0 0 1"), F.col("x").cast("string"), F.col("y").cast("string"))
-    instruction = F.concat(place, F.lit(" Tm ("), text, F.lit(") Tj"))
-    instructions = F.sort_array(F.collect_list(F.struct("seq", instruction.alias("text"))))["text"]
-    drawings = F.sort_array(F.collect_list(F.struct("page", "drawing")))["drawing"]
-
-    @F.pandas_udf("binary")
-    def as_files(documents: pd.Series) -> pd.Series:
-        return documents.map(_pdf_file)
-
-    return (
-        lines.groupBy(*keys, "page")
-        .agg(F.array_join(instructions, "\n").alias("drawing"))
-        .groupBy(*keys)
-        .agg(
-            F.max("page").alias("pages"),
-            F.sum(F.regexp_count("drawing", F.lit(_UNPRINTABLE))).alias("unprintable"),
-            as_files(drawings).alias("content"),
-        )
-    )
+    """One row per document, told apart by `keys`: its `pages`, `non_western_chars` and PDF `content`.
+
+    A document's lines must still lie together, as they come from parsing, for nothing is shuffled. A row without
+    a line gives a row without a PDF.
+    """
+    foreign = F.regexp_count("line", F.lit(f"[^{_WESTERN}]"))
+    drawn = lines.select(*keys, "page", "seq", _instructions().alias("instructions"), foreign.alias("foreign"))
+    added = StructType.fromDDL("pages int, non_western_chars bigint, content binary")
+    schema, width = StructType([*lines.select(*keys).schema, *added]), len(keys)
+
+    def documents(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for key, group in groupby(rows, lambda row: row[:width]):
+            own = sorted(row[width:] for row in group if row[width] is not None)
+            pages = ["\n".join(line[2] for line in page) for _, page in groupby(own, lambda line: line[0])]
+            yield *key, len(pages), sum(line[3] for line in own), _pdf_file(pages) if pages else None
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of(documents(rows_of(batches)), schema)
+
+    return drawn.mapInArrow(render, schema)
+
+
+def _instructions() -> Column:
+    """What draws `line` at `x` and `y`."""
+
+    def in_helvetica(text: Column) -> Column:
+        return F.concat(F.lit("("), F.regexp_replace(text, r"[\\()]", r"\\$0"), F.lit(") Tj"))
+
+    def in_either_font(run: Column) -> Column:
+        in_cjk_font = F.concat(F.lit("/F2 12 Tf <"), F.hex(F.encode(run, "UTF-16BE")), F.lit("> Tj /F1 12 Tf"))
+        return F.when(run.rlike(rf"\A[{_WESTERN}]"), in_helvetica(run)).otherwise(in_cjk_font)
+
+    line = F.col("line")
+    runs = F.transform(F.regexp_extract_all(line, F.lit(f"[{_WESTERN}]++|[^{_WESTERN}]++"), 0), in_either_font)
+    exact_text = F.concat(F.lit("/Span << /ActualText <FEFF"), F.hex(F.encode(line, "UTF-16BE")), F.lit("> >> BDC"))
+    mixed = F.concat_ws(" ", exact_text, runs, F.lit("EMC"))
+    text = F.when(line.rlike(f"[^{_WESTERN}]"), mixed).otherwise(in_helvetica(line))
+    return F.concat_ws(" ", F.lit("1 0 0 1"), F.col("x").cast("string"), F.col("y").cast("string"), F.lit("Tm"), text)
 
 
 def _pdf_file(drawings: Sequence[str]) -> bytes:
-    """A PDF 1.4 file: the catalog, the page tree, the font, and then each page and its drawing."""
-    kids = " ".join(f"{4 + 2 * index} 0 R" for index in range(len(drawings)))
-    shared = f"/MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font << /F1 3 0 R >> >>"
+    """A PDF 1.5 file: the catalog, the page tree, the fonts, and then each page and its drawing."""
+    kids = " ".join(f"{3 + len(_FONTS) + 2 * index} 0 R" for index in range(len(drawings)))
+    shared = f"/MediaBox [0 0 {PAGE_WIDTH} {PAGE_HEIGHT}] /Resources << /Font << /F1 3 0 R /F2 4 0 R >> >>"
     bodies = [
         b"<< /Type /Catalog /Pages 2 0 R >>",
         f"<< /Type /Pages /Count {len(drawings)} /Kids [{kids}] {shared} >>".encode(),
-        b"<< /Type /Font /Subtype /Type1 /BaseFont /Helvetica /Encoding /WinAnsiEncoding >>",
+        *_FONTS,
     ]
     for drawing in drawings:
-        packed = zlib.compress(f"BT /F1 12 Tf\n{drawing}\nET".encode(_ENCODING, "replace"))
+        packed = zlib.compress(f"BT /F1 12 Tf\n{drawing}\nET".encode(_ENCODING))
         bodies.append(b"<< /Type /Page /Parent 2 0 R /Contents %d 0 R >>" % (len(bodies) + 2))
         bodies.append(b"<< /Length %d /Filter /FlateDecode >>\nstream\n%s\nendstream" % (len(packed), packed))
 
-    parts = [b"%PDF-1.4\n%\xe2\xe3\xcf\xd3\n"]
+    parts = [b"%PDF-1.5\n%\xe2\xe3\xcf\xd3\n"]
     parts += [b"%d 0 obj\n%s\nendobj\n" % numbered for numbered in enumerate(bodies, start=1)]
     *offsets, end = accumulate(map(len, parts))
     index = b"xref\n0 %d\n0000000000 65535 f \n" % len(parts) + b"".join(b"%010d 00000 n \n" % at for at in offsets)

@@ -1,4 +1,4 @@
-"""What XML documents hold: their element trees, their paths and the cases in case messages."""
+"""What XML documents hold: their element trees, their paths, the cases in messages and the steps of jobs."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from flagwright.functions.times import PACIFIC, parse_typed_time, to_instant
 from flagwright.operators.outlines import readable
+from flagwright.skew import HotKeys, salted_join
 from flagwright.sources.xml_elements import read_elements
 
 CASE_MESSAGE_FIELDS = ("open_seq", "parent_seq", "depth", "tag", "text")
+JOB_STEP_FIELDS = ("open_seq", "path", "text", "attributes")
 
 
 def element_index(documents: DataFrame) -> DataFrame:
@@ -20,7 +22,7 @@ def element_index(documents: DataFrame) -> DataFrame:
 
 def path_profile(documents: DataFrame) -> DataFrame:
     """Every path in a collection, how common it is, and what of it an outline shows or leaves out."""
-    fields = ["path", "text", "has_later_text", "has_attributes"]
+    fields = ["path", "text", "has_later_text", "attributes"]
     return (
         readable(read_elements(documents.select("doc_id", "content"), fields))
         .groupBy("path")
@@ -29,7 +31,7 @@ def path_profile(documents: DataFrame) -> DataFrame:
             F.count_distinct("doc_id").alias("documents"),
             F.count_if(F.col("text") != "").alias("with_text"),
             F.count_if("has_later_text").alias("with_later_text"),
-            F.count_if("has_attributes").alias("with_attributes"),
+            F.count_if(F.size("attributes") > 0).alias("with_attributes"),
         )
     )
 
@@ -37,8 +39,11 @@ def path_profile(documents: DataFrame) -> DataFrame:
 def message_cases(elements: DataFrame) -> DataFrame:
     """One typed row per `case` of each `caseMessage`, from elements read with `CASE_MESSAGE_FIELDS`.
 
-    Names match in any namespace. A field is the first direct child of its name, and null if blank.
+    Names match in any namespace. A field is the first direct child of its name, and null if blank. An
+    unreadable document keeps one row with its `error`. The documents' other columns stay.
     """
+    document = elements.drop(*CASE_MESSAGE_FIELDS).columns
+    is_unreadable = F.col("error").isNotNull()
     name, depth = F.substring_index("tag", "}", -1), F.col("depth")
 
     def field(at_depth: int, local_name: str) -> Column:
@@ -50,9 +55,8 @@ def message_cases(elements: DataFrame) -> DataFrame:
         (depth == 2) & name.isin("caseId", "patientId", "status", "statusTime")
     )
     records = (
-        readable(elements)
-        .where(opens_record | is_field)
-        .groupBy("doc_id", F.when(opens_record, F.col("open_seq")).otherwise(F.col("parent_seq")).alias("seq"))
+        elements.where(opens_record | is_field | is_unreadable)
+        .groupBy(*document, F.when(opens_record, F.col("open_seq")).otherwise(F.col("parent_seq")).alias("seq"))
         .agg(
             F.bool_or(opens_record).alias("is_record"),
             field(1, "vendor").alias("vendor"),
@@ -61,13 +65,13 @@ def message_cases(elements: DataFrame) -> DataFrame:
             field(2, "status").alias("case_status"),
             field(2, "statusTime").alias("status_time"),
         )
-        .where("is_record")
+        .where(F.col("is_record") | is_unreadable)
     )
     # The first record of a case message is its root, at line 0; the others are its cases.
     in_document = Window.partitionBy("doc_id").orderBy("seq")
     return (
         records.select(
-            "doc_id",
+            *document,
             (F.row_number().over(in_document) - 1).alias("case_no"),
             F.first("vendor").over(in_document).alias("vendor_id"),
             "case_id",
@@ -76,6 +80,49 @@ def message_cases(elements: DataFrame) -> DataFrame:
             to_instant(parse_typed_time(F.col("status_time")), PACIFIC).alias("status_utc"),
             F.first("seq").over(in_document).alias("first_seq"),
         )
-        .where((F.col("first_seq") == 0) & (F.col("case_no") > 0))
+        .where(((F.col("first_seq") == 0) & (F.col("case_no") > 0)) | is_unreadable)
         .drop("first_seq")
     )
+
+
+def step_elements(elements: DataFrame) -> DataFrame:
+    """Of elements read with `JOB_STEP_FIELDS`, what `job_steps` needs: roots, steps and their parts, and errors.
+
+    `part` is the path below the root, in local names.
+    """
+    part = F.regexp_replace(F.regexp_replace("path", r"\{[^}]*\}", ""), r"\A/[^/]*", "")
+    wanted = ["", *(f"/steps/step{below}" for below in ("", "/name", "/kind", "/script", "/settings/setting"))]
+    return elements.withColumn("part", part).drop("path").where(F.col("part").isin(wanted) | F.col("error").isNotNull())
+
+
+def job_steps(elements: DataFrame) -> DataFrame:
+    """One row per step of each exported job, from the `step_elements` of documents with a `job` and `revision`.
+
+    A step is `enabled` unless its attribute says `no`, and its `settings` read `name=value`. A revision
+    `is_current` if it is its job's greatest well-formed one, with steps or without.
+    """
+    part, attributes = F.col("part"), F.col("attributes")
+
+    def field(name: str) -> Column:
+        return F.nullif(F.min_by("text", F.when(part == f"/steps/step/{name}", F.col("open_seq"))), F.lit(""))
+
+    is_step = part == "/steps/step"
+    entry = F.concat_ws("=", *(F.coalesce(attributes[name], F.lit("")) for name in ("name", "value")))
+    setting = F.when(part == "/steps/step/settings/setting", F.struct("open_seq", entry.alias("entry")))
+    newest = readable(elements).where(part == "").groupBy("job").agg(F.max("revision").alias("newest"))
+    steps = (
+        readable(elements)
+        .where(part != "")
+        .withColumn("step_no", F.count_if(is_step).over(Window.partitionBy("doc_id").orderBy("open_seq")).cast("int"))
+        .groupBy("doc_id", "step_no", "job", "revision")
+        .agg(
+            field("name").alias("step_name"),
+            field("kind").alias("step_kind"),
+            (~F.bool_or(is_step & attributes["enabled"].eqNullSafe("no"))).alias("enabled"),
+            field("script").alias("script"),
+            F.sort_array(F.collect_list(setting))["entry"].alias("settings"),
+        )
+    )
+    joined = salted_join(steps, newest, HotKeys.find(elements, ["job"]))
+    is_current = (F.col("revision") == F.col("newest")).alias("is_current")
+    return joined.select(*steps.columns[:4], is_current, *steps.columns[4:])

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagwright.functions.paths import sibling_path
-from flagwright.operators.outlines import OUTLINE_FIELDS, export_manifest, outline_lines, unreadable
+from flagwright.operators import outlines, xml_structure
 from flagwright.operators.pdf import render_pdfs
-from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, message_cases
-from flagwright.plans.outputs import Loaded, store_load
+from flagwright.plans.outputs import Loaded, store_load, store_screened
 from flagwright.scaling import task_count
 from flagwright.sources.files import Folder, list_files, read_files, write_files
 from flagwright.sources.xml_elements import read_elements
-from flagwright.workspace import cached, materialize
+from flagwright.workspace import materialize
 
 _FILES_PER_TASK = 2000
 
@@ -21,7 +20,7 @@ _FILES_PER_TASK = 2000
 def find_documents(spark: SparkSession, folder: str) -> DataFrame:
     """List the `*.xml` files of a tree, in any letter case, each with a `doc_id` made from its path."""
     files = list_files(spark, Folder(spark, folder)).where(F.col("file_path").ilike("%.xml"))
-    return materialize(files.select(F.xxhash64("file_path").alias("doc_id"), "file_path"))
+    return files.select(F.xxhash64("file_path").alias("doc_id"), "file_path")
 
 
 def outline_folder(spark: SparkSession, folder: str, output: str, listing: DataFrame | None = None) -> Loaded:
@@ -30,8 +29,7 @@ def outline_folder(spark: SparkSession, folder: str, output: str, listing: DataF
     `listing` names the expected files by `doc_id` and relative `file_path`; by default they are found.
     """
     documents = _read_documents(find_documents(spark, folder) if listing is None else listing, folder)
-    with cached(read_elements(documents, OUTLINE_FIELDS)) as elements:
-        return store_load(outline_lines(elements), unreadable(elements), output)
+    return store_screened(outlines.screened_outline(documents), output)
 
 
 def render_folder(spark: SparkSession, folder: str, output: str, listing: DataFrame | None = None) -> Loaded:
@@ -42,21 +40,29 @@ def render_folder(spark: SparkSession, folder: str, output: str, listing: DataFr
     """
     listing = (find_documents(spark, folder) if listing is None else listing).select("doc_id", "file_path")
     targets = _with_pdf_paths(listing)
-    with cached(read_elements(_read_documents(targets, folder), OUTLINE_FIELDS)) as elements:
-        pdfs = render_pdfs(outline_lines(elements), targets.columns).withColumn("pdf_bytes", F.length("content"))
-        return store_load(write_files(pdfs, Folder(spark, folder), "pdf_path"), unreadable(elements), output)
+    lines = outlines.outline_lines(read_elements(_read_documents(targets, folder), outlines.OUTLINE_FIELDS))
+    pdfs = render_pdfs(lines, [*targets.columns, "error"]).withColumn("pdf_bytes", F.length("content"))
+    written = write_files(pdfs, Folder(spark, folder), "pdf_path")
+    return store_load(outlines.readable(written), outlines.unreadable(written), output)
 
 
 def check_documents(documents: DataFrame, output: str) -> Loaded:
     """Store the export manifest of a table of documents, and quarantine the unreadable with their error."""
-    manifest = materialize(export_manifest(documents))
-    return store_load(manifest.drop("file_path", "error"), unreadable(manifest), output)
+    manifest = materialize(outlines.export_manifest(documents))
+    return store_load(manifest.drop("file_path", "error"), outlines.unreadable(manifest), output)
 
 
 def load_case_messages(documents: DataFrame, output: str) -> Loaded:
     """Store the cases of the case messages among a table of documents."""
-    with cached(read_elements(documents.select("doc_id", "file_path", "content"), CASE_MESSAGE_FIELDS)) as elements:
-        return store_load(message_cases(elements), unreadable(elements), output)
+    elements = read_elements(documents.select("doc_id", "file_path", "content"), xml_structure.CASE_MESSAGE_FIELDS)
+    return store_screened(outlines.with_rejection(xml_structure.message_cases(elements)).drop("file_path"), output)
+
+
+def load_job_steps(documents: DataFrame, output: str) -> Loaded:
+    """Store the steps of the exported job definitions among a table of documents."""
+    exports = outlines.with_revision(documents.select("doc_id", "file_path", "content"))
+    elements = materialize(xml_structure.step_elements(read_elements(exports, xml_structure.JOB_STEP_FIELDS)))
+    return store_load(xml_structure.job_steps(elements), outlines.unreadable(elements), output)
 
 
 def _read_documents(listing: DataFrame, folder: str) -> DataFrame:

@@ -33,7 +33,7 @@ ELEMENT_FIELDS = pa.schema(
         "tag": pa.string(),
         "path": pa.string(),
         "text": pa.string(),
-        "has_attributes": pa.bool_(),
+        "attributes": pa.map_(pa.string(), pa.string()),
         "has_later_text": pa.bool_(),
         "descendants": pa.int32(),
         "close_seq": pa.int32(),
@@ -113,7 +113,7 @@ def _walk(index: int, root: Element, with_paths: bool) -> Iterator[tuple]:
             path = f"{path}/{element.tag}" if with_paths else None
             has_later_text = len(element) > 0 and any(c.tail and not c.tail.isspace() for c in element)
             place = (index, None, seq, page, seq - page_top, len(ancestors), parent_seq, sibling_no)
-            start = (*place, element.tag, path, text, bool(element.keys()), has_later_text)
+            start = (*place, element.tag, path, text, element.items(), has_later_text)
             opened += 1
             ancestors.append((enumerate(element, start=1), seq, path, opened, start))
             seq += 1 + len(text.splitlines())

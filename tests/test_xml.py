@@ -8,6 +8,7 @@ from itertools import groupby, pairwise
 from types import SimpleNamespace
 from zoneinfo import ZoneInfo
 
+import pyarrow.parquet as pq
 import pytest
 
 from flagwright.operators import outlines, xml_structure
@@ -203,6 +204,48 @@ def test_a_folder_job_accounts_for_every_file(spark, tmp_path):
     assert_rows(quarantine.read().select("file_path", "outcome"), [("0.xml", "missing")])
 
 
+def test_one_large_subfolder_is_listed_by_many_tasks(spark, tmp_path):
+    names = [f"only/{day}/{number}.xml" for day in range(40) for number in range(5)]
+    listing = xml_intake.find_documents(spark, write_tree(tmp_path, dict.fromkeys(names, "<a/>")))
+    assert_rows(listing.select("file_path"), zip(names))
+    assert max(pq.read_metadata(path.removeprefix("file://")).num_rows for path in listing.inputFiles()) <= 50
+
+
+def test_job_steps_equal_a_plain_walk(spark, samples):
+    def field(step, name):
+        return (step.findtext(f"{{*}}{name}") or "").strip() or None
+
+    paths = ((document, re.fullmatch(r"exports/([^/]+)/rev_(\d+)\.xml", document.file_path)) for document in samples)
+    exports = [(document, path[1], int(path[2])) for document, path in paths if path]
+    expected = [
+        (
+            *(document.doc_id, number, job, revision, revision == max(n for _, other, n in exports if other == job)),
+            *(field(step, "name"), field(step, "kind"), step.get("enabled") != "no", field(step, "script")),
+            [f"{entry.get('name', '')}={entry.get('value', '')}" for entry in step.findall("{*}settings/{*}setting")],
+        )
+        for document, job, revision in exports
+        for number, step in enumerate(document.root.findall("{*}steps/{*}step"), start=1)
+    ]
+    assert expected
+    assert_rows(file_queries.xml_job_inventory(spark, data_dir(SIZE)), expected)
+
+
+def test_only_direct_steps_count_and_a_revision_without_any_can_be_current(spark, tmp_path):
+    first = """
+        <job xmlns="http://example.com/a"><step/><x><steps><step/></steps></x>
+          <steps><step enabled="no"><name> </name><name>b</name><settings><setting value="1"/></settings></step></steps>
+          <steps><step enabled="No"><script> a\n b </script><setting name="loose"/><step/></step></steps>
+        </job>"""
+    rows = [(n, f"exports/j/rev_{n}.xml", text.encode()) for n, text in enumerate([first, "<job/>", "<job"], start=1)]
+    exports = table_of(spark, "xml_files", "doc_id file_path content", rows)
+    steps, bad = xml_intake.load_job_steps(exports, str(tmp_path))
+    assert_rows(
+        steps.read().drop("doc_id", "job", "revision", "step_kind"),
+        [(1, False, None, False, None, ["=1"]), (2, False, None, True, "a\n b", [])],
+    )
+    assert_rows(bad.read().select("doc_id", "outcome"), [(3, "malformed")])
+
+
 def drawn_lines(pdf):
     """Follow a PDF's index of objects to its pages, and give the `(line, x, page, y)` that they draw."""
     table = pdf[int(re.search(rb"startxref\n(\d+)\n%%EOF\n$", pdf)[1]) :]
@@ -218,22 +261,26 @@ def drawn_lines(pdf):
     for page_no, kid in enumerate(re.findall(rb"(\d+) 0 R", re.search(rb"/Kids \[(.*?)\]", tree)[1]), start=1):
         head, _, rest = follow(objects[int(kid)], b"Contents").partition(b"stream\n")
         drawing = zlib.decompress(rest[: int(re.search(rb"/Length (\d+)", head)[1])]).decode("cp1252")
-        for x, y, text in re.findall(r"(\d+) (-?\d+) Tm \(((?:[^\\()]|\\[\\()])*)\) Tj", drawing):
-            yield re.sub(r"\\(.)", r"\1", text), int(x), page_no, int(y)
+        for x, y, shown in re.findall(r"(\d+) (-?\d+) Tm (.*)", drawing):
+            runs = re.findall(r"\(((?:[^\\()]|\\[\\()])*)\) Tj|/F2 12 Tf <(\w+)> Tj", shown)
+            text = "".join(re.sub(r"\\(.)", r"\1", run) + bytes.fromhex(cjk).decode("utf-16be") for run, cjk in runs)
+            if any(cjk for _, cjk in runs):
+                assert bytes.fromhex(re.search(r"/ActualText <(\w+)>", shown)[1]).decode("utf-16") == text
+            yield text, int(x), page_no, int(y)
 
 
 def test_pdfs_lie_beside_their_documents_and_draw_the_outline(spark, tmp_path):
     long = f"<r>(größe) \\ 5 € “ok”{'<a>x</a>' * 40}</r>"
-    files = {"long.v2.xml": long, "d/same.xml": "<a>確認</a>", "d/same.XML": "<b/>", "bad.xml": "<"}
+    files = {"long.v2.xml": long, "d/same.xml": "<a>(確認)\tя 🙂</a>", "d/same.XML": "<b/>", "bad.xml": "<"}
     root = tmp_path / "in"
     written, quarantine = xml_intake.render_folder(spark, write_tree(root, files), str(tmp_path / "out"))
     by_source = {row.file_path: row for row in written.read().collect()}
 
     expected = [line[4:] for line in placed_lines([SimpleNamespace(doc_id=0, content=long)])]
     assert list(drawn_lines((root / "long.v2.pdf").read_bytes())) == expected
-    assert (by_source["long.v2.xml"].pages, by_source["long.v2.xml"].unprintable) == (3, 0)
+    assert (by_source["long.v2.xml"].pages, by_source["long.v2.xml"].non_western_chars) == (3, 0)
     foreign = by_source["d/same.xml"]
-    assert [line[0] for line in drawn_lines((root / foreign.pdf_path).read_bytes())] == ["<a>", "??", "</a>"]
-    assert foreign.unprintable == 2
+    assert [line[0] for line in drawn_lines((root / foreign.pdf_path).read_bytes())] == ["<a>", "(確認)\tя 🙂", "</a>"]
+    assert foreign.non_western_chars == 5
     assert len(list(root.rglob("*.pdf"))) == 3
     assert_rows(quarantine.read().select("file_path"), [("bad.xml",)])
