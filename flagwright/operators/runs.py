@@ -69,16 +69,23 @@ def run_bounds(history: DataFrame) -> DataFrame:
     )
 
 
+def newest_runs(runs: DataFrame) -> DataFrame:
+    """Each vendor's two newest runs, with both as `latest_run` and `previous_run`. A sole run is both."""
+    run, vendor = F.col("process_datetime"), Window.partitionBy("vendor_id")
+    return first_per_group(runs.select(*RUN).distinct(), ["vendor_id"], [run.desc()], 2, "age").select(
+        *RUN, F.max(run).over(vendor).alias("latest_run"), F.min(run).over(vendor).alias("previous_run")
+    )
+
+
 def compared_runs(history: DataFrame) -> DataFrame:
     """The rows of each vendor's two newest runs, with those runs as `latest_run` and `previous_run`.
 
     The runs are looked up first, from two columns. Their times then become a filter that reaches the
     scan, so that the files and row groups of other runs are skipped, and a database does not send them.
+    A history that is divided by `run_date`, the date of the run, is narrowed down by that even before.
     """
-    run, rows, vendor = F.col("process_datetime"), rows_in_runs(history), Window.partitionBy("vendor_id")
-    newest = first_per_group(rows.select(*RUN).distinct(), ["vendor_id"], [run.desc()], 2, "age").select(
-        *RUN, F.max(run).over(vendor).alias("latest_run"), F.min(run).over(vendor).alias("previous_run")
-    )
+    rows = rows_in_runs(_on_newest_dates(history) if "run_date" in history.columns else history)
+    newest = newest_runs(rows)
     if known := collect_if_small(newest):
         newest = F.broadcast(history.sparkSession.createDataFrame(known, newest.schema))
         times = known["process_datetime"].unique()
@@ -164,6 +171,21 @@ def missed_weeks(history: DataFrame, requests: DataFrame, env: str = "prod") ->
     )
 
 
+def _on_newest_dates(history: DataFrame) -> DataFrame:
+    """Keep the two newest dates of each vendor, on which its two newest runs must lie. No stored column is read."""
+    day = F.col("run_date")
+    dates = history.select("vendor_id", day).dropna().distinct()
+    newest = first_per_group(dates, ["vendor_id"], [day.desc()], 2, "age")
+    known = collect_if_small(newest.groupBy("vendor_id").agg(F.min(day).alias("since")))
+    if not known:
+        return history
+    if len(known) > _MAX_RUNS_IN_FILTER:
+        return history.where(day.isin([date for (date,) in newest.select(day).distinct().collect()]))
+    vendors_since = known.group_by("since").aggregate([("vendor_id", "list")]).to_pylist()
+    choices = [F.when(F.col("vendor_id").isin(own["vendor_id_list"]), F.lit(own["since"])) for own in vendors_since]
+    return history.where(day >= F.coalesce(*choices))
+
+
 def _cases_in_one_run(history: DataFrame, run: str) -> DataFrame:
     """The cases that are in this one of two different compared runs and not in the other."""
     return (

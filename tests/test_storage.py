@@ -5,7 +5,9 @@ from decimal import Decimal
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from flagwright import workspace
@@ -15,7 +17,7 @@ from flagwright.plans import count_history, flag_history
 from flagwright.sources.database import DatabaseTable
 from flagwright.sources.files import Folder
 from flagwright.sources.stored import KeyedTable, StoredTable
-from flagwright.sources.tables import SchemaError, local_table
+from flagwright.sources.tables import SCHEMAS, SchemaError, local_table
 from tests.support import assert_rows, final_plan, table_of
 
 
@@ -28,14 +30,34 @@ def test_append_replace_and_labels(spark, tmp_path):
     assert_rows(table.read(), [])
     for label in (None, None, "a/b", "a/b"):
         table.append(numbers(spark, 1), label)
-    before = table.read()
-    table.replace(before.select((F.sum("id") * 10).alias("id")))
+    assert_rows(table.read(), [(1,)] * 3)
+    table.replace(table.read().select((F.sum("id") * 10).alias("id")))
     table.append(numbers(spark, 2))
-    assert_rows(before, [(1,)] * 3)
+    table.append(numbers(spark, 1), "a/b")
     assert_rows(StoredTable(spark, table.path).read(), [(30,), (2,)])
     assert len(table.superseded()) == 3
 
 
+def test_a_plain_reader_never_gets_replaced_rows(spark, tmp_path):
+    table, keyed = StoredTable(spark, f"{tmp_path}/plain"), KeyedTable(spark, f"{tmp_path}/keyed", ["id"])
+    for value in (1, 2):
+        table.replace(numbers(spark, value))
+        keyed.upsert(numbers(spark, 1))
+    assert_rows(spark.read.parquet(table.path).select("id"), [(2,)])
+    assert pq.read_table(table.path)["id"].to_pylist() == [2]
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(keyed.path)
+
+
+def test_many_small_appends_are_folded_in_tiers(spark, tmp_path):
+    table, most = StoredTable(spark, str(tmp_path), "id bigint", max_commits=3), 0
+    for value in [*range(50), 0, 49]:
+        table.append(numbers(spark, value), f"batch-{value}")
+        most = max(most, len(table.commits()))
+    assert_rows(table.read(), zip(range(50)))
+    assert most <= 9 and [commit.level for commit in table.commits()] == [2, 2, 2, 0, 0]
+
+
 def test_a_failed_write_changes_nothing(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path), "id bigint")
     table.replace(numbers(spark, 7))
@@ -83,13 +105,6 @@ def test_files_stay_inside_their_folder(spark, tmp_path):
         Folder(spark, str(tmp_path / "inner")).write("a/../../escaped", b"")
 
 
-@pytest.fixture
-def database_url(spark, tmp_path):
-    """An in-memory database inside Spark's own JVM."""
-    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
-    return f"jdbc:derby:memory:{tmp_path.name};create=true"
-
-
 def test_a_split_database_read_loses_and_changes_nothing(spark, database_url):
     schema = "ID bigint, NOTE string, SEEN date, AMOUNT decimal(9,2), CHECKED timestamp_ntz, QC_RULE_NO int"
     rows = [
@@ -166,6 +181,39 @@ def test_loaded_history_is_unchanged_and_divided_by_vendor_and_date(spark, tmp_p
     assert "= v)" in folders and "= 2025-01-13)" in folders
 
 
+def test_new_cases_are_found_without_reading_older_dates(spark, tmp_path):
+    evening = THIRD_MONDAY.replace(hour=20)
+    rows = [("twice", "a", MONDAY), ("twice", "a", NEXT_MONDAY), ("twice", "b", THIRD_MONDAY)]
+    rows += [("twice", "a", evening), ("twice", "b", evening), ("stopped", "a", MONDAY), ("stopped", "b", NEXT_MONDAY)]
+    new = newly_flagged(flag_history.load_history(flags(spark, rows), str(tmp_path)).table.read())
+    for unneeded in tmp_path.rglob("vendor_id=twice/run_date=2025-01-06/*.parquet"):
+        # Made-up damage: reading this file would fail.
+        unneeded.write_bytes(b"not Parquet")
+    assert_rows(new.select("vendor_id", "case_id"), [("twice", "a"), ("stopped", "b")])
+    scans = [scan.partition("PushedFilters")[0] for scan in final_plan(new).split("PartitionFilters")[1:]]
+    assert scans and all("run_date" in scan for scan in scans)
+
+
+def test_archiving_keeps_the_newest_runs_and_survives_a_stop(spark, tmp_path, monkeypatch):
+    live, archive = (StoredTable(spark, f"{tmp_path}/{name}", SCHEMAS["flagged_history"]) for name in ("live", "old"))
+    weekly = [("v", "a", datetime(2025, 1, day)) for day in (1, 1, 8, 15, 22, 29)]
+    staying = [("", "a", MONDAY), ("", "a", NEXT_MONDAY), (None, "a", MONDAY), ("v", "a", None)]
+    late = ("v", "late", datetime(2025, 1, 1))
+    for load in (weekly, staying):
+        live.append(flags(spark, load))
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(live, "replace", lambda *_: 1 / 0)
+        flag_history.archive_old_runs(live, archive, datetime(2025, 1, 8))
+    live.append(flags(spark, [late]))
+
+    flag_history.archive_old_runs(live, archive, datetime(2025, 2, 1))
+    commits = live.commits(), archive.commits()
+    flag_history.archive_old_runs(live, archive, datetime(2025, 2, 1))
+    assert (live.commits(), archive.commits()) == commits and len(live.read().inputFiles()) == 1
+    assert_rows(spark.read.parquet(live.path).drop("commit"), flags(spark, [*weekly[4:], *staying]))
+    assert_rows(archive.read(), flags(spark, [*weekly[:4], late]))
+
+
 def test_history_of_the_wrong_shape_is_refused(spark, tmp_path):
     raw = flags(spark, []).drop("loaded_at").withColumn("qc_rule_no", F.lit("1"))
     with pytest.raises(SchemaError, match="qc_rule_no must be int but is string; loaded_at must be .* absent"):
@@ -186,4 +234,4 @@ def test_register_takes_loads_in_any_order_and_repeated(spark, tmp_path):
             ("w", "a", MONDAY, MONDAY, 1, True),
         ],
     )
-    assert spark.read.parquet(str(max(tmp_path.iterdir()))).isEmpty(), "a repeated load must write no row"
+    assert spark.read.parquet(register.table.commits()[-1].folder).isEmpty(), "a repeated load must write no row"
