@@ -5,44 +5,53 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from flagwright.operators.deliveries import DELIVERY_COLUMNS, by_position, ragged
-from flagwright.operators.outlines import LINE_SCHEMA, OUTLINE_FIELDS, outline_lines, unreadable
+from flagwright.operators.deliveries import DELIVERY_COLUMNS, REJECTION_SCHEMA, screened
+from flagwright.operators.outlines import LINE_SCHEMA, UNREADABLE_SCHEMA, screened_outline
 from flagwright.sources.csv_folder import CsvFolder
-from flagwright.sources.stored import StoredTable
-from flagwright.sources.xml_elements import read_elements
-from flagwright.streaming.job import StreamJob, each_batch
-from flagwright.workspace import cached
+from flagwright.sources.stored import FEW_COMMITS, StoredTable
+from flagwright.streaming.job import StreamJob, each_batch, each_trigger
+from flagwright.workspace import materialize
 
 
-def csv_consolidation(
-    inbox: CsvFolder, output: str, columns: Sequence[str] = DELIVERY_COLUMNS, **options: str | int
-) -> StreamJob:
-    """Append the records of each new delivery to one table by position, and quarantine the ragged ones."""
-    spark = inbox.spark
-    table = StoredTable(spark, f"{output}/table", ", ".join(f"`{name}` string" for name in ("file_path", *columns)))
-    quarantine = StoredTable(spark, f"{output}/quarantine", "file_path string, cell_count int, cells array<string>")
+def csv_consolidation(inbox: CsvFolder, output: str, columns: Sequence[str] = DELIVERY_COLUMNS) -> StreamJob:
+    """Append the records of each new delivery to one table by position. Quarantine ragged ones and unreadable files.
 
-    def add(arrived: DataFrame, label: str) -> None:
-        with cached(inbox.read_listed(arrived).select("file_path", "cells")) as records:
-            quarantine.append(ragged(records, len(columns)), label)
-            table.append(by_position(records, columns, keep=["file_path"]), label)
+    Spark's file source passes over some names, so every trigger lists the folder and compares it with a stored table
+    of the files taken. New files are entered there as a wave before they are read, and each wave is written under
+    its own label. After a stop, the next trigger first finishes the last wave.
+    """
+    spark, schema = inbox.spark, ", ".join(f"`{name}` string" for name in ("file_path", *columns))
+    table = StoredTable(spark, f"{output}/table", schema, max_commits=FEW_COMMITS)
+    quarantine = StoredTable(spark, f"{output}/quarantine", REJECTION_SCHEMA, max_commits=FEW_COMMITS)
+    taken = StoredTable(spark, f"{output}/files", "name string, length bigint, wave bigint", max_commits=FEW_COMMITS)
+
+    def load(wave: int) -> None:
+        if not table.holds(f"wave-{wave}"):
+            records = inbox.read(taken.read().where(F.col("wave") == wave))
+            table.append(screened(records, columns, keep=["file_path"]), f"wave-{wave}", quarantine)
+
+    def take_new_files() -> None:
+        last = taken.read().agg(F.max("wave")).first()[0] or 0
+        if last:
+            load(last)
+        new = materialize(inbox.list().join(taken.read(), "name", "left_anti"))
+        if not new.isEmpty():
+            taken.append(new.withColumn("wave", F.lit(last + 1)))
+            load(last + 1)
 
-    return StreamJob(output, {"deliveries": each_batch(inbox.watch(**options), table, add)}, table, quarantine)
+    return StreamJob(output, each_trigger(spark, take_new_files), table, quarantine)
 
 
 def xml_outlines(documents: DataFrame, output: str) -> StreamJob:
     """Append the outline lines of arriving documents to a table, and quarantine the unreadable ones."""
     spark = documents.sparkSession
-    table = StoredTable(spark, f"{output}/table", LINE_SCHEMA)
-    quarantine = StoredTable(
-        spark, f"{output}/quarantine", "doc_id bigint, file_path string, outcome string, error string"
-    )
+    table = StoredTable(spark, f"{output}/table", LINE_SCHEMA, max_commits=FEW_COMMITS)
+    quarantine = StoredTable(spark, f"{output}/quarantine", UNREADABLE_SCHEMA, max_commits=FEW_COMMITS)
 
     def add(arrived: DataFrame, label: str) -> None:
-        with cached(read_elements(arrived, OUTLINE_FIELDS)) as elements:
-            quarantine.append(unreadable(elements), label)
-            table.append(outline_lines(elements), label)
+        table.append(screened_outline(arrived), label, quarantine)
 
     writer = each_batch(documents.select("doc_id", "file_path", "content"), table, add)
     return StreamJob(output, {"documents": writer}, table, quarantine)

@@ -5,41 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flagwright.operators.runs import CASE, compared_runs
-from flagwright.sources.stored import StoredTable
+from flagwright.operators.runs import CASE, RUN, newest_runs, rows_in_runs
+from flagwright.scaling import broadcast_if_small, collect_if_small
+from flagwright.sources.stored import KeyedTable, StoredTable
 from flagwright.streaming.job import StreamJob, each_batch
+from flagwright.workspace import materialize
 
 
-class NewCaseList(StoredTable):
+class NewCaseList(KeyedTable):
     """The cases of each vendor's latest run that its previous run lacks, with their `flag_rows`.
 
-    Behind the list, the table keeps one row for every case of both runs. A run that has dropped out of
-    the newest two can never return to them, so the cost of a change does not grow with the history.
+    Behind the list, the table has one row for every case of a run, by run date, and `runs` names each vendor's
+    newest two. A change reads only the dates of those runs, judges only the cases that arrived unless a vendor's
+    runs have advanced, and writes only the rows that it changes. So its cost does not grow with the history.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        schema = "vendor_id string, case_id string, process_datetime timestamp_ntz, flag_rows bigint, is_new boolean"
-        super().__init__(spark, path, schema)
+        schema = """
+            vendor_id string, case_id string, process_datetime timestamp_ntz, flag_rows bigint, is_new boolean,
+            run_date date"""
+        super().__init__(spark, path, [*CASE, "process_datetime", "run_date"], schema, ["run_date"])
+        self.runs = StoredTable(spark, f"{path}/_runs", "vendor_id string, process_datetime timestamp_ntz")
 
     def read(self) -> DataFrame:
         """The current list."""
-        return super().read().where("is_new").drop("is_new")
+        return self._on_dates_of(self.runs.read()).where("is_new").drop("is_new", "run_date")
 
     def merge(self, flags: DataFrame, label: str) -> None:
         """Take in snapshot rows, and withdraw the entries that a late row or a newer run overturns."""
-        run = F.col("process_datetime")
+        run, case = F.col("process_datetime"), F.struct(*CASE)
+        arrived = materialize(rows_in_runs(flags).groupBy(*CASE, run).agg(F.count("*").alias("added")))
+        before = self.runs.read()
+        after = materialize(newest_runs(before.union(arrived.select(*RUN))))
+        advanced = after.join(before, RUN, "left_anti").groupBy("vendor_id").agg(F.lit(True).alias("advanced"))
+        touched = arrived.select(case.alias("touched")).distinct()
+        known = (
+            self._on_dates_of(before.join(arrived, "vendor_id", "left_semi"))
+            .join(broadcast_if_small(advanced), "vendor_id", "left")
+            .join(touched, case == F.col("touched"), "left")
+            .where(F.col("advanced") | F.col("touched").isNotNull())
+        )
         in_previous = F.bool_or(run == F.col("previous_run")).over(Window.partitionBy(*CASE))
-        merged = (
-            compared_runs(super().read().drop("is_new").unionByName(flags.withColumn("flag_rows", F.lit(1))))
-            .groupBy(*CASE, run, "latest_run", "previous_run")
-            .agg(F.sum("flag_rows").alias("flag_rows"))
+        changed = (
+            known.unionByName(arrived.join(after, RUN, "left_semi"), allowMissingColumns=True)
+            .groupBy(*CASE, run)
+            .agg(F.max("flag_rows").alias("had"), F.max("added").alias("added"), F.max("is_new").alias("was_new"))
+            .join(after.where(run == F.col("latest_run")).drop("process_datetime"), "vendor_id")
             .withColumn("is_new", (run == F.col("latest_run")) & (F.col("case_id").isNull() | ~in_previous))
+            .where(F.col("added").isNotNull() | (F.col("is_new") != F.col("was_new")))
+            .withColumns({"flag_rows": F.zeroifnull("had") + F.zeroifnull("added"), "run_date": run.cast("date")})
         )
-        self.replace(merged, label)
+        self.upsert(changed, label)
+        self.runs.replace(after, label)
+
+    def _on_dates_of(self, runs: DataFrame) -> DataFrame:
+        """At least the stored rows of these runs."""
+        rows, dates = super().read(), collect_if_small(runs.select(F.col("process_datetime").cast("date")).distinct())
+        return rows if dates is None else rows.where(F.col("run_date").isin(dates.column(0).to_pylist()))
 
 
 def newly_flagged(history: DataFrame, output: str) -> StreamJob:
     """Keep the list of newly flagged cases current after every micro-batch of snapshot rows."""
     cases = NewCaseList(history.sparkSession, f"{output}/table")
-    writer = each_batch(history.select(*CASE, "process_datetime"), cases, cases.merge)
+    writer = each_batch(history.select(*CASE, "process_datetime"), cases.runs, cases.merge)
     return StreamJob(output, {"flags": writer}, cases)

@@ -6,10 +6,11 @@ under its own label, so a batch that Spark replays after a stop is not written t
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -83,6 +84,20 @@ def each_batch(stream: DataFrame, table: StoredTable, write: BatchWrite) -> Data
     return stream.writeStream.outputMode("update").foreachBatch(write_once)
 
 
+def each_trigger(spark: SparkSession, work: Callable[[], None]) -> dict[str, DataStreamWriter]:
+    """The writers of a job that calls `work` once per trigger and keeps its own record of what is done.
+
+    The stream is only a clock. It has nothing to resume, so it gets a checkpoint of its own.
+    """
+
+    def tick(rows: DataFrame, batch_no: int) -> None:
+        with scratch_scope(spark):
+            work()
+
+    clock = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return {f"clock-{uuid.uuid4().hex}": clock.writeStream.foreachBatch(tick)}
+
+
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the micro-batch that first brings it.
 

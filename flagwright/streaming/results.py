@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from flagwright.functions.labels import day_label, week_start
 from flagwright.operators.exceptions import EXCEPTION_COLUMNS, failed_rows
-from flagwright.sources.stored import KeyedTable, StoredTable
+from flagwright.sources.stored import FEW_COMMITS, KeyedTable, StoredTable
 from flagwright.streaming.job import StreamJob, each_batch, first_sightings
 
 
@@ -43,6 +43,6 @@ def weekly_counts(results: DataFrame, output: str) -> StreamJob:
 def exception_feed(results: DataFrame, output: str) -> StreamJob:
     """Append each distinct exception of a vendor and batch to a table once, when it is first seen."""
     schema = "vendor_id string, batch_id string, patient_id string, case_id string, qc_rule_no int, qc_rule string"
-    table = StoredTable(results.sparkSession, f"{output}/table", schema)
+    table = StoredTable(results.sparkSession, f"{output}/table", schema, max_commits=FEW_COMMITS)
     fresh = first_sightings(failed_rows(results).select("vendor_id", "batch_id", *EXCEPTION_COLUMNS))
     return StreamJob(output, {"exceptions": each_batch(fresh, table, table.append)}, table)

@@ -7,12 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwright.functions.times import INDIA, parse_typed_time, time_literal, to_wall_time, typed_time_fault
+from flagwright.functions.labels import week_start
+from flagwright.functions.times import INDIA, parse_typed_time, to_wall_time, typed_time_fault
 from flagwright.operators.runs import CASE
 from flagwright.operators.statuses import case_events, current_statuses, first_follow_ups, timed_case_updates
 from flagwright.scaling import evaluate_once
 from flagwright.skew import HotKeys, salted_join
-from flagwright.sources.stored import KeyedTable, StoredTable
+from flagwright.sources.stored import FEW_COMMITS, KeyedTable, StoredTable
 from flagwright.sources.tables import SCHEMAS
 from flagwright.streaming.job import StreamJob, each_batch, first_sightings
 from flagwright.workspace import materialize
@@ -25,7 +26,9 @@ def case_statuses(updates: DataFrame, output: str) -> StreamJob:
         vendor_id string, case_id string, update_id bigint, case_status string,
         status_utc timestamp_ntz, status_india timestamp_ntz"""
     table = KeyedTable(spark, f"{output}/table", CASE, schema)
-    quarantine = StoredTable(spark, f"{output}/quarantine", f"{SCHEMAS['case_updates']}, reason string")
+    quarantine = StoredTable(
+        spark, f"{output}/quarantine", f"{SCHEMAS['case_updates']}, reason string", max_commits=FEW_COMMITS
+    )
 
     latest = current_statuses(timed_case_updates(updates)).withColumns(
         {"status_utc": F.col("instant"), "status_india": to_wall_time(F.col("instant"), INDIA)}
@@ -75,11 +78,11 @@ def failure_follow_ups(
     A join of the two streams would pair all failures of a busy case with all of its updates. Instead,
     both go into one stored log of events, and each micro-batch works out again only the failures that it
     can affect: those of its own cases, from `within` before their earliest new event up to their latest.
+    The log is divided by week and compacts itself, and a micro-batch reads only the weeks around its own events.
     """
     spark = results.sparkSession
-    events = StoredTable(
-        spark, f"{output}/events", "vendor_id string, case_id string, at timestamp_ntz, is_failure boolean, id bigint"
-    )
+    event_schema = "vendor_id string, case_id string, at timestamp_ntz, is_failure boolean, id bigint, week date"
+    events = StoredTable(spark, f"{output}/events", event_schema, ["week"], FEW_COMMITS)
     schema = """
         record_id bigint, vendor_id string, case_id string, checked_at timestamp_ntz,
         update_id bigint, received_at timestamp_ntz"""
@@ -87,12 +90,12 @@ def failure_follow_ups(
     at, reach = F.col("at"), F.lit(within)
 
     def match(arrived: DataFrame, label: str) -> None:
-        events.append(arrived, label)
+        arrived = materialize(arrived)
+        events.append(arrived.withColumn("week", week_start(at)).hint("rebalance", "week"), label)
         spans = materialize(arrived.groupBy(*CASE).agg(F.min(at).alias("earliest"), F.max(at).alias("latest")))
-        earliest, latest = spans.select(F.min("earliest"), F.max("latest")).first()
-        if earliest is None:
-            return
-        recent = events.read().where(at.between(time_literal(earliest) - reach, time_literal(latest) + reach))
+        in_reach = F.sequence(week_start(at - reach), week_start(at + reach), F.expr("INTERVAL 7 DAYS"))
+        weeks = [week for (week,) in arrived.select(F.explode(in_reach)).distinct().collect()]
+        recent = events.read().where(F.col("week").isin(weeks)).drop("week")
         cases = HotKeys.find(recent, CASE)
         until = F.when(F.col("is_failure"), F.col("latest")).otherwise(F.col("latest") + reach)
         nearby = salted_join(recent, spans, cases).where(at.between(F.col("earliest") - reach, until))

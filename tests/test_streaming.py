@@ -7,6 +7,7 @@ import pytest
 
 from flagwright.operators.outlines import page_summary
 from flagwright.sources.csv_folder import CsvFolder
+from flagwright.sources.stored import FEW_COMMITS
 from flagwright.sources.tables import read_stream
 from flagwright.streaming import files, flags, results, updates
 from tests.support import assert_rows, configured, table_of, write_tree
@@ -98,6 +99,21 @@ def test_new_flags_are_withdrawn_by_late_rows_and_newer_runs(feed):
         assert_rows(job.read().drop("vendor_id"), expected)
 
 
+def test_small_batches_write_only_their_changes_and_do_not_pile_up(spark, tmp_path):
+    def merge(label, rows):
+        cases.merge(table_of(spark, "flagged_history", "vendor_id case_id process_datetime", rows), label)
+
+    cases, week_later = flags.NewCaseList(spark, str(tmp_path)), NOON + timedelta(weeks=1)
+    merge("start", [(vendor, case, run) for vendor in "vw" for case, run in (("old", NOON), ("new", week_later))])
+    for number in range(50):
+        merge(f"batch-{number}", [("v", str(number), week_later)])
+        newest = cases.commits()[-1]
+        assert len(cases.commits()) <= 2 * FEW_COMMITS
+        if not newest.level:
+            assert_rows(cases.read_commits([newest]).select("vendor_id", "case_id"), [("v", str(number))])
+    assert_rows(cases.read().groupBy("vendor_id").count(), [("v", 51), ("w", 1)])
+
+
 def test_an_older_update_never_changes_a_status(feed):
     columns, ten = "update_id vendor_id case_id case_status status_time_text", "1/6/2025 10:00:00 AM"
     feed(updates.case_statuses, case_updates=(columns, [(5, "v", "a", "OPEN", ten), (1, "v", None, "X", ten)]))
@@ -145,18 +161,22 @@ def test_each_document_is_outlined_once(feed):
 
 
 @pytest.mark.parametrize("chunk_bytes", [8, 1000])
-def test_each_delivery_is_taken_once_however_old(spark, tmp_path, chunk_bytes):
-    inbox, output = tmp_path / "inbox", tmp_path / "out"
-    for wave in (
-        {"a.csv": "h,h\n1,\nragged\n"},
-        {"a (2).csv": "h,h\n1,\n", "old/b.csv": "h\n2,2", "c.tmp": "h\n3,3"},
-        {},
-    ):
-        write_tree(inbox, wave)
-        if "a (2).csv" in wave:
-            os.utime(inbox / "a (2).csv", (0, 0))
-        forget_last_batch(output)
-        job = files.csv_consolidation(CsvFolder(spark, str(inbox), chunk_bytes), str(output), ["left", "right"])
-        combined = job.catch_up()
-    assert_rows(combined, [("inbox/a.csv", "1", ""), ("inbox/a (2).csv", "1", "")])
-    assert_rows(job.quarantine.read(), [("inbox/a.csv", 1, ["ragged"])])
+def test_each_delivery_is_taken_once_however_old_and_however_named(spark, tmp_path, monkeypatch, chunk_bytes):
+    def start():
+        return files.csv_consolidation(CsvFolder(spark, str(inbox), chunk_bytes), f"{tmp_path}/out", ["left", "right"])
+
+    inbox, names = tmp_path / "inbox", ["a (2).csv", "_b.csv", ".c.csv", "drop 10:30.csv"]
+    write_tree(inbox, {"a.csv": "h,h\n1,\nragged\n", "latin.csv": "h,h\n1,größe\n".encode("latin-1")})
+    stopping = start()
+    monkeypatch.setattr(stopping.quarantine, "append", lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        stopping.catch_up()
+
+    write_tree(inbox, dict.fromkeys(names, "h,h\n1,\n") | {"old/b.csv": "h\n2,2", "c.tmp": "h\n3,3"})
+    os.utime(inbox / "a (2).csv", (0, 0))
+    for job in (start(), start()):
+        assert_rows(job.catch_up(), [(f"inbox/{name}", "1", "") for name in ["a.csv", *names]])
+    rejected = [("inbox/a.csv", 1, ["ragged"], "ragged"), ("inbox/latin.csv", None, None, "not_utf8")]
+    assert_rows(job.quarantine.read(), rejected)
+    write_tree(inbox, {"_last.csv": "h\n2,\n"})
+    assert job.catch_up().count() == 6
