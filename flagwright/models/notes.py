@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from flagwright.scaling import collect_catalogue
 
 
-def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size: int = 1 << 16) -> DataFrame:
+def suggest_rules(results: DataFrame, first_scored_batch: str, buckets: int = 1 << 16) -> DataFrame:
     """A `suggested_rule_no` for each noted row that lacks a rule number, by naive Bayes on its words.
 
     The model learns from the batches before `first_scored_batch`. Later rows that do have a rule are
     scored as well, which shows how far to trust it. A word counts once per note, so that one very long
-    note does not outweigh the others.
+    note does not outweigh the others. Words are hashed into `buckets`, so none is left out however many
+    there are, and the model has one feature for each bucket that is in use.
     """
     rule, batch = F.col("qc_rule_no"), F.col("batch_id")
     noted = results.where(F.trim("reviewer_note") != "")
@@ -24,13 +25,14 @@ def suggest_rules(results: DataFrame, first_scored_batch: str, vocabulary_size:
     scored = noted.where(rule.isNull() | ((rule > 0) & (batch >= first_scored_batch)))
     scored = scored.select("record_id", "qc_rule_no", "reviewer_note").distinct()
 
-    words = F.regexp_extract_all(F.lower("reviewer_note"), F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0).alias("words")
+    words = F.regexp_extract_all(F.lower("reviewer_note"), F.lit(r"[\p{L}\p{M}\p{N}]+|\S"), 0)
+    words = F.transform(words, lambda word: F.pmod(F.xxhash64(word), F.lit(buckets)).cast("string")).alias("words")
     rules = sorted(number for (number,) in collect_catalogue(training.select(rule).distinct(), of="rules"))
     if len(rules) < 2:
         return scored.withColumn("suggested_rule_no", F.lit(min(rules, default=None)).cast("int"))
 
     examples = training.select(words, (F.array_position(F.lit(rules), rule) - 1).alias("label"))
-    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=vocabulary_size, binary=True)
+    counter = CountVectorizer(inputCol="words", outputCol="features", vocabSize=buckets, binary=True)
     model = Pipeline(stages=[counter, NaiveBayes(smoothing=0.3)]).fit(examples)
     predicted = model.transform(scored.select("*", words))
     return predicted.select(*scored.columns, F.lit(rules)[F.col("prediction").cast("int")].alias("suggested_rule_no"))
