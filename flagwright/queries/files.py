@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagwright.operators import deliveries, outlines, xml_structure
-from flagwright.operators.statuses import conflicting_statuses
-from flagwright.operators.typed_times import validly_timed
+from flagwright.operators import channels, deliveries, outlines, xml_structure
 from flagwright.plans import csv_intake, xml_intake
 from flagwright.plans.outputs import store, store_load
+from flagwright.plans.status_timeline import StatusTimeline
 from flagwright.scaling import spread
 from flagwright.sources.csv_folder import in_pieces
-from flagwright.sources.tables import read_table
-from flagwright.sources.xml_elements import read_elements
+from flagwright.sources.tables import read_table, stack
 from flagwright.workspace import new_folder
 
 
@@ -55,6 +53,11 @@ def xml_case_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return xml_intake.load_case_messages(_documents(spark, data_dir), new_folder(spark, "xml-cases")).table.read()
 
 
+def xml_job_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported job definitions into a table of their steps, with the switches and settings of each."""
+    return xml_intake.load_job_steps(_documents(spark, data_dir), new_folder(spark, "xml-jobs")).table.read()
+
+
 def xml_element_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every XML element with its parent, size and page span."""
     return xml_structure.element_index(_documents(spark, data_dir))
@@ -77,15 +80,24 @@ def xml_duplicate_outlines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cases on whose latest status the update feed, the CSV deliveries and the XML messages disagree."""
-    delivered = deliveries.by_position(deliveries.delivery_records(_csv_files(spark, data_dir)))
-    elements = read_elements(_documents(spark, data_dir).select("doc_id", "content"), xml_structure.CASE_MESSAGE_FIELDS)
-    return conflicting_statuses(
-        {
-            "feed": validly_timed(read_table(spark, data_dir, "case_updates"), "status_time_text"),
-            "csv": validly_timed(delivered, "status_time"),
-            "xml": xml_structure.message_cases(elements).withColumnRenamed("status_utc", "instant"),
-        }
-    )
+    return channels.conflicting_statuses(stack(_status_reports(spark, data_dir)))
+
+
+def case_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every case's status periods from the feed, then merge in the CSV deliveries and, twice, the XML."""
+    timeline = StatusTimeline(spark, new_folder(spark, "timeline"))
+    feed, csv, xml = _status_reports(spark, data_dir)
+    for load in (feed, csv, xml, xml):
+        timeline.merge(load)
+    return timeline.read()
+
+
+def _status_reports(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return [
+        channels.feed_reports(read_table(spark, data_dir, "case_updates")),
+        channels.csv_reports(deliveries.delivery_records(_csv_files(spark, data_dir))),
+        channels.xml_reports(_documents(spark, data_dir)),
+    ]
 
 
 def _csv_files(spark: SparkSession, data_dir: str) -> DataFrame:

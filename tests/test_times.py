@@ -153,21 +153,6 @@ def test_dwell_times_are_elapsed_time_across_a_clock_change(spark):
     )
 
 
-def test_sources_conflict_only_on_their_latest_statuses(spark):
-    def source(*rows):
-        dated = [("v", case, status, day and datetime(2025, 1, day)) for case, status, day in rows]
-        return local_table(spark, dated, "vendor_id string, case_id string, case_status string, instant timestamp_ntz")
-
-    sources = {
-        "a": source(("agreed", "OLD", 1), ("agreed", " open", 2), ("differs", "OPEN", 1), ("alone", "X", 1)),
-        "b": source(("agreed", "OPEN", 3), ("differs", "HELD", 2), ("alone", "", 2), ("alone", "Y", None)),
-        "c": source((None, "X", 1)),
-    }
-    assert_rows(
-        statuses.conflicting_statuses(sources), [("v", "differs", "OPEN", "HELD", None, "b", datetime(2025, 1, 2))]
-    )
-
-
 def test_status_in_force_includes_an_update_at_the_run_time(spark):
     noon, second = datetime(2025, 1, 6, 20), timedelta(seconds=1)
     flags = [("v", "c", noon - second), ("v", "c", noon), ("v", "c", noon), ("v", "other", noon), ("v", None, noon)]
