@@ -12,6 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from flagwright.functions.times import INDIA, PACIFIC
+from flagwright.operators import channels
 from flagwright.operators.vendors import route_results
 from flagwright.plans import (
     backfill,
@@ -24,7 +25,9 @@ from flagwright.plans import (
 )
 from flagwright.plans.outputs import Loaded, store
 from flagwright.plans.reports import ReportRun, configured_paths, conventional_paths, publish_reports
+from flagwright.plans.status_timeline import StatusTimeline
 from flagwright.plans.weekly_cycle import WeeklyCycle
+from flagwright.plans.workbooks import WorkbookRun, publish_workbooks
 from flagwright.queries import files, flags, logs, predictions, reports, results, updates
 from flagwright.scaling import sort_evenly
 from flagwright.session import build_session
@@ -71,10 +74,13 @@ _OPTIONS = {
     "--env": {"required": True, "help": "the environment, as the settings name it"},
     "--batch": {"required": True, "help": "the batch id"},
     "--vendor": {"action": "append", "help": "a vendor to include; all configured vendors by default"},
-    "--bucket": {"help": "the storage root, in place of the one in the settings"},
+    "--bucket": {"help": "a URI, absolute path or S3 bucket name, in place of the bucket in the settings"},
     "--by-convention": {"action": "store_true", "help": "use conventional paths instead of configured ones"},
     "--resume": {"action": "store_true", "help": "leave the reports of this batch that are already published"},
     "--state": {"required": True, "help": "the folder of the stored history, logs and registers"},
+    "--log-database": {"help": "the JDBC URL of the count logs; without it they lie in the state folder"},
+    "--log-tables": {"nargs": 2, "default": count_history.LOG_NAMES, "help": "the rule log and the weekly log there"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "runs before this UTC time are archived"},
     "--run-time": {"required": True, "type": datetime.fromisoformat, "help": "the time of the run, in UTC"},
     "--run-day": {"required": True, "type": date.fromisoformat, "help": "the day of the run"},
     "--columns": {"nargs": "+", "help": "the expected columns; those of the first file by default"},
@@ -88,9 +94,10 @@ _OPTIONS = {
     "output": {"help": "where the output goes"},
     "url": {"help": "the JDBC URL of the database"},
     "table": {"help": "the name of the result table"},
-    "bucket": {"help": "the storage root of the reports"},
+    "bucket": {"help": "the URI, absolute path or S3 bucket name under which the reports lie"},
     "location": {"help": "a report path or outbound path, relative to the bucket"},
     "position": {"type": int, "help": "the section, counted from 1"},
+    "channel": {"choices": channels.CHANNELS, "help": "a Parquet table of updates or of XML files, or a CSV folder"},
     "query": {"choices": sorted(QUERIES), "metavar": "query", "help": "one of: %(choices)s"},
     "stream": {"choices": STREAMS},
     "folders": {"nargs": "+", "help": "the folder to watch; for follow-ups, that of results and that of updates"},
@@ -108,35 +115,44 @@ def report(spark: SparkSession, args: argparse.Namespace) -> int:
         args.env,
         args.batch,
         vendor_ids=args.vendor,
-        store=ReportStore(spark, args.bucket) if args.bucket else None,
+        store=ReportStore.named(spark, args.bucket) if args.bucket else None,
         paths=conventional_paths if args.by_convention else configured_paths,
         resume=args.resume,
     )
     return _print_run(run)
 
 
+def workbooks(spark: SparkSession, args: argparse.Namespace) -> int:
+    """Build, store and publish the vendors' QC reports as spreadsheet workbooks."""
+    open_table, bucket = _tables(spark, args.tables), ReportStore.named(spark, args.bucket) if args.bucket else None
+    history = open_table(args.history_table)
+    run = publish_workbooks(
+        spark, args.settings, open_table, history, args.env, args.batch, vendor_ids=args.vendor, store=bucket
+    )
+    return _print_run(run, ".xlsx")
+
+
 def weekly_cycle(spark: SparkSession, args: argparse.Namespace) -> int:
     """Snapshot the failures, log the counts and publish the reports. Safe to repeat."""
     cycle = WeeklyCycle(
         args.settings,
         _tables(spark, args.tables),
         flag_history.history_table(spark, f"{args.state}/history"),
-        count_history.CountLogs.at(spark, args.state),
-        ReportStore(spark, args.bucket) if args.bucket else None,
+        _count_logs(spark, args),
+        ReportStore.named(spark, args.bucket) if args.bucket else None,
     )
     return _print_run(cycle.run(args.env, args.batch, args.run_time))
 
 
 def backfill_reports(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store a report for every batch of a result table, and publish each vendor's newest."""
-    bucket = ReportStore(spark, args.bucket)
-    batches = backfill.store_batch_reports(spark.read.parquet(args.input), bucket)
-    backfill.publish_batches(bucket, {vendor_id: max(own) for vendor_id, own in batches.items()})
+    bucket = ReportStore.named(spark, args.bucket)
+    backfill.publish_batches(bucket, backfill.store_batch_reports(spark.read.parquet(args.input), bucket))
 
 
 def export_section(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write one section of a stored report as CSV, for a spreadsheet."""
-    section = ReportStore(spark, args.bucket).read_section(args.location, args.position)
+    section = ReportStore.named(spark, args.bucket).read_section(args.location, args.position)
     write_csv(sort_evenly(section, ["qc_rule_no"]), args.output)
 
 
@@ -144,7 +160,7 @@ def record_history(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append one run's counts per rule to both history logs."""
     vendors = Settings.from_file(spark, args.settings).select(args.vendor)
     routed = route_results(spark, vendors, _tables(spark, args.tables))
-    count_history.record_history(routed, count_history.CountLogs.at(spark, args.state), args.batch, args.run_day)
+    count_history.record_history(routed, _count_logs(spark, args), args.batch, args.run_day)
 
 
 def recount_batches(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -163,6 +179,12 @@ def load_history(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_load(flag_history.load_history(spark.read.parquet(args.input), f"{args.state}/history"))
 
 
+def archive_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Move old runs from the stored history to its archive, and compact the rest."""
+    history, archive = (flag_history.history_table(spark, f"{args.state}/{name}") for name in ("history", "archive"))
+    flag_history.archive_old_runs(history, archive, args.cutoff)
+
+
 def merge_register(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a load of flag history into the register of all cases ever flagged."""
     flag_history.FlagRegister(spark, f"{args.state}/register").merge(spark.read.parquet(args.input))
@@ -181,6 +203,16 @@ def load_statuses(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_load(Loaded(statuses.table, statuses.quarantine))
 
 
+def merge_timeline(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the statuses that arrived by one channel into the table of every case's status periods."""
+    if args.channel == "csv":
+        load = channels.csv_reports(CsvFolder(spark, args.input).read())
+    else:
+        reports_in = channels.feed_reports if args.channel == "feed" else channels.xml_reports
+        load = reports_in(spark.read.parquet(args.input))
+    StatusTimeline(spark, f"{args.state}/timeline").merge(load)
+
+
 def age_times(spark: SparkSession, args: argparse.Namespace) -> None:
     """Store how long ago each typed time of a Parquet table was."""
     rows, quarantine = spark.read.parquet(args.input), StoredTable(spark, f"{args.output}/quarantine")
@@ -198,6 +230,11 @@ def render_pdfs(spark: SparkSession, args: argparse.Namespace) -> None:
     _print_load(xml_intake.render_folder(spark, args.input, args.output))
 
 
+def load_job_steps(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the steps of the exported job definitions in a Parquet table of XML files."""
+    _print_load(xml_intake.load_job_steps(spark.read.parquet(args.input), args.output))
+
+
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of input tables."""
     result = QUERIES[args.query](spark, args.input)
@@ -226,19 +263,23 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 _COMMANDS: dict[Callable, str] = {
     report: "--settings --tables --history-table --env --batch --vendor --bucket --by-convention --resume",
-    weekly_cycle: "--settings --tables --state --env --batch --run-time --bucket",
+    workbooks: "--settings --tables --history-table --env --batch --vendor --bucket",
+    weekly_cycle: "--settings --tables --state --env --batch --run-time --bucket --log-database --log-tables",
     backfill_reports: "input bucket",
     export_section: "bucket location position output",
-    record_history: "--settings --tables --state --batch --run-day --vendor",
+    record_history: "--settings --tables --state --batch --run-day --vendor --log-database --log-tables",
     recount_batches: "input --state",
     extract_failures: "url table output",
     load_history: "input --state",
+    archive_history: "--state --cutoff",
     merge_register: "input --state",
     consolidate_csv: "input output --columns",
     load_statuses: "input --state",
+    merge_timeline: "channel input --state",
     age_times: "input output --column --now --zone --now-zone",
     outline_xml: "input output",
     render_pdfs: "input output",
+    load_job_steps: "input output",
     query: "query input --output",
     stream: "stream folders output --once",
 }
@@ -276,9 +317,15 @@ def _tables(spark: SparkSession, source: str) -> TableOpener:
     return database_tables(spark, source) if source.startswith("jdbc:") else parquet_tables(spark, source)
 
 
-def _print_run(run: ReportRun) -> int:
+def _count_logs(spark: SparkSession, args: argparse.Namespace) -> count_history.CountLogs:
+    if args.log_database:
+        return count_history.CountLogs.in_database(spark, args.log_database, args.log_tables)
+    return count_history.CountLogs.at(spark, args.state)
+
+
+def _print_run(run: ReportRun | WorkbookRun, extension: str = "") -> int:
     for vendor_id, destination in run.published.items():
-        print(f"{vendor_id}\t{run.store.bucket.uri}/{destination.outbound_path}")
+        print(f"{vendor_id}\t{run.store.bucket.uri}/{destination.outbound_path}{extension}")
     return SOME_REFUSED if run.refused else 0
 
 
