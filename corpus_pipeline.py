@@ -6,6 +6,8 @@ the last return the columns that they were given, whatever those are named. An e
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ from flagwright.llm.languages import drop_unidentified, fit_languages
 from flagwright.llm.queries import SCHEDULES, read_table
 from flagwright.llm.secret_scan import redact_secrets
 from flagwright.llm.simhash import drop_near_duplicates
-from flagwright.workspace import materialize
+from flagwright.session import build_session
+from flagwright.workspace import materialize, scratch_scope
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,3 +78,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for number, (_, stage) in enumerate(STAGES):
         docs = stage(spark, materialize(docs) if number else docs, sf_dir)
     return docs
+
+
+def main() -> None:
+    """Write the mix as Parquet files, whose names are in training order, and remove the scratch tables."""
+    parser = argparse.ArgumentParser(description="From raw documents to a training mix.")
+    parser.add_argument("input", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the mix")
+    args, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, args.input).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
