@@ -11,6 +11,7 @@ used; and once the right chunk begins a pre-token at a true boundary, it goes on
 from __future__ import annotations
 
 import json
+import os
 from functools import partial
 from pathlib import Path
 
@@ -156,6 +157,8 @@ class _JsonEncoder:
         return len(words), {spans[at][0]: at for at in firsts}
 
     def _lengths(self, texts: list[str]) -> list[int]:
+        # Spark already runs one task on each core, so the library's own threads would only compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
         batches = (texts[first : first + _WORDS_AT_ONCE] for first in range(0, len(texts), _WORDS_AT_ONCE))
         return [len(encoding) for batch in batches for encoding in encode(batch)]
