@@ -1,4 +1,4 @@
-"""The QC report as the spreadsheet workbook that reviewers open, with one sheet for each section."""
+"""The QC report as the spreadsheet workbook that its recipients open, with one sheet for each section."""
 
 from __future__ import annotations
 
