@@ -16,6 +16,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A job or a micro-batch has more generated classes than the 100 that Spark keeps by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording where each column expression was written takes several calls to the JVM for every one of them.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
