@@ -3,7 +3,7 @@
 A word's score is the relative frequency of the longest n-gram ending in it that the corpus has, times a fixed factor
 for each longer one that it lacks. Whenever the corpus has an n-gram it also has the n-gram's shorter endings, so the
 logarithm of the score is a sum of *gains*: what each known n-gram adds to backing off by one word. Gains follow from
-the count tables alone. Scoring is then one inner join of the exploded n-grams with the gains and a sum per document,
+the count tables alone. Scoring is then one join of the exploded n-grams with the gains and a sum per document,
 and no step has to line the lookups of one word up again.
 
 N-grams are identified by 64-bit hashes, by which their tables are partitioned.
@@ -16,11 +16,12 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwright.llm.batches import Texts, per_text
+from flagwright.llm.batches import Texts, pieces, records, share
 from flagwright.llm.frames import identity, with_facts
 from flagwright.llm.words import ALPHANUMERIC, Words
 from flagwright.sources.tables import stack
@@ -28,6 +29,8 @@ from flagwright.workspace import materialize
 
 # Gains are whole multiples of this many nats, so that their sums do not depend on the order of the rows.
 _UNIT = 2.0**-24
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+_COUNTED_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -49,8 +52,15 @@ def fit_backoff(corpus: DataFrame, order: int = 2, backoff: float = 0.4, leave_o
     if order < 1:
         raise ValueError("The order must be at least 1")
     own = int(leave_one_out)
-    counted = _exploded(corpus.select("text"), order).groupBy("length", "context", "ending")
-    counts = materialize(counted.agg((F.count("*") - own).alias("count")).where("count > 0 or length = 1"))
+
+    def count_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in pieces(batch["text"], _COUNTED_AT_ONCE):
+                yield from _counted(texts, order)
+
+    partial = corpus.select("text").mapInArrow(count_in_pieces, "length long, context long, ending long, count long")
+    counts = partial.groupBy("length", "context", "ending").agg((F.sum("count") - own).alias("count"))
+    counts = materialize(counts.where("count > 0 or length = 1"))
     total = counts.where("length = 1").agg(F.sum(F.col("count") + own)).first()[0] or 0
     n_words = max(total - own, 1)
     return BackoffModel(stack(_with_gains(counts.where("count > 0"), n_words, order, backoff)), n_words, order, backoff)
@@ -67,22 +77,26 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
     row is scored by its own text. An empty table gives an empty one.
     """
     is_frequent = F.col("count") >= _frequent_count(model.grams, max_broadcast)
-    frequent = F.broadcast(model.grams.where(is_frequent).select("gram", "gain"))
-    rare = model.grams.where(~is_frequent).select("gram", "gain")
-    grams = _exploded(docs.select(identity().alias("doc"), "text").select("doc.*", "text"), model.order)
-
-    doc, is_word = ["doc_id", "variant"], F.col("length") == 1
-    looked_up = grams.join(frequent, "gram", "left").groupBy(*doc)
-    looked_up = looked_up.agg(
-        F.sum(F.coalesce("gain", F.lit(0))).alias("gain"),
-        F.count("*").alias("grams"),
-        F.count_if(is_word).alias("n_words"),
-        F.count_if(is_word & (F.col("place") == 0)).alias("copies"),
+    gains = model.grams.select("gram", "gain")
+    frequent = share(docs.sparkSession, _FrequentGrams(gains.where(is_frequent).toArrow(), model.order))
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first = 0
+            for texts in pieces(batch["text"]):
+                yield from frequent.value.explode(batch.drop_columns("text").slice(first, len(texts)), texts)
+                first += len(texts)
+
+    schema = "doc_id long, variant long, gram long, summary struct<gain:long, grams:long, n_words:long>"
+    grams = docs.select(identity().alias("doc"), "text").select("doc.*", "text").mapInArrow(explode, schema)
+    totals = {"gain": "coalesce(summary.gain, gain)", "grams": "summary.grams", "n_words": "summary.n_words"}
+    sums = (
+        grams.join(gains.where(~is_frequent), "gram", "left")
+        .where(F.col("gain").isNotNull() | F.col("summary").isNotNull())
+        .groupBy("doc_id", "variant")
+        .agg(*(F.expr(f"sum({total}) div count(summary)").alias(name) for name, total in totals.items()))
+        .withColumn("doc", F.struct("doc_id", "variant"))
     )
-    joined = grams.join(frequent, "gram", "left_anti").join(rare, "gram")
-    parts = stack([looked_up, joined.groupBy(*doc).agg(F.sum("gain").alias("gain"))])
-    per_copy = (F.expr(f"sum({name}) div sum(copies)").alias(name) for name in ("gain", "grams", "n_words"))
-    sums = parts.groupBy(F.struct(*doc).alias("doc")).agg(*per_copy)
 
     all_unknown = F.col("grams") * math.log(model.backoff) - F.col("n_words") * math.log(model.n_words)
     scores = sums.select("doc", "n_words", (all_unknown + F.col("gain") * _UNIT).alias("log_score"))
@@ -91,44 +105,71 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
-def _word_hashes(texts: Texts) -> pa.Array:
-    words = Words.of(texts.lower(), ALPHANUMERIC)
-    return pa.ListArray.from_arrays(words.offsets.astype(np.int32), words.hashes().view(np.int64))
+class _FrequentGrams:
+    """The gains of the most frequent n-grams."""
+
+    def __init__(self, gains: pa.Table, order: int):
+        self.grams, self.order = pd.Index(gains["gram"].to_numpy()), order
+        # A failed lookup gives the row -1, and so the added gain of 0.
+        self.gains = np.append(gains["gain"].to_numpy(), 0)
 
+    def explode(self, docs: pa.RecordBatch, texts: Texts) -> Iterator[pa.RecordBatch]:
+        """One row for each n-gram that is not among these, and one with a `summary` of the rest for each text."""
+        gain, sizes, others = np.zeros(len(texts), np.int64), [], []
+        for owners, context, ending in _grams(texts, self.order):
+            grams = _gram_hashes(context, ending)
+            rows = self.grams.get_indexer(grams)
+            bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+            gain += np.diff(np.append(0, self.gains[rows].cumsum())[bounds])
+            sizes.append(np.diff(bounds))
+            others.append(docs.take(owners[rows < 0]).append_column("gram", pa.array(grams[rows < 0])))
+        summaries = records(gain=gain, grams=sum(sizes), n_words=sizes[0])
+        # The hash of its text stands in for an n-gram, which deals the summaries out evenly.
+        yield docs.append_column("gram", docs["variant"]).append_column("summary", summaries)
+        yield from (rows.append_column("summary", pa.nulls(len(rows), summaries.type)) for rows in others)
 
-def _exploded(texts: DataFrame, order: int) -> DataFrame:
-    """One row for each n-gram: the `place` of its last word, its `length`, and its hash `gram`.
 
-    That is made from the hashes of its `context`, which lacks the last word, and its `ending`, which lacks the first.
+def _grams(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length, every n-gram's text, its context without the last word, and its ending without the first.
+
+    A single word has the context 0 and is its own ending.
     """
+    words = Words.of(texts.lower(), ALPHANUMERIC)
+    owners, ending = words.owners(), words.hashes().view(np.int64)
+    context = np.zeros_like(ending)
+    for length in range(1, order + 1):
+        yield owners, context, ending
+        if length < order:
+            shorter, follows = _gram_hashes(context, ending), owners[:-1] == owners[1:]
+            owners, context, ending = owners[1:][follows], shorter[:-1][follows], shorter[1:][follows]
+
+
+def _gram_hashes(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    mixed = context.view(np.uint64) * _MIXER
+    return (mixed ^ (mixed >> np.uint64(29))).view(np.int64) + ending
 
-    def parts(length: int, back: int) -> tuple[Column, Column]:
-        if length == 1:
-            return F.lit(None).cast("long"), F.get("words", F.col("place") - back)
-        return F.xxhash64(*parts(length - 1, back + 1)), F.xxhash64(*parts(length - 1, back))
-
-    def of_length(part: int) -> Column:
-        return F.coalesce(*(F.when(F.col("length") == length, parts(length, 0)[part]) for length in lengths))
-
-    lengths = list(range(1, order + 1))
-    return (
-        texts.withColumn("words", per_text(_word_hashes, "array<long>")("text"))
-        .select("*", F.posexplode_outer("words").alias("place", "word"))
-        .withColumn("length", F.explode(F.lit(lengths)))
-        .where(F.col("length") <= F.col("place") + 1)
-        .withColumns({"context": of_length(0), "ending": of_length(1)})
-        .withColumn("gram", F.xxhash64("context", "ending"))
-    )
+
+def _counted(texts: Texts, order: int) -> Iterator[pa.RecordBatch]:
+    for length, (_, context, ending) in enumerate(_grams(texts, order), start=1):
+        codes, distinct = pd.factorize(_gram_hashes(context, ending))
+        example = np.empty(len(distinct), np.int64)
+        example[codes] = np.arange(len(codes))
+        columns = {"context": context[example], "ending": ending[example], "count": np.bincount(codes)}
+        yield pa.record_batch({"length": np.full(len(distinct), length), **columns})
 
 
 def _with_gains(counts: DataFrame, n_words: int, order: int, backoff: float) -> Iterator[DataFrame]:
     """The count table of each length, joined with the next shorter one for relative frequencies and gains."""
+
+    def hashed(context: pa.Array, ending: pa.Array) -> pa.Array:
+        return pa.array(_gram_hashes(context.to_numpy(), ending.to_numpy()))
+
+    gram = F.arrow_udf(hashed, "long")("context", "ending")
     context_count, backed_off = F.lit(n_words), F.lit(1 / n_words)
     level = counts.where(F.col("length") == 1)
     for length in range(1, order + 1):
         frequency = F.col("count") / context_count
         gain = F.rint(F.log(frequency / backed_off / backoff) / _UNIT).cast("long")
-        gram = F.xxhash64("context", "ending")
         level = level.select(gram.alias("gram"), "count", gain.alias("gain"), frequency.alias("frequency"))
         level = materialize(level if length < order else level.drop("frequency"))
         yield level.drop("frequency")
