@@ -51,14 +51,15 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             file_system.delete(location, True)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute `rows` once into a scratch table and read them from there.
 
     This cuts the lineage, and gives later joins the table's true size to plan with. Nothing reads the
-    shuffle files behind the table again, so Spark is told to release them at once.
+    shuffle files behind the table again, so Spark is told to release them at once. A `folder` from
+    an earlier `new_folder` lets the table outlive the `scratch_scope` that it is computed in.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "table")
+    path = folder or new_folder(spark, "table")
     with defaults(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
