@@ -4,7 +4,8 @@ A *window* is the first `min_bytes` bytes of a suffix, and its *anchor* is the q
 Equal windows have equal anchors, so the suffix array can be sharded by anchor. Consecutive windows mostly share
 theirs, so they travel together as one *run*, which is what keeps the shuffles smaller than the text.
 
-1. Only the anchors are shuffled. A run whose anchor occurs nowhere else is already alone in its bucket.
+1. Only the anchors are shuffled. A run whose anchor occurs nowhere else is already alone in its bucket. Copies of a
+   whole text count once here; all but the earliest lose every window and take no further part.
 2. The other runs are cut out of their texts. Identical ones are merged, and those of an anchor that is too frequent
    for one shard are anchored again by longer q-grams.
 3. Each shard sorts its suffixes by bucket-pointer refinement (Schürmann and Stoye, 2007) to the depth of a window.
@@ -46,11 +47,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, shard_bytes: int = 1 <
     if min_bytes < 1:
         raise ValueError("A repeat has at least one byte")
     texts = docs.select(identity().alias("doc"), "text")
-    suspects = materialize(_suspect_runs(texts, min_bytes))
+    windows = (F.octet_length("text") - min_bytes + 1).alias("windows")
+    digests = materialize(texts.select("doc", _digest(), windows).where(F.col("windows") > 0))
+    firsts = digests.groupBy("digest").agg(F.min(seniority(F.col("doc")))["doc"].alias("doc"))
+    suspects = materialize(_suspect_runs(texts, min_bytes).join(firsts, "digest").drop("digest"))
     originals = _original_runs(_cut_runs(texts.join(suspects, "doc"), min_bytes), min_bytes, shard_bytes)
 
-    runs = suspects.select("doc", F.inline("runs")).drop("anchor").withColumn("original", F.lit(False))
-    runs = runs.unionByName(originals.withColumn("original", F.lit(True)))
+    copies = digests.join(firsts, "doc", "left_anti").select("doc", F.lit(0).alias("start"), "windows").distinct()
+    runs = suspects.select("doc", F.inline("runs")).drop("anchor").unionByName(copies)
+    runs = runs.withColumn("original", F.lit(False)).unionByName(originals.withColumn("original", F.lit(True)))
     by_doc = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "windows", "original")).alias("runs"))
 
     def spans_of(runs: pa.Array) -> pa.Array:
@@ -76,21 +81,28 @@ def _runs_of(column: str, min_bytes: int, gram_bytes: int) -> Column:
     return per_text(partial(anchored_runs, window_bytes=min_bytes, gram_bytes=gram_bytes), _RUNS)(column)
 
 
+def _digest() -> Column:
+    """A 128-bit hash of the text."""
+    return F.struct(F.xxhash64("text").alias("high"), F.xxhash64(F.lit(1), "text").alias("low")).alias("digest")
+
+
 def _suspect_runs(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """For each `doc`, the `runs` whose anchor occurs more than once in the corpus."""
+    """For each text's `digest`, the `runs` whose anchor also occurs elsewhere in it, or in another text."""
 
     def runs_in(rows: DataFrame) -> DataFrame:
         found = _runs_of("text", min_bytes, _gram_lengths(min_bytes)[0])
-        return rows.select("doc.*", F.inline(found))
+        marked = rows.select(_digest(), F.hash("doc").alias("salt"), found.alias("runs"))
+        return marked.select("digest.*", "salt", F.inline("runs"))
 
-    # An anchor that is hot in a sample is known to recur, so its runs need not meet in one task.
+    # An anchor that is hot in a sample is taken to recur, so its runs need not meet in one task.
     hot = HotKeys.find(runs_in(texts.sample(0.01, seed=0)), ["anchor"], sample_share=1.0)
     runs = runs_in(texts).withColumn("recurs", F.col("recurs") | hot.holds_row())
-    bucket = Window.partitionBy("anchor", F.when(hot.holds_row(), F.hash("doc_id", "variant", "start")))
+    runs = runs.withColumn("salt", F.when(hot.holds_row(), F.col("salt")))
+    bucket, place = Window.partitionBy("anchor", "salt"), F.xxhash64("low", "start")
     return (
-        runs.withColumn("shared", F.count("*").over(bucket) > 1)
+        runs.withColumn("shared", F.min(place).over(bucket) != F.max(place).over(bucket))
         .where(F.col("shared") | F.col("recurs"))
-        .groupBy(F.struct("doc_id", "variant").alias("doc"))
+        .groupBy(F.struct("high", "low").alias("digest"))
         .agg(F.collect_set(F.struct("anchor", "start", "windows")).alias("runs"))
     )
 
