@@ -6,7 +6,7 @@ logarithm of the score is a sum of *gains*: what each known n-gram adds to backi
 the count tables alone. Scoring is then one join of the exploded n-grams with the gains and a sum per document,
 and no step has to line the lookups of one word up again.
 
-N-grams are identified by 64-bit hashes, by which their tables are partitioned.
+N-grams and documents are identified by 64-bit hashes, by which the tables are partitioned.
 """
 
 from __future__ import annotations
@@ -21,16 +21,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagwright.llm.batches import Texts, pieces, records, share
-from flagwright.llm.frames import identity, with_facts
+from flagwright.llm.batches import Texts, changes, pieces, records, share
+from flagwright.llm.frames import with_facts
 from flagwright.llm.words import ALPHANUMERIC, Words
+from flagwright.scaling import shuffle_width
 from flagwright.sources.tables import stack
-from flagwright.workspace import materialize
+from flagwright.workspace import materialize, new_folder, scratch_scope
 
 # Gains are whole multiples of this many nats, so that their sums do not depend on the order of the rows.
 _UNIT = 2.0**-24
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
-_COUNTED_AT_ONCE = 2 << 20
+_COUNTED_AT_ONCE = 8 << 20
+# How many known n-grams a task of the join holds in memory.
+_GRAMS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -59,11 +62,15 @@ def fit_backoff(corpus: DataFrame, order: int = 2, backoff: float = 0.4, leave_o
                 yield from _counted(texts, order)
 
     partial = corpus.select("text").mapInArrow(count_in_pieces, "length long, context long, ending long, count long")
-    counts = partial.groupBy("length", "context", "ending").agg((F.sum("count") - own).alias("count"))
-    counts = materialize(counts.where("count > 0 or length = 1"))
-    total = counts.where("length = 1").agg(F.sum(F.col("count") + own)).first()[0] or 0
-    n_words = max(total - own, 1)
-    return BackoffModel(stack(_with_gains(counts.where("count > 0"), n_words, order, backoff)), n_words, order, backoff)
+    # The rows are partial counts already. Shuffling first spares each task a large hash table that would merge little.
+    by_gram = partial.repartition("context", "ending").groupBy("length", "context", "ending")
+    spark, folder = corpus.sparkSession, new_folder(corpus.sparkSession, "grams")
+    with scratch_scope(spark):
+        counts = materialize(by_gram.agg((F.sum("count") - own).alias("count")).where("count > 0 or length = 1"))
+        total = counts.where("length = 1").agg(F.sum(F.col("count") + own)).first()[0] or 0
+        n_words = max(total - own, 1)
+        grams = materialize(stack(_with_gains(counts.where("count > 0"), n_words, order, backoff)), folder)
+    return BackoffModel(grams, n_words, order, backoff)
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_000) -> DataFrame:
@@ -87,20 +94,23 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
                 yield from frequent.value.explode(batch.drop_columns("text").slice(first, len(texts)), texts)
                 first += len(texts)
 
-    schema = "doc_id long, variant long, gram long, summary struct<gain:long, grams:long, n_words:long>"
-    grams = docs.select(identity().alias("doc"), "text").select("doc.*", "text").mapInArrow(explode, schema)
+    doc = F.xxhash64("doc_id", "text")
+    schema = "doc long, gram long, summary struct<gain:long, grams:long, n_words:long>"
+    grams = docs.select(doc.alias("doc"), "text").mapInArrow(explode, schema)
+    tasks = max(shuffle_width(docs.sparkSession), model.grams.count() // _GRAMS_PER_TASK + 1)
+    rare = gains.where(~is_frequent).repartition(tasks, "gram").hint("shuffle_hash")
     totals = {"gain": "coalesce(summary.gain, gain)", "grams": "summary.grams", "n_words": "summary.n_words"}
     sums = (
-        grams.join(gains.where(~is_frequent), "gram", "left")
+        grams.repartition(tasks, "gram")
+        .join(rare, "gram", "left")
         .where(F.col("gain").isNotNull() | F.col("summary").isNotNull())
-        .groupBy("doc_id", "variant")
+        .groupBy("doc")
         .agg(*(F.expr(f"sum({total}) div count(summary)").alias(name) for name, total in totals.items()))
-        .withColumn("doc", F.struct("doc_id", "variant"))
     )
 
     all_unknown = F.col("grams") * math.log(model.backoff) - F.col("n_words") * math.log(model.n_words)
     scores = sums.select("doc", "n_words", (all_unknown + F.col("gain") * _UNIT).alias("log_score"))
-    scored = with_facts(docs, identity(), materialize(scores))
+    scored = with_facts(docs, doc, materialize(scores))
     scored = scored.withColumns({name: F.coalesce(name, F.lit(0)) for name in ("n_words", "log_score")})
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
@@ -124,8 +134,8 @@ class _FrequentGrams:
             sizes.append(np.diff(bounds))
             others.append(docs.take(owners[rows < 0]).append_column("gram", pa.array(grams[rows < 0])))
         summaries = records(gain=gain, grams=sum(sizes), n_words=sizes[0])
-        # The hash of its text stands in for an n-gram, which deals the summaries out evenly.
-        yield docs.append_column("gram", docs["variant"]).append_column("summary", summaries)
+        # The hash of its document stands in for an n-gram, which deals the summaries out evenly.
+        yield docs.append_column("gram", docs["doc"]).append_column("summary", summaries)
         yield from (rows.append_column("summary", pa.nulls(len(rows), summaries.type)) for rows in others)
 
 
@@ -151,11 +161,12 @@ def _gram_hashes(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
 
 def _counted(texts: Texts, order: int) -> Iterator[pa.RecordBatch]:
     for length, (_, context, ending) in enumerate(_grams(texts, order), start=1):
-        codes, distinct = pd.factorize(_gram_hashes(context, ending))
-        example = np.empty(len(distinct), np.int64)
-        example[codes] = np.arange(len(codes))
-        columns = {"context": context[example], "ending": ending[example], "count": np.bincount(codes)}
-        yield pa.record_batch({"length": np.full(len(distinct), length), **columns})
+        # Equal n-grams come together, and so do those of one context, which lets the shuffle compress them.
+        in_order = np.argsort((context << 40) + (_gram_hashes(context, ending) >> 24))
+        context, ending = context[in_order], ending[in_order]
+        heads = np.flatnonzero(changes(context) | changes(ending))
+        columns = {"context": context[heads], "ending": ending[heads], "count": np.diff(heads, append=len(ending))}
+        yield pa.record_batch({"length": np.full(len(heads), length), **columns})
 
 
 def _with_gains(counts: DataFrame, n_words: int, order: int, backoff: float) -> Iterator[DataFrame]:
@@ -171,7 +182,7 @@ def _with_gains(counts: DataFrame, n_words: int, order: int, backoff: float) ->
         frequency = F.col("count") / context_count
         gain = F.rint(F.log(frequency / backed_off / backoff) / _UNIT).cast("long")
         level = level.select(gram.alias("gram"), "count", gain.alias("gain"), frequency.alias("frequency"))
-        level = materialize(level if length < order else level.drop("frequency"))
+        level = materialize(level) if length < order else level
         yield level.drop("frequency")
         if length < order:
             contexts = level.select(F.col("gram").alias("context"), F.col("count").alias("context_count"))
