@@ -60,9 +60,7 @@ def pieces(column: pa.Array, max_bytes: int = PIECE_BYTES) -> Iterator[Texts]:
         first = end
 
 
-def per_text(
-    compute: Callable[[Texts], pa.Array | np.ndarray | list], returns: str, max_bytes: int = PIECE_BYTES
-) -> Callable[[Column | str], Column]:
+def per_text(compute: Callable[[Texts], pa.Array | np.ndarray | list], returns: str) -> Callable[..., Column]:
     """Make a column function from `compute`, which gives one value of the SQL type `returns` for each text."""
     sql_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(sql_type)
@@ -71,7 +69,7 @@ def per_text(
         return values.cast(arrow_type) if isinstance(values, pa.Array) else pa.array(values, arrow_type)
 
     def in_pieces(column: pa.Array) -> pa.Array:
-        return pa.concat_arrays([typed([]), *(typed(compute(texts)) for texts in pieces(column, max_bytes))])
+        return pa.concat_arrays([typed([]), *(typed(compute(texts)) for texts in pieces(column))])
 
     return F.arrow_udf(in_pieces, sql_type)
 

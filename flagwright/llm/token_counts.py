@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import os
 from functools import partial
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -35,9 +36,9 @@ _ENCODED = "n_tokens long, head map<int,int>, tail map<int,int>"
 _WIDENING = 8
 # How many characters a pre-tokenizer may look past a boundary, white space and special strings aside.
 _VIEW_AHEAD = 8
-# Short texts are counted in large pieces, within which each distinct word is encoded once.
-_COUNTED_AT_ONCE = 8 << 20
-_WORDS_AT_ONCE = 4096
+_WORDS_AT_ONCE = 1024
+# Each worker remembers the counts of this many words of up to this length, and starts afresh when it has more.
+_REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 48
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
@@ -68,7 +69,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768
         overlap *= _WIDENING
         chunk_chars = max(chunk_chars, overlap)
 
-    in_one_chunk = per_text(lambda texts: encoder.value.count(texts), "long", _COUNTED_AT_ONCE)
+    in_one_chunk = per_text(lambda texts: encoder.value.count(texts), "long")
     short = docs.where(~is_long).drop("n_tokens").withColumn("n_tokens", in_one_chunk("text"))
     return short.union(with_facts(docs.where(is_long), digest, stack(settled)))
 
@@ -127,6 +128,7 @@ class _JsonEncoder:
         spec = json.loads(content) | {"truncation": None, "padding": None, "post_processor": None}
         splitter, specials = spec.get("pre_tokenizer") or {}, spec.get("added_tokens", [])
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
+        self.remembered: dict[bytes, int] = {}
         self.view_ahead = _VIEW_AHEAD + max((len(token["content"]) for token in specials), default=0)
         # The plain byte-level pattern always begins a pre-token at a space that follows a visible character.
         self.splits_at_spaces = (
@@ -136,17 +138,19 @@ class _JsonEncoder:
         )
 
     def count(self, texts: Texts) -> np.ndarray | list[int]:
-        """The number of tokens in each text."""
+        """The number of tokens in each text. Where words are sure to be encoded apart, each is encoded only once."""
         if not self.splits_at_spaces:
             return [self._lengths([text])[0] for text in texts.strings()]
         data = np.frombuffer(texts.data, np.uint8)
         is_bound = np.ones(len(data) + 1, bool)
-        is_bound[1:-1] = (data[1:] == ord(" ")) & (data[:-1] > ord(" ")) & (data[:-1] <= ord("~"))
+        # No printable ASCII character, and none from U+00C0 to U+07FF, is white space.
+        ends_visible = (data > ord(" ")) & (data <= ord("~"))
+        ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
+        is_bound[1:-1] = (data[1:] == ord(" ")) & ends_visible[:-1]
         is_bound[texts.offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = Texts(texts.data, bounds).column().dictionary_encode()
-        spellings = [word.decode(errors="replace") for word in words.dictionary.to_numpy(zero_copy_only=False)]
-        lengths = np.array(self._lengths(spellings), np.int64)[words.indices.to_numpy()]
+        lengths = self._word_lengths(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
         return np.diff(np.append(0, lengths.cumsum())[np.searchsorted(bounds, texts.offsets)])
 
     def boundaries(self, text: str) -> tuple[int, dict[int, int]]:
@@ -156,6 +160,15 @@ class _JsonEncoder:
         firsts = (at for at in range(1, len(words)) if words[at] != words[at - 1] and spans[at][0] >= spans[at - 1][1])
         return len(words), {spans[at][0]: at for at in firsts}
 
+    def _word_lengths(self, words: np.ndarray) -> np.ndarray:
+        if len(self.remembered) > _REMEMBERED_WORDS:
+            self.remembered.clear()
+        lengths = np.fromiter(map(self.remembered.get, words, repeat(-1)), np.int64, len(words))
+        is_new = lengths < 0
+        lengths[is_new] = counted = self._lengths([word.decode(errors="replace") for word in words[is_new]])
+        self.remembered.update(pair for pair in zip(words[is_new], counted) if len(pair[0]) <= _REMEMBERED_BYTES)
+        return lengths
+
     def _lengths(self, texts: list[str]) -> list[int]:
         # Spark already runs one task on each core, so the library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
