@@ -24,6 +24,7 @@ from flagwright.llm.frames import as_lookup, unused_name, with_fields
 from flagwright.operators.ordered import first_per_group
 from flagwright.scaling import collect_catalogue, evaluate_once
 from flagwright.sources.tables import local_table
+from flagwright.workspace import materialize
 
 UNDETERMINED = "und"
 
@@ -100,8 +101,7 @@ def fit_languages(
     """
     keyed = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER.pattern))
     keyed = keyed.select("lang", "text", F.xxhash64("text").alias("lot"))
-    lots = keyed.select("lang", "lot").distinct()
-    chosen = as_lookup(first_per_group(lots, ["lang"], ["lot"], max_examples, "place"))
+    chosen = as_lookup(_lowest_lots(materialize(keyed.select("lang", "lot").distinct()), max_examples))
     labels = collect_catalogue(chosen.where(F.col("place") == 1).select("lang"), "languages")
     learned = _by_family((label for (label,) in labels), families)
     contests = [learned, *map(_members, learned)]
@@ -151,6 +151,18 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float =
     return evaluate_once(docs, name, _prediction(docs, model)).where(is_identified).drop(name)
 
 
+def _lowest_lots(lots: DataFrame, count: int) -> DataFrame:
+    """Each language's `count` lowest lots, with their `place`.
+
+    Lots are spread evenly over their range, so a language's size tells below which value they lie. Only that part,
+    with a wide margin, is sorted, and no task gets a whole language.
+    """
+    sizes = as_lookup(lots.groupBy("lang").agg(F.count("*").alias("size")))
+    expected_place = (F.col("lot") / 2.0**64 + 0.5) * F.col("size")
+    lowest = lots.join(sizes, "lang").where(expected_place <= 2 * count + 100).drop("size")
+    return first_per_group(lowest, ["lang"], ["lot"], count, "place")
+
+
 def _prediction(docs: DataFrame, model: LanguageModel) -> Column:
     shared = share(docs.sparkSession, model)
     return per_text(lambda texts: shared.value.predict(texts), "lang_pred string, score double")("text")
