@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import json
 import os
+import string
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import repeat
+from itertools import repeat, takewhile
 from pathlib import Path
 
 import numpy as np
@@ -36,9 +38,13 @@ _ENCODED = "n_tokens long, head map<int,int>, tail map<int,int>"
 _WIDENING = 8
 # How many characters a pre-tokenizer may look past a boundary, white space and special strings aside.
 _VIEW_AHEAD = 8
-_WORDS_AT_ONCE = 1024
+_WORDS_AT_ONCE = 256
 # Each worker remembers the counts of this many words of up to this length, and starts afresh when it has more.
 _REMEMBERED_WORDS, _REMEMBERED_BYTES = 1_000_000, 48
+_IS_PLAIN = bytes(bytes([byte]).isalnum() for byte in range(256))
+
+BoundaryAt = Callable[[int], int | None]
+"""For a token's number, the character at which it starts if it begins a pre-token."""
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768, overlap: int = 256) -> DataFrame:
@@ -56,7 +62,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, chunk_chars: int = 32_768
     if not 0 < overlap <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk")
     encoder = share(docs.sparkSession, _load(Path(tokenizer_file)))
-    is_long, digest = F.coalesce(F.length("text"), F.lit(0)) > chunk_chars + overlap, F.sha2("text", 256)
+    is_long, digest = F.zeroifnull(F.octet_length("text")) > chunk_chars + overlap, F.sha2("text", 256)
 
     pending, settled = docs.where(is_long).select(digest.alias("digest"), "text"), []
     while True:
@@ -104,14 +110,21 @@ def _splice(chunks: DataFrame, encoder: Broadcast, chunk_chars: int, overlap: in
 def _encode_chunks(chunks: Texts, encoder: Broadcast, chunk_chars: int, overlap: int) -> list[tuple]:
     encoded = []
     for chunk in chunks.strings():
-        count, boundaries = encoder.value.boundaries(chunk)
+        count, boundary_at = encoder.value.encode(chunk)
         stable_end = len(chunk[: -encoder.value.view_ahead].rstrip())
-        head = [(at, boundaries[at]) for at in range(_VIEW_AHEAD, min(overlap, len(chunk))) if at in boundaries]
-        tail = [(at - chunk_chars, count - boundaries[at]) for at in range(chunk_chars, stable_end) if at in boundaries]
-        encoded.append((count, head, tail))
+        early = takewhile(lambda found: found[0] < overlap, _boundaries(boundary_at, range(1, count)))
+        late = takewhile(lambda found: found[0] >= chunk_chars, _boundaries(boundary_at, range(count - 1, 0, -1)))
+        head = {at: before for at, before in early if at >= _VIEW_AHEAD}
+        tail = {at - chunk_chars: count - before for at, before in late if at < stable_end}
+        encoded.append((count, list(head.items()), list(tail.items())))
     return encoded
 
 
+def _boundaries(boundary_at: BoundaryAt, tokens: range) -> Iterator[tuple[int, int]]:
+    """The character offset and the number of each of these tokens that begins a pre-token."""
+    return ((at, token) for token in tokens if (at := boundary_at(token)) is not None)
+
+
 def _load(file: Path) -> _JsonEncoder | _PieceEncoder:
     if file.stat().st_size > MAX_TOKENIZER_BYTES:
         raise ValueError(f"{file} is larger than {MAX_TOKENIZER_BYTES} bytes")
@@ -123,6 +136,8 @@ def _load(file: Path) -> _JsonEncoder | _PieceEncoder:
 class _JsonEncoder:
     """A tokenizer of the `tokenizers` library."""
 
+    SPACE = "Ġ"
+
     def __init__(self, content: bytes):
         # A post-processor would only add special tokens and trim the offsets.
         spec = json.loads(content) | {"truncation": None, "padding": None, "post_processor": None}
@@ -130,51 +145,69 @@ class _JsonEncoder:
         self.tokenizer = Tokenizer.from_str(json.dumps(spec))
         self.remembered: dict[bytes, int] = {}
         self.view_ahead = _VIEW_AHEAD + max((len(token["content"]) for token in specials), default=0)
-        # The plain byte-level pattern always begins a pre-token at a space that follows a visible character.
-        self.splits_at_spaces = (
+        # The plain byte-level pattern always begins a pre-token at a space after a visible character, and at
+        # punctuation after a letter or digit, unless a special string is in the way.
+        self.splits_words = (
             (splitter.get("type"), splitter.get("use_regex", True)) == ("ByteLevel", True)
-            and not spec.get("normalizer")
-            and not any(token["rstrip"] or " " in token["content"] for token in specials)
+            and not (splitter["add_prefix_space"] or spec.get("normalizer"))
+            and not any(token[option] for token in specials for option in ("lstrip", "rstrip", "single_word"))
+            and not any(" " in token["content"] for token in specials)
         )
+        marks = set(string.punctuation).difference(*(token["content"] for token in specials))
+        self.is_mark = bytes(chr(byte) in marks for byte in range(256))
+        tokens = (self.tokenizer.id_to_token(number) or "" for number in range(self.tokenizer.get_vocab_size()))
+        self.starts_with_space = np.array([token.startswith(self.SPACE) for token in tokens])
 
     def count(self, texts: Texts) -> np.ndarray | list[int]:
         """The number of tokens in each text. Where words are sure to be encoded apart, each is encoded only once."""
-        if not self.splits_at_spaces:
-            return [self._lengths([text])[0] for text in texts.strings()]
+        if not self.splits_words:
+            return [self.encode(text)[0] for text in texts.strings()]
         data = np.frombuffer(texts.data, np.uint8)
-        is_bound = np.ones(len(data) + 1, bool)
+        is_mark, is_plain = (np.frombuffer(texts.data.translate(kind), bool) for kind in (self.is_mark, _IS_PLAIN))
         # No printable ASCII character, and none from U+00C0 to U+07FF, is white space.
         ends_visible = (data > ord(" ")) & (data <= ord("~"))
         ends_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-        is_bound[1:-1] = (data[1:] == ord(" ")) & ends_visible[:-1]
+        is_bound = np.ones(len(data) + 1, bool)
+        is_bound[1:-1] = ((data[1:] == ord(" ")) & ends_visible[:-1]) | (is_mark[1:] & is_plain[:-1])
         is_bound[texts.offsets] = True
         bounds = np.flatnonzero(is_bound)
         words = Texts(texts.data, bounds).column().dictionary_encode()
         lengths = self._word_lengths(words.dictionary.to_numpy(zero_copy_only=False))[words.indices.to_numpy()]
         return np.diff(np.append(0, lengths.cumsum())[np.searchsorted(bounds, texts.offsets)])
 
-    def boundaries(self, text: str) -> tuple[int, dict[int, int]]:
-        """The number of tokens, and for each character that begins a pre-token the number of tokens before it."""
+    def encode(self, text: str) -> tuple[int, BoundaryAt]:
+        """The number of tokens, and where pre-tokens begin."""
         encoding = self.tokenizer.encode(text, add_special_tokens=False)
-        words, spans = encoding.word_ids, encoding.offsets
-        firsts = (at for at in range(1, len(words)) if words[at] != words[at - 1] and spans[at][0] >= spans[at - 1][1])
-        return len(words), {spans[at][0]: at for at in firsts}
+
+        def boundary_at(token: int) -> int | None:
+            start, previous_end = encoding.token_to_chars(token)[0], encoding.token_to_chars(token - 1)[1]
+            begins_word = encoding.token_to_word(token) != encoding.token_to_word(token - 1)
+            return start if begins_word and start >= previous_end else None
+
+        return len(encoding), boundary_at
 
     def _word_lengths(self, words: np.ndarray) -> np.ndarray:
         if len(self.remembered) > _REMEMBERED_WORDS:
             self.remembered.clear()
         lengths = np.fromiter(map(self.remembered.get, words, repeat(-1)), np.int64, len(words))
-        is_new = lengths < 0
-        lengths[is_new] = counted = self._lengths([word.decode(errors="replace") for word in words[is_new]])
-        self.remembered.update(pair for pair in zip(words[is_new], counted) if len(pair[0]) <= _REMEMBERED_BYTES)
+        unknown = np.flatnonzero(lengths < 0)
+        for first in range(0, len(unknown), _WORDS_AT_ONCE):
+            some = unknown[first : first + _WORDS_AT_ONCE]
+            lengths[some] = self._encoded_lengths([word.decode(errors="replace") for word in words[some]])
+        counted = zip(words[unknown], lengths[unknown].tolist())
+        self.remembered.update(pair for pair in counted if len(pair[0]) <= _REMEMBERED_BYTES)
         return lengths
 
-    def _lengths(self, texts: list[str]) -> list[int]:
+    def _encoded_lengths(self, words: list[str]) -> list[int]:
+        """Calls to the library are costly, so the words that are a space and letters go in as one text."""
         # Spark already runs one task on each core, so the library's own threads would only compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        batches = (texts[first : first + _WORDS_AT_ONCE] for first in range(0, len(texts), _WORDS_AT_ONCE))
-        return [len(encoding) for batch in batches for encoding in encode(batch)]
+        plain = [word for word in words if word[0] == " " and word[1:].isalnum()]
+        others = list(set(words).difference(plain))
+        joined, *single = self.tokenizer.encode_batch_fast(["".join(plain), *others], add_special_tokens=False)
+        sizes = np.diff(np.flatnonzero(self.starts_with_space[joined.ids]), append=len(joined)).tolist()
+        lengths = dict(zip(plain + others, [*sizes, *map(len, single)], strict=True))
+        return [lengths[word] for word in words]
 
 
 class _PieceEncoder:
@@ -192,9 +225,13 @@ class _PieceEncoder:
         """The number of tokens in each text."""
         return [len(self.model.encode(text)) for text in texts.strings()]
 
-    def boundaries(self, text: str) -> tuple[int, dict[int, int]]:
-        """The number of tokens, and for each character that begins a pre-token the number of tokens before it."""
+    def encode(self, text: str) -> tuple[int, BoundaryAt]:
+        """The number of tokens, and where pre-tokens begin."""
         encoding = self.model.encode(text, out_type="offset_mapping")
-        pieces, spans = encoding["pieces"], encoding["offsets"]
-        firsts = (at for at in range(1, len(pieces)) if pieces[at][0] == self.SPACE != pieces[at - 1][-1])
-        return len(pieces), {spans[at][0]: at for at in firsts if self.splits_at_spaces}
+        pieces = encoding["pieces"]
+
+        def boundary_at(token: int) -> int | None:
+            begins_word = self.splits_at_spaces and pieces[token][0] == self.SPACE != pieces[token - 1][-1]
+            return encoding["offsets"][token][0] if begins_word else None
+
+        return len(pieces), boundary_at
