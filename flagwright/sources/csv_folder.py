@@ -130,9 +130,9 @@ def write_csv(
         writer = lines.write.partitionBy("rejected").option("maxRecordsPerFile", rows_per_file)
         writer.text(built.uri, "none", RECORD_END)
         if quarantine:
-            written = spark.read.schema("value string, rejected boolean").text(hadoop.escape_glob(built.uri))
+            set_aside = [hadoop.escape_glob(f"{built.uri}/rejected=true")] if built.entries("rejected=true") else []
             rejections = F.from_json("value", rows.schema["rejection"].dataType)
-            quarantine.replace(written.where("rejected").select(F.inline(F.array(rejections))))
+            quarantine.replace(spark.read.text(set_aside).select(F.inline(F.array(rejections))))
         parts = {f"part-{number:06d}.csv": part for number, part in enumerate(built.part_files("rejected=false"))}
         earlier = {name for name, _ in target.entries() if _PART_NAME.fullmatch(name)}
         target.write(STATUS_FILE, b"incomplete\n")

@@ -167,6 +167,12 @@ def test_consolidation_goes_by_position(spark, tmp_path):
         consolidate_csv(spark, folder, f"{folder}/")
 
 
+def test_a_folder_without_records_gives_only_a_header(spark, tmp_path):
+    combined, rejects = consolidate_csv(spark, write_tree(tmp_path / "in", {"a.csv": "l,r\n"}), str(tmp_path / "out"))
+    assert combined.read().isEmpty() and rejects.read().isEmpty()
+    assert (tmp_path / "out/part-000000.csv").read_bytes() == b"l,r\r\n"
+
+
 def test_the_output_takes_the_first_header_of_the_expected_width(spark, tmp_path):
     folder = write_tree(tmp_path / "in", {"a.csv": "x\n1,2\n", "b.csv": " Left,Right\n", "c.csv": "l,r\n3,4\n"})
     combined, _ = consolidate_csv(spark, folder, str(tmp_path / "out"), ["l", "r"])

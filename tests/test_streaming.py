@@ -101,7 +101,9 @@ def test_new_flags_are_withdrawn_by_late_rows_and_newer_runs(feed):
 
 def test_small_batches_write_only_their_changes_and_do_not_pile_up(spark, tmp_path):
     def merge(label, rows):
-        cases.merge(table_of(spark, "flagged_history", "vendor_id case_id process_datetime", rows), label)
+        arrived = table_of(spark, "flagged_history", "vendor_id case_id process_datetime", rows)
+        with configured(spark, {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}):
+            cases.merge(arrived, label)
 
     cases, week_later = flags.NewCaseList(spark, str(tmp_path)), NOON + timedelta(weeks=1)
     merge("start", [(vendor, case, run) for vendor in "vw" for case, run in (("old", NOON), ("new", week_later))])
