@@ -18,8 +18,11 @@ def unused_name(docs: DataFrame, stem: str) -> str:
 
 
 def identity() -> Column:
-    """What makes two rows the same document: the id, null or not, and a hash of the text."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("variant"))
+    """What makes two rows the same document: the id, null or not, and a hash of the text.
+
+    It has the type that it would have in a stored table. A join with one would otherwise cast it and shuffle again.
+    """
+    return F.struct("doc_id", F.xxhash64("text")).cast("struct<doc_id:long, variant:long>")
 
 
 def seniority(doc: Column) -> Column:

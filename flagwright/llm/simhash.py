@@ -67,7 +67,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     others = F.to_json(F.struct(docs.drop("text")["*"]))
     numbered = docs.withColumn(doc, identity())
     numbered = numbered.withColumn(copy, F.row_number().over(Window.partitionBy(doc).orderBy(others)))
-    return numbered.where(F.col(copy) == 1).join(leaders, doc, "left_semi").drop(doc, copy)
+    return numbered.where(F.col(copy) == 1).join(leaders, doc).drop(doc, copy)
 
 
 def close_pairs(fingerprints: DataFrame, max_distance: int = 2, max_list: int = 128) -> DataFrame:
