@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from flagwright.llm.batches import per_text
 from flagwright.llm.frames import unused_name
 from flagwright.llm.words import count_words
 from flagwright.scaling import shuffle_width
+from flagwright.sources.tables import local_table
 from flagwright.workspace import materialize
 
 
@@ -26,8 +28,10 @@ def rotating_schedules(docs: DataFrame, schedules: Sequence[Sequence[float]]) ->
     order = F.asc_nulls_last("source")
     sources = docs.select("source").distinct().repartitionByRange(order)
     sources = materialize(sources.withColumn("range", F.spark_partition_id()))
-    earlier = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("range")) - F.col("count")
-    ranges = sources.groupBy("range").count().withColumn("earlier", earlier)
+    # There may be any number of sources, but there is at most one range for each task.
+    sizes = dict(sorted(sources.groupBy("range").count().collect()))
+    earlier = accumulate(sizes.values(), initial=0)
+    ranges = local_table(docs.sparkSession, zip(sizes, earlier), "range int, earlier long")
     rank = F.col("earlier") + F.row_number().over(Window.partitionBy("range").orderBy(order)) - 1
     choices = F.lit([[float(weight) for weight in schedule] for schedule in schedules])
     return sources.join(ranges, "range").select("source", choices[rank % len(schedules)].alias("schedule"))
@@ -55,7 +59,7 @@ def plan_curriculum(
     bits = (16 * shuffle_width(docs.sparkSession)).bit_length()
     sized = docs.withColumns(
         {"size": per_text(count_words, "long")("text"), lot: F.xxhash64(F.lit(seed), "doc_id", "text")}
-    ).withColumn(stretch, F.struct("source", F.shiftright(lot, 64 - bits).alias("number")))
+    ).withColumn(stretch, F.struct("source", F.shiftright(lot, 64 - bits)).cast("struct<source:string, number:long>"))
 
     stretches = materialize(sized.groupBy(F.col(stretch).alias("stretch")).agg(F.sum("size").alias("size")))
     sources = _with_targets(_weighed_sources(stretches, schedules), budget_share, max_epochs)
@@ -82,7 +86,9 @@ def training_order(plan: DataFrame) -> DataFrame:
 
     Equal positions go by source and id. Documents that the mix does not take have no row.
     """
-    visits = plan.drop("epoch", "words", "position").select("*", F.inline("visits"))
+    # A plain `inline` would have the optimizer compute the visits once more, to test whether there are any.
+    visits = plan.drop("epoch", "words", "position").select("*", F.inline_outer("visits"))
+    visits = visits.where(F.col("epoch").isNotNull())
     return visits.orderBy("position", F.asc_nulls_last("source"), F.asc_nulls_last("doc_id"))
 
 
