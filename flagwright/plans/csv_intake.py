@@ -13,6 +13,7 @@ from flagwright.operators.exceptions import failed_rows
 from flagwright.operators.runs import CASE
 from flagwright.operators.statuses import current_statuses, timed_case_updates
 from flagwright.operators.typed_times import with_times
+from flagwright.scaling import shuffle_width
 from flagwright.sources import hadoop
 from flagwright.sources.csv_folder import CsvFolder, read_written_csv, write_csv
 from flagwright.sources.stored import KeyedTable, StoredTable
@@ -50,7 +51,10 @@ def consolidate_csv(
     inbox = CsvFolder(spark, folder)
     listing = inbox.list()
     fits = F.col("header").isNotNull() if columns is None else F.array_size("header") == len(columns)
-    first = inbox.headers(listing).where(fits).orderBy("file_path").first()
+    # One of the first few files nearly always has the header, and then the others need not be opened for it.
+    for files in (listing.orderBy("name").limit(20), listing.repartition(shuffle_width(spark))):
+        if first := inbox.headers(files).where(fits).orderBy("file_path").first():
+            break
     header = first.header if first else columns
     if not header:
         raise FileNotFoundError(f"No CSV file with a header in {folder}")

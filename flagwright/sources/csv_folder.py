@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagwright.functions.csv_text import header_names, join_cells, split_cells, split_records
-from flagwright.scaling import evaluate_once, shuffle_width
+from flagwright.scaling import evaluate_once
 from flagwright.sources import hadoop
 from flagwright.sources.csv_chunks import read_headers, read_in_chunks
 from flagwright.sources.files import Folder, do_for_each_row, list_files, staging_folder
@@ -88,8 +88,7 @@ class CsvFolder:
 
     def headers(self, listing: DataFrame) -> DataFrame:
         """The `file_path` and `header` of the listed files, for which only their beginnings are read."""
-        beginnings = read_headers(listing.repartition(shuffle_width(self.spark)), self.folder)
-        return self._records(beginnings).select("file_path", "header")
+        return self._records(read_headers(listing, self.folder)).select("file_path", "header")
 
     def _records(self, files: DataFrame) -> DataFrame:
         file_path = F.concat(F.lit(f"{posixpath.basename(self.folder.uri)}/"), "name")
