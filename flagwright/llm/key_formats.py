@@ -7,6 +7,13 @@ import json
 # DER tags.
 _INTEGER, _OCTETS, _OBJECT_ID, _SEQUENCE = 0x02, 0x04, 0x06, 0x30
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
+# The shortest encoding of a private key, that of an Ed25519 key.
+_MIN_KEY_BYTES = 48
+
+# The first byte of an OpenPGP secret-key packet, and the versions and algorithm numbers that it may name.
+_OPENPGP_SECRET_KEY = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_OPENPGP_VERSIONS = (4, 5, 6)
+_OPENPGP_ALGORITHMS = (1, 2, 3, 16, 17, 18, 19, 22, 25, 26, 27, 28)
 
 # The possible lengths in bytes of a signature, for the algorithms of JSON Web Signature.
 _SIGNATURE_BYTES = {
@@ -25,11 +32,18 @@ _SIGNATURE_BYTES = {
 def private_key_kind(data: bytes) -> str | None:
     """The encoding of the private key that the bytes hold exactly, or None. Public keys and certificates are none."""
     try:
+        if data.startswith(_OPENPGP_SECRET_KEY):
+            return _openpgp_kind(data)
         return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
     except ValueError:
         return None
 
 
+def is_encrypted_key(data: bytes, initial_vector: bytes) -> bool:
+    """Whether the body of a traditional encrypted key file is whole cipher blocks, each as long as the vector."""
+    return len(initial_vector) in (8, 16) and len(data) >= _MIN_KEY_BYTES and len(data) % len(initial_vector) == 0
+
+
 def is_signed_token(header: bytes, signature: bytes) -> bool:
     """Whether the header is a JSON object that names an algorithm whose signatures have this one's length."""
     try:
@@ -95,3 +109,29 @@ def _skip_string(data: bytes, at: int) -> int:
     if end > len(data):
         raise ValueError("A string is longer than what holds it")
     return end
+
+
+def _openpgp_kind(data: bytes) -> str | None:
+    """The first packet holds a version, a time and an algorithm, and the lengths of all packets add up exactly."""
+    start, at = _packet_body(data, 0)
+    version, _, _, _, _, algorithm = data[start:at][:6]
+    while at < len(data):
+        _, at = _packet_body(data, at)
+    return "openpgp_key" if version in _OPENPGP_VERSIONS and algorithm in _OPENPGP_ALGORITHMS else None
+
+
+def _packet_body(data: bytes, at: int) -> tuple[int, int]:
+    """Where the body of an OpenPGP packet starts and ends. The second bit of its tag tells the header's format."""
+    tag, first = data[at : at + 2]
+    if not tag & 0x40:
+        start = at + 1 + (1 << (tag & 3))
+        length = int.from_bytes(data[at + 1 : start])
+    elif first < 192:
+        start, length = at + 2, first
+    elif first < 224:
+        start, length = at + 3, int.from_bytes(data[at + 1 : at + 3]) - (192 << 8) + 192
+    else:
+        start, length = at + 6, int.from_bytes(data[at + 2 : at + 6])
+    if not tag & 0x80 or not 0 <= length <= len(data) - start:
+        raise ValueError("A packet is malformed, or longer than what holds it")
+    return start, start + length

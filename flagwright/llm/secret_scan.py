@@ -9,14 +9,14 @@ from __future__ import annotations
 import base64
 import binascii
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.llm.batches import Texts, per_text
-from flagwright.llm.key_formats import is_signed_token, private_key_kind
+from flagwright.llm.key_formats import is_encrypted_key, is_signed_token, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
 REDACTION = "[REDACTED]"
@@ -28,15 +28,28 @@ _MIN_ASSIGNED_CHARS = 8
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]{0,20}PRIVATE KEY-----([A-Za-z0-9+/=\s\\]*)-----END [A-Z0-9 ]{1,31}-----")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]{10,}+)\.[\w-]++\.([\w-]{40,})", re.ASCII)
-_BASE64 = re.compile(r"[A-Za-z0-9+/]{48,}={0,2}")
 _HEX_OF_ANY_CASE = re.compile(r"[0-9A-Fa-f]{72,}")
-# Line breaks within an armoured key, also as a string literal escapes them.
-_LINE_BREAK = re.compile(r"\s|\\[nr]")
+
+_KEY_LABEL = "PRIVATE KEY(?: BLOCK)?-----"
+_ARMOURED = re.compile(
+    rf"-----BEGIN [A-Z0-9 ]{{0,20}}{_KEY_LABEL}((?:[^-]++|-(?!----))*+)-----END [A-Z0-9 ]{{1,31}}-----"
+)
+_ARMOUR_HEADER = re.compile(r"(?:Proc-Type|DEK-Info): *[\w,-]+|(?:Version|Comment|Charset): .*")
+_INITIAL_VECTOR = re.compile(r"DEK-Info: *[A-Z0-9-]+-CBC,([0-9A-Fa-f]+)")
+
+# White space, also as a string literal escapes it. The letter of such an escape is no base64 digit.
+_GAP = r"(?:\s|\\[nrt])++"
+_DIGIT = "[A-Za-z0-9+/]"
+_FULL_LINE = rf"(?!(?<=\\)[nrt]){_DIGIT}{{48,}}+"
+_BASE64_LINE = re.compile(rf"{_FULL_LINE}={{0,2}}")
+_BASE64_BLOCK = re.compile(rf"({_FULL_LINE}(?:{_GAP}{_FULL_LINE})*+={{0,2}})(?:(?<!=){_GAP}{_DIGIT}++={{0,2}})?")
+_DIGITS = re.compile(r"[A-Za-z0-9+/=]+")
+# Marks of comments and of concatenation that happen to be made of base64 digits.
+_CODE_MARKS = ("//", "///", "+")
 
 # Every text with a secret matches this, and one pass of an automaton rules out all others.
-_HINT = "|".join([_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, "PRIVATE KEY-----", r"[\w+/-]{40}"])
+_HINT = "|".join([_ASSIGN.pattern, _ACCESS.pattern, _HEX.pattern, _KEY_LABEL, r"[\w+/-]{40}"])
 
 Span = tuple[str, int, int]
 
@@ -46,8 +59,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     The pattern kinds are `assign` (a password, secret, token or API key set to 8 or more characters), `access` (a cloud
     access key id) and `hex` (32 or more lower-case digits). The confirmed kinds are `signed_token`, `rsa_key`,
-    `dsa_key`, `ec_key`, `pkcs8_key`, `encrypted_key` and `openssh_key`; a key may be armoured, bare base64 or hex, or
-    an armoured file encoded once more. Different kinds may overlap; at one start the pattern kinds come first.
+    `dsa_key`, `ec_key`, `pkcs8_key`, `encrypted_key`, `openssh_key` and `openpgp_key`. A key may be hex, base64 on one
+    line or several, armoured (also within comments or string literals), or an armoured file encoded once more.
+    Different kinds may overlap; at one start the pattern kinds come first.
 
     A null or empty text has no findings. Only `text` is read, so repeated rows get the same result, and an empty
     table gives an empty one.
@@ -76,7 +90,7 @@ def secret_spans(text: str) -> list[Span]:
     assigned = (match for match in _ASSIGN.finditer(text) if len(match[1]) >= _MIN_ASSIGNED_CHARS)
     by_kind = zip(PATTERN_KINDS, (assigned, _ACCESS.finditer(text), _HEX.finditer(text)))
     spans = [(kind, *match.span()) for kind, matches in by_kind for match in matches]
-    return sorted([*spans, *_signed_tokens(text), *_private_keys(text)], key=lambda span: span[1])
+    return sorted([*spans, *_signed_tokens(text), *_private_keys(text, _key_or_key_file)], key=lambda span: span[1])
 
 
 def _suspects(texts: Texts) -> Iterator[str | None]:
@@ -91,24 +105,49 @@ def _signed_tokens(text: str) -> Iterator[Span]:
             yield "signed_token", *match.span()
 
 
-def _private_keys(text: str) -> Iterator[Span]:
-    """Armoured keys, and bare ones in the text between them."""
+def _private_keys(text: str, kind_of: Callable[[bytes], str | None]) -> Iterator[Span]:
+    """Armoured keys, and bare ones in the text between them, which `kind_of` judges."""
     at = 0
     for match in _ARMOURED.finditer(text):
-        if kind := private_key_kind(_from_base64(_LINE_BREAK.sub("", match[1]))):
-            yield from _bare_keys(text, at, match.start())
+        if kind := _armoured_kind(_unescaped(match[1])):
+            yield from _bare_keys(text, at, match.start(), kind_of)
             yield kind, *match.span()
             at = match.end()
-    yield from _bare_keys(text, at, len(text))
+    yield from _bare_keys(text, at, len(text), kind_of)
+
+
+def _armoured_kind(body: str) -> str | None:
+    data = _from_lines(_ARMOUR_HEADER.sub("", body))
+    if vector := _INITIAL_VECTOR.search(body):
+        return "encrypted_key" if is_encrypted_key(data, _from_hex(vector[1])) else None
+    return private_key_kind(data)
+
+
+def _key_or_key_file(data: bytes) -> str | None:
+    """The kind of key that the bytes are, or that they hold in armour."""
+    inner = _private_keys(data.decode("latin-1"), private_key_kind) if b"-----BEGIN " in data else ()
+    return private_key_kind(data) or next((span[0] for span in inner), None)
+
+
+def _bare_keys(text: str, start: int, end: int, kind_of: Callable[[bytes], str | None]) -> Iterator[Span]:
+    def confirmed(places: Iterable[tuple[int, int]], decode: Callable[[str], bytes] = _from_lines) -> list[Span]:
+        return [(kind, first, last) for first, last in places if (kind := kind_of(decode(text[first:last])))]
+
+    for block in _BASE64_BLOCK.finditer(text, start, end):
+        # What follows the full lines may be a short last one or an ordinary word, and each line may be a key by itself.
+        lines = (line.span() for line in _BASE64_LINE.finditer(text, *block.span(1)))
+        yield from confirmed([block.span(1)]) or confirmed([block.span()]) or confirmed(lines)
+    yield from confirmed((match.span() for match in _HEX_OF_ANY_CASE.finditer(text, start, end)), _from_hex)
+
+
+def _unescaped(literal: str) -> str:
+    return re.sub(r"\\[nrt]", "\n", literal.replace("\\/", "/"))
 
 
-def _bare_keys(text: str, start: int, end: int) -> Iterator[Span]:
-    for pattern, decode in ((_BASE64, _from_base64), (_HEX_OF_ANY_CASE, _from_hex)):
-        for match in pattern.finditer(text, start, end):
-            data = decode(match[0])
-            wrapped = _private_keys(data.decode("latin-1")) if b"-----BEGIN " in data else ()
-            if kind := private_key_kind(data) or next((span[0] for span in wrapped), None):
-                yield kind, *match.span()
+def _from_lines(lines: str) -> bytes:
+    """Decode base64 whatever stands around its lines. It ends at a padding sign, after which a checksum may follow."""
+    runs = (run for run in _DIGITS.findall(_unescaped(lines)) if run not in _CODE_MARKS)
+    return _from_base64("".join(runs).partition("=")[0])
 
 
 def _from_base64(digits: str) -> bytes:

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import json
 import random
 import re
 import textwrap
@@ -29,9 +30,22 @@ def ssh_strings(*parts):
     return b"".join(len(part).to_bytes(4) + part for part in parts)
 
 
-def armoured(data, line_break="\n"):
-    lines = textwrap.wrap(base64.b64encode(data).decode(), 64)
-    return line_break.join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----"])
+def wrapped(data, width=64):
+    return textwrap.wrap(base64.b64encode(data).decode(), width)
+
+
+def armoured(data, line_break="\n", label="PRIVATE KEY", before=(), after=()):
+    return line_break.join([f"-----BEGIN {label}-----", *before, *wrapped(data), *after, f"-----END {label}-----"])
+
+
+def encrypted_file(data, vector, line_break="\n"):
+    headers = ["Proc-Type: 4,ENCRYPTED", f"DEK-Info: AES-128-CBC,{vector.hex().upper()}", ""]
+    return armoured(data, line_break, "RSA PRIVATE KEY", headers)
+
+
+def confirmed_spans(spark, texts):
+    found = by_id(find_secrets(corpus(spark, texts)))
+    return [[span for span in row.secrets if span.kind not in PATTERN_KINDS] for row in found]
 
 
 def token(header, signature_bytes):
@@ -41,6 +55,8 @@ def token(header, signature_bytes):
 
 ALGORITHM = der(0x30, der(6, b"\x2b\x65\x70"))
 OPENSSH_HEADER = b"openssh-key-v1\0" + ssh_strings(b"none", b"none", b"") + b"\0\0\0\1"
+OPENPGP_BODY = b"\4" + filler(4) + b"\x16" + filler(294)
+OPENPGP_REST = b"\xcd\6nobody" + b"\xc2\xc0\x08" + filler(200) + b"\xc2\xff\0\0\0\x0a" + filler(10)
 KEYS = {
     "rsa_key": der(0x30, der(2, b"\0"), *(der(2, filler(64 + part)) for part in range(8))),
     "dsa_key": der(0x30, der(2, b"\0"), *(der(2, filler(20 + part)) for part in range(5))),
@@ -48,11 +64,14 @@ KEYS = {
     "pkcs8_key": der(0x30, der(2, b"\0"), ALGORITHM, der(4, der(4, filler(32)))),
     "encrypted_key": der(0x30, der(0x30, der(6, filler(9)), der(0x30, ALGORITHM)), der(4, filler(64))),
     "openssh_key": OPENSSH_HEADER + ssh_strings(b"p", filler(99)),
+    "openpgp_key": b"\x95\x01\x2c" + OPENPGP_BODY + OPENPGP_REST,
 }
 LOOKALIKES = [
     der(0x30, ALGORITHM, der(3, filler(33))),
     der(0x30, der(0x30, der(6, filler(9)), der(5)), der(4, filler(32))),
     filler(300),
+    b"\x99\x01\x2c" + OPENPGP_BODY + OPENPGP_REST,
+    b"\x95\x01\x2c" + filler(300),
     *(key[:-1] for key in KEYS.values()),
     KEYS["pkcs8_key"].replace(b"\x04\x20", b"\x04\x21"),
 ]
@@ -88,21 +107,47 @@ def test_keys_are_confirmed_in_every_encoding(spark):
         for encoded in (
             armoured(key),
             armoured(key, "\\n"),
+            *(armoured(key, line_break) for line_break in (" ", "\r\n# ", "\n  // ", "\n> ", '\\n" +\n  "')),
+            json.dumps(armoured(key))[1:-1].replace("/", "\\/"),
             base64.b64encode(key).decode(),
+            "\n    ".join(wrapped(key)),
+            "\\n".join(wrapped(key, 76)),
             key.hex().upper(),
             base64.b64encode(armoured(key).encode()).decode(),
         )
     ]
     cases += [("signed_token", token('{"alg":"HS256"}', 32)), ("signed_token", token('{\n"alg": "RS256"}', 256))]
-    found = by_id(find_secrets(corpus(spark, [f"🙂 {encoded}, and more" for _, encoded in cases])))
-    confirmed = [[span for span in row.secrets if span.kind not in PATTERN_KINDS] for row in found]
+    cases += [("encrypted_key", encrypted_file(filler(128), filler(16), gap)) for gap in ("\n", "\\n", " ")]
+    block = armoured(KEYS["openpgp_key"], "\n", "PGP PRIVATE KEY BLOCK", ["Comment: a made-up key", ""], ["=AbCd"])
+    cases += [("openpgp_key", block)]
+    confirmed = confirmed_spans(spark, [f"🙂 {encoded}, and more" for _, encoded in cases])
     assert confirmed == [[(kind, 2, 2 + len(encoded))] for kind, encoded in cases]
 
 
+def test_a_bare_key_is_told_from_what_stands_around_it(spark):
+    (line,), lines = wrapped(KEYS["pkcs8_key"]), "\n".join(wrapped(KEYS["rsa_key"]))
+    expected = {
+        f"{line} word": [("pkcs8_key", 0, 64)],
+        f"{line}\n{line}\nword": [("pkcs8_key", 0, 64), ("pkcs8_key", 65, 129)],
+        f"\\n{line}": [("pkcs8_key", 2, 66)],
+        f"-----BEGIN PRIVATE KEY-----\n{lines}\nand no end": [("rsa_key", 28, 28 + len(lines))],
+    }
+    assert confirmed_spans(spark, expected) == list(expected.values())
+
+
+def test_texts_made_to_stall_the_scan_are_read_in_one_go():
+    nested = b"x" * 48
+    for _ in range(25):
+        nested = base64.b64encode(b"-----BEGIN " + nested)
+    texts = [nested.decode(), "-----BEGIN PRIVATE KEY-----\n" * 20_000, ("X" * 64 + "\n") * 10_000]
+    assert not any(map(secret_spans, texts))
+
+
 def test_what_only_looks_like_a_key_or_token_is_not_reported():
     texts = [encode(data) for data in LOOKALIKES for encode in (armoured, lambda data: base64.b64encode(data).decode())]
     texts += [base64.b64encode(key + b"\0").decode() for key in KEYS.values()]
     texts += [token('{"alg":"HS256"}', 33), token('{"alg":"none"}', 32), token('{"alg":"HS256"', 32)]
+    texts += [encrypted_file(filler(size), filler(vector)) for size, vector in ((127, 16), (120, 12), (16, 16))]
     assert not any(map(secret_spans, texts))
 
 
