@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 
@@ -22,25 +23,63 @@ NAMES = (
     Template("mit-name", "mit", "[MIT License]"),
 )
 
+# For each label, how its SPDX identifiers begin.
+_SPDX_IDS = {
+    "agpl": "AGPL",
+    "apache": "Apache",
+    "boost": "BSL-1.0",
+    "bsd": "BSD",
+    "cc0": "CC0",
+    "cddl": "CDDL",
+    "epl": "EPL",
+    "gfdl": "GFDL",
+    "gpl": "GPL",
+    "isc": "ISC",
+    "lgpl": "LGPL",
+    "mit": "MIT",
+    "mpl": "MPL",
+    "unlicense": "Unlicense",
+    "zlib": "Zlib",
+}
+
+# The codes and titles of the six Creative Commons licences.
+_COMMONS_TITLES = {
+    "by": "Attribution",
+    "by-nc": "Attribution-NonCommercial",
+    "by-nc-nd": "Attribution-NonCommercial-NoDerivatives",
+    "by-nc-sa": "Attribution-NonCommercial-ShareAlike",
+    "by-nd": "Attribution-NoDerivatives",
+    "by-sa": "Attribution-ShareAlike",
+}
+
+
+def _creative_commons() -> Iterator[Template]:
+    """Each licence by its code, its title, the title that it had before version 4, and its address."""
+    for code, title in _COMMONS_TITLES.items():
+        label = f"cc-{code}"
+        if code != "by":
+            yield Template(f"{label}-name", label, f"[CC {code}]")
+        yield Template(f"{label}-title", label, f"[Creative Commons {title}]")
+        if (old_title := title.replace("NoDerivatives", "NoDerivs")) != title:
+            yield Template(f"{label}-old-title", label, f"[Creative Commons {old_title}]")
+        yield Template(f"{label}-address", label, f"[creativecommons.org/licenses/{code}]")
+
+
 # Narrower names, SPDX tags, and the sentences that the licences themselves ask to have put in a file.
 NOTICES = (
     Template("lgpl-name", "lgpl", "[GNU Lesser General Public License]"),
+    Template("lgpl-old-name", "lgpl", "[GNU Library General Public License]"),
     Template("agpl-name", "agpl", "[GNU Affero General Public License]"),
+    Template("gfdl-name", "gfdl", "[GNU Free Documentation License]"),
     Template("mpl-name", "mpl", "[Mozilla Public License]"),
     Template("epl-name", "epl", "[Eclipse Public License]"),
-    Template("cc-by-nc-name", "cc-by-nc", "[CC BY-NC]"),
-    Template("cc-by-nd-name", "cc-by-nd", "[CC BY-ND]"),
-    Template("cc-by-sa-name", "cc-by-sa", "[CC BY-SA]"),
-    Template("cc-by-title", "cc-by", "[Creative Commons Attribution]"),
-    Template("cc-by-nc-title", "cc-by-nc", "[Creative Commons Attribution-NonCommercial]"),
-    Template("cc-by-nd-title", "cc-by-nd", "[Creative Commons Attribution-NoDerivatives]"),
-    Template("cc-by-sa-title", "cc-by-sa", "[Creative Commons Attribution-ShareAlike]"),
+    Template("boost-name", "boost", "[Boost Software License]"),
+    Template("cddl-name", "cddl", "[Common Development and Distribution License]"),
+    *_creative_commons(),
     Template("cc0-title", "cc0", "[CC0 1.0] Universal"),
+    Template("cc0-address", "cc0", "[creativecommons.org/publicdomain/zero]"),
     Template("rights-reserved", "all-rights-reserved", "[All rights reserved]"),
-    Template("apache-tag", "apache", "[SPDX-License-Identifier: Apache]"),
-    Template("bsd-tag", "bsd", "[SPDX-License-Identifier: BSD]"),
-    Template("gpl-tag", "gpl", "[SPDX-License-Identifier: GPL]"),
-    Template("mit-tag", "mit", "[SPDX-License-Identifier: MIT]"),
+    *(Template(f"{label}-tag", label, f"[SPDX-License-Identifier: {start}]") for label, start in _SPDX_IDS.items()),
     Template(
         "apache-notice",
         "apache",
@@ -76,4 +115,10 @@ NOTICES = (
         "unlicense",
         "This is [free and unencumbered] software released into the [public domain]",
     ),
+    Template(
+        "zlib-notice",
+        "zlib",
+        """[Permission is granted to anyone] to use this software for any purpose, including commercial applications,
+        and to [alter it and redistribute it freely], subject to the following restrictions""",
+    ),
 )

@@ -53,6 +53,17 @@ def test_every_notice_matches_its_own_wording(spark):
         assert (notice.name, notice.label, 5, row.n_words - 5, 1.0) in row.matches
 
 
+def test_every_restriction_of_a_licence_shows_in_its_labels(spark):
+    expected = {
+        "CC BY-NC-ND 4.0": ["cc-by", "cc-by-nc", "cc-by-nc-nd"],
+        "Creative Commons Attribution-NoDerivs 3.0": ["cc-by", "cc-by-nd"],
+        "see https://creativecommons.org/licenses/by-nc-sa/4.0/": ["cc-by", "cc-by-nc", "cc-by-nc-sa"],
+        "// SPDX-License-Identifier: AGPL-3.0-only": ["agpl"],
+        "// SPDX-License-Identifier: LGPL-2.1-or-later": ["lgpl"],
+    }
+    assert [row.licenses for row in by_id(scan_licenses(corpus(spark, expected)))] == list(expected.values())
+
+
 def test_a_notice_survives_edits_but_not_the_loss_of_a_key_phrase(spark):
     edited = MIT.replace("any person", "any natural or legal person").replace("documentation", "manual")
     reversed_grant = MIT.replace("without restriction", "with restriction")
