@@ -15,7 +15,8 @@ from flagwright.operators.deliveries import DELIVERY_COLUMNS
 from flagwright.operators.ordered import with_preceding
 from flagwright.operators.runs import CASE
 from flagwright.operators.typed_times import with_times
-from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, message_cases
+from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, CASE_MESSAGE_NAMES, message_cases
+from flagwright.scaling import hash_first
 from flagwright.skew import HotKeys
 from flagwright.sources.xml_elements import read_elements
 from flagwright.workspace import materialize
@@ -43,7 +44,8 @@ def csv_reports(records: DataFrame) -> DataFrame:
 
 def xml_reports(documents: DataFrame) -> DataFrame:
     """The reports in the case messages among XML documents."""
-    cases = message_cases(read_elements(documents.select("doc_id", "file_path", "content"), CASE_MESSAGE_FIELDS))
+    files = documents.select("doc_id", "file_path", "content")
+    cases = message_cases(read_elements(files, CASE_MESSAGE_FIELDS, CASE_MESSAGE_NAMES))
     fault = F.when(F.col("error").isNotNull(), "unreadable")
     return _reports(cases.withColumnRenamed("status_utc", "instant"), "xml", F.col("file_path"), fault=fault)
 
@@ -70,19 +72,43 @@ def conflicting_statuses(reports: DataFrame) -> DataFrame:
 
 
 def counted_reports(reports: DataFrame) -> DataFrame:
-    """The one usable report that counts for each case and instant. The feed goes before CSV, and CSV before XML."""
-    best = F.max(F.struct(_precedence(), "update_id", "case_status", "channel")).alias("best")
-    return reports.groupBy(*CASE, "instant").agg(best).select(*CASE, "instant", "best.*").drop("precedence")
+    """The one usable report that counts for each case and instant. The feed goes before CSV, and CSV before XML.
+
+    Further columns stay. Among copies of a report, the one with the greatest values in them counts.
+    """
+    keys, ranked = [*CASE, "instant"], ["update_id", "case_status", "channel"]
+    best = F.max(F.struct(_precedence(), *ranked, *reports.drop(*keys, *ranked).columns)).alias("best")
+    return reports.groupBy(*hash_first(keys)).agg(best).select(*keys, "best.*").drop("precedence")
 
 
-def status_periods(counted: DataFrame) -> DataFrame:
+def status_periods(counted: DataFrame, busy: HotKeys | None = None) -> DataFrame:
     """Each case's unbroken stretches of `counted_reports` with one status, numbered and each valid up to the next.
 
-    Periods are numbered month by month and then shifted, so no task gets all those of a busy case.
+    Ordinary cases take one shuffle and one sort. The `busy` ones, which are looked for unless given, are spread
+    over many tasks.
     """
     steps = counted.select(*CASE, F.col("instant").alias("valid_from"), "case_status", "channel")
-    marked = with_preceding(steps, HotKeys.find(steps, CASE), ["valid_from"], F.col("case_status"))
-    starts = marked.where(~F.col("preceding").eqNullSafe(F.col("case_status")))
+    busy = busy or HotKeys.find(steps, CASE)
+    # The hash is a column, so that both windows share the sort that it leads.
+    in_order = Window.partitionBy("case_hash", *CASE).orderBy("valid_from")
+    periods = (
+        steps.where(~busy.holds_row())
+        .withColumn("case_hash", F.xxhash64(*CASE))
+        .withColumn("preceding", F.lag("case_status").over(in_order))
+        .where(_starts_period())
+        .withColumns({"period_no": F.row_number().over(in_order), "valid_to": F.lead("valid_from").over(in_order)})
+        .select(*CASE, "period_no", "case_status", "valid_from", "valid_to", "channel")
+    )
+    return periods.unionByName(_busy_periods(steps.where(busy.holds_row()), busy)) if busy.shares else periods
+
+
+def _starts_period() -> Column:
+    return ~F.col("preceding").eqNullSafe(F.col("case_status"))
+
+
+def _busy_periods(steps: DataFrame, busy: HotKeys) -> DataFrame:
+    """Periods are numbered month by month and then shifted, so no task gets all those of a case."""
+    starts = with_preceding(steps, busy, ["valid_from"], F.col("case_status")).where(_starts_period())
     starts = materialize(starts.withColumn("month", F.trunc(F.col("valid_from").cast("date"), "month")))
 
     by_month = Window.partitionBy(*CASE).orderBy("month")

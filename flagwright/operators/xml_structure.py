@@ -11,6 +11,7 @@ from flagwright.skew import HotKeys, salted_join
 from flagwright.sources.xml_elements import read_elements
 
 CASE_MESSAGE_FIELDS = ("open_seq", "parent_seq", "depth", "tag", "text")
+CASE_MESSAGE_NAMES = (("caseMessage",), ("vendor", "case"), ("caseId", "patientId", "status", "statusTime"))
 JOB_STEP_FIELDS = ("open_seq", "path", "text", "attributes")
 
 
@@ -40,7 +41,8 @@ def message_cases(elements: DataFrame) -> DataFrame:
     """One typed row per `case` of each `caseMessage`, from elements read with `CASE_MESSAGE_FIELDS`.
 
     Names match in any namespace. A field is the first direct child of its name, and null if blank. An
-    unreadable document keeps one row with its `error`. The documents' other columns stay.
+    unreadable document keeps one row with its `error`. The documents' other columns stay. Only the elements
+    in `CASE_MESSAGE_NAMES` matter.
     """
     document = elements.drop(*CASE_MESSAGE_FIELDS).columns
     is_unreadable = F.col("error").isNotNull()
@@ -51,9 +53,7 @@ def message_cases(elements: DataFrame) -> DataFrame:
         return F.nullif(F.min_by("text", place), F.lit(""))
 
     opens_record = ((depth == 0) & (name == "caseMessage")) | ((depth == 1) & (name == "case"))
-    is_field = ((depth == 1) & (name == "vendor")) | (
-        (depth == 2) & name.isin("caseId", "patientId", "status", "statusTime")
-    )
+    is_field = ((depth == 1) & (name == "vendor")) | ((depth == 2) & name.isin(*CASE_MESSAGE_NAMES[2]))
     records = (
         elements.where(opens_record | is_field | is_unreadable)
         .groupBy(*document, F.when(opens_record, F.col("open_seq")).otherwise(F.col("parent_seq")).alias("seq"))

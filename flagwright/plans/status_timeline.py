@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from flagwright.operators.channels import counted_reports, status_periods, usable
 from flagwright.operators.runs import CASE
+from flagwright.scaling import hash_first
+from flagwright.skew import HotKeys
 from flagwright.sources.stored import FEW_COMMITS, KeyedTable, StoredTable
 from flagwright.workspace import materialize, scratch_scope
 
@@ -42,19 +44,53 @@ class StatusTimeline:
             if not rejected.isEmpty():
                 self.quarantine.append(rejected)
 
-            rivals = self.reports.read(only=usable(load))
-            news = materialize(counted_reports(rivals.unionByName(usable(load))).subtract(rivals))
+            counted = materialize(counted_reports(self._with_known(usable(load))))
+            news = counted.where(~F.col("is_known"))
             if news.isEmpty():
                 return
-            cases = materialize(news.select(*CASE).distinct())
-            known = self.reports.read().join(cases, CASE, "left_semi")
-            after = materialize(status_periods(materialize(counted_reports(known.unionByName(news)))))
-            before = self.periods.read().join(cases, CASE, "left_semi").where(F.col("case_status").isNotNull())
-            # A period that has been joined to its neighbours leaves a number without a status.
-            withdrawn = before.select(*self.periods.keys).subtract(after.select(*self.periods.keys))
-            self.periods.upsert(after.subtract(before).unionByName(withdrawn, allowMissingColumns=True))
+            self.periods.upsert(self._changed_periods(counted, news))
             self.reports.upsert(news)
 
     def read(self) -> DataFrame:
         """One row per period."""
         return self.periods.read().where(F.col("case_status").isNotNull())
+
+    def _with_known(self, arrived: DataFrame) -> DataFrame:
+        """The reports that have arrived and all stored ones of their cases, told apart by `is_known`."""
+        arrived = arrived.withColumn("is_known", F.lit(False))
+        if not self.reports.commits():
+            return arrived
+        # An overwritten report need not be left out: it has lost to the current one, and will again.
+        known = _of_cases(self.reports.versions().drop("commit"), _case_hashes(arrived))
+        return arrived.unionByName(known.withColumn("is_known", F.lit(True)))
+
+    def _changed_periods(self, counted: DataFrame, news: DataFrame) -> DataFrame:
+        """The periods of the cases with news, where they differ from the stored ones.
+
+        A period that has been joined to its neighbours leaves a number without a status.
+        """
+        busy = HotKeys.find(counted, CASE)
+        if not self.periods.commits():
+            return status_periods(counted, busy)
+        cases, keys = _case_hashes(news), self.periods.keys
+        period = F.when(F.col("case_status").isNotNull(), F.struct("case_status", "valid_from", "valid_to", "channel"))
+        before, after = F.max_by(period, "commit"), F.max(F.when(F.col("commit").isNull(), period))
+        return (
+            status_periods(_of_cases(counted, cases), busy)
+            .unionByName(_of_cases(self.periods.versions(), cases), allowMissingColumns=True)
+            # A key has few rows, so combining them before the shuffle would only cost a second sort.
+            .repartition(*keys)
+            .groupBy(*hash_first(keys))
+            .agg(before.alias("before"), after.alias("after"))
+            .where(~F.col("after").eqNullSafe(F.col("before")))
+            .select(*keys, "after.*")
+        )
+
+
+def _case_hashes(reports: DataFrame) -> DataFrame:
+    return materialize(reports.select(F.xxhash64(*CASE).alias("case_hash")).distinct())
+
+
+def _of_cases(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """All rows of the cases with these hashes. A case that shares one by chance is worked out again, to no change."""
+    return rows.join(hashes, F.xxhash64(*CASE) == F.col("case_hash"), "left_semi")

@@ -11,7 +11,7 @@ from flagwright.plans.status_timeline import StatusTimeline
 from flagwright.scaling import spread
 from flagwright.sources.csv_folder import in_pieces
 from flagwright.sources.tables import read_table, stack
-from flagwright.workspace import new_folder
+from flagwright.workspace import materialize, new_folder
 
 
 def exception_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,6 +87,7 @@ def case_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every case's status periods from the feed, then merge in the CSV deliveries and, twice, the XML."""
     timeline = StatusTimeline(spark, new_folder(spark, "timeline"))
     feed, csv, xml = _status_reports(spark, data_dir)
+    xml = materialize(xml)
     for load in (feed, csv, xml, xml):
         timeline.merge(load)
     return timeline.read()

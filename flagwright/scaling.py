@@ -55,6 +55,14 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The keys of a window or a sorted grouping, led by their hash. The groups stay the same.
+
+    Sorting is fast where the first key tells rows apart, and slow where it has few values, as a vendor has.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def sort_evenly(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Sort by columns with few distinct values, letting ties, even exact copies, spread over many partitions."""
     tie = F.xxhash64(*rows.columns, F.spark_partition_id())

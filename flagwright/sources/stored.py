@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flagwright.scaling import hash_first
 from flagwright.session import defaults
 from flagwright.sources import hadoop
 from flagwright.sources.tables import empty_table
@@ -214,10 +215,18 @@ class KeyedTable(StoredTable):
             key = F.struct(*self.keys)
             rows = rows.join(only.select(key.alias("wanted")), key == F.col("wanted"), "left_semi")
         if len(commits) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("commit"))
+            newest_first = Window.partitionBy(*hash_first(self.keys)).orderBy(F.desc("commit"))
+            # A key has few versions, so thinning them out before the shuffle would only cost a second sort.
+            rows = rows.repartition(*self.keys)
             rows = rows.withColumn("commit", F.row_number().over(newest_first)).where(F.col("commit") == 1)
         return rows.drop("commit")
 
+    def versions(self) -> DataFrame:
+        """The stored rows, overwritten ones included, without a shuffle. A key's greatest `commit` is current."""
+        commits = self.commits()
+        rows = self._with_commit(commits)
+        return rows if commits else rows.withColumn("commit", F.lit(None).cast("string"))
+
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or overwrite rows, of which there must be at most one per key."""
         self.append(rows, label)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from itertools import islice
 from xml.etree.ElementTree import Element, ParseError, fromstring
 
@@ -47,11 +47,14 @@ _ROWS_PER_BATCH = 20_000
 _DECLARED_ENCODING = re.compile(rb"<\?xml[^>]*?encoding\s*=\s*[\"']([\w.-]+)")
 
 
-def read_elements(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
+def read_elements(documents: DataFrame, fields: Sequence[str], only: Sequence[Collection[str]] = ()) -> DataFrame:
     """Replace each document's binary `content` by one row per element, with `error` and these `fields`.
 
     The other columns are repeated on every row. A missing or malformed document gives a single row in
     which only `error` is filled. `text` is what precedes an element's first child, without outer space.
+
+    `only` gives the local names to keep at each depth, from the root down. Documents are still parsed whole, and
+    are then read as if they held no other elements.
     """
     wanted = pa.schema(ELEMENT_FIELDS.field(name) for name in ["error", *fields])
     positions = [1 + ELEMENT_FIELDS.get_field_index(name) for name in wanted.names]
@@ -61,7 +64,7 @@ def read_elements(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
             rows = (
                 row
                 for index, content in enumerate(batch["content"])
-                for row in _document_rows(index, content.as_py(), "path" in fields)
+                for row in _document_rows(index, content.as_py(), "path" in fields, only)
             )
             while columns := list(zip(*islice(rows, _ROWS_PER_BATCH))):
                 result = batch.drop_columns("content").take(pa.array(columns[0]))
@@ -72,11 +75,14 @@ def read_elements(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
     return documents.mapInArrow(flatten, StructType([*documents.drop("content").schema, *from_arrow_schema(wanted)]))
 
 
-def _document_rows(index: int, content: bytes | None, with_paths: bool) -> Iterator[tuple]:
+def _document_rows(
+    index: int, content: bytes | None, with_paths: bool, only: Sequence[Collection[str]]
+) -> Iterator[tuple]:
     error = MISSING
     if content is not None:
         try:
-            return _walk(index, _parse(content), with_paths)
+            root = _parse(content)
+            return _walk(index, root, with_paths) if not only or _prune([root], only) else iter(())
         except (ParseError, ValueError, LookupError) as failure:
             error = str(failure)
     return iter([(index, error) + (None,) * (len(ELEMENT_FIELDS) - 1)])
@@ -95,6 +101,14 @@ def _parse(content: bytes) -> Element:
         return fromstring(content.decode(declared[1].decode()))
 
 
+def _prune(siblings: Iterable[Element], only: Sequence[Collection[str]]) -> list[Element]:
+    """The siblings that `only` names, from which the descendants that it does not name are taken out."""
+    kept = [element for element in siblings if only and element.tag.rpartition("}")[2] in only[0]]
+    for parent in filter(len, kept):
+        parent[:] = _prune(parent, only[1:])
+    return kept
+
+
 def _walk(index: int, root: Element, with_paths: bool) -> Iterator[tuple]:
     """Visit one tag per step, without recursion, and give an element's row when it closes.
 

@@ -3,11 +3,16 @@
 import random
 from datetime import datetime, timedelta
 from itertools import groupby
+from unittest.mock import patch
 
-from flagwright.operators.channels import CHANNELS
+import pytest
+
+from flagwright.operators.channels import CHANNELS, status_periods, usable
+from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, CASE_MESSAGE_NAMES, message_cases
 from flagwright.plans.status_timeline import StatusTimeline
 from flagwright.sources.tables import local_table
-from tests.support import assert_rows
+from flagwright.sources.xml_elements import read_elements
+from tests.support import assert_rows, final_plan
 
 REPORT = """
     vendor_id string, case_id string, instant timestamp_ntz, update_id bigint, case_status string, channel string,
@@ -57,3 +62,52 @@ def test_loads_in_any_order_equal_one_pass_even_with_a_busy_case(spark, tmp_path
     for part in (rows[:3500], rows[3000:]):
         timeline.merge(load(spark, part))
     assert_rows(timeline.read(), plain_periods(rows))
+
+
+def test_periods_of_ordinary_cases_take_one_shuffle_and_one_sort(spark):
+    rows = [(str(case), day(20 * step), None, "AAB"[step % 3], "csv") for case in range(20) for step in range(6)]
+    periods = status_periods(usable(load(spark, rows)))
+    assert_rows(periods, plain_periods(rows))
+    plan = final_plan(periods)
+    assert (plan.count("Exchange "), plan.count("Sort ["), plan.count("Join")) == (1, 1, 0)
+
+
+def test_merge_writes_only_what_differs_without_resolving_the_whole_tables(spark, tmp_path):
+    timeline = StatusTimeline(spark, str(tmp_path))
+    rows = [(case, day(number), None, status, "xml") for case in "cd" for number, status in enumerate("ABCB")]
+    timeline.merge(load(spark, rows))
+    joining, splitting = ("c", day(2), None, "B", "csv"), ("c", day(2), 1, "C", "feed")
+    for late, written in ((joining, ["B", None, None]), (splitting, ["B", "C", "B"])):
+        rows.append(late)
+        with patch.object(type(timeline.periods), "read", side_effect=AssertionError("shuffles the whole table")):
+            timeline.merge(load(spark, rows))
+        periods, reports = (table.read_commits(table.commits()[-1:]) for table in (timeline.periods, timeline.reports))
+        assert_rows(periods.select("case_id", "period_no", "case_status"), zip("ccc", (2, 3, 4), written))
+        assert_rows(reports, [("v", *late)])
+        assert_rows(timeline.read(), plain_periods(rows))
+
+
+def test_load_that_stopped_between_the_tables_is_finished_after_another(spark, tmp_path):
+    timeline = StatusTimeline(spark, str(tmp_path))
+    stopped = [("c", day(number), None, status, "csv") for number, status in enumerate("ABA")]
+    other = [("c", day(1), 1, "A", "feed")]
+    with patch.object(timeline.reports, "upsert", side_effect=OSError), pytest.raises(OSError):
+        timeline.merge(load(spark, stopped))
+    for rows in (other, stopped):
+        timeline.merge(load(spark, rows))
+    assert_rows(timeline.read(), [("v", "c", 1, "A", day(0), None, "csv")])
+
+
+def test_messages_give_the_same_cases_from_the_named_elements_alone(spark):
+    # Made up for the test, the broken document included.
+    contents = [
+        b"""<caseMessage xmlns="urn:a"><note><status>NO</status></note><case><forms><status>NO</status></forms>
+            <caseId>c<b/>d</caseId><status>A</status><status>B</status></case><vendor>v</vendor></caseMessage>""",
+        b"<job><vendor>v</vendor><case><caseId>e</caseId></case></job>",
+        b"<job><steps></job>",
+        None,
+    ]
+    documents = local_table(spark, enumerate(contents), "doc_id bigint, content binary")
+    named = read_elements(documents, CASE_MESSAGE_FIELDS, CASE_MESSAGE_NAMES)
+    assert_rows(named.groupBy("doc_id").count(), [(0, 6), (2, 1), (3, 1)])
+    assert_rows(message_cases(named), message_cases(read_elements(documents, CASE_MESSAGE_FIELDS)))
