@@ -6,25 +6,30 @@ logarithm of the score is a sum of *gains*: what each known n-gram adds to backi
 the count tables alone. Scoring is then one join of the exploded n-grams with the gains and a sum per document,
 and no step has to line the lookups of one word up again.
 
-N-grams and documents are identified by 64-bit hashes, by which the tables are partitioned.
+Counting and scoring each shuffle nearly a row per word, and such a row is little more than its keys. Small numbers
+compress where hashes do not, so, as in the paper, words are counted first and the frequent ones numbered by rank.
+Rarer words and longer n-grams are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagwright.llm.batches import Texts, changes, pieces, records, share
 from flagwright.llm.frames import with_facts
 from flagwright.llm.words import ALPHANUMERIC, Words
 from flagwright.scaling import shuffle_width
+from flagwright.session import defaults
 from flagwright.sources.tables import stack
 from flagwright.workspace import materialize, new_folder, scratch_scope
 
@@ -32,18 +37,24 @@ from flagwright.workspace import materialize, new_folder, scratch_scope
 _UNIT = 2.0**-24
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _COUNTED_AT_ONCE = 8 << 20
+# The most words that the broadcast vocabulary holds, whatever the size of the corpus.
+_RANKED_WORDS = 250_000
 # How many known n-grams a task of the join holds in memory.
 _GRAMS_PER_TASK = 2_000_000
 
 
 @dataclass(frozen=True)
 class BackoffModel:
-    """A table of each known n-gram's hash `gram`, its `count` and its `gain`, and the size of the corpus."""
+    """A table of each known n-gram's key `gram`, its `count` and its `gain`, and the size of the corpus.
+
+    The keys depend on the `vocabulary`: the hashes of the most frequent words, in order of rank.
+    """
 
     grams: DataFrame
     n_words: int
     order: int
     backoff: float
+    vocabulary: pd.Index
 
 
 def fit_backoff(corpus: DataFrame, order: int = 2, backoff: float = 0.4, leave_one_out: bool = False) -> BackoffModel:
@@ -55,22 +66,17 @@ def fit_backoff(corpus: DataFrame, order: int = 2, backoff: float = 0.4, leave_o
     if order < 1:
         raise ValueError("The order must be at least 1")
     own = int(leave_one_out)
-
-    def count_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for texts in pieces(batch["text"], _COUNTED_AT_ONCE):
-                yield from _counted(texts, order)
-
-    partial = corpus.select("text").mapInArrow(count_in_pieces, "length long, context long, ending long, count long")
-    # The rows are partial counts already. Shuffling first spares each task a large hash table that would merge little.
-    by_gram = partial.repartition("context", "ending").groupBy("length", "context", "ending")
     spark, folder = corpus.sparkSession, new_folder(corpus.sparkSession, "grams")
     with scratch_scope(spark):
-        counts = materialize(by_gram.agg((F.sum("count") - own).alias("count")).where("count > 0 or length = 1"))
-        total = counts.where("length = 1").agg(F.sum(F.col("count") + own)).first()[0] or 0
-        n_words = max(total - own, 1)
-        grams = materialize(stack(_with_gains(counts.where("count > 0"), n_words, order, backoff)), folder)
-    return BackoffModel(grams, n_words, order, backoff)
+        words = materialize(_total_counts(corpus, _counted_words, "word"))
+        n_words = max((words.agg(F.sum("count")).first()[0] or 0) - own, 1)
+        vocabulary = _vocabulary(words)
+        counts = stack(_gram_counts(corpus, words, share(spark, vocabulary), order))
+        counts = materialize(counts.withColumn("count", F.col("count") - own).where("count > 0"))
+        # Spark merges partitions by their compressed size, which would give a task more of these short rows to sort.
+        with defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+            grams = materialize(stack(_with_gains(counts, n_words, order, backoff)), folder)
+    return BackoffModel(grams, n_words, order, backoff, vocabulary)
 
 
 def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_000) -> DataFrame:
@@ -85,7 +91,7 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
     """
     is_frequent = F.col("count") >= _frequent_count(model.grams, max_broadcast)
     gains = model.grams.select("gram", "gain")
-    frequent = share(docs.sparkSession, _FrequentGrams(gains.where(is_frequent).toArrow(), model.order))
+    frequent = share(docs.sparkSession, _FrequentGrams(gains.where(is_frequent).toArrow(), model))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,8 +100,8 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
                 yield from frequent.value.explode(batch.drop_columns("text").slice(first, len(texts)), texts)
                 first += len(texts)
 
-    doc = F.xxhash64("doc_id", "text")
-    schema = "doc long, gram long, summary struct<gain:long, grams:long, n_words:long>"
+    doc = _document_key(docs)
+    schema = "gram long, doc long, summary struct<gain:long, grams:long, n_words:long>"
     grams = docs.select(doc.alias("doc"), "text").mapInArrow(explode, schema)
     tasks = max(shuffle_width(docs.sparkSession), model.grams.count() // _GRAMS_PER_TASK + 1)
     rare = gains.where(~is_frequent).repartition(tasks, "gram").hint("shuffle_hash")
@@ -115,37 +121,50 @@ def score_texts(docs: DataFrame, model: BackoffModel, max_broadcast: int = 500_0
     return scored.withColumn("perplexity", F.exp(-F.try_divide("log_score", "n_words")))
 
 
+def _document_key(docs: DataFrame) -> Column:
+    """The id if it is a number that tells all rows apart. Otherwise a hash, for which the text must be read too."""
+    ids = docs.select("doc_id")
+    is_key = ids.dtypes[0][1] == "bigint" and ids.agg(F.count_distinct("doc_id") == F.count("*")).first()[0]
+    return F.col("doc_id") if is_key else F.xxhash64("doc_id", "text")
+
+
 class _FrequentGrams:
     """The gains of the most frequent n-grams."""
 
-    def __init__(self, gains: pa.Table, order: int):
-        self.grams, self.order = pd.Index(gains["gram"].to_numpy()), order
+    def __init__(self, gains: pa.Table, model: BackoffModel):
+        self.grams, self.vocabulary, self.order = pd.Index(gains["gram"].to_numpy()), model.vocabulary, model.order
         # A failed lookup gives the row -1, and so the added gain of 0.
         self.gains = np.append(gains["gain"].to_numpy(), 0)
 
     def explode(self, docs: pa.RecordBatch, texts: Texts) -> Iterator[pa.RecordBatch]:
         """One row for each n-gram that is not among these, and one with a `summary` of the rest for each text."""
         gain, sizes, others = np.zeros(len(texts), np.int64), [], []
-        for owners, context, ending in _grams(texts, self.order):
+        for owners, context, ending in _grams(texts, self.vocabulary, self.order):
             grams = _gram_hashes(context, ending)
             rows = self.grams.get_indexer(grams)
             bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
             gain += np.diff(np.append(0, self.gains[rows].cumsum())[bounds])
             sizes.append(np.diff(bounds))
-            others.append(docs.take(owners[rows < 0]).append_column("gram", pa.array(grams[rows < 0])))
+            others.append(docs.take(owners[rows < 0]).add_column(0, "gram", pa.array(grams[rows < 0])))
         summaries = records(gain=gain, grams=sum(sizes), n_words=sizes[0])
-        # The hash of its document stands in for an n-gram, which deals the summaries out evenly.
-        yield docs.append_column("gram", docs["doc"]).append_column("summary", summaries)
+        # The key of its document stands in for an n-gram, which deals the summaries out evenly.
+        yield docs.add_column(0, "gram", docs["doc"]).append_column("summary", summaries)
         yield from (rows.append_column("summary", pa.nulls(len(rows), summaries.type)) for rows in others)
 
 
-def _grams(texts: Texts, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _word_keys(hashes: np.ndarray, vocabulary: pd.Index) -> np.ndarray:
+    """Each word's rank in the vocabulary, from 1, or its hash if it is not in there."""
+    ranks = vocabulary.get_indexer(hashes) + 1
+    return np.where(ranks > 0, ranks, hashes)
+
+
+def _grams(texts: Texts, vocabulary: pd.Index, order: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each length, every n-gram's text, its context without the last word, and its ending without the first.
 
     A single word has the context 0 and is its own ending.
     """
     words = Words.of(texts.lower(), ALPHANUMERIC)
-    owners, ending = words.owners(), words.hashes().view(np.int64)
+    owners, ending = words.owners(), _word_keys(words.hashes().view(np.int64), vocabulary)
     context = np.zeros_like(ending)
     for length in range(1, order + 1):
         yield owners, context, ending
@@ -159,13 +178,51 @@ def _gram_hashes(context: np.ndarray, ending: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(29))).view(np.int64) + ending
 
 
-def _counted(texts: Texts, order: int) -> Iterator[pa.RecordBatch]:
-    for length, (_, context, ending) in enumerate(_grams(texts, order), start=1):
-        # Equal n-grams come together, and so do those of one context, which lets the shuffle compress them.
-        in_order = np.argsort((context << 40) + (_gram_hashes(context, ending) >> 24))
-        context, ending = context[in_order], ending[in_order]
-        heads = np.flatnonzero(changes(context) | changes(ending))
-        columns = {"context": context[heads], "ending": ending[heads], "count": np.diff(heads, append=len(ending))}
+def _total_counts(corpus: DataFrame, count: Callable[[Texts], Iterator[pa.RecordBatch]], *keys: str) -> DataFrame:
+    """Add up what `count` finds in each piece of the corpus."""
+
+    def count_in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in pieces(batch["text"], _COUNTED_AT_ONCE):
+                yield from count(texts)
+
+    partial = corpus.select("text").mapInArrow(count_in_pieces, ", ".join(f"{name} long" for name in (*keys, "count")))
+    # The rows are partial counts already. Shuffling first spares each task a large hash table that would merge little.
+    return partial.repartition(*keys).groupBy(*keys).agg(F.sum("count").alias("count"))
+
+
+def _vocabulary(words: DataFrame) -> pd.Index:
+    frequent = words.where(F.col("count") >= _frequent_count(words, _RANKED_WORDS)).toArrow()
+    return pd.Index(frequent.sort_by([("count", "descending"), ("word", "ascending")])["word"].to_numpy())
+
+
+def _gram_counts(corpus: DataFrame, words: DataFrame, vocabulary: Broadcast, order: int) -> Iterator[DataFrame]:
+    """The counts by `length`, `context` and `ending`: of the `words`, which are at hand, and of longer n-grams."""
+
+    def keyed(hashes: pa.Array) -> pa.Array:
+        return pa.array(_word_keys(hashes.to_numpy(), vocabulary.value))
+
+    singles = words.withColumn("ending", F.arrow_udf(keyed, "long")("word"))
+    yield singles.selectExpr("1L as length", "0L as context", "ending", "count")
+    if order > 1:
+        keys = ("length", "ending", "context")
+        yield _total_counts(corpus, lambda texts: _counted(texts, vocabulary.value, order), *keys)
+
+
+def _counted_words(texts: Texts) -> Iterator[pa.RecordBatch]:
+    hashes, counts = np.unique(Words.of(texts.lower(), ALPHANUMERIC).hashes().view(np.int64), return_counts=True)
+    yield pa.record_batch({"word": hashes, "count": counts})
+
+
+def _counted(texts: Texts, vocabulary: pd.Index, order: int) -> Iterator[pa.RecordBatch]:
+    """The counts of the n-grams of two words or more."""
+    for length, (_, context, ending) in enumerate(islice(_grams(texts, vocabulary, order), 1, None), start=2):
+        # Equal n-grams come together. In order of count and rank, neighbours differ little and so compress well.
+        in_order = np.argsort((context << 24) + ending)
+        heads = np.flatnonzero(changes(context[in_order]) | changes(ending[in_order]))
+        counts = np.diff(heads, append=len(ending))
+        in_order = in_order[heads[np.argsort(counts, kind="stable")]]
+        columns = {"ending": ending[in_order], "context": context[in_order], "count": np.sort(counts)}
         yield pa.record_batch({"length": np.full(len(heads), length), **columns})
 
 

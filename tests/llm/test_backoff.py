@@ -5,10 +5,12 @@ from collections import Counter
 
 import pytest
 
+from flagwright.llm import backoff
 from flagwright.llm.backoff import fit_backoff, score_texts
 from flagwright.llm.queries import backoff_scores
+from flagwright.sources.tables import local_table
 from tests.llm.support import ODD_TEXTS, by_id, corpus, plain_words, prose, with_ids
-from tests.support import data_dir, records
+from tests.support import data_dir, final_plan, records
 
 
 def plain_scores(training, texts, order, own):
@@ -62,3 +64,35 @@ def test_null_ids_repeated_rows_and_a_long_text(spark):
 def test_an_empty_model_knows_no_word(spark):
     scored = score_texts(corpus(spark, ["a b"]), fit_backoff(corpus(spark, [])))
     assert_scores(scored.collect(), [3 * math.log(0.4)])
+
+
+def test_frequent_words_are_keyed_by_rank_in_a_vocabulary_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(backoff, "_RANKED_WORDS", 3)
+    model = fit_backoff(corpus(spark, ["c b a b a a", "d"]), order=1)
+    keys = [row.gram for row in model.grams.orderBy("count", ascending=False).collect()]
+    assert (len(model.vocabulary), keys[:2], len(set(keys))) == (2, [1, 2], 4)
+
+
+def test_scores_do_not_depend_on_which_words_are_ranked(spark, monkeypatch):
+    texts = [*ODD_TEXTS, *(prose(seed, 100, "a b c") for seed in (1, 1, 2, 3))]
+    docs, results = corpus(spark, texts), []
+    for ranked in (0, 10, 1000):
+        monkeypatch.setattr(backoff, "_RANKED_WORDS", ranked)
+        results.append(by_id(score_texts(docs, fit_backoff(docs, order=3, leave_one_out=True), max_broadcast=5)))
+    assert results[0] == results[1] == results[2]
+    assert_scores(results[0], plain_scores(texts, texts, 3, own=1))
+
+
+def test_scores_are_attached_to_distinct_ids_without_reading_the_texts_again(spark, tmp_path):
+    corpus(spark, ["a b", "a b c", None]).write.parquet(str(tmp_path / "documents.parquet"))
+    assert "text:string" not in final_plan(backoff_scores(spark, str(tmp_path)))
+
+
+def test_every_row_is_scored_by_its_own_text_whatever_the_ids(spark):
+    texts = ["a b a", "b a b c", None]
+    model = fit_backoff(corpus(spark, texts))
+    for kind, ids in (("long", [2, 1, -1]), ("long", [None, 1, 2]), ("long", [1, 1, 1]), ("string", ["1", "01", "x"])):
+        docs = local_table(spark, zip(ids, texts), f"doc_id {kind}, text string")
+        scored = score_texts(docs, model, max_broadcast=0).collect()
+        assert Counter(row[:2] for row in scored) == Counter(zip(ids, texts))
+        assert_scores(scored, plain_scores(texts, [row.text for row in scored], 2, own=0))
