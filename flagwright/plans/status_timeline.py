@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from flagwright.operators.channels import counted_reports, status_periods, usable
 from flagwright.operators.runs import CASE
 from flagwright.scaling import hash_first
+from flagwright.session import defaults
 from flagwright.skew import HotKeys
 from flagwright.sources.stored import FEW_COMMITS, KeyedTable, StoredTable
 from flagwright.workspace import materialize, scratch_scope
@@ -17,6 +18,8 @@ _REPORT = """
 _PERIOD = """
     vendor_id string, case_id string, period_no int, case_status string,
     valid_from timestamp_ntz, valid_to timestamp_ntz, channel string"""
+# Every step ends in a table, so nothing reads its shuffle files again.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 class StatusTimeline:
@@ -33,51 +36,68 @@ class StatusTimeline:
             spark, f"{path}/quarantine", f"{_REPORT}, origin string, reason string", max_commits=FEW_COMMITS
         )
 
-    def merge(self, load: DataFrame) -> None:
+    def merge(self, load: DataFrame, is_stored: bool = False) -> None:
         """Take in the reports of any channel, in any order. Repeating a load, also after a stop, doubles nothing.
 
-        Only the cases with a report that is news are worked out again, and only the periods that differ are written.
+        Periods are worked out again for no more cases than the load has news, and written only where they differ.
+        The load is computed once, into a scratch table, unless it `is_stored` already.
         """
-        with scratch_scope(self.spark):
-            load = materialize(load)
-            rejected = materialize(load.where(F.col("reason").isNotNull()).subtract(self.quarantine.read()))
-            if not rejected.isEmpty():
+        with scratch_scope(self.spark), defaults(self.spark, _RELEASE_SHUFFLES):
+            load = load if is_stored else materialize(load)
+            unusable = load.where(F.col("reason").isNotNull())
+            rejected, n_rejected = _materialize_counting(unusable.subtract(self.quarantine.read()))
+            if n_rejected:
                 self.quarantine.append(rejected)
 
-            counted = materialize(counted_reports(self._with_known(usable(load))))
-            news = counted.where(~F.col("is_known"))
-            if news.isEmpty():
-                return
-            self.periods.upsert(self._changed_periods(counted, news))
-            self.reports.upsert(news)
+            arrived = usable(load)
+            if self.reports.commits() or self.periods.commits():
+                self._ensure_periods()
+                self._correct(arrived)
+            elif not arrived.isEmpty():
+                # All of a first load is news, so it goes straight into the table.
+                self.reports.upsert(counted_reports(arrived))
+                self._ensure_periods()
 
     def read(self) -> DataFrame:
         """One row per period."""
         return self.periods.read().where(F.col("case_status").isNotNull())
 
-    def _with_known(self, arrived: DataFrame) -> DataFrame:
-        """The reports that have arrived and all stored ones of their cases, told apart by `is_known`."""
-        arrived = arrived.withColumn("is_known", F.lit(False))
-        if not self.reports.commits():
-            return arrived
+    def _ensure_periods(self) -> None:
+        """Work out the periods of the first load from its stored reports, also if it stopped before that."""
+        if not self.periods.commits():
+            counted = self.reports.read()
+            self.periods.upsert(status_periods(counted, _busy_cases(counted)))
+
+    def _correct(self, arrived: DataFrame) -> None:
+        """Merge a later load. Its reports are stored last, so that they are still news after a stop."""
+        cases, n_cases = _case_hashes(arrived)
+        counted, n_news = _materialize_counting(counted_reports(self._with_known(arrived, cases)), "not is_known")
+        if not n_news:
+            return
+        news, busy = counted.where(~F.col("is_known")), _busy_cases(counted)
+        if n_news < n_cases:
+            # The load largely repeats earlier ones, so it pays to pick out the cases that have news.
+            cases, _ = _case_hashes(news)
+            counted = _of_cases(counted, cases)
+        self.periods.upsert(self._changed_periods(status_periods(counted, busy), cases))
+        self.reports.upsert(news)
+
+    def _with_known(self, arrived: DataFrame, cases: DataFrame) -> DataFrame:
+        """The reports that have arrived and all stored ones of their `cases`, told apart by `is_known`."""
         # An overwritten report need not be left out: it has lost to the current one, and will again.
-        known = _of_cases(self.reports.versions().drop("commit"), _case_hashes(arrived))
-        return arrived.unionByName(known.withColumn("is_known", F.lit(True)))
+        known = _of_cases(self.reports.versions().drop("commit"), cases)
+        return arrived.withColumn("is_known", F.lit(False)).unionByName(known.withColumn("is_known", F.lit(True)))
 
-    def _changed_periods(self, counted: DataFrame, news: DataFrame) -> DataFrame:
-        """The periods of the cases with news, where they differ from the stored ones.
+    def _changed_periods(self, periods: DataFrame, cases: DataFrame) -> DataFrame:
+        """The new `periods` of some `cases`, where they differ from the stored ones.
 
         A period that has been joined to its neighbours leaves a number without a status.
         """
-        busy = HotKeys.find(counted, CASE)
-        if not self.periods.commits():
-            return status_periods(counted, busy)
-        cases, keys = _case_hashes(news), self.periods.keys
+        keys = self.periods.keys
         period = F.when(F.col("case_status").isNotNull(), F.struct("case_status", "valid_from", "valid_to", "channel"))
         before, after = F.max_by(period, "commit"), F.max(F.when(F.col("commit").isNull(), period))
         return (
-            status_periods(_of_cases(counted, cases), busy)
-            .unionByName(_of_cases(self.periods.versions(), cases), allowMissingColumns=True)
+            periods.unionByName(_of_cases(self.periods.versions(), cases), allowMissingColumns=True)
             # A key has few rows, so combining them before the shuffle would only cost a second sort.
             .repartition(*keys)
             .groupBy(*hash_first(keys))
@@ -87,8 +107,23 @@ class StatusTimeline:
         )
 
 
-def _case_hashes(reports: DataFrame) -> DataFrame:
-    return materialize(reports.select(F.xxhash64(*CASE).alias("case_hash")).distinct())
+def _materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """A scratch table and how many of its rows meet a condition, counted while they are written."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count_if(F.expr(condition)).alias("rows"))), seen.get["rows"]
+
+
+def _busy_cases(counted: DataFrame) -> HotKeys:
+    """The busy cases in a table that `counted_reports` were written to, from a hundredth of its rows.
+
+    They were dealt out by case and instant, so each file is a fair sample and only every hundredth need be opened.
+    """
+    some_files = counted.where(F.col("_metadata.file_name").rlike(r"^part-\d*00-"))
+    return HotKeys.find(some_files, CASE, sample_share=min(len(counted.inputFiles()) / 100, 1.0))
+
+
+def _case_hashes(reports: DataFrame) -> tuple[DataFrame, int]:
+    return _materialize_counting(reports.select(F.xxhash64(*CASE).alias("case_hash")).distinct())
 
 
 def _of_cases(rows: DataFrame, hashes: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def case_status_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     feed, csv, xml = _status_reports(spark, data_dir)
     xml = materialize(xml)
     for load in (feed, csv, xml, xml):
-        timeline.merge(load)
+        timeline.merge(load, is_stored=load is xml)
     return timeline.read()
 
 

@@ -9,10 +9,13 @@ import pytest
 
 from flagwright.operators.channels import CHANNELS, status_periods, usable
 from flagwright.operators.xml_structure import CASE_MESSAGE_FIELDS, CASE_MESSAGE_NAMES, message_cases
+from flagwright.plans import status_timeline
 from flagwright.plans.status_timeline import StatusTimeline
+from flagwright.skew import HotKeys
 from flagwright.sources.tables import local_table
 from flagwright.sources.xml_elements import read_elements
-from tests.support import assert_rows, final_plan
+from flagwright.workspace import materialize
+from tests.support import assert_rows, configured, final_plan
 
 REPORT = """
     vendor_id string, case_id string, instant timestamp_ntz, update_id bigint, case_status string, channel string,
@@ -36,6 +39,11 @@ def plain_periods(rows):
             yield "v", case, number, start[3], start[1], end, start[4]
 
 
+def rows_read(scan):
+    scan.collect()
+    return scan._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def test_late_reports_split_and_join_periods(spark, tmp_path):
     timeline = StatusTimeline(spark, str(tmp_path))
     timeline.merge(load(spark, [("c", day(number), None, "OPEN", "csv") for number in (1, 50)]))
@@ -87,6 +95,70 @@ def test_merge_writes_only_what_differs_without_resolving_the_whole_tables(spark
         assert_rows(timeline.read(), plain_periods(rows))
 
 
+def test_a_merge_makes_only_the_scratch_tables_that_it_needs(spark, tmp_path):
+    timeline = StatusTimeline(spark, str(tmp_path))
+
+    def scratch_tables(rows):
+        with patch.object(status_timeline, "materialize", wraps=materialize) as made:
+            timeline.merge(materialize(load(spark, rows)), is_stored=True)
+        kinds = {"reason": "rejects", "case_hash": "cases", "is_known": "reports"}
+        return [kinds[call.args[0].columns[-1]] for call in made.call_args_list]
+
+    first = [(case, day(1), None, "A", "csv") for case in "cd"]
+    new = [first[1], ("c", day(2), None, "B", "csv"), ("c", day(3), None, "A", "csv")]
+    mostly_repeated = [*first, *new, ("d", day(0), None, "B", "csv")]
+    assert scratch_tables(first) == ["rejects"]
+    assert scratch_tables(new) == ["rejects", "cases", "reports"]
+    assert_rows(timeline.periods.read_commits(timeline.periods.commits()[-1:]).select("case_id"), [("c",)] * 3)
+    assert scratch_tables(mostly_repeated) == ["rejects", "cases", "reports", "cases"]
+    assert_rows(timeline.read(), plain_periods(mostly_repeated))
+
+
+def test_a_busy_case_is_found_without_reading_all_reports(spark, tmp_path):
+    timeline, find, searches = StatusTimeline(spark, str(tmp_path / "my state")), HotKeys.find, []
+    rows = [("busy", day(number), None, "AB"[number // 1000 % 2], "csv") for number in range(3000)]
+
+    def watched(scan, *arguments, **options):
+        busy = find(scan, *arguments, **options)
+        searches.append((rows_read(scan) < len(rows) / 4, len(busy.shares)))
+        return busy
+
+    many_files = configured(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"})
+    with many_files, patch.object(HotKeys, "find", watched):
+        for part in (rows[2:], rows[:2]):
+            timeline.merge(load(spark, part))
+    assert searches == [(True, 1)] * 2
+    assert_rows(timeline.read(), plain_periods(rows))
+
+
+@pytest.mark.parametrize(("stopped", "table"), [(0, "periods"), (1, "periods"), (1, "reports")])
+def test_first_and_later_loads_are_finished_after_a_stop_at_either_table(spark, tmp_path, stopped, table):
+    timeline = StatusTimeline(spark, str(tmp_path))
+    loads = [[(case, day(number), None, status, "csv") for case in "cd"] for number, status in enumerate("AB")]
+    other = [("c", day(1), 1, "A", "feed")]
+    for rows in loads[:stopped]:
+        timeline.merge(load(spark, rows))
+    with patch.object(getattr(timeline, table), "upsert", side_effect=OSError), pytest.raises(OSError):
+        timeline.merge(load(spark, loads[stopped]))
+    for rows in (other, *loads[stopped:]):
+        timeline.merge(load(spark, rows))
+    assert_rows(timeline.read(), plain_periods([*loads[0], *loads[1], *other]))
+
+
+def test_empty_unusable_and_doubled_loads(spark, tmp_path):
+    timeline = StatusTimeline(spark, str(tmp_path))
+    unnamed = local_table(spark, [(None, None, None, None, None, "xml", None, "no_case")] * 2, REPORT)
+    for odd in (load(spark, []), unnamed, unnamed):
+        timeline.merge(odd)
+    assert not timeline.periods.commits() and not timeline.reports.commits()
+    doubled = load(spark, [("c", day(1), None, "A", "csv")] * 2)
+    for odd in (doubled, doubled.union(unnamed), load(spark, [])):
+        timeline.merge(odd)
+    assert_rows(timeline.read(), [("v", "c", 1, "A", day(1), None, "csv")])
+    assert_rows(timeline.quarantine.read(), unnamed.distinct())
+    assert [len(table.commits()) for table in (timeline.periods, timeline.reports, timeline.quarantine)] == [1, 1, 1]
+
+
 def test_load_that_stopped_between_the_tables_is_finished_after_another(spark, tmp_path):
     timeline = StatusTimeline(spark, str(tmp_path))
     stopped = [("c", day(number), None, status, "csv") for number, status in enumerate("ABA")]
