Patients at several vendors: drop one of three shuffles

Symptom: cross_vendor_flagged_patients wrote and read 45 MB of shuffle for 1,366,408 rows, about three times its input.
Evidence: Its three shuffles carried 920,666, 903,355 and 880,278 rows, so counting cases per vendor first merged almost nothing.
Fix: Drop repeated cases once, then collect the vendors and count the cases in a single grouping by week and patient.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 258 -> 218 s, shuffle 0.53 -> 0.37 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 835 -> 662 s, shuffle 3.18 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 738 -> 403 MB; with hot keys, at 1 GB of input CPU 233 -> 233 s, shuffle 0.53 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 235 -> 134 MB.

@@ -16,16 +16,18 @@ IDENTIFIERS = ("vendor_id", "patient_id", "case_id")
 
 
 def flagged_at_several_vendors(history: DataFrame) -> DataFrame:
-    """The patients whom two or more vendors flagged in the same week, with those vendors."""
+    """The patients whom two or more vendors flagged in the same week, with those vendors.
+
+    Repeats are dropped case by case, so the many cases of a placeholder patient are spread over all tasks.
+    """
     folded = (fold_id(F.col(name)).alias(name) for name in IDENTIFIERS)
     return (
         history.where((F.trim("vendor_id") != "") & (F.trim("patient_id") != ""))
         .where(F.col("process_datetime").isNotNull())
         .select(week_start(F.col("process_datetime")).alias("week_start"), *folded)
-        .groupBy("week_start", "patient_id", "vendor_id")
-        .agg(F.count_distinct("case_id").alias("cases"))
+        .distinct()
         .groupBy("week_start", "patient_id")
-        .agg(F.sort_array(F.collect_list("vendor_id")).alias("vendor_ids"), F.sum("cases").alias("case_count"))
+        .agg(F.sort_array(F.collect_set("vendor_id")).alias("vendor_ids"), F.count("case_id").alias("case_count"))
         .where(F.size("vendor_ids") > 1)
     )
 
